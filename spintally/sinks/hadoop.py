@@ -1,0 +1,44 @@
+"""The few metadata operations that commits need, on any file system that Spark can write to."""
+
+from pyspark.sql import SparkSession
+
+
+class HadoopFiles:
+    """The session's Hadoop file system for a path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(path).getFileSystem(settings)
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names directly in a folder; none if it is missing."""
+        if not self.exists(folder):
+            return []
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file; an existing one is an error."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken yet."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._system.mkdirs(self._path(target).getParent())
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")

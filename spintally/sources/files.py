@@ -1,0 +1,75 @@
+"""File access that also works inside tasks, where Hadoop's file systems are out of reach.
+
+Arrow's file systems cover local and mounted paths, HDFS and the common object stores. This
+module travels with the tasks that use it, so executors need not have the package installed.
+"""
+
+import os
+import posixpath
+import sys
+from dataclasses import dataclass
+from urllib.parse import quote, urlsplit
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_LISTING = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A folder on some file system. Files are addressed by their names relative to it."""
+
+    system: fs.FileSystem
+    root: str
+
+    @classmethod
+    def at(cls, path: str) -> "Folder":
+        """The folder at a path or URI as Spark would take it."""
+        uri = urlsplit(path)
+        if uri.scheme in ("", "file"):
+            return cls(fs.LocalFileSystem(), os.path.abspath(uri.path if uri.scheme else path))
+        scheme = _ARROW_SCHEMES.get(uri.scheme, uri.scheme)
+        system, root = fs.FileSystem.from_uri(f"{scheme}://{uri.netloc}{quote(uri.path)}")
+        return cls(system, root.rstrip("/"))
+
+    def path(self, name: str) -> str:
+        """The full path of a file, which must not lead out of the folder."""
+        if ".." in name.split("/"):
+            raise ValueError(f"{name!r} leads out of {self.root}")
+        return f"{self.root}/{name}"
+
+    def prepare(self, name: str) -> str:
+        """The full path of a file that is about to be written, with its folders made."""
+        self.system.create_dir(posixpath.dirname(self.path(name)))
+        return self.path(name)
+
+    def size(self, name: str) -> int | None:
+        """The size of a file in bytes, or None if there is no such file."""
+        return self.system.get_file_info(self.path(name)).size
+
+    def open(self, name: str) -> pa.NativeFile:
+        """The bytes of a file as they are stored."""
+        return self.system.open_input_stream(self.path(name), compression=None)
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
+    """The `name`, `size_bytes` and `modified_ns` of the files now below `path`, at any depth.
+
+    The result is fixed: files that land later never join it. A missing folder has no files. As
+    in Spark's readers, names that start with `_` or `.` mark files and folders that are not data.
+    """
+    folder = Folder.at(path)
+    below = fs.FileSelector(folder.root, allow_not_found=True, recursive=True)
+    files = []
+    for entry in folder.system.get_file_info(below):
+        name = entry.path.removeprefix(f"{folder.root}/")
+        hidden = any(part.startswith(("_", ".")) for part in name.split("/"))
+        if entry.is_file and name.endswith(suffix) and not hidden:
+            files.append({"name": name, "size_bytes": entry.size, "modified_ns": entry.mtime_ns})
+    return spark.createDataFrame(pa.Table.from_pylist(files, _LISTING))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.labels import AGE_GROUPS, age_group
-from spintally.functions.times import listen_date, listen_hour
+from spintally.functions.times import SECONDS_PER_HOUR, rounded_down
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import most_frequent
@@ -23,11 +23,10 @@ _AGE_COLUMNS = {label: f"up_to_{top}" for label, (_, top) in AGE_GROUPS.items()}
 
 _SUBJECTS = ("user_id", "track_id", "artists")
 
-TALLY_KEY = (*HOUR_KEY, *_SUBJECTS)
+TALLY_KEY = ("hour_start", *_SUBJECTS)
 
 TALLIES: Schema = {
-    "listen_date": "date",
-    "listen_hour": "int",
+    "hour_start": "timestamp_ntz",
     "user_id": "bigint",
     "track_id": "string",
     "artists": "string",
@@ -51,7 +50,7 @@ def hourly_tallies(
     A row names one of the three and has null for the others; the rows per user also carry the
     age counts. Grouping sets get all three from one scan and one shuffle.
     """
-    hour = [*scope, *HOUR_KEY]
+    hour = [*scope, "hour_start"]
     per_user = F.grouping("user_id") == 0
     return (
         _weighted_listens(listens, songs, users, scope)
@@ -76,7 +75,7 @@ def hourly_kpis_from_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> D
     listeners, tracks = F.count("user_id"), F.count("track_id")
     by_age = F.array(*(F.sum(name) for name in _AGE_COLUMNS.values()))
     leading_age = F.array_position(by_age, F.array_max(by_age)).cast("int")
-    hours = tallies.groupBy(*scope, *HOUR_KEY).agg(
+    hours = tallies.groupBy(*scope, "hour_start").agg(
         listeners.alias("unique_listeners"),
         most_frequent(F.col("artists"), F.col("listens")).alias("top_artist"),
         F.max(listens_with("artists")).alias("listen_counts"),
@@ -85,25 +84,32 @@ def hourly_kpis_from_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> D
         F.element_at(F.lit(list(_AGE_COLUMNS)), leading_age).alias("most_engaged_age_group"),
     )
     complete = not_null(hours, "top_artist").where(F.col("unique_listeners") > 0)
-    return complete.select(*scope, *HOURLY_KPIS)
+    return _with_date_and_hour(complete).select(*scope, *HOURLY_KPIS)
 
 
 def age_group_streams(listens: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """The counts behind `most_engaged_age_group`: six rows per hour, each with its `share`."""
     counts = (
         _weighted_listens(listens, songs, users, ())
-        .groupBy(*HOUR_KEY)
+        .groupBy("hour_start")
         .agg(*(_age_count(name).alias(name) for name in _AGE_COLUMNS.values()))
         .withColumn("all_ages", sum(F.col(name) for name in _AGE_COLUMNS.values()))
     )
     labelled = [F.col(name).alias(label) for label, name in _AGE_COLUMNS.items()]
     return (
-        counts.unpivot([*HOUR_KEY, "all_ages"], labelled, "age_group", "stream_count")
+        _with_date_and_hour(counts)
+        .unpivot([*HOUR_KEY, "all_ages"], labelled, "age_group", "stream_count")
         .withColumn("share", F.try_divide("stream_count", "all_ages"))
         .drop("all_ages")
     )
 
 
+def _with_date_and_hour(hours: DataFrame) -> DataFrame:
+    return hours.withColumns(
+        {"listen_date": F.to_date("hour_start"), "listen_hour": F.hour("hour_start")}
+    )
+
+
 def _age_count(column: str) -> Column:
     """Aggregate: the listens of an age group.
 
@@ -123,9 +129,8 @@ def _weighted_listens(
         F.count("*").alias("records"),
         *(F.count_if(group == label).alias(name) for label, name in _AGE_COLUMNS.items()),
     )
-    timed = not_null(listens, "listen_time").select(
-        *scope, listen_date(), listen_hour(), "user_id", "track_id"
-    )
+    hour_start = rounded_down(F.col("listen_time"), SECONDS_PER_HOUR).alias("hour_start")
+    timed = not_null(listens, "listen_time").select(*scope, hour_start, "user_id", "track_id")
     listed = lookup(timed, credits, [*scope, "track_id"], match_nulls=True)
     known = lookup(listed, records, [*scope, "user_id"], match_nulls=True, skew_of=timed)
     return known.withColumn("weight", F.col("listings") * F.col("records"))

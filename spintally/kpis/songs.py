@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from spintally.dimensions import track_durations
 from spintally.functions.times import SECONDS_PER_DAY, epoch_seconds
 from spintally.operators.filters import not_null
+from spintally.operators.joins import join_on, lookup
 from spintally.operators.ranking import top_ranks
-from spintally.schemas import SONG_FIGURES, TOP_SONGS
+from spintally.schemas import SONG_FIGURES, SONG_KEY, TOP_SONGS
+from spintally.workspace import materialize
 
 SONGS_PER_GENRE = 3
 SONGS_PER_DAY = 5
@@ -22,10 +24,14 @@ SONGS_PER_DAY = 5
 SONG_DETAILS = ("track_id", "track_name", "artists", "track_genre")
 
 
+def report_date() -> Column:
+    """The `report_date` of a listen; null without a time."""
+    return F.to_date("listen_time").alias("report_date")
+
+
 def by_track_and_day(listens: DataFrame, *scope: str) -> GroupedData:
-    """Listens that name a track, grouped by it and `report_date`, which is null without a time."""
-    report_date = F.to_date("listen_time").alias("report_date")
-    return not_null(listens, "track_id").groupBy(*scope, "track_id", report_date)
+    """The listens that name a track, grouped by it and by `report_date`."""
+    return not_null(listens, "track_id").groupBy(*scope, "track_id", report_date())
 
 
 def listen_count() -> Column:
@@ -101,15 +107,36 @@ def top_songs_per_genre(listens: DataFrame, songs: DataFrame) -> DataFrame:
     return leaders.select("report_date", "song_id", *details, "total_listens", "song_rank")
 
 
-def top_songs(listens: DataFrame, songs: DataFrame, *, exact: bool = False) -> DataFrame:
+def top_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """Each day's chart: its five most played songs, three per genre at most, ties kept.
 
-    A track that is listed twice competes twice.
+    A track that is listed twice competes twice. `unique_users` is estimated, which lets the
+    listens be read once, as suits CSV.
     """
-    listed = with_listings(track_day_totals(listens, exact=exact), songs)
+    listed = with_listings(track_day_totals(listens), songs)
     return day_leaders(genre_leaders(listed)).select(*TOP_SONGS)
 
 
+def exact_top_songs(listens: DataFrame, songs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """`top_songs` with exact `unique_users`; `scope` names columns that part separate charts.
+
+    The ranking needs only plain counts. A second scan then counts listeners for the few tracks
+    that charted, instead of for the whole catalogue.
+    """
+    key = [*scope, *SONG_KEY]
+    sums = by_track_and_day(listens, *scope).agg(listen_count(), clock_seconds())
+    listed = with_listings(sums, songs.select(*SONG_DETAILS))
+    chart = materialize(day_leaders(genre_leaders(listed, scope), scope))
+    plays = not_null(listens, "track_id").select(*scope, "track_id", report_date(), "user_id")
+    listeners = (
+        lookup(plays, chart.select(*key), key, "left_semi", match_nulls=True)
+        .groupBy(*key)
+        .agg(F.count_distinct("user_id").alias("unique_users"))
+    )
+    counted = join_on(chart, listeners, key, match_nulls=True)
+    return with_time_figures(counted).select(*scope, *TOP_SONGS)
+
+
 def listening_seconds(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """Time spent on each track per day, taking every listen as one full play."""
     plays = by_track_and_day(not_null(listens, "listen_time")).agg(

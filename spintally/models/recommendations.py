@@ -16,8 +16,8 @@ from spintally.operators.sessions import plays_with_successor
 from spintally.session import shuffle_tasks
 from spintally.workspace import materialize
 
-FAVOURITES_PER_USER = 20
-NEIGHBOURS_PER_TRACK = 20
+FAVOURITES_PER_USER = 10
+NEIGHBOURS_PER_TRACK = 10
 
 # A track's neighbours are trusted by half once it has been seen next to this many plays.
 _HALF_TRUST_STEPS = 20

@@ -4,7 +4,7 @@ Each iteration is written to the shared folder, so plans stay short and a lost e
 only part of one iteration.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
@@ -29,29 +29,26 @@ def page_rank(
     edges = materialize(edges)
     nodes = materialize(_nodes(edges, edges_per_shard))
     node_count = max(nodes.count(), 1)
-
-    # A score is what flows in over edges plus a share that is the same for every node.
-    inflow = nodes.select("node", "shards", F.lit(0.0).alias("inflow"))
-    even_share = 1 / node_count
-    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    scores = nodes.select("node", "shards", F.lit(1 / node_count).alias("score"))
     with cached(_sharded_links(edges, nodes)) as links:
         for _ in range(iterations):
-            senders = inflow.select(F.col("node").alias("source"), each_shard, "inflow")
-            received = damping * F.sum(_score(even_share) * F.col("share"))
-            inflow = materialize(
-                links.join(senders, ["source", "shard"], "left")
-                .groupBy("node", "shards")
-                .agg(received.alias("inflow"))
-            )
-            (flowed,) = inflow.agg(F.sum("inflow")).first()
-            even_share = (1 - (flowed or 0)) / node_count
-    return nodes.join(inflow, "node", "left").select(
-        "node", "in_weight", "out_weight", _score(even_share).alias("score")
-    )
+            scores = _next_scores(scores, links, node_count, damping)
+    return nodes.join(scores, "node").select("node", "in_weight", "out_weight", "score")
 
 
-def _score(even_share: float) -> Column:
-    return F.coalesce("inflow", F.lit(0.0)) + even_share
+def _next_scores(scores: DataFrame, links: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """What flows in over the links, plus an even share of all that does not flow over a link."""
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    senders = scores.select(F.col("node").alias("source"), each_shard, "score")
+    flowed = Observation()
+    inflow = materialize(
+        links.join(senders, ["source", "shard"])
+        .groupBy("node", "shards")
+        .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
+        .observe(flowed, F.sum("score").alias("total"))
+    )
+    even_share = (1 - (flowed.get["total"] or 0)) / node_count
+    return inflow.withColumn("score", F.col("score") + even_share)
 
 
 def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
@@ -65,7 +62,10 @@ def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
 
 
 def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge by `source` and `shard`, with the `share` of the score that `node` receives."""
+    """Each edge by `source` and `shard`, with the `share` of the score that `node` receives.
+
+    An empty link from every node to itself keeps the nodes that receive nothing in the scores.
+    """
     weighted = edges.where(F.col("weight") > 0).withColumnRenamed("target", "node")
     leaving = lookup(weighted, nodes.withColumnRenamed("node", "source"), ["source"]).select(
         "source",
@@ -74,7 +74,9 @@ def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         (F.col("weight") / F.col("out_weight")).alias("share"),
     )
     links = lookup(leaving, nodes.select("node", "shards"), ["node"], skew_of=weighted)
-    return links.repartition(shuffle_tasks(edges.sparkSession), "source", "shard")
+    loops = nodes.selectExpr("node", "node AS source", "0 AS shard", "0D AS share", "shards")
+    tasks = shuffle_tasks(edges.sparkSession)
+    return links.unionByName(loops).repartition(tasks, "source", "shard")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -39,15 +39,16 @@ def lookup(
 ) -> DataFrame:
     """`join_on` for facts in which a single key may hold a large part of all rows.
 
-    A dimension under the session's broadcast threshold is left for Spark to broadcast, so the
-    facts stay where they are. Above it, one pass over the key columns finds the hot keys; their
-    facts are spread over all tasks and only their dimension rows are copied to each. Adaptive
-    execution alone would not do: it splits no join whose other side is an aggregate.
+    A dimension under the session's broadcast threshold is broadcast, so the facts stay where
+    they are. Above it, one pass over the key columns finds the hot keys; their facts are spread
+    over all tasks and only their dimension rows are copied to each. Adaptive execution alone
+    would not do: it splits no join whose other side is an aggregate.
 
     `skew_of` names a cheaper DataFrame with the same hot keys, for facts that are a join.
     """
-    small = fits_broadcast(dimension)
-    hot = [] if small else hot_key_hashes(facts if skew_of is None else skew_of, keys)
+    if fits_broadcast(dimension):
+        return join_on(facts, F.broadcast(dimension), keys, how, match_nulls=match_nulls)
+    hot = hot_key_hashes(facts if skew_of is None else skew_of, keys)
     if not hot:
         return join_on(facts, dimension, keys, how, match_nulls=match_nulls)
 

@@ -78,7 +78,8 @@ def weighted_median(
 
     Values are banded by their nearest whole number, which suits a measure with a wide range.
     """
-    ordered = running_total(rows, groups, F.rint(value), value, F.col(weight))
+    distinct = rows.groupBy(*groups, value).agg(F.sum(weight).alias(weight))
+    ordered = running_total(distinct, groups, F.rint(value), value, F.col(weight))
     reached, total = 2 * F.col("running_total"), F.col("group_total")
     lower = F.min(F.when(reached >= total, F.col(value)))
     upper = F.min(F.when(reached > total, F.col(value)))

@@ -17,6 +17,7 @@ from spintally.plans.inputs import InputFolders, Inputs, validated_inputs
 from spintally.schemas import GENRE_KEY, HOUR_KEY
 from spintally.sinks.archive import Archive
 from spintally.sinks.table import StoredTable
+from spintally.sources.files import list_files
 from spintally.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -38,10 +39,16 @@ def run_daily_kpis(
     genre_table: StoredTable,
     hourly_table: StoredTable,
     archive: str,
-) -> DataFrame:
-    """Load both tables from the same files, then archive those. Returns the changes per date."""
+) -> DataFrame | None:
+    """Load both tables from the same files, then archive those.
+
+    Returns the changes per table and date, or None if no stream file is waiting.
+    """
     processed = Archive(spark, folders.streams, archive)
     processed.resume()
+    if list_files(spark, folders.streams, ".csv").isEmpty():
+        logger.info("run skipped: no files in %s", folders.streams)
+        return None
     inputs = validated_inputs(spark, folders)
     genres = _load_genres(inputs, genre_table)
     hours = _load_hours(inputs, hourly_table)

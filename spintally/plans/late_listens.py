@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.functions.times import timestamp
-from spintally.kpis.songs import by_track_and_day, clock_seconds, listen_count, with_time_figures
+from spintally.kpis.songs import (
+    by_track_and_day,
+    clock_seconds,
+    listen_count,
+    report_date,
+    with_time_figures,
+)
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
 from spintally.schemas import SONG_KEY, SONG_KPI_STORE, Schema, subset
@@ -35,7 +41,8 @@ def add_uploads(listens: DataFrame, table: StoredTable) -> StoredTable:
     counts as merged only once the table has that commit, so a stop neither loses nor doubles it.
     Distinct listeners cannot be added up; a `unique_users` column is left as it is.
     """
-    ledger = StoredTable(table.spark, f"{table.path}/uploads", _MERGED_UPLOADS, by_month("arrived_at"))
+    path = f"{table.path}/uploads"
+    ledger = StoredTable(table.spark, path, _MERGED_UPLOADS, by_month("arrived_at"))
     batch = table.last_batch() + 1
     merged = ledger.read().where(F.col("batch") < batch)
     new = lookup(listens, merged.select("upload_id"), ["upload_id"], "left_anti")
@@ -86,10 +93,9 @@ def backfill(listens: DataFrame, since: str, table: StoredTable) -> StoredTable:
 
     The files of the other dates are neither read nor written.
     """
-    report_date = F.to_date("listen_time").alias("report_date")
     new = not_null(listens, "track_id", "listen_time").where(_arrived_since(since))
-    dates = table.partitions_of(new.select(report_date))
-    affected = listens.where(report_date.isin([F.lit(date).cast("date") for date in dates]))
+    dates = table.partitions_of(new.select(report_date()))
+    affected = listens.where(report_date().isin([F.lit(date).cast("date") for date in dates]))
     return table.replace(_daily_songs(affected, since, True), dates)
 
 

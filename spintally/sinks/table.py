@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.functions.times import week_start
 from spintally.schemas import Schema, ddl
 from spintally.sinks.hadoop import HadoopFiles
 from spintally.workspace import cached, unique_name
@@ -37,13 +38,22 @@ class Partitioning:
 
 
 def by_day(column: str) -> Partitioning:
-    """One partition per value of a date column, for tables that grow with the data."""
+    """One partition per value of a date column, for large tables that are read by day."""
     return Partitioning(column, F.col(column))
 
 
 def by_day_of(column: str) -> Partitioning:
-    """One partition per day of a column of times or text; text that is no date is `UNDATED`."""
-    return Partitioning("day", F.col(column).try_cast("date"))
+    """One partition per day of a time column."""
+    return Partitioning("day", F.to_date(column))
+
+
+def by_week(column: str) -> Partitioning:
+    """One partition per week, for large tables that are merged into; non-dates are `UNDATED`.
+
+    Late listens reach back two weeks in nearly every batch, so daily partitions would save
+    little rewriting and leave seven times the folders.
+    """
+    return Partitioning("week", week_start(F.col(column).try_cast("date")))
 
 
 def by_month(column: str) -> Partitioning:

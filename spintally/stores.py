@@ -3,12 +3,12 @@
 from pyspark.sql import SparkSession
 
 from spintally.schemas import GENRE_KPIS, HOURLY_KPIS, KPI_REJECTS, LISTENS, SONG_KPI_STORE, Schema
-from spintally.sinks.table import StoredTable, by_day_of, by_month
+from spintally.sinks.table import StoredTable, by_day_of, by_month, by_week
 
 
 def song_kpi_table(spark: SparkSession, path: str, schema: Schema = SONG_KPI_STORE) -> StoredTable:
-    """The keyed table of song KPIs, stored by day."""
-    return StoredTable(spark, path, schema, by_day_of("report_date"))
+    """The keyed table of song KPIs."""
+    return StoredTable(spark, path, schema, by_week("report_date"))
 
 
 def reject_table(spark: SparkSession, path: str) -> StoredTable:

@@ -1,8 +1,8 @@
 """Streams that keep the genre and hourly reports equal to a full recomputation.
 
 Winners and exact distinct counts cannot be added up, but the counts behind them can. Each job
-adds a batch to a stored table of such counts and derives the touched days from it again, with the
-same code as the batch reports. No earlier listen is read twice.
+adds a batch to a stored table of such counts and derives the touched weeks from it again, with
+the same code as the batch reports. No earlier listen is read twice.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
 from spintally.operators.merges import add_by_key, replace_by_key
 from spintally.schemas import GENRE_KEY, HOUR_KEY, Schema
-from spintally.sinks.table import StoredTable, by_day, by_month
+from spintally.sinks.table import StoredTable, by_month, by_week
 from spintally.stores import genre_kpi_table, hourly_kpi_table
 from spintally.streaming.runner import process_new_rows
 from spintally.workspace import cached
@@ -39,7 +39,7 @@ _GENRE_WINDOWS: Schema = {
 def keep_genre_kpis(listens: DataFrame, songs: DataFrame, folder: str) -> StoredTable:
     """Keep the daily genre KPIs over all listens so far."""
     spark = listens.sparkSession
-    counts = StoredTable(spark, f"{folder}/track_counts", _TRACK_COUNTS, by_day("listen_date"))
+    counts = StoredTable(spark, f"{folder}/track_counts", _TRACK_COUNTS, by_week("listen_date"))
     table = genre_kpi_table(spark, f"{folder}/genre_kpis")
 
     def refresh(rows: DataFrame, batch: int) -> None:
@@ -57,7 +57,7 @@ def keep_hourly_kpis(
 ) -> StoredTable:
     """Keep the hourly KPIs over all listens so far, each joined to its details as it arrives."""
     spark = listens.sparkSession
-    tallies = StoredTable(spark, f"{folder}/tallies", TALLIES, by_day("listen_date"))
+    tallies = StoredTable(spark, f"{folder}/tallies", TALLIES, by_week("hour_start"))
     table = hourly_kpi_table(spark, f"{folder}/hourly_kpis")
 
     def refresh(rows: DataFrame, batch: int) -> None:

@@ -1,31 +1,20 @@
 """The song chart on its schedule: one run per quarter hour, each over its own arrivals only."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.times import slot_number, slot_start
-from spintally.kpis import songs as kpis
+from spintally.kpis.songs import exact_top_songs, report_date, with_integer_time
 from spintally.operators.filters import not_null
 from spintally.operators.merges import replace_by_key
 from spintally.operators.ranking import latest_per_key
-from spintally.schemas import SONG_FIGURES, SONG_KEY, TOP_SONGS, Schema, subset
-from spintally.sinks.table import StoredTable, by_day_of, by_month
+from spintally.schemas import LISTENS, SONG_FIGURES, SONG_KEY, TOP_SONGS, Schema, subset
+from spintally.sinks.table import Partitioning, StoredTable, by_month
 from spintally.streaming.runner import process_new_rows
 from spintally.workspace import cached
 
 RUN_SECONDS = 15 * 60
 
-_RUN = ("run_start",)
-
-_RUN_SUMS: Schema = {
-    "run_start": "timestamp_ntz",
-    **subset(TOP_SONGS, *SONG_KEY, "total_listens"),
-    "clock_seconds": "bigint",
-    "listeners": "binary",
-}
-
 _CHARTED: Schema = {**subset(TOP_SONGS, *SONG_KEY, *SONG_FIGURES), "run_start": "timestamp_ntz"}
 
 
@@ -35,47 +24,29 @@ def keep_run_charts(listens: DataFrame, songs: DataFrame, folder: str) -> Stored
     A run is the listens whose `arrived_at` lies in one quarter hour, so a late file overwrites a
     day's figures with its own, even smaller ones; `songs.keep_song_totals` adds them up instead.
     All runs of a batch are charted at once, and a run that spans batches is charted again from
-    its stored sums, so the table does not depend on when the job is started.
+    its stored listens, so the table does not depend on when the job is started.
     """
     spark, month = listens.sparkSession, by_month("report_date")
-    run_sums = StoredTable(spark, f"{folder}/run_sums", _RUN_SUMS, by_day_of("run_start"))
+    run_start = slot_start(F.col("run"), RUN_SECONDS)
+    run_day = Partitioning("run_day", F.to_date(run_start))
+    run_listens = StoredTable(spark, f"{folder}/run_listens", {"run": "bigint", **LISTENS}, run_day)
     run_charts = StoredTable(spark, f"{folder}/run_charts", _CHARTED, month)
     table = StoredTable(spark, f"{folder}/song_kpis", _CHARTED, month)
 
     def chart_runs(rows: DataFrame, batch: int) -> None:
-        with cached(_sums_per_run(rows)) as sums:
-            run_sums.append(sums, batch)
-            days, months = run_sums.partitions_of(sums), table.partitions_of(sums)
-            touched = run_sums.read(days).where(_run_number("run_start").isin(_runs_in(sums)))
-        run_charts.merge(_charts(touched, songs), [*_RUN, "report_date"], replace_by_key, batch)
-        table.replace(latest_per_key(run_charts.read(months), SONG_KEY, _RUN), months, batch)
-
-    process_new_rows(listens, folder, chart_runs)
+        run_listens.append(rows, batch)
+        with cached(rows.select("run", report_date()).distinct()) as touched:
+            days, months = run_listens.partitions_of(touched), table.partitions_of(touched)
+            # There are 96 runs to a day, however many listens they hold.
+            runs = [run for (run,) in touched.select("run").distinct().collect()]
+        whole_runs = run_listens.read(days).where(F.col("run").isin(runs))
+        charts = with_integer_time(exact_top_songs(whole_runs, songs, ["run"]))
+        charted = charts.withColumn("run_start", run_start).select(*_CHARTED)
+        run_charts.merge(charted, ["run_start", "report_date"], replace_by_key, batch)
+        latest = latest_per_key(run_charts.read(months), SONG_KEY, ["run_start"])
+        table.replace(latest, months, batch)
+
+    run = slot_number(F.col("arrived_at"), RUN_SECONDS).alias("run")
+    counted = not_null(listens, "track_id", "listen_time").select(run, *LISTENS)
+    process_new_rows(counted, folder, chart_runs)
     return table
-
-
-def _run_number(column: str) -> Column:
-    return slot_number(F.col(column), RUN_SECONDS)
-
-
-def _runs_in(sums: DataFrame) -> Sequence[int]:
-    """The numbers of the runs in a batch: 96 per day at most."""
-    return [number for (number,) in sums.select(_run_number("run_start")).distinct().collect()]
-
-
-def _sums_per_run(listens: DataFrame) -> DataFrame:
-    run_start = slot_start(_run_number("arrived_at"), RUN_SECONDS)
-    timed = not_null(listens, "listen_time").withColumn("run_start", run_start)
-    return kpis.by_track_and_day(timed, *_RUN).agg(
-        kpis.listen_count(), kpis.clock_seconds(), F.hll_sketch_agg("user_id").alias("listeners")
-    )
-
-
-def _charts(sums: DataFrame, songs: DataFrame) -> DataFrame:
-    totals = sums.groupBy(*_RUN, *SONG_KEY).agg(
-        F.sum("total_listens").alias("total_listens"),
-        F.sum("clock_seconds").alias("clock_seconds"),
-        F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("unique_users"),
-    )
-    leaders = kpis.genre_leaders(kpis.with_listings(totals, songs), _RUN)
-    return kpis.with_time_figures(kpis.day_leaders(leaders, _RUN)).select(*_CHARTED)

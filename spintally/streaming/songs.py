@@ -11,7 +11,7 @@ from spintally.operators.filters import not_null
 from spintally.operators.merges import replace_by_key, update_by_key
 from spintally.operators.ranking import latest_per_key
 from spintally.schemas import SONG_FIGURES, SONG_KEY, SONG_KPI_STORE, TOP_SONGS, Schema, subset
-from spintally.sinks.table import StoredTable, by_day, by_month
+from spintally.sinks.table import StoredTable, by_month, by_week
 from spintally.stores import reject_table, song_kpi_table
 from spintally.streaming.runner import process_changed_totals, process_new_rows
 
@@ -35,7 +35,7 @@ def keep_song_totals(listens: DataFrame, folder: str) -> StoredTable:
     totals without any earlier listen being read again.
     """
     schema = subset(TOP_SONGS, *SONG_KEY, *SONG_FIGURES)
-    table = StoredTable(listens.sparkSession, f"{folder}/totals", schema, by_day("report_date"))
+    table = StoredTable(listens.sparkSession, f"{folder}/totals", schema, by_week("report_date"))
     totals = kpis.with_integer_time(kpis.track_day_totals(not_null(listens, "listen_time")))
     process_changed_totals(
         totals, folder, lambda changed, batch: table.merge(changed, SONG_KEY, replace_by_key, batch)

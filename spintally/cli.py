@@ -23,8 +23,9 @@ def build_parser() -> argparse.ArgumentParser:
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
-        _spark, *options = inspect.signature(command).parameters.values()
-        for option in options:
+        for option in inspect.signature(command).parameters.values():
+            if option.name == "spark":
+                continue
             subparser.add_argument(
                 "--" + option.name.replace("_", "-"),
                 required=option.default is option.empty,
@@ -40,8 +41,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
+    if "spark" in inspect.signature(command).parameters:
+        arguments["spark"] = build_session(f"spintally {command.__name__}")
     try:
-        command(build_session(f"spintally {command.__name__}"), **arguments)
+        command(**arguments)
     except InvalidInput as error:
         logger.error("nothing was written: %s", error)
         return INVALID_INPUT_STATUS

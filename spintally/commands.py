@@ -1,7 +1,9 @@
-"""The jobs as a scheduler starts them. Each parameter is an option of the command line."""
+"""The jobs as a scheduler starts them. Each parameter but `spark` is a command-line option."""
 
 import inspect
+from collections import ChainMap
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from spintally.plans import queries as job_queries
 from spintally.plans.inputs import InputFolders
 from spintally.reports import queries as report_queries
 from spintally.sinks.csv_export import export_csv
+from spintally.sinks.table import read_stored
 from spintally.sources.export_files import read_export_files
 from spintally.sources.tables import read_table, read_tables, stream_table
 from spintally.stores import genre_kpi_table, hourly_kpi_table, song_kpi_table
@@ -22,6 +25,15 @@ from spintally.streaming import songs as song_streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_QUERY_MODULES = (
+    kpi_queries,
+    landing_queries,
+    job_queries,
+    stream_queries,
+    report_queries,
+    model_queries,
+)
+
 # Each streaming job with the table that it follows and the tables that it looks things up in.
 STREAMS = {
     "run-charts": (scheduled.keep_run_charts, "streams", ["songs"]),
@@ -111,24 +123,41 @@ def stream(spark: SparkSession, job: str, data: str, folder: str) -> None:
 
 def query(spark: SparkSession, name: str, data: str, export: str = "") -> None:
     """Run a named query over a data folder; show its first rows, or export them all as CSV."""
-    result = named_queries()[name](spark, data)
-    if export:
-        export_csv(result, export)
-    else:
-        result.show(truncate=False)
+    _deliver(named_queries()[name](spark, data), export)
+
+
+def list_queries() -> None:
+    """Print the name of every query and what it returns."""
+    for name, function in sorted(named_queries().items()):
+        print(f"{name:32}{function.__doc__}")
+
+
+def show_table(spark: SparkSession, table: str, export: str = "") -> None:
+    """Show the first rows of a table that a job keeps, or export them all as CSV."""
+    _deliver(read_stored(spark, table), export)
 
 
 def named_queries() -> dict[str, Query]:
     """The functions of all `queries` modules by name."""
-    modules = kpi_queries, landing_queries, job_queries, stream_queries, report_queries, model_queries
+    return dict(ChainMap(*map(public_functions, _QUERY_MODULES)))
+
+
+def public_functions(module: ModuleType) -> dict[str, Query]:
+    """The functions that a module itself defines for others to call, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def _deliver(rows: DataFrame, export: str) -> None:
+    if export:
+        export_csv(rows, export)
+    else:
+        rows.show(truncate=False)
+
+
 COMMANDS = (
     export_top_songs,
     load_song_kpis,
@@ -141,4 +170,6 @@ COMMANDS = (
     ingest_files,
     stream,
     query,
+    list_queries,
+    show_table,
 )

@@ -4,17 +4,18 @@ Arrow's file systems cover local and mounted paths, HDFS and the common object s
 module travels with the tasks that use it, so executors need not have the package installed.
 """
 
-import os
 import posixpath
 import sys
 from dataclasses import dataclass
-from urllib.parse import quote, urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from spintally.files.hadoop import HadoopFiles
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -28,16 +29,6 @@ class Folder:
     system: fs.FileSystem
     root: str
 
-    @classmethod
-    def at(cls, path: str) -> "Folder":
-        """The folder at a path or URI as Spark would take it."""
-        uri = urlsplit(path)
-        if uri.scheme in ("", "file"):
-            return cls(fs.LocalFileSystem(), os.path.abspath(uri.path if uri.scheme else path))
-        scheme = _ARROW_SCHEMES.get(uri.scheme, uri.scheme)
-        system, root = fs.FileSystem.from_uri(f"{scheme}://{uri.netloc}{quote(uri.path)}")
-        return cls(system, root.rstrip("/"))
-
     def path(self, name: str) -> str:
         """The full path of a file, which must not lead out of the folder."""
         if ".." in name.split("/"):
@@ -58,18 +49,37 @@ class Folder:
         return self.system.open_input_stream(self.path(name), compression=None)
 
 
+def folder_at(spark: SparkSession, path: str) -> Folder:
+    """The folder that Spark takes `path` to mean: on the default file system unless it says so."""
+    uri = urlsplit(HadoopFiles(spark, path).uri(path))
+    if uri.scheme == "file":
+        return Folder(fs.LocalFileSystem(), unquote(uri.path))
+    scheme = _ARROW_SCHEMES.get(uri.scheme, uri.scheme)
+    system, root = fs.FileSystem.from_uri(f"{scheme}://{uri.netloc}{uri.path}")
+    return Folder(system, root.rstrip("/"))
+
+
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
     """The `name`, `size_bytes` and `modified_ns` of the files now below `path`, at any depth.
 
-    The result is fixed: files that land later never join it. A missing folder has no files. As
-    in Spark's readers, names that start with `_` or `.` mark files and folders that are not data.
+    The result is fixed: files that land later never join it. A missing folder has no files, and a
+    file lists itself. As in Spark's readers, names that start with `_` or `.` are not data.
     """
-    folder = Folder.at(path)
-    below = fs.FileSelector(folder.root, allow_not_found=True, recursive=True)
-    files = []
-    for entry in folder.system.get_file_info(below):
-        name = entry.path.removeprefix(f"{folder.root}/")
-        hidden = any(part.startswith(("_", ".")) for part in name.split("/"))
-        if entry.is_file and name.endswith(suffix) and not hidden:
-            files.append({"name": name, "size_bytes": entry.size, "modified_ns": entry.mtime_ns})
+    folder = folder_at(spark, path)
+    itself = folder.system.get_file_info(folder.root)
+    if itself.is_file:
+        entries = {itself.base_name: itself}
+    else:
+        below = fs.FileSelector(folder.root, allow_not_found=True, recursive=True)
+        found = folder.system.get_file_info(below)
+        entries = {entry.path.removeprefix(f"{folder.root}/"): entry for entry in found}
+    files = [
+        {"name": name, "size_bytes": entry.size, "modified_ns": entry.mtime_ns}
+        for name, entry in entries.items()
+        if entry.is_file and name.endswith(suffix) and not _is_hidden(name)
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(files, _LISTING))
+
+
+def _is_hidden(name: str) -> bool:
+    return any(part.startswith(("_", ".")) for part in name.split("/"))

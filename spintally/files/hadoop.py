@@ -1,17 +1,22 @@
-"""The few metadata operations that commits need, on any file system that Spark can write to."""
+"""Metadata operations on any file system that the Spark session can write to."""
 
 from pyspark.sql import SparkSession
 
 
 class HadoopFiles:
-    """The session's Hadoop file system for a path."""
+    """The session's Hadoop file system for a path. It cannot be used inside tasks."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(path).getFileSystem(settings)
 
+    def uri(self, path: str) -> str:
+        """Where Spark would look for `path`, as a full, percent-encoded URI."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
         return self._system.exists(self._path(path))
 
     def names(self, folder: str) -> list[str]:
@@ -21,6 +26,7 @@ class HadoopFiles:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()

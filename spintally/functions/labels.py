@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Age groups, youngest first: label -> (above this age, up to and including this age).
+# Age groups: label -> (above this age, up to and including this age). Labels sort by age.
 AGE_GROUPS = {
     "18-25": (0, 25),
     "26-35": (25, 35),

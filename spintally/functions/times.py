@@ -36,11 +36,6 @@ def slot_start(number: Column, slot_seconds: int) -> Column:
     return timestamp("1970-01-01") + seconds(number * slot_seconds)
 
 
-def rounded_down(time: Column, slot_seconds: int) -> Column:
-    """The start of the slot that holds the time, such as its hour or quarter hour."""
-    return slot_start(slot_number(time, slot_seconds), slot_seconds)
-
-
 def week_start(time: Column) -> Column:
     """The Monday of the week that holds a date or time."""
     return F.trunc(F.to_date(time), "week")

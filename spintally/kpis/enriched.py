@@ -26,7 +26,7 @@ def enriched_listens(listens: DataFrame, songs: DataFrame, users: DataFrame) ->
     """One row per listen, listing of its track and record of its user.
 
     These are the rows that the hourly KPIs count. `session_id` only labels a listen by its user
-    and second; for real sessions see `reports.behaviour.listening_sessions`.
+    and second; for real sessions see `operators.sessions`.
     """
     listings = songs.select(
         "track_id",

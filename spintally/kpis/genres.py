@@ -3,6 +3,8 @@
 A listen counts once for every listing of its track, and a listen without a track id matches the
 listings without one. `scope` names further key columns, present in all inputs, that keep
 separate deliveries apart.
+
+The work has three steps that streams reuse: counts per track, sums per genre, and the KPIs.
 """
 
 from collections.abc import Sequence
@@ -13,13 +15,24 @@ from pyspark.sql import functions as F
 from spintally.functions.times import listen_date
 from spintally.operators.filters import not_null
 from spintally.operators.joins import join_on
-from spintally.operators.ranking import most_frequent
-from spintally.schemas import GENRE_KEY, GENRE_KPIS
+from spintally.operators.ranking import leader
+from spintally.schemas import GENRE_KEY, GENRE_KPIS, Schema, subset
+
+TRACK_COUNTS: Schema = {"listen_date": "date", "track_id": "string", "listens": "bigint"}
+
+GENRE_SUMS: Schema = {
+    **subset(GENRE_KPIS, *GENRE_KEY, "listen_count"),
+    "timed_listens": "bigint",
+    "played_ms": "double",
+    "most_popular_track_id": "string",
+    "top_listens": "bigint",
+}
 
 
 def genre_kpis(listens: DataFrame, songs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each genre's listens, share of the day, mean track length and most played track."""
-    return genre_kpis_from_counts(daily_track_listens(listens, scope), songs, scope)
+    sums = genre_sums(daily_track_listens(listens, scope), songs, scope)
+    return genre_kpis_from_sums(sums, scope)
 
 
 def daily_track_listens(listens: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -31,34 +44,52 @@ def daily_track_listens(listens: DataFrame, scope: Sequence[str] = ()) -> DataFr
     )
 
 
-def genre_kpis_from_counts(
-    counts: DataFrame, songs: DataFrame, scope: Sequence[str] = ()
+def genre_sums(
+    counts: DataFrame, songs: DataFrame, scope: Sequence[str] = (), total: str = "listens"
 ) -> DataFrame:
-    """`genre_kpis` from `daily_track_listens`.
+    """`GENRE_SUMS` from `daily_track_listens`; unlisted tracks count under the null genre.
 
-    Listens of unlisted or genreless tracks get no row but count in `total_listens`, so a day's
-    `popularity_index` values may sum to less than 1.
+    If the counts are those of one batch, `total` names the column with each one's sum so far.
     """
     listings = songs.groupBy(*scope, "track_id", "track_genre").agg(
         F.count("*").alias("listings"),
         F.count("duration_ms").alias("timed_listings"),
-        F.sum(F.col("duration_ms").cast("double")).alias("summed_ms"),
+        F.sum(F.col("duration_ms").cast("double")).alias("listed_ms"),
+    )
+    listens, copies = F.col("listens"), F.coalesce("listings", F.lit(1))
+    listed = join_on(counts, listings, [*scope, "track_id"], "left", match_nulls=True)
+    single_tracks = listed.withColumns(
+        {
+            "listen_count": listens * copies,
+            "timed_listens": listens * F.col("timed_listings"),
+            "played_ms": listens * F.col("listed_ms"),
+            "most_popular_track_id": F.col("track_id"),
+            "top_listens": F.col(total) * copies,
+        }
     )
-    listens = F.col("listens")
-    weight = listens * F.coalesce("listings", F.lit(1))
-    mean_ms = F.try_divide(
-        F.sum(listens * F.col("summed_ms")), F.sum(listens * F.col("timed_listings"))
+    return fold_genre_sums(single_tracks, scope)
+
+
+def fold_genre_sums(sums: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row of `GENRE_SUMS` per day and genre from several."""
+    track, count = "most_popular_track_id", "top_listens"
+    return sums.groupBy(*scope, *GENRE_KEY).agg(
+        *(F.sum(name).alias(name) for name in ("listen_count", "timed_listens", "played_ms")),
+        *leader(F.col(track), F.col(count), track, count),
     )
-    genres_of_day = Window.partitionBy(*scope, "listen_date")
-    per_genre = (
-        join_on(counts, listings, [*scope, "track_id"], "left", match_nulls=True)
-        .groupBy(*scope, *GENRE_KEY)
-        .agg(
-            F.sum(weight).alias("listen_count"),
-            (mean_ms / 1000).alias("average_duration"),
-            most_frequent(F.col("track_id"), weight).alias("most_popular_track_id"),
-        )
-        .withColumn("total_listens", F.sum("listen_count").over(genres_of_day))
-        .withColumn("popularity_index", F.col("listen_count") / F.col("total_listens"))
+
+
+def genre_kpis_from_sums(sums: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """`genre_kpis` from the `GENRE_SUMS` of whole days.
+
+    Listens of unlisted or genreless tracks get no row but count in `total_listens`, so a day's
+    `popularity_index` values may sum to less than 1.
+    """
+    total = F.sum("listen_count").over(Window.partitionBy(*scope, "listen_date"))
+    kpis = sums.withColumn("total_listens", total).withColumns(
+        {
+            "popularity_index": F.col("listen_count") / F.col("total_listens"),
+            "average_duration": F.try_divide("played_ms", "timed_listens") / 1000,
+        }
     )
-    return not_null(per_genre, "track_genre", "most_popular_track_id").select(*scope, *GENRE_KPIS)
+    return not_null(kpis, "track_genre", "most_popular_track_id").select(*scope, *GENRE_KPIS)

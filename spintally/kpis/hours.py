@@ -1,37 +1,38 @@
 """KPIs per hour.
 
 A listen counts once for every pair of a listing of its track and a record of its user, and not at
-all if either is unknown; a missing id matches the rows that lack one. The repeats are carried as
-a weight, so repeated keys never multiply rows. `scope` names further key columns, present in all
+all if either is unknown; a missing id matches the rows that lack one. For the age groups it counts
+again for each of those records, so a user who is recorded twice weighs fourfold there. Repeats
+are carried as a weight instead of as rows. `scope` names further key columns, present in all
 inputs, that keep separate deliveries apart.
+
+The work has three steps that streams reuse: tallies, sums per hour, and the KPIs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.labels import AGE_GROUPS, age_group
-from spintally.functions.times import SECONDS_PER_HOUR, rounded_down
+from spintally.functions.times import SECONDS_PER_HOUR, slot_number, slot_start
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
-from spintally.operators.ranking import most_frequent
+from spintally.operators.ranking import leader
 from spintally.schemas import HOUR_KEY, HOURLY_KPIS, Schema
 
-# The column that counts for each age group, youngest first.
-_AGE_COLUMNS = {label: f"up_to_{top}" for label, (_, top) in AGE_GROUPS.items()}
-
-_SUBJECTS = ("user_id", "track_id", "artists")
+# `hour` counts from 1970. `subject` is the column that `value` comes from.
+TALLIES: Schema = {"hour": "bigint", "subject": "string", "value": "string", "listens": "bigint"}
 
-TALLY_KEY = ("hour_start", *_SUBJECTS)
+_ADDITIVE = ("unique_listeners", "user_listens", "tracks", "track_listens")
 
-TALLIES: Schema = {
-    "hour_start": "timestamp_ntz",
-    "user_id": "bigint",
-    "track_id": "string",
-    "artists": "string",
-    "listens": "bigint",
-    **dict.fromkeys(_AGE_COLUMNS.values(), "bigint"),
+HOUR_SUMS: Schema = {
+    "hour": "bigint",
+    **dict.fromkeys(_ADDITIVE, "bigint"),
+    "top_artist": "string",
+    "listen_counts": "bigint",
+    "top_age": "string",
+    "age_listens": "bigint",
 }
 
 
@@ -39,98 +40,120 @@ def hourly_kpis(
     listens: DataFrame, songs: DataFrame, users: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each hour's listeners, top artist, listens per user, track diversity and top age group."""
-    return hourly_kpis_from_tallies(hourly_tallies(listens, songs, users, scope), scope)
+    sums = hour_sums(hourly_tallies(listens, songs, users, scope), scope)
+    return hourly_kpis_from_sums(sums, scope)
 
 
 def hourly_tallies(
     listens: DataFrame, songs: DataFrame, users: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Each hour's `listens` per user, per track and per artists text; additive over batches.
+    """Each hour's `listens` per user, track, artists text and age group; additive over batches.
 
-    A row names one of the three and has null for the others; the rows per user also carry the
-    age counts. Grouping sets get all three from one scan and one shuffle.
+    All four come from one scan and one shuffle, and a hot value is summed before that shuffle.
     """
-    hour = [*scope, "hour_start"]
-    per_user = F.grouping("user_id") == 0
+    subjects = [F.col("user_id").cast("string"), "track_id", "artists", "age_group"]
+    repeats = F.when(F.col("subject") == "age_group", F.col("records")).otherwise(1)
+    values = _weighted_listens(listens, songs, users, scope).unpivot(
+        [*scope, "hour", "weight", "records"], subjects, "subject", "value"
+    )
     return (
-        _weighted_listens(listens, songs, users, scope)
-        .groupingSets([[*hour, subject] for subject in _SUBJECTS], *hour, *_SUBJECTS)
-        .agg(
-            F.sum("weight").alias("listens"),
-            *(F.when(per_user, _age_count(name)).alias(name) for name in _AGE_COLUMNS.values()),
-        )
+        not_null(values, "value")
+        .groupBy(*scope, "hour", "subject", "value")
+        .agg(F.sum(F.col("weight") * repeats).alias("listens"))
     )
 
 
-def hourly_kpis_from_tallies(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """`hourly_kpis` from `hourly_tallies`.
+def hour_sums(tallies: DataFrame, scope: Sequence[str] = (), total: str = "listens") -> DataFrame:
+    """`HOUR_SUMS` from `hourly_tallies`.
 
-    Hours in which no listen has a user, or none has artists, are left out. Ties go to the first
-    artists text by code point and to the youngest age group, even if all groups are empty.
+    If the tallies are those of one batch, `total` names the column with each one's sum so far.
+    Users and tracks are then counted only in the first batch that has them.
     """
+    listens, value = F.col("listens"), F.col("value")
+    is_new = listens == F.col(total)
+    user, track, artists, age = (
+        F.col("subject") == name for name in ("user_id", "track_id", "artists", "age_group")
+    )
+    return tallies.groupBy(*scope, "hour").agg(
+        F.count_if(user & is_new).alias("unique_listeners"),
+        F.sum(F.when(user, listens)).alias("user_listens"),
+        F.count_if(track & is_new).alias("tracks"),
+        F.sum(F.when(track, listens)).alias("track_listens"),
+        *leader(F.when(artists, value), F.col(total), "top_artist", "listen_counts"),
+        *leader(F.when(age, value), F.col(total), "top_age", "age_listens"),
+    )
 
-    def listens_with(subject: str) -> Column:
-        return F.when(F.col(subject).isNotNull(), F.col("listens"))
-
-    listeners, tracks = F.count("user_id"), F.count("track_id")
-    by_age = F.array(*(F.sum(name) for name in _AGE_COLUMNS.values()))
-    leading_age = F.array_position(by_age, F.array_max(by_age)).cast("int")
-    hours = tallies.groupBy(*scope, "hour_start").agg(
-        listeners.alias("unique_listeners"),
-        most_frequent(F.col("artists"), F.col("listens")).alias("top_artist"),
-        F.max(listens_with("artists")).alias("listen_counts"),
-        F.try_divide(F.sum(listens_with("user_id")), listeners).alias("avg_sessions_per_user"),
-        F.try_divide(tracks, F.sum(listens_with("track_id"))).alias("diversity_index"),
-        F.element_at(F.lit(list(_AGE_COLUMNS)), leading_age).alias("most_engaged_age_group"),
+
+def fold_hour_sums(sums: DataFrame) -> DataFrame:
+    """One row of `HOUR_SUMS` per hour from those of successive batches."""
+    return sums.groupBy("hour").agg(
+        *(F.sum(name).alias(name) for name in _ADDITIVE),
+        *leader(F.col("top_artist"), F.col("listen_counts"), "top_artist", "listen_counts"),
+        *leader(F.col("top_age"), F.col("age_listens"), "top_age", "age_listens"),
     )
-    complete = not_null(hours, "top_artist").where(F.col("unique_listeners") > 0)
-    return _with_date_and_hour(complete).select(*scope, *HOURLY_KPIS)
+
+
+def hourly_kpis_from_sums(sums: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """`hourly_kpis` from `HOUR_SUMS`.
+
+    Hours in which no listen has a user, or none has artists, are left out. Ties go to the first
+    artists text by code point and to the youngest age group, even if all groups are empty.
+    """
+    complete = not_null(sums, "top_artist").where(F.col("unique_listeners") > 0)
+    kpis = {
+        "avg_sessions_per_user": F.col("user_listens") / F.col("unique_listeners"),
+        "diversity_index": F.col("tracks") / F.col("track_listens"),
+        "most_engaged_age_group": F.coalesce("top_age", F.lit(min(AGE_GROUPS))),
+    }
+    return with_date_and_hour(complete).withColumns(kpis).select(*scope, *HOURLY_KPIS)
 
 
 def age_group_streams(listens: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """The counts behind `most_engaged_age_group`: six rows per hour, each with its `share`."""
+
+    def streams_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("weight") * F.col("records")).otherwise(0))
+
+    group = F.col("age_group")
     counts = (
         _weighted_listens(listens, songs, users, ())
-        .groupBy("hour_start")
-        .agg(*(_age_count(name).alias(name) for name in _AGE_COLUMNS.values()))
-        .withColumn("all_ages", sum(F.col(name) for name in _AGE_COLUMNS.values()))
+        .groupBy("hour")
+        .agg(
+            streams_where(group.isNotNull()).alias("all_ages"),
+            *(streams_where(group == label).alias(label) for label in AGE_GROUPS),
+        )
     )
-    labelled = [F.col(name).alias(label) for label, name in _AGE_COLUMNS.items()]
     return (
-        _with_date_and_hour(counts)
-        .unpivot([*HOUR_KEY, "all_ages"], labelled, "age_group", "stream_count")
+        with_date_and_hour(counts)
+        .unpivot([*HOUR_KEY, "all_ages"], list(AGE_GROUPS), "age_group", "stream_count")
         .withColumn("share", F.try_divide("stream_count", "all_ages"))
         .drop("all_ages")
     )
 
 
-def _with_date_and_hour(hours: DataFrame) -> DataFrame:
-    return hours.withColumns(
-        {"listen_date": F.to_date("hour_start"), "listen_hour": F.hour("hour_start")}
-    )
+def hour_start() -> Column:
+    """The time at which a numbered `hour` begins."""
+    return slot_start(F.col("hour"), SECONDS_PER_HOUR)
 
 
-def _age_count(column: str) -> Column:
-    """Aggregate: the listens of an age group.
-
-    Every counted listen counts again for each of its user's records in the group, so a user who
-    is recorded twice weighs fourfold.
-    """
-    return F.sum(F.col("weight") * F.col(column))
+def with_date_and_hour(hours: DataFrame) -> DataFrame:
+    """Add the `listen_date` and `listen_hour` of each numbered `hour`."""
+    start = hour_start()
+    return hours.withColumns({"listen_date": F.to_date(start), "listen_hour": F.hour(start)})
 
 
 def _weighted_listens(
     listens: DataFrame, songs: DataFrame, users: DataFrame, scope: Sequence[str]
 ) -> DataFrame:
-    """One row per listen and artists text, with its `weight` and its user's records by age."""
+    """One row per listen, artists text and age group, with its `weight` and user's `records`."""
     credits = songs.groupBy(*scope, "track_id", "artists").agg(F.count("*").alias("listings"))
-    group = age_group(F.col("user_age"))
-    records = users.groupBy(*scope, "user_id").agg(
-        F.count("*").alias("records"),
-        *(F.count_if(group == label).alias(name) for label, name in _AGE_COLUMNS.items()),
+    ages = (
+        users.groupBy(*scope, "user_id", age_group(F.col("user_age")).alias("age_group"))
+        .agg(F.count("*").alias("in_group"))
+        .withColumn("records", F.sum("in_group").over(Window.partitionBy(*scope, "user_id")))
     )
-    hour_start = rounded_down(F.col("listen_time"), SECONDS_PER_HOUR).alias("hour_start")
-    timed = not_null(listens, "listen_time").select(*scope, hour_start, "user_id", "track_id")
-    listed = lookup(timed, credits, [*scope, "track_id"], match_nulls=True)
-    known = lookup(listed, records, [*scope, "user_id"], match_nulls=True, skew_of=timed)
-    return known.withColumn("weight", F.col("listings") * F.col("records"))
+    hour = slot_number(F.col("listen_time"), SECONDS_PER_HOUR).alias("hour")
+    timed = not_null(listens, "listen_time").select(*scope, hour, "user_id", "track_id")
+    known = lookup(timed, ages, [*scope, "user_id"], match_nulls=True)
+    listed = lookup(known, credits, [*scope, "track_id"], match_nulls=True, skew_of=timed)
+    return listed.withColumn("weight", F.col("listings") * F.col("in_group"))

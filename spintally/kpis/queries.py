@@ -8,7 +8,7 @@ from spintally.sources.tables import read_tables
 
 def top_songs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five most played songs, three per genre at most, with exact listener counts."""
-    chart = songs.exact_top_songs(*read_tables(spark, data_dir, "streams", "songs"))
+    chart = songs.top_songs(*read_tables(spark, data_dir, "streams", "songs"))
     return songs.with_integer_time(chart)
 
 

@@ -46,7 +46,7 @@ def clock_seconds() -> Column:
 
 
 def with_time_figures(totals: DataFrame) -> DataFrame:
-    """Turn `clock_seconds` into the two time figures.
+    """Add the two time figures that follow from `clock_seconds`.
 
     A sum of epoch seconds outgrows 64 bits at five billion listens. Adding the midnights only
     now, as decimals, keeps the aggregation in fast integers and the total exact at any size.
@@ -54,8 +54,7 @@ def with_time_figures(totals: DataFrame) -> DataFrame:
     midnight = F.unix_date("report_date").cast("decimal(10,0)") * SECONDS_PER_DAY
     total = (midnight * F.col("total_listens") + F.col("clock_seconds")).cast("decimal(38,0)")
     mean = total.cast("double") / F.col("total_listens")
-    figures = {"total_listening_time": total, "avg_listening_time_per_user": mean}
-    return totals.withColumns(figures).drop("clock_seconds")
+    return totals.withColumns({"total_listening_time": total, "avg_listening_time_per_user": mean})
 
 
 def with_integer_time(totals: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def with_integer_time(totals: DataFrame) -> DataFrame:
 
 
 def track_day_totals(listens: DataFrame, *, exact: bool = False) -> DataFrame:
-    """The four figures per track and day, of a batch or, unless `exact`, of a stream.
+    """The four figures per track and day.
 
     The estimate of `unique_users` needs one shuffle of fixed-size summaries; the exact count
     first shuffles every distinct listener of every track and day.
@@ -107,21 +106,13 @@ def top_songs_per_genre(listens: DataFrame, songs: DataFrame) -> DataFrame:
     return leaders.select("report_date", "song_id", *details, "total_listens", "song_rank")
 
 
-def top_songs(listens: DataFrame, songs: DataFrame) -> DataFrame:
+def top_songs(listens: DataFrame, songs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each day's chart: its five most played songs, three per genre at most, ties kept.
 
-    A track that is listed twice competes twice. `unique_users` is estimated, which lets the
-    listens be read once, as suits CSV.
-    """
-    listed = with_listings(track_day_totals(listens), songs)
-    return day_leaders(genre_leaders(listed)).select(*TOP_SONGS)
-
-
-def exact_top_songs(listens: DataFrame, songs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """`top_songs` with exact `unique_users`; `scope` names columns that part separate charts.
+    A track that is listed twice competes twice. `scope` names columns that part separate charts.
 
     The ranking needs only plain counts. A second scan then counts listeners for the few tracks
-    that charted, instead of for the whole catalogue.
+    that charted, which is exact and no dearer than estimating them for the whole catalogue.
     """
     key = [*scope, *SONG_KEY]
     sums = by_track_and_day(listens, *scope).agg(listen_count(), clock_seconds())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spintally.functions.csv_text import first_line, split_fields, split_lines
 from spintally.functions.parsing import is_malformed, parse
 from spintally.landing.listing import is_csv
+from spintally.operators.skew import spread
 from spintally.schemas import LISTENS, REQUIRED_COLUMNS, SONGS, Schema
 
 FILE_COLUMNS = ("path", "drop_id", "dataset", "modified_at")
@@ -20,7 +21,7 @@ FILE_COLUMNS = ("path", "drop_id", "dataset", "modified_at")
 def with_header(files: DataFrame) -> DataFrame:
     """The CSV files among `files`, with the names in their `header`; null if there is none."""
     return (
-        files.where(is_csv())
+        spread(files.where(is_csv()), "path")
         .withColumn("header", first_line(F.col("body")))
         .withColumn("header", _once(split_fields(F.col("header"))))
     )

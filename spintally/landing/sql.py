@@ -18,7 +18,10 @@ _PATTERNS = {
 def field(name: str, kind: str = "string") -> str:
     """SQL for a field of `RECORDS` as a value of the given type, or null."""
     text = f"nullif(fields[list_position(header, '{name}')], '')"
-    return text if kind == "string" else strict_cast(text, _PATTERNS[kind], kind)
+    if kind == "string":
+        return text
+    value = strict_cast(text, _PATTERNS[kind], kind)
+    return f"if(isfinite({value}), {value}, NULL)" if kind == "double" else value
 
 
 def malformed(name: str, kind: str) -> str:

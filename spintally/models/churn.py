@@ -5,9 +5,10 @@ after that is known, and a logistic regression learns it from their habits until
 """
 
 from datetime import date, timedelta
+from operator import mul
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +23,16 @@ HABIT_DAYS = 21
 
 
 def churn_scores(listens: DataFrame, users: DataFrame, as_of: str) -> DataFrame:
-    """Each user's `churn_probability` for the week from the date `as_of`, from listens before it."""
+    """Each user's `churn_probability` for the week from the date `as_of`, by earlier listens."""
     today = date.fromisoformat(as_of)
     cut_offs = [today - timedelta(HORIZON_DAYS * back) for back in range(TRAINING_WEEKS + 1)]
     history = not_null(listens, "user_id").where(F.col("listen_time") < timestamp(as_of))
     sign_ups = accounts(users).select("user_id", "created_at")
     habits = materialize(_habits(history, cut_offs).join(sign_ups, "user_id", "left"))
 
-    examples = habits.withColumn("features", _features())
-    training, current = (examples.where(F.col("cut_off") < today), examples.where(F.col("cut_off") == today))
-    return _predict(training, current).select(
-        "user_id", "past_listens", "days_silent", "churn_probability"
-    )
+    chance = _learn_chance(habits.where(F.col("cut_off") < today)).alias("churn_probability")
+    current = habits.where(F.col("cut_off") == today)
+    return current.select("user_id", "past_listens", "days_silent", chance)
 
 
 def _habits(history: DataFrame, cut_offs: list[date]) -> DataFrame:
@@ -62,29 +61,33 @@ def _habits(history: DataFrame, cut_offs: list[date]) -> DataFrame:
     return not_null(habits, "days_silent")
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     """Rates rather than totals, as the earlier cut-offs look back on a shorter history."""
     silent = F.least("days_silent", F.lit(HABIT_DAYS))
     account_days = F.greatest(F.datediff("cut_off", "created_at"), "days_known")
     rate = (F.col("habit_days") + 0.5) / (F.least("days_known", F.lit(HABIT_DAYS)) + 4)
-    return array_to_vector(
-        F.array(
-            F.log(silent),
-            F.log(rate),
-            # The active days that the silence has cost, had the user kept their habit.
-            silent * rate,
-            F.log1p("recent_days"),
-            F.log1p("habit_days"),
-            F.log(F.col("past_listens") / F.col("active_days")),
-            F.log(F.least(account_days, F.lit(365))),
-        )
-    )
-
-
-def _predict(training: DataFrame, current: DataFrame) -> DataFrame:
-    """Without examples of both outcomes there is nothing to fit; all get the smoothed share."""
+    return [
+        F.log(silent),
+        F.log(rate),
+        # The active days that the silence has cost, had the user kept their habit.
+        silent * rate,
+        F.log1p("recent_days"),
+        F.log1p("habit_days"),
+        F.log(F.col("past_listens") / F.col("active_days")),
+        F.log(F.least(account_days, F.lit(365))),
+    ]
+
+
+def _learn_chance(training: DataFrame) -> Column:
+    """The chance of a silent week, as an expression over a user's habits.
+
+    Without examples of both outcomes there is nothing to fit, and all get the smoothed share.
+    """
     examples, silent = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if silent in (0, examples):
-        return current.withColumn("churn_probability", F.lit((silent + 1) / (examples + 2)))
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(training)
-    return model.transform(current).withColumn("churn_probability", vector_to_array("probability")[1])
+        return F.lit((silent + 1) / (examples + 2))
+    features = _features()
+    vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(vectors)
+    terms = map(mul, features, model.coefficients.toArray().tolist())
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))

@@ -1,6 +1,6 @@
 """Each genre's hourly listens in the coming week, from its daily and weekly rhythm.
 
-    forecast = the genre's weekly listens x the weekday's share of a week x the hour's share of a day
+    forecast = the genre's weekly listens x the day's share of a week x the hour's share of a day
 
 The weekly listens weigh recent weeks more. The shares are learned from all genres together, the
 hours apart for working days and weekends, and a genre departs from them only as far as its own

@@ -1,109 +1,105 @@
-"""Unheard tracks for every listener, from which tracks are played next to each other.
+"""Unheard tracks for every listener, from what listeners of the same taste play.
 
-The model is one step of a walk: from a track that the user plays, to a track that people play
-right before or after it. Its weight is blended with overall popularity, which also fills the
-lists of users whose tracks lead nowhere. Nothing scores every user against every track.
+Matrix factorisation of who heard what gives each listener a taste, and k-means sorts the tastes
+into segments. A track's score is the share of the segment that has heard it, drawn towards its
+share of all listeners where the segment is small. So there is one chart per segment, and a user's
+list is exactly its first unheard tracks; nothing scores every user against every track.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.times import timestamp
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
-from spintally.operators.ranking import running_total, top_positions
-from spintally.operators.sessions import plays_with_successor
+from spintally.operators.ranking import top_positions
 from spintally.session import shuffle_tasks
 from spintally.workspace import materialize
 
-FAVOURITES_PER_USER = 10
-NEIGHBOURS_PER_TRACK = 10
+SEGMENTS = 24
+TASTE_FACTORS = 16
+SEED = 7
 
-# A track's neighbours are trusted by half once it has been seen next to this many plays.
-_HALF_TRUST_STEPS = 20
-_POSITIONS_PER_STRETCH = 10_000
+# A segment of this many users is trusted as much as all listeners together.
+HALF_TRUST_USERS = 30
+
+# How much of a chart is tried first. Whoever has heard nearly all of that gets the whole chart.
+CHART_HEAD = 500
 
 
 def recommend_tracks(listens: DataFrame, before: str, places: int = 10) -> DataFrame:
     """For each user with listens before the time `before`, tracks they had not heard by then."""
-    history = not_null(listens, "user_id", "track_id").where(F.col("listen_time") < timestamp(before))
-    heard = materialize(history.groupBy("user_id", "track_id").agg(F.count("*").alias("plays")))
-    popular = materialize(_by_popularity(heard))
-
-    offers = (
-        _taste_offers(heard, materialize(_neighbours(history)))
-        .unionByName(_popular_offers(heard, popular, places), allowMissingColumns=True)
-        .unionByName(heard, allowMissingColumns=True)
-    )
-    unheard = (
-        offers.groupBy("user_id", "track_id")
-        .agg(F.sum("taste").alias("taste"), F.count("plays").alias("heard"))
-        .where(F.col("heard") == 0)
-    )
-    scored = lookup(unheard, popular.drop("position"), ["track_id"], skew_of=heard).withColumn(
-        "score", (F.coalesce("taste", F.lit(0.0)) + F.col("popularity")) / 2
-    )
-    best = top_positions(scored, ["user_id"], [F.desc("score"), "track_id"], places)
-    return best.select("user_id", "position", "track_id", "score")
-
-
-def _neighbours(history: DataFrame) -> DataFrame:
-    """Each track's likeliest `neighbour` tracks. A user counts once for a pair, however often."""
-    track, successor = F.col("track_id"), F.col("next_track_id")
-    steps = materialize(
-        plays_with_successor(history)
-        .where(successor != track)
-        .groupBy(F.least(track, successor).alias("a"), F.greatest(track, successor).alias("b"))
-        .agg(F.count_distinct("user_id").alias("steps"))
-        .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("track_id", "neighbour"), "steps")
+    history = listens.where(F.col("listen_time") < timestamp(before)).select("user_id", "track_id")
+    heard = materialize(not_null(history, "user_id", "track_id").distinct())
+    members = materialize(taste_segments(heard))
+    heard = lookup(heard, members, ["user_id"])
+    return best_unheard(heard, segment_scores(heard, members), places)
+
+
+def taste_segments(heard: DataFrame) -> DataFrame:
+    """Each user's `segment`, learned from the distinct pairs of `user_id` and `track_id`."""
+    users = heard.select("user_id").distinct()
+    if heard.isEmpty():
+        return users.withColumn("segment", F.lit(0))
+    # ALS takes 32-bit ids. The few users or tracks that share a hash just share their factors.
+    ratings = heard.select(
+        F.hash("user_id").alias("user"), F.hash("track_id").alias("item"), F.lit(1).alias("rating")
     )
-    totals = steps.groupBy("track_id").agg(F.sum("steps").alias("all_steps"))
-    order = [F.desc("steps"), F.xxhash64("track_id", "neighbour")]
-    chance = F.col("steps") / (F.col("all_steps") + _HALF_TRUST_STEPS)
+    als = ALS(rank=TASTE_FACTORS, maxIter=3, implicitPrefs=True, alpha=10, regParam=0.1, seed=SEED)
+    factors = als.setNumBlocks(shuffle_tasks(heard.sparkSession)).fit(ratings).userFactors
+    vectors = materialize(factors).select("id", array_to_vector("features").alias("factors"))
+    tastes = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
+    # Unlike the default solver, the row solver copes with fewer users than segments.
+    k_means = KMeans(k=SEGMENTS, initMode="random", maxIter=8, solver="row", seed=SEED)
+    segments = k_means.fit(tastes).setPredictionCol("segment").transform(tastes)
+    return users.join(segments, F.hash("user_id") == F.col("id")).select("user_id", "segment")
+
+
+def segment_scores(heard: DataFrame, members: DataFrame) -> DataFrame:
+    """The `score` of every heard track in every `segment`."""
+    per_segment = F.array(*(F.count_if(F.col("segment") == n) for n in range(SEGMENTS)))
+    (sizes,) = members.agg(per_segment).first()
+    tracks = heard.groupBy("track_id").agg(per_segment.alias("counts"), F.count("*").alias("total"))
+    expected = HALF_TRUST_USERS * F.col("total") / max(sum(sizes), 1)
+    score = (F.col("listeners") + expected) / (F.lit(sizes)[F.col("segment")] + HALF_TRUST_USERS)
     return (
-        top_positions(steps, ["track_id"], order, NEIGHBOURS_PER_TRACK)
-        .join(totals, "track_id")
-        .select("track_id", "neighbour", chance.alias("chance"))
+        materialize(tracks)
+        .select("track_id", "total", F.posexplode("counts").alias("segment", "listeners"))
+        .select("segment", "track_id", score.alias("score"))
     )
 
 
-def _taste_offers(heard: DataFrame, neighbours: DataFrame) -> DataFrame:
-    order = [F.desc("plays"), F.xxhash64("user_id", "track_id")]
-    favourites = top_positions(heard, ["user_id"], order, FAVOURITES_PER_USER)
-    liking = F.sqrt("plays")
-    weighted = favourites.withColumn("weight", liking / F.sum(liking).over(Window.partitionBy("user_id")))
-    return lookup(weighted, neighbours, ["track_id"], skew_of=heard).select(
-        "user_id",
-        F.col("neighbour").alias("track_id"),
-        (F.col("weight") * F.col("chance")).alias("taste"),
-    )
-
+def best_unheard(heard: DataFrame, scores: DataFrame, places: int) -> DataFrame:
+    """Each user's `places` best tracks by the `scores` of their `segment`, less those `heard`."""
+    order, columns = [F.desc("score"), "track_id"], ["user_id", "position", "track_id", "score"]
+    head = materialize(top_positions(scores, ["segment"], order, CHART_HEAD))
+    picks = materialize(_free_positions(heard, head, places))
+    head_suffices = F.array_max("free") <= CHART_HEAD
 
-def _by_popularity(heard: DataFrame) -> DataFrame:
-    """Every track's `position` by its number of listeners, and their share as `popularity`."""
-    listeners = heard.groupBy("track_id").agg(F.count("*").alias("listeners"))
-    # The hash parts the very many tracks that tie at a listener or two.
-    part = F.pmod(F.hash("track_id"), F.lit(64))
-    band = F.struct((-F.col("listeners")).alias("fewer_listeners"), part.alias("part"))
-    return running_total(listeners, [], band, "track_id", F.lit(1)).select(
-        "track_id",
-        F.col("running_total").alias("position"),
-        (F.col("listeners") / max(heard.count(), 1)).alias("popularity"),
+    slots = picks.where(head_suffices).select(
+        "user_id", "segment", F.posexplode("free").alias("place", "position")
     )
+    filled = lookup(slots, head, ["segment", "position"])
+    lists = filled.withColumn("position", F.col("place") + 1).select(*columns)
 
+    unserved = picks.where(~head_suffices).select("user_id", "segment")
+    if unserved.isEmpty():
+        return lists
+    whole_charts = lookup(scores, materialize(unserved), ["segment"])
+    unheard = whole_charts.join(heard, ["user_id", "track_id"], "left_anti")
+    return lists.union(top_positions(unheard, ["user_id"], order, places).select(*columns))
 
-def _popular_offers(heard: DataFrame, popular: DataFrame, places: int) -> DataFrame:
-    """The most popular tracks, so many that `places` remain even if all heard ones are among them.
 
-    The long list of a user who has heard very much is made in stretches, by several tasks.
-    """
-    first, depth = F.col("first"), F.col("depth")
-    positions = (
-        heard.groupBy("user_id")
-        .agg((F.count("*") + places).alias("depth"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_STRETCH))))
-        .repartition(shuffle_tasks(heard.sparkSession), "user_id", "first")
-        .withColumn("last", F.least(first + _POSITIONS_PER_STRETCH - 1, depth))
-        .select("user_id", F.explode(F.sequence(first, "last")).alias("position"))
+def _free_positions(heard: DataFrame, head: DataFrame, places: int) -> DataFrame:
+    """Each user's first chart positions that are `free` of the tracks they heard in its head."""
+    free = F.array_except(F.sequence(F.lit(1), F.size("taken") + places), "taken")
+    return (
+        lookup(heard, head, ["segment", "track_id"], "left")
+        .groupBy("user_id", "segment")
+        .agg(F.collect_list("position").alias("taken"))
+        .select("user_id", "segment", F.slice(free, 1, places).alias("free"))
     )
-    return lookup(positions, popular, ["position"]).select("user_id", "track_id")

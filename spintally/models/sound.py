@@ -36,7 +36,7 @@ def standardised(sounds: DataFrame) -> Column:
     return F.array(
         *(
             (F.col(name) - mean) / spread if spread else F.lit(0.0)
-            for name, mean, spread in zip(MEASURES, means, spreads)
+            for name, mean, spread in zip(MEASURES, means, spreads, strict=True)
         )
     )
 
@@ -52,7 +52,7 @@ def sound_clusters(songs: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Each track's k-means `cluster_id` and its `squared_distance` to the cluster's mean."""
     sounds = materialize(track_sounds(songs))
     points = sounds.select("track_id", standardised(sounds).alias("vector"))
-    assigned = _assign_clusters(points.withColumn("features", array_to_vector("vector")), clusters)
+    assigned = _assign_clusters(points, clusters)
     coordinates = [F.col("vector")[place] for place in range(len(MEASURES))]
     means = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, coordinates)).alias("mean"))
     distance = sum((value - F.col("mean")[place]) ** 2 for place, value in enumerate(coordinates))
@@ -65,29 +65,37 @@ def sound_clusters(songs: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 def _assign_clusters(points: DataFrame, clusters: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("cluster_id", F.lit(0))
-    k_means = KMeans(k=clusters, maxIter=30, tol=0.02, seed=SEED, predictionCol="cluster_id")
-    return k_means.fit(points).transform(points)
+    points = points.withColumn("features", array_to_vector("vector"))
+    # Unlike the default solver, the row solver copes with fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, maxIter=40, tol=0.02, solver="row", seed=SEED)
+    model = k_means.fit(points)
+    if len(model.clusterCenters()) < clusters:
+        # Among few distinct sounds a quick seeding misses some. Each further step finds another.
+        model = k_means.setInitSteps(clusters).fit(points)
+    return model.setPredictionCol("cluster_id").transform(points)
 
 
 def genres_from_sound(songs: DataFrame) -> DataFrame:
     """A `predicted_genre` for the tracks without a genre and for those held out from training.
 
     Every fifth listing is held out, so that comparing with `track_genre` shows how far the
-    proposals can be trusted. Gaussian naive Bayes learns in a single aggregation.
+    proposals can be trusted.
     """
     sounds = materialize(track_sounds(songs))
     trains = F.col("track_genre").isNotNull() & (F.col("id") % HELD_OUT_EVERY != 0)
-    training, others = sounds.where(trains), sounds.where(~trains)
-    features = array_to_vector(standardised(training))
+    predicted = _predict_genres(sounds.where(trains), sounds.where(~trains))
+    return predicted.select("track_id", "track_genre", "predicted_genre")
+
 
+def _predict_genres(training: DataFrame, others: DataFrame) -> DataFrame:
+    """Gaussian naive Bayes, which learns in a single aggregation, if the sounds differ at all."""
     varies = F.greatest(*(F.min(name) < F.max(name) for name in MEASURES))
     learnable, commonest = training.agg(varies, F.mode("track_genre", deterministic=True)).first()
-    if learnable:
-        genres = StringIndexer(inputCol="track_genre", outputCol="label").fit(training)
-        examples = genres.transform(training).withColumn("features", features)
-        model = NaiveBayes(modelType="gaussian").fit(examples)
-        names = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels)
-        predicted = names.transform(model.transform(others.withColumn("features", features)))
-    else:
-        predicted = others.withColumn("predicted_genre", F.lit(commonest).cast("string"))
-    return predicted.select("track_id", "track_genre", "predicted_genre")
+    if not learnable:
+        return others.withColumn("predicted_genre", F.lit(commonest).cast("string"))
+    features = array_to_vector(standardised(training))
+    genres = StringIndexer(inputCol="track_genre", outputCol="label").fit(training)
+    examples = genres.transform(training).withColumn("features", features)
+    model = NaiveBayes(modelType="gaussian").fit(examples)
+    names = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=genres.labels)
+    return names.transform(model.transform(others.withColumn("features", features)))

@@ -1 +1 @@
-"""DataFrame operators that know nothing of music and stay balanced on skewed data."""
+"""General DataFrame operators that stay balanced on skewed data."""

@@ -2,12 +2,14 @@
 
 A basket of ordinary size adds a bounded number of pair counts per item, summed before the
 shuffle. A large basket is never expanded into pairs. The items of large baskets are cut into
-blocks, and one task per two blocks multiplies their item-by-basket matrices, adds the counts from
-the ordinary baskets and passes on only each item's best partners.
+blocks, and for each tile of two blocks a task intersects their baskets as bit sets, adds the
+counts from the ordinary baskets and passes on only the pairs that can still win a place.
 """
 
+import math
 import sys
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import top_positions
 from spintally.session import shuffle_tasks
@@ -23,128 +26,164 @@ from spintally.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAST_SHARED = 2
-LARGE_BASKET = 500
-BLOCK_ITEMS = 1_500
 
-_BASKETS_PER_PRODUCT = 2_000
-_TILE = ("row_block", "column_block")
+# These sizes only divide the work; the result is the same for any of them.
+LARGE_BASKET = 300
+BLOCK_ITEMS = 16_000
+BLOCK_ENTRIES = 1_000_000
 
+_TILE = ("block", "other_block")
+_WORD_BITS = 64
 
-def closest_partners(
-    contents: DataFrame,
-    basket: Sequence[str],
-    places: int,
-    large_basket: int = LARGE_BASKET,
-    block_items: int = BLOCK_ITEMS,
-) -> DataFrame:
+
+def closest_partners(contents: DataFrame, basket: Sequence[str], places: int) -> DataFrame:
     """Each `item` with `position`, `partner`, `shared` baskets and their Jaccard `similarity`.
 
     `contents` has an `item` and the columns that identify its `basket`. Partners share two baskets
-    at least; ties go to the smallest. The two sizes only divide the work.
+    at least; ties go to the smallest.
     """
+    entries = _entries(contents, basket)
+    items = materialize(_items(entries))
+    coded = lookup(entries, items, ["item"])
+    ordinary = _count_pairs(coded.where(F.col("large_basket").isNull()), basket)
+
+    in_large = not_null(coded, "large_basket")
+    if in_large.isEmpty():
+        pairs = _both_ways(ordinary)
+    else:
+        ordinary = _both_ways(materialize(ordinary))
+        unfinished = (F.col("code") % 2 == 1) & (F.col("other") % 2 == 1)
+        finished = _finish_in_tiles(ordinary.where(unfinished), in_large, places)
+        pairs = ordinary.where(~unfinished).unionByName(finished)
+    pairs = materialize(pairs.where(F.col("shared") >= LEAST_SHARED))
+
+    partners = items.toDF("partner", "partner_baskets", "other")
+    named = lookup(lookup(pairs, items, ["code"]), partners, ["other"], skew_of=pairs)
+    either = F.col("baskets") + F.col("partner_baskets") - F.col("shared")
+    scored = named.withColumn("similarity", F.col("shared") / either)
+    closest = top_positions(scored, ["code"], [F.desc("similarity"), "other"], places)
+    return closest.select("item", "position", "partner", "shared", "similarity")
+
+
+def _entries(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Each basket's distinct items; those of a `large_basket` carry a number for it."""
     entries = materialize(contents.select(*basket, "item").distinct())
-    frequency = entries.groupBy("item").agg(F.count("*").alias("baskets"))
-    large = materialize(entries.groupBy(*basket).count().where(F.col("count") > large_basket))
+    large = entries.groupBy(*basket).count().where(F.col("count") > LARGE_BASKET)
+    numbered = large.select(*basket, F.monotonically_increasing_id().alias("large_basket"))
+    return lookup(entries, materialize(numbered), basket, "left")
 
-    if large.isEmpty():
-        pairs = _count_pairs(entries, basket, LEAST_SHARED)
-    else:
-        ordinary = materialize(_count_pairs(lookup(entries, large, basket, "left_anti"), basket, 1))
-        members = lookup(lookup(entries, large, basket, "left_semi"), frequency, ["item"])
-        best = _best_in_tiles(materialize(members), basket, ordinary, places, block_items)
-        # A count that no tile completed is too low, but even complete it would win no place.
-        pairs = (
-            ordinary.where(F.col("shared") >= LEAST_SHARED)
-            .unionByName(best)
-            .groupBy("item", "partner")
-            .agg(F.max("shared").alias("shared"))
-        )
 
-    pairs = materialize(pairs)
-    with_own = lookup(pairs, frequency, ["item"])
-    with_both = lookup(with_own, frequency.toDF("partner", "others"), ["partner"], skew_of=pairs)
-    similarity = F.col("shared") / (F.col("baskets") + F.col("others") - F.col("shared"))
-    scored = with_both.withColumn("similarity", similarity)
-    closest = top_positions(scored, ["item"], [F.desc("similarity"), "partner"], places)
-    return closest.select("item", "position", "partner", "shared", "similarity")
+def _items(entries: DataFrame) -> DataFrame:
+    """Each `item` that can have a partner, with its `baskets` and a compact `code`.
+
+    Codes rise with the items, and are odd for the items of large baskets.
+    """
+    code = 2 * F.monotonically_increasing_id() + F.col("in_large").cast("int")
+    return (
+        entries.groupBy("item")
+        .agg(F.count("*").alias("baskets"), (F.count("large_basket") > 0).alias("in_large"))
+        .where(F.col("baskets") >= LEAST_SHARED)
+        .orderBy("item")
+        .select("item", "baskets", code.alias("code"))
+    )
 
 
-def _count_pairs(entries: DataFrame, basket: Sequence[str], least: int) -> DataFrame:
-    """The `shared` baskets of each `item` and `partner`, among baskets of bounded size."""
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    counts = (
+def _count_pairs(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The `shared` baskets of each `code` and greater `other`, among baskets of bounded size."""
+    later_codes = F.slice("codes", F.col("place") + 2, F.size("codes"))
+    return (
         entries.repartition(shuffle_tasks(entries.sparkSession), *basket)
         .groupBy(*basket)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("place", "first"))
-        .select("first", F.explode(later_items).alias("second"))
-        .groupBy("first", "second")
+        .agg(F.sort_array(F.collect_list("code")).alias("codes"))
+        .select("codes", F.posexplode("codes").alias("place", "code"))
+        .select("code", F.explode(later_codes).alias("other"))
+        .groupBy("code", "other")
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= least)
     )
-    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "partner")
-    return counts.select(both_ways, "shared")
 
 
-def _best_in_tiles(
-    members: DataFrame, basket: Sequence[str], ordinary: DataFrame, places: int, block_items: int
-) -> DataFrame:
-    """For each item of a large basket, its best partners in each block, with complete counts."""
-    (items,) = members.agg(F.approx_count_distinct("item")).first()
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = F.stack(F.lit(2), "code", "other", "other", "code")
+    return pairs.select(ends.alias("code", "other"), "shared")
 
-    def block(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(items // block_items + 1))
 
-    # A member goes only to the tiles of the blocks that occur in its basket.
-    present = members.select(*basket, block("item").alias("other")).distinct()
-    own, other = block("item"), F.col("other")
-    as_row_and_column = F.stack(F.lit(2), own, other, F.lit(True), other, own, F.lit(False))
-    tile_members = lookup(members, present, basket).select(
-        *basket, "item", "baskets", as_row_and_column.alias(*_TILE, "is_row")
-    )
-    tile_counts = ordinary.withColumns(dict(zip(_TILE, [block("item"), block("partner")])))
+def _finish_in_tiles(counts: DataFrame, entries: DataFrame, places: int) -> DataFrame:
+    """Add the large baskets' `entries` to `counts`, and add the best pairs that only they hold."""
+    tasks = shuffle_tasks(entries.sparkSession)
+    item_count, entry_count = entries.agg(F.approx_count_distinct("code"), F.count("*")).first()
+    blocks = 1 + max(item_count // BLOCK_ITEMS, entry_count // BLOCK_ENTRIES, math.isqrt(tasks))
+
+    def block(code: str) -> Column:
+        return F.pmod(F.xxhash64(code), F.lit(blocks))
 
-    def multiply(tile: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        return _best_in_tile(tile.assign(basket=tile.groupby([*basket]).ngroup()), counts, places)
+    def finish(tile: pd.DataFrame, tile_counts: pd.DataFrame) -> pd.DataFrame:
+        return _finish_tile(tile, tile_counts[["code", "other", "shared"]], places)
 
-    tasks = shuffle_tasks(members.sparkSession)
-    tiles, counts = (
-        rows.repartition(tasks, *_TILE).groupBy(*_TILE) for rows in (tile_members, tile_counts)
+    pieces = (
+        entries.groupBy("large_basket", block("code").alias("block"))
+        .agg(F.collect_list(F.struct("code", "baskets")).alias("piece"))
+        .select("large_basket", "block", "piece.code", "piece.baskets")
+        .repartition(tasks, "large_basket", "block")
+    )
+    pieces = materialize(pieces)
+    others = pieces.toDF("large_basket", "other_block", "other", "other_baskets")
+    tiles = lookup(pieces, others, ["large_basket"])
+    counts_by_tile = counts.withColumns({"block": block("code"), "other_block": block("other")})
+    left, right = (
+        rows.repartition(tasks, *_TILE).groupBy(*_TILE) for rows in (tiles, counts_by_tile)
     )
-    return tiles.cogroup(counts).applyInPandas(multiply, ordinary.schema)
+    return left.cogroup(right).applyInPandas(finish, counts.schema)
 
 
-def _best_in_tile(tile: pd.DataFrame, counts: pd.DataFrame, places: int) -> pd.DataFrame:
-    if tile.empty:
-        return counts[["item", "partner", "shared"]].head(0)
-    sides = tile[tile.is_row], tile[~tile.is_row]
-    rows, columns = (side.groupby("item").baskets.first() for side in sides)
-
-    shared = np.zeros((len(rows), len(columns)))
-    for _, part in tile.groupby(tile.basket // _BASKETS_PER_PRODUCT):
-        shared += _incidence(part, True, rows.index) @ _incidence(part, False, columns.index).T
-    row, column = rows.index.get_indexer(counts["item"]), columns.index.get_indexer(counts.partner)
-    inside = (row >= 0) & (column >= 0)
-    shared[row[inside], column[inside]] += counts.shared.to_numpy()[inside]
-    itself = rows.index.intersection(columns.index)
-    shared[rows.index.get_indexer(itself), columns.index.get_indexer(itself)] = 0
-    shared[shared < LEAST_SHARED] = 0
-
-    similarity = shared / (np.add.outer(rows.to_numpy(), columns.to_numpy()) - shared)
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, :places]
-    pairs = pd.DataFrame(
-        {
-            "item": rows.index.repeat(best.shape[1]),
-            "partner": columns.index[best.ravel()],
-            "shared": np.take_along_axis(shared, best, axis=1).ravel().astype(np.int64),
-        }
-    )
-    return pairs[pairs.shared > 0]
+class _Block(NamedTuple):
+    """Items in order of their `codes`; `bits` has a column of words for each one's baskets."""
 
+    codes: np.ndarray
+    baskets: np.ndarray
+    bits: np.ndarray
 
-def _incidence(part: pd.DataFrame, is_row: bool, items: pd.Index) -> np.ndarray:
-    """A matrix with a 1 where one of `items` is in one of the baskets of `part`."""
-    first, side = part.basket.min(), part[part.is_row == is_row]
-    matrix = np.zeros((len(items), part.basket.max() - first + 1), np.float32)
-    matrix[items.get_indexer(side["item"]), side.basket - first] = 1
-    return matrix
+    @classmethod
+    def of(cls, codes_by_basket: pd.Series, counts_by_basket: pd.Series) -> "_Block":
+        codes, first, item = np.unique(
+            np.concatenate(codes_by_basket.to_list()), return_index=True, return_inverse=True
+        )
+        basket = np.arange(len(codes_by_basket), dtype=np.uint64).repeat(codes_by_basket.map(len))
+        bits = np.zeros((len(codes_by_basket) // _WORD_BITS + 1, len(codes)), np.uint64)
+        np.bitwise_or.at(bits, (basket // _WORD_BITS, item), 1 << basket % _WORD_BITS)
+        return cls(codes, np.concatenate(counts_by_basket.to_list())[first], bits)
+
+    def in_enough_baskets(self) -> "_Block":
+        enough = np.bitwise_count(self.bits).sum(axis=0) >= LEAST_SHARED
+        return _Block(self.codes[enough], self.baskets[enough], self.bits.compress(enough, axis=1))
+
+
+def _finish_tile(tile: pd.DataFrame, counts: pd.DataFrame, places: int) -> pd.DataFrame:
+    """`tile` has a row for each large basket that has items in both blocks."""
+    if tile.empty:
+        return counts
+    items, others = _Block.of(tile.code, tile.baskets), _Block.of(tile.other, tile.other_baskets)
+    item = pd.Index(items.codes).get_indexer(counts.code)
+    other = pd.Index(others.codes).get_indexer(counts.other)
+    shared = counts.shared.to_numpy(np.int64, copy=True)
+    for words, other_words in zip(items.bits, others.bits, strict=True):
+        shared += np.bitwise_count(words[item] & other_words[other]) * (item >= 0) * (other >= 0)
+    # A pair's count from the large baskets alone is too low only if `counts` has it too.
+    best = _best_pairs(items.in_enough_baskets(), others.in_enough_baskets(), places)
+    return pd.concat([counts.assign(shared=shared), best]).drop_duplicates(["code", "other"])
+
+
+def _best_pairs(items: _Block, others: _Block, places: int) -> pd.DataFrame:
+    """Each item's closest others by the baskets of the tile."""
+    pairs = []
+    for code, baskets, words in zip(items.codes, items.baskets, items.bits.T, strict=True):
+        shared = np.zeros(len(others.codes), np.int32)
+        for word in np.flatnonzero(words):
+            shared += np.bitwise_count(others.bits[word] & words[word])
+        near = np.flatnonzero((shared >= LEAST_SHARED) & (others.codes != code))
+        closeness = shared[near] / (baskets + others.baskets[near])
+        for _ in range(min(places, len(near))):
+            best = closeness.argmax()
+            closeness[best] = 0
+            pairs.append((code, others.codes[near[best]], shared[near[best]]))
+    values = np.array(pairs, np.int64).reshape(-1, 3)
+    return pd.DataFrame(values, columns=["code", "other", "shared"])

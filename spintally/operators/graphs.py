@@ -1,117 +1,167 @@
 """Iterative graph operators over a DataFrame of edges from `source` to `target`.
 
-Each iteration is written to the shared folder, so plans stay short and a lost executor costs
-only part of one iteration.
+Progress is written to the shared folder, so plans stay short and a lost executor costs only part
+of a few iterations.
 """
 
-from pyspark.sql import DataFrame, Observation
+import sys
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
 from spintally.session import shuffle_tasks
 from spintally.workspace import cached, materialize
 
-EDGES_PER_SHARD = 100_000
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINKS_PER_SHARD = 20_000
+
+_ITERATIONS_PER_WRITE = 4
+_BATCHES_PER_CONTRACTION = 100
 
+# The id of an extra node that holds the summed score of the dead ends and links to every node.
+_POOL = -1
 
-def page_rank(
-    edges: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    edges_per_shard: int = EDGES_PER_SHARD,
-) -> DataFrame:
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each `node` with its `in_weight`, `out_weight` and PageRank `score`; the scores sum to 1.
 
-    Edges have a `weight`; one of weight 0 only declares its nodes. A node without outgoing
-    weight shares its score with all nodes. The edges are partitioned once, those of a hub in
-    several shards, and from then on only scores are shuffled.
+    Edges have a `weight`; one of weight 0 only declares its nodes. A dead end, a node without
+    outgoing weight, shares its score with all nodes. The links are partitioned once, those of a
+    hub in several shards, and from then on only scores are shuffled.
     """
     edges = materialize(edges)
-    nodes = materialize(_nodes(edges, edges_per_shard))
-    node_count = max(nodes.count(), 1)
-    scores = nodes.select("node", "shards", F.lit(1 / node_count).alias("score"))
-    with cached(_sharded_links(edges, nodes)) as links:
-        for _ in range(iterations):
-            scores = _next_scores(scores, links, node_count, damping)
-    return nodes.join(scores, "node").select("node", "in_weight", "out_weight", "score")
+    nodes = materialize(_nodes(edges))
+    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
+    node_share, pool_share = 1 / max(node_count, 1), dead_ends / max(node_count, 1)
+    pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    pool_shards = _shards(F.lit(node_count))
+    even_share = F.when(F.col("id") == _POOL, pool_share).otherwise(node_share)
+
+    everyone = nodes.select("id", "shards").union(pool.withColumn("shards", pool_shards))
+    from_pool = everyone.withColumns(
+        {"source": F.lit(_POOL), "shard": F.pmod(F.hash("id"), pool_shards), "share": even_share}
+    )
+    links = (
+        _links(edges, nodes, pool_shards)
+        .unionByName(from_pool)
+        .repartition(shuffle_tasks(edges.sparkSession), "source", "shard")
+        .sortWithinPartitions("id")
+    )
+    scores = everyone.withColumn("score", even_share)
+    with cached(links):
+        for done in range(1, iterations + 1):
+            score = (1 - damping) * even_share + damping * F.col("inflow")
+            scores = _inflows(scores, links).select("id", "shards", score.alias("score"))
+            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                scores = materialize(scores)
+    return nodes.join(scores, "id").select("node", "in_weight", "out_weight", "score")
 
 
-def _next_scores(scores: DataFrame, links: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """What flows in over the links, plus an even share of all that does not flow over a link."""
-    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    senders = scores.select(F.col("node").alias("source"), each_shard, "score")
-    flowed = Observation()
-    inflow = materialize(
-        links.join(senders, ["source", "shard"])
-        .groupBy("node", "shards")
-        .agg((damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
-        .observe(flowed, F.sum("score").alias("total"))
-    )
-    even_share = (1 - (flowed.get["total"] or 0)) / node_count
-    return inflow.withColumn("score", F.col("score") + even_share)
+def _shards(link_count: Column) -> Column:
+    return (link_count / LINKS_PER_SHARD + 1).cast("int")
 
 
-def _nodes(edges: DataFrame, edges_per_shard: int) -> DataFrame:
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node with its weights, the `shards` that its links need and a compact `id`."""
     ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
     outgoing = F.col("end") == 0
-    return ends.groupBy("node").agg(
+    nodes = ends.groupBy("node").agg(
         F.sum(F.when(outgoing, 0).otherwise(F.col("weight"))).alias("in_weight"),
         F.sum(F.when(outgoing, F.col("weight")).otherwise(0)).alias("out_weight"),
-        (F.count_if(outgoing) / edges_per_shard + 1).cast("int").alias("shards"),
+        _shards(F.count_if(outgoing)).alias("shards"),
     )
+    return nodes.withColumn("id", F.monotonically_increasing_id())
 
 
-def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge by `source` and `shard`, with the `share` of the score that `node` receives.
+def _links(edges: DataFrame, nodes: DataFrame, pool_shards: Column) -> DataFrame:
+    """Each edge by `source` and `shard`, with the `share` of the score that `id` receives.
 
-    An empty link from every node to itself keeps the nodes that receive nothing in the scores.
+    What flows into a dead end also flows into the pool, so no iteration needs a grand total.
     """
     weighted = edges.where(F.col("weight") > 0).withColumnRenamed("target", "node")
     leaving = lookup(weighted, nodes.withColumnRenamed("node", "source"), ["source"]).select(
-        "source",
+        F.col("id").alias("source"),
         F.pmod(F.hash("node"), F.col("shards")).alias("shard"),
-        "node",
         (F.col("weight") / F.col("out_weight")).alias("share"),
+        "node",
+    )
+    target = F.struct("id", "shards")
+    pool = F.struct(F.lit(_POOL).alias("id"), pool_shards.alias("shards"))
+    receivers = F.when(F.col("out_weight") == 0, F.array(target, pool)).otherwise(F.array(target))
+    arriving = lookup(leaving, nodes, ["node"], skew_of=weighted)
+    return arriving.select("source", "shard", "share", F.inline(receivers))
+
+
+def _inflows(scores: DataFrame, links: DataFrame) -> DataFrame:
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    senders = scores.select(F.col("id").alias("source"), each_shard, "score")
+    return (
+        links.join(senders.hint("shuffle_hash"), ["source", "shard"])
+        .groupBy("id", "shards")
+        .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
     )
-    links = lookup(leaving, nodes.select("node", "shards"), ["node"], skew_of=weighted)
-    loops = nodes.selectExpr("node", "node AS source", "0 AS shard", "0D AS share", "shards")
-    tasks = shuffle_tasks(edges.sparkSession)
-    return links.unionByName(loops).repartition(tasks, "source", "shard")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its `component`; directions do not matter.
 
     This alternates the two star operations of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). The edges never grow in number and a chain shrinks by half each time.
+    and Beyond" (2014). The edges never grow in number and a chain shrinks by half each time. In
+    between, each task settles what it can see among its own edges, which saves most iterations.
     """
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    downward = edges.select(F.greatest("source", "target"), F.least("source", "target"))
-    links = _distinct_links(downward)
+    links = _contract(edges.select("source", "target"))
     while not _forms_stars(links):
-        links = _small_star(_large_star(links))
+        links = _contract(_small_star(materialize(_large_star(links))))
     component = F.coalesce("lower", "node").alias("component")
     return nodes.join(links, "node", "left").select("node", component)
 
 
-def _distinct_links(pairs: DataFrame) -> DataFrame:
-    """Links from a `node` to a `lower` one."""
-    links = pairs.toDF("node", "lower")
-    return materialize(links.where(F.col("node") != F.col("lower")).distinct())
+def _contract(pairs: DataFrame) -> DataFrame:
+    """Links from a `node` to a `lower` one that connect the same nodes as `pairs` do."""
+
+    def contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_PER_CONTRACTION):
+            yield _stars(pa.Table.from_batches(some))
+
+    links = pairs.toDF("node", "lower").where(F.col("node") != F.col("lower"))
+    return materialize(links.mapInArrow(contract_all, links.schema).distinct())
+
+
+def _stars(links: pa.Table) -> pa.RecordBatch:
+    """One link from every node to the lowest one that these links connect it with."""
+    names = pa.chunked_array(links["node"].chunks + links["lower"].chunks).unique().sort()
+    ends = np.array([pc.index_in(end, names).to_numpy() for end in links.columns])
+    lowest = np.arange(len(names))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    stars = pa.record_batch({"node": names, "lower": names.take(lowest)})
+    return stars.filter(lowest != np.arange(len(names)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the lowest neighbour of its lower end."""
     lowest = links.groupBy("node").agg(F.min("lower")).toDF("lower", "lowest")
     moved = lookup(links, lowest, ["lower"], "left")
-    return _distinct_links(moved.select("node", F.coalesce("lowest", "lower")))
+    return moved.select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all that it points at, at the lowest of those."""
     lowest = links.groupBy("node").agg(F.min("lower").alias("lowest"))
     end = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    return _distinct_links(lookup(links, lowest, ["node"]).select(end, "lowest"))
+    return lookup(links, lowest, ["node"]).select(end, "lowest")
 
 
 def _forms_stars(links: DataFrame) -> bool:

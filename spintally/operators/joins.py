@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spintally.session import shuffle_tasks
+from spintally.operators.skew import hot_key_test
+from spintally.session import fits_broadcast, shuffle_tasks
 
-# A key is hot when it alone would fill this much of an average task.
-HOT_TASK_SHARE = 0.25
-MOST_HOT_KEYS = 2000
+# With several salts per task, it matters little which of them happen to meet in one.
+_SALTS_PER_TASK = 4
 
 
 def join_on(
@@ -40,37 +40,22 @@ def lookup(
     """`join_on` for facts in which a single key may hold a large part of all rows.
 
     A dimension under the session's broadcast threshold is broadcast, so the facts stay where
-    they are. Above it, one pass over the key columns finds the hot keys; their facts are spread
-    over all tasks and only their dimension rows are copied to each. Adaptive execution alone
-    would not do: it splits no join whose other side is an aggregate.
+    they are. Above it, the facts of hot keys are salted over all tasks, and only the dimension
+    rows of those keys are copied. Adaptive execution alone would not do: it splits no join whose
+    other side is an aggregate.
 
     `skew_of` names a cheaper DataFrame with the same hot keys, for facts that are a join.
     """
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, match_nulls=match_nulls)
-    hot = hot_key_hashes(facts if skew_of is None else skew_of, keys)
-    if not hot:
+    is_hot = hot_key_test(facts if skew_of is None else skew_of, keys)
+    if is_hot is None:
         return join_on(facts, dimension, keys, how, match_nulls=match_nulls)
 
-    salts = F.when(F.xxhash64(*keys).isin(hot), shuffle_tasks(facts.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)).otherwise(1)
     # The input partition parts even identical rows and, unlike a random number, is the same
     # when a lost task runs again.
-    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salted = facts.withColumn("_salt", salt)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(spread, copied, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark puts the size of `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The `xxhash64` of each hot key, from a frequent-items sketch of fixed size."""
-    frequent = F.call_function(
-        "approx_top_k", F.xxhash64(*keys), F.lit(MOST_HOT_KEYS), F.lit(10 * MOST_HOT_KEYS)
-    )
-    total, candidates = rows.agg(F.count("*"), frequent).first()
-    limit = HOT_TASK_SHARE * total / shuffle_tasks(rows.sparkSession)
-    return [key_hash for key_hash, count in candidates if count > limit]
+    return join_on(salted, copied, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")

@@ -1,10 +1,12 @@
 """The ways in which new rows are combined with stored rows of the same key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def replace_by_key(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete the stored rows whose key occurs in `new`, then insert all of `new`.
@@ -36,3 +38,8 @@ def add_by_key(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     """Sum every other column over the stored and new rows of each key; null is a key value."""
     sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
     return stored.unionByName(new).groupBy(*keys).agg(*sums)
+
+
+def fold_with(fold: Callable[[DataFrame], DataFrame]) -> Combine:
+    """Combine by an aggregation that makes one row of all stored and new rows of a key."""
+    return lambda stored, new, _keys: fold(stored.unionByName(new))

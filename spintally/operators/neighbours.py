@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spintally.operators.ranking import top_positions
 from spintally.session import shuffle_tasks

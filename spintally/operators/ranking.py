@@ -31,6 +31,12 @@ def most_frequent(value: Column, count: Column) -> Column:
     return F.min(F.when(value.isNotNull(), F.struct(-count, value.alias("value"))))["value"]
 
 
+def leader(value: Column, count: Column, value_name: str, count_name: str) -> Sequence[Column]:
+    """Aggregates: the `most_frequent` value and its count. Leaders can compete again later."""
+    leading_count = F.max(F.when(value.isNotNull(), count))
+    return most_frequent(value, count).alias(value_name), leading_count.alias(count_name)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order` columns; nulls come first."""
     others = [name for name in rows.columns if name not in keys]

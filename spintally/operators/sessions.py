@@ -1,8 +1,10 @@
-"""Sessions and successions in a user's events, without sorting all of them in one task.
+"""Sessions and successions in users' listens, however many of them one user has.
 
-Time is cut into slots as long as the longest pause within a session. No session ends inside a
-slot, so a slot is first reduced to one span, and a user has at most 48 spans a day however much
-they play.
+An ordinary user's listens are sorted in one task, which takes a single shuffle. For a hot user,
+time is cut into slots as long as the longest pause within a session. No session ends inside a
+slot, so slots can be worked on apart, and there are only 48 a day however much is played.
+
+A span is a stretch of a user's listening: `session_start`, `session_end` and its `listens`.
 """
 
 from collections.abc import Sequence
@@ -12,21 +14,31 @@ from pyspark.sql import functions as F
 
 from spintally.functions.times import seconds, slot_number
 from spintally.operators.filters import not_null
+from spintally.operators.skew import split_hot
 from spintally.schemas import LISTENS
 
 LONGEST_PAUSE_SECONDS = 1800
 
+_SESSION = ("user_id", "session_no")
 
-def slot() -> Column:
-    """The `slot` of a listen."""
-    return slot_number(F.col("listen_time"), LONGEST_PAUSE_SECONDS).alias("slot")
 
+def sessions_with_tracks(listens: DataFrame) -> DataFrame:
+    """Each user's numbered sessions, with their `distinct_tracks` and `first_track_id`."""
+    ordinary, hot = split_hot(not_null(listens, "user_id", "listen_time"), ["user_id"])
+    time = F.col("listen_time")
+    moments = ordinary.withColumns(
+        {"session_start": time, "session_end": time, "listens": F.lit(1)}
+    )
+    slots = _number_sessions(slot_spans(hot)).select(*_SESSION, "slot")
+    hot_spans = slot_spans(hot, "track_id").join(slots, ["user_id", "slot"])
+    return _with_tracks(_number_sessions(moments)).unionByName(_with_tracks(hot_spans))
 
-def slot_spans(listens: DataFrame) -> DataFrame:
-    """Each user's `session_start`, `session_end` and `listens` within each `slot`."""
+
+def slot_spans(listens: DataFrame, *columns: str) -> DataFrame:
+    """One span per user, `slot` and value of the given columns."""
     return (
         not_null(listens, "user_id", "listen_time")
-        .groupBy("user_id", slot())
+        .groupBy("user_id", _slot(), *columns)
         .agg(
             F.min("listen_time").alias("session_start"),
             F.max("listen_time").alias("session_end"),
@@ -35,9 +47,50 @@ def slot_spans(listens: DataFrame) -> DataFrame:
     )
 
 
-def number_sessions(spans: DataFrame) -> DataFrame:
+def join_spans(spans: DataFrame) -> DataFrame:
+    """One span per session that the spans make up."""
+    return _number_sessions(spans).groupBy(*_SESSION).agg(*_whole_span()).drop("session_no")
+
+
+def plays_with_successor(listens: DataFrame) -> DataFrame:
+    """Each distinct, complete listen with the `next_track_id` of its session and the `gap` to it.
+
+    Both are null for the last play of a session. Plays at the same time are ordered by track.
+    """
+    ordinary, hot = split_hot(not_null(listens, *LISTENS).select(*LISTENS), ["user_id"])
+    in_time = Window.partitionBy("user_id", "slot").orderBy("listen_time", "track_id")
+    successor = {
+        "next_track_id": F.lead("track_id").over(in_time),
+        "gap": F.lead("listen_time").over(in_time) - F.col("listen_time"),
+    }
+    gap, next_track = F.col("gap"), F.col("next_track_id")
+    comes_again = gap.eqNullSafe(seconds(0)) & (next_track == F.col("track_id"))
+    followed = gap <= seconds(LONGEST_PAUSE_SECONDS)
+    return (
+        ordinary.unionByName(_in_slots(hot), allowMissingColumns=True)
+        .withColumns(successor)
+        .where(F.col("borrowed").isNull() & ~comes_again)
+        .select(*LISTENS, *(F.when(followed, F.col(name)).alias(name) for name in successor))
+    )
+
+
+def _slot() -> Column:
+    return slot_number(F.col("listen_time"), LONGEST_PAUSE_SECONDS).alias("slot")
+
+
+def _in_slots(listens: DataFrame) -> DataFrame:
+    """The distinct listens by `slot`, each slot with the first one of the next `borrowed`."""
+    firsts = (
+        listens.groupBy("user_id", (_slot() - 1).alias("slot"))
+        .agg(F.min(F.struct("listen_time", "track_id")).alias("first"))
+        .select("user_id", "slot", "first.*", F.lit(True).alias("borrowed"))
+    )
+    return listens.distinct().select("*", _slot()).unionByName(firsts, allowMissingColumns=True)
+
+
+def _number_sessions(spans: DataFrame) -> DataFrame:
     """Add `session_no`, from 1 per user, to spans that may touch, overlap or contain each other."""
-    in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    in_time = Window.partitionBy("user_id").orderBy("session_start")
     heard_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     goes_on = F.col("session_start") - heard_until <= seconds(LONGEST_PAUSE_SECONDS)
     return (
@@ -47,7 +100,7 @@ def number_sessions(spans: DataFrame) -> DataFrame:
     )
 
 
-def session_figures() -> Sequence[Column]:
+def _whole_span() -> Sequence[Column]:
     """Aggregates that make one span of several."""
     return (
         F.min("session_start").alias("session_start"),
@@ -56,35 +109,16 @@ def session_figures() -> Sequence[Column]:
     )
 
 
-def join_spans(spans: DataFrame) -> DataFrame:
-    """One row per session that the spans make up."""
-    numbered = number_sessions(spans)
-    return numbered.groupBy("user_id", "session_no").agg(*session_figures()).drop("session_no")
-
-
-def plays_with_successor(listens: DataFrame) -> DataFrame:
-    """Each distinct, complete listen with the `next_track_id` of its session and the `gap` to it.
-
-    Both are null for the last play of a session. Plays at the same time are ordered by track.
-    Each slot is sorted on its own, with a copy of the first play of the following slot.
-    """
-    plays = not_null(listens, *LISTENS).select(*LISTENS).distinct().select("*", slot())
-    play = F.struct("listen_time", "track_id")
-    copies = (
-        plays.groupBy("user_id", (F.col("slot") - 1).alias("slot"))
-        .agg(F.min(play).alias("first"))
-        .select("user_id", "slot", "first.*", F.lit(True).alias("copied"))
-    )
-    in_time = Window.partitionBy("user_id", "slot").orderBy("listen_time", "track_id")
-    gap = F.col("next.listen_time") - F.col("listen_time")
-    followed = gap <= seconds(LONGEST_PAUSE_SECONDS)
+def _with_tracks(spans: DataFrame) -> DataFrame:
+    """One row per session of the numbered spans, each of which has one `track_id`."""
+    first_play = F.min(F.when(F.col("track_id").isNotNull(), F.struct("session_start", "track_id")))
     return (
-        plays.unionByName(copies, allowMissingColumns=True)
-        .withColumn("next", F.lead(play).over(in_time))
-        .where(F.col("copied").isNull())
-        .select(
-            *LISTENS,
-            F.when(followed, F.col("next.track_id")).alias("next_track_id"),
-            F.when(followed, gap).alias("gap"),
+        spans.groupBy(*_SESSION, "track_id")
+        .agg(*_whole_span())
+        .groupBy(*_SESSION)
+        .agg(
+            *_whole_span(),
+            F.count("track_id").alias("distinct_tracks"),
+            first_play["track_id"].alias("first_track_id"),
         )
     )

@@ -6,18 +6,20 @@ its table as it was, and any job here may simply be run again.
 
 import logging
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.files.folder import list_files
 from spintally.kpis.genres import genre_kpis
 from spintally.kpis.hours import hourly_kpis
 from spintally.operators.merges import replace_by_key
 from spintally.plans.inputs import InputFolders, Inputs, validated_inputs
 from spintally.schemas import GENRE_KEY, HOUR_KEY
+from spintally.session import concurrently
 from spintally.sinks.archive import Archive
 from spintally.sinks.table import StoredTable
-from spintally.sources.files import list_files
 from spintally.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -25,12 +27,13 @@ logger = logging.getLogger(__name__)
 
 def load_genre_kpis(spark: SparkSession, folders: InputFolders, table: StoredTable) -> DataFrame:
     """Replace the rows of the genre table by day and genre. Returns the changes per date."""
-    return _load_genres(validated_inputs(spark, folders), table)
+    inputs = validated_inputs(spark, folders)
+    return _load_genres(inputs.streams.read(), inputs.songs.read(), table)
 
 
 def load_hourly_kpis(spark: SparkSession, folders: InputFolders, table: StoredTable) -> DataFrame:
     """Replace the rows of the hourly table by day and hour. Returns the changes per date."""
-    return _load_hours(validated_inputs(spark, folders), table)
+    return _load_hours(*_parsed(spark, validated_inputs(spark, folders)), table)
 
 
 def run_daily_kpis(
@@ -50,47 +53,62 @@ def run_daily_kpis(
         logger.info("run skipped: no files in %s", folders.streams)
         return None
     inputs = validated_inputs(spark, folders)
-    genres = _load_genres(inputs, genre_table)
-    hours = _load_hours(inputs, hourly_table)
+    listens, songs, users = _parsed(spark, inputs)
+    genres, hours = concurrently(
+        spark,
+        lambda: _load_genres(listens, songs, genre_table),
+        lambda: _load_hours(listens, songs, users, hourly_table),
+    )
     processed.store(inputs.streams.files)
     return _named(genres, "genre_kpi_store").unionByName(_named(hours, "hourly_kpi_store"))
 
 
-def replace_rows(table: StoredTable, rows: DataFrame, keys: Sequence[str], figure: str) -> DataFrame:
+def replace_rows(
+    table: StoredTable, rows: DataFrame, keys: Sequence[str], figure: str
+) -> DataFrame:
     """Replace the table's rows by key, all or nothing.
 
     Returns, per `listen_date`, the `rows_deleted`, `rows_inserted` and `rows_after`, and as a
     control total the `figure_sum` of the column `figure`.
     """
-    before = table.read()
+    states = {"before": table.read()}
     try:
-        inserted = materialize(rows)
-        after = table.merge(inserted, keys, replace_by_key).read()
+        states["inserted"] = materialize(rows)
+        states["after"] = table.merge(states["inserted"], keys, replace_by_key).read()
     except Exception as error:
         logger.error("load failed; %s is unchanged: %s", table.path, error)
         raise
 
-    def marked(frame: DataFrame, state: str) -> DataFrame:
-        return frame.select("listen_date", figure, F.lit(state).alias("state"))
-
-    was, came, stays = (F.col("state") == state for state in ("before", "inserted", "after"))
-    states = marked(before, "before").union(marked(inserted, "inserted")).union(marked(after, "after"))
-    return states.groupBy("listen_date").agg(
-        (F.count_if(was) + F.count_if(came) - F.count_if(stays)).alias("rows_deleted"),
-        F.count_if(came).alias("rows_inserted"),
-        F.count_if(stays).alias("rows_after"),
-        F.coalesce(F.sum(F.when(stays, F.col(figure))), F.lit(0)).alias("figure_sum"),
+    marked = (frame.withColumn("state", F.lit(state)) for state, frame in states.items())
+    was, came, stays = (F.col("state") == state for state in states)
+    return (
+        reduce(DataFrame.unionByName, marked)
+        .groupBy("listen_date")
+        .agg(
+            (F.count_if(was) + F.count_if(came) - F.count_if(stays)).alias("rows_deleted"),
+            F.count_if(came).alias("rows_inserted"),
+            F.count_if(stays).alias("rows_after"),
+            F.coalesce(F.sum(F.when(stays, F.col(figure))), F.lit(0)).alias("figure_sum"),
+        )
     )
 
 
-def _load_genres(inputs: Inputs, table: StoredTable) -> DataFrame:
-    kpis = genre_kpis(inputs.streams.read(), inputs.songs.read())
-    return replace_rows(table, kpis, GENRE_KEY, "listen_count")
+def _parsed(spark: SparkSession, inputs: Inputs) -> list[DataFrame]:
+    """The columns that the KPIs use, parsed once, as the hourly KPIs pass over them again."""
+    listens = inputs.streams.read()
+    songs = inputs.songs.read().select("track_id", "artists", "track_genre", "duration_ms")
+    users = inputs.users.read().select("user_id", "user_age")
+    return concurrently(spark, *(partial(materialize, rows) for rows in (listens, songs, users)))
+
+
+def _load_genres(listens: DataFrame, songs: DataFrame, table: StoredTable) -> DataFrame:
+    return replace_rows(table, genre_kpis(listens, songs), GENRE_KEY, "listen_count")
 
 
-def _load_hours(inputs: Inputs, table: StoredTable) -> DataFrame:
-    kpis = hourly_kpis(inputs.streams.read(), inputs.songs.read(), inputs.users.read())
-    return replace_rows(table, kpis, HOUR_KEY, "unique_listeners")
+def _load_hours(
+    listens: DataFrame, songs: DataFrame, users: DataFrame, table: StoredTable
+) -> DataFrame:
+    return replace_rows(table, hourly_kpis(listens, songs, users), HOUR_KEY, "unique_listeners")
 
 
 def _named(changes: DataFrame, table_name: str) -> DataFrame:

@@ -3,7 +3,8 @@
 `files` has one row per landed file, as in `schemas.LANDING_FILES`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from spintally.landing.validation import drop_verdicts, file_report, invalid_fil
 from spintally.operators.joins import lookup
 from spintally.operators.merges import replace_by_key
 from spintally.schemas import Schema, subset
+from spintally.session import concurrently
 from spintally.sinks.archive import move_files
 from spintally.sinks.problem_log import log_problems
 from spintally.sinks.table import StoredTable, by_month
@@ -57,33 +59,38 @@ def validate_drops(files: DataFrame, log_folder: str) -> DataFrame:
 
 def load_genre_kpis_by_drop(files: DataFrame, path: str) -> StoredTable:
     """Store the daily genre KPIs of each valid drop; the others are logged in `<path>/failed`."""
-    kpis = genre_kpis(*_typed_inputs(files, _GENRE_INPUT), scope=_DROP)
-    return _load_valid_drops(kpis, schemas.GENRE_KEY, files, _GENRE_INPUT, path)
+    return _load_valid_drops(files, _GENRE_INPUT, genre_kpis, schemas.GENRE_KEY, path)
 
 
 def load_hourly_kpis_by_drop(files: DataFrame, path: str) -> StoredTable:
     """Store the hourly KPIs of each valid drop; the others are logged in `<path>/failed`."""
-    kpis = hourly_kpis(*_typed_inputs(files, _HOURLY_INPUT), scope=_DROP)
-    return _load_valid_drops(kpis, schemas.HOUR_KEY, files, _HOURLY_INPUT, path)
-
-
-def _typed_inputs(files: DataFrame, columns: Mapping[str, Schema]) -> list[DataFrame]:
-    """Parse each dataset once. Joins must see its true size, which the files do not reveal."""
-    return [
-        materialize(records(files, dataset).select(*_DROP, *typed_fields(schema)))
-        for dataset, schema in columns.items()
-    ]
+    return _load_valid_drops(files, _HOURLY_INPUT, hourly_kpis, schemas.HOUR_KEY, path)
 
 
 def _load_valid_drops(
-    kpis: DataFrame, keys: Sequence[str], files: DataFrame, checked: Mapping[str, Schema], path: str
+    files: DataFrame,
+    columns: Mapping[str, Schema],
+    kpis_of: Callable[..., DataFrame],
+    keys: Sequence[str],
+    path: str,
 ) -> StoredTable:
-    """Failed drops are taken out of the finished KPIs, so that no file body is ever shuffled."""
-    verdicts = drop_verdicts(files, file_report(files, checked))
-    failed = materialize(verdicts.where(~F.col("proceed")).select(*_DROP, "reason"))
-    log_problems(failed, f"{path}/failed", "drop failed")
-    table = StoredTable(files.sparkSession, path, dict(kpis.dtypes), by_month("listen_date"))
-    return table.merge(kpis.join(failed, "drop_id", "left_anti"), [*_DROP, *keys], replace_by_key)
+    """Failed drops are taken out of the finished KPIs, so that no file body is ever joined."""
+
+    def failed_drops() -> DataFrame:
+        verdicts = drop_verdicts(files, file_report(files, columns))
+        failed = materialize(verdicts.where(~F.col("proceed")).select(*_DROP, "reason"))
+        log_problems(failed, f"{path}/failed", "drop failed")
+        return failed
+
+    def parsed(dataset: str) -> DataFrame:
+        # Joins must see the true size of a dataset, which its files do not reveal.
+        return materialize(records(files, dataset).select(*_DROP, *typed_fields(columns[dataset])))
+
+    spark = files.sparkSession
+    failed, *inputs = concurrently(spark, failed_drops, *(partial(parsed, one) for one in columns))
+    kpis = kpis_of(*inputs, scope=_DROP).join(failed, "drop_id", "left_anti")
+    table = StoredTable(spark, path, dict(kpis.dtypes), by_month("listen_date"))
+    return table.merge(kpis, [*_DROP, *keys], replace_by_key)
 
 
 def stack_stream_files(files: DataFrame, path: str) -> StoredTable:
@@ -97,8 +104,13 @@ def stack_stream_files(files: DataFrame, path: str) -> StoredTable:
         unusable.select("path", F.col("status").alias("reason"), "missing_columns"),
         allowMissingColumns=True,
     )
-    log_problems(left_out, f"{path}/left_out", "left out")
-    return landed_listen_table(files.sparkSession, path).overwrite(typed_listens(files))
+    table = landed_listen_table(files.sparkSession, path)
+    concurrently(
+        files.sparkSession,
+        lambda: log_problems(left_out, f"{path}/left_out", "left out"),
+        lambda: table.overwrite(typed_listens(files)),
+    )
+    return table
 
 
 def quarantine_stream_records(files: DataFrame, path: str) -> StoredTable:
@@ -122,7 +134,8 @@ def archive_ready_drops(files: DataFrame, landing_folder: str) -> DataFrame:
         & path.contains(INPUT_FOLDER)
         & ~above_input.contains(ARCHIVE_FOLDER)
     )
-    archived = F.overlay(path, F.lit(ARCHIVE_FOLDER), F.instr(path, INPUT_FOLDER), len(INPUT_FOLDER))
+    input_place = F.instr(path, INPUT_FOLDER)
+    archived = F.overlay(path, F.lit(ARCHIVE_FOLDER), input_place, len(INPUT_FOLDER))
     moves = lookup(files.select("drop_id", path, movable.alias("movable")), ready, _DROP).select(
         path.alias("source"),
         F.when(F.col("ready") & F.col("movable"), archived).otherwise(path).alias("target"),

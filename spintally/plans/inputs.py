@@ -1,18 +1,20 @@
 """The three CSV sources that the batch jobs read."""
 
 import logging
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from spintally.schemas import LISTENS, SONGS, USERS
+from spintally.session import concurrently
 from spintally.sources.csv_folder import CsvFolder, InvalidInput
 
 logger = logging.getLogger(__name__)
 
 
 class InputFolders(NamedTuple):
-    """Where the header CSV files of each source lie."""
+    """Where the header CSV files of each source lie. Songs and users may be single files."""
 
     streams: str
     songs: str
@@ -37,7 +39,7 @@ def validated_inputs(spark: SparkSession, folders: InputFolders) -> Inputs:
         songs=CsvFolder(spark, folders.songs, SONGS, multiline=True),
         users=CsvFolder(spark, folders.users, USERS, multiline=True),
     )
-    problems = [problem for source in inputs for problem in source.problems()]
+    problems = list(chain(*concurrently(spark, *(source.problems for source in inputs))))
     for problem in problems:
         logger.warning("invalid input: %s", problem)
     if problems:

@@ -1,5 +1,7 @@
 """Two ways to let late listens correct old days instead of overwriting them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def add_uploads(listens: DataFrame, table: StoredTable) -> StoredTable:
     """
     path = f"{table.path}/uploads"
     ledger = StoredTable(table.spark, path, _MERGED_UPLOADS, by_month("arrived_at"))
-    batch = table.last_batch() + 1
+    batch = table.last_batch + 1
     merged = ledger.read().where(F.col("batch") < batch)
     new = lookup(listens, merged.select("upload_id"), ["upload_id"], "left_anti")
     uploads = new.groupBy("upload_id").agg(F.min("arrived_at").alias("arrived_at"))
@@ -59,7 +61,7 @@ def add_uploads(listens: DataFrame, table: StoredTable) -> StoredTable:
     return table.merge(additions, SONG_KEY, _add_to_totals, batch)
 
 
-def _add_to_totals(stored: DataFrame, additions: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _add_to_totals(stored: DataFrame, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
     listens = F.coalesce("total_listens", F.lit(0)) + F.col("added_listens")
     # Spark would give up a decimal place to make room for a carry in a sum of two decimal(38,10).
     stored_time = F.coalesce("total_listening_time", F.lit(0)).cast("decimal(37,10)")

@@ -42,7 +42,9 @@ def kpi_row_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return song_loads.quarantine_rejects(exports, new_folder(spark, "kpi-rejects")).read()
 
 
-def late_date_backfill(spark: SparkSession, data_dir: str, since: str = BACKFILL_SINCE) -> DataFrame:
+def late_date_backfill(
+    spark: SparkSession, data_dir: str, since: str = BACKFILL_SINCE
+) -> DataFrame:
     """A daily song table as of `since`, with the dates that later arrivals touch recomputed."""
     listens = read_table(spark, data_dir, "streams")
     table = late_listens.daily_song_table(spark, new_folder(spark, "daily-songs"))

@@ -8,6 +8,7 @@ from spintally.operators.joins import lookup
 from spintally.operators.merges import replace_by_key, update_by_key
 from spintally.operators.ranking import latest_per_key
 from spintally.schemas import SONG_FIGURES, SONG_KEY, SONG_KPI_STORE, Schema
+from spintally.session import concurrently
 from spintally.sinks.problem_log import log_problems
 from spintally.sinks.table import StoredTable
 from spintally.stores import reject_table
@@ -22,10 +23,14 @@ def upsert_export(export: DataFrame, table: StoredTable) -> StoredTable:
     Bad rows are logged below `<table>/skipped` and passed over. Of several good rows of one key
     the greatest `line_id` wins or, in an export without line numbers, the greatest figures.
     """
-    log_problems(rejected_rows(export), f"{table.path}/skipped", "skipped KPI row")
     order = ["line_id"] if "line_id" in export.columns else list(SONG_FIGURES)
-    updates = latest_per_key(good_rows(export), SONG_KEY, order)
-    return table.merge(updates.select(*SONG_KEY, *SONG_FIGURES), SONG_KEY, update_by_key)
+    updates = latest_per_key(good_rows(export), SONG_KEY, order).select(*SONG_KEY, *SONG_FIGURES)
+    concurrently(
+        table.spark,
+        lambda: log_problems(rejected_rows(export), f"{table.path}/skipped", "skipped KPI row"),
+        lambda: table.merge(updates, SONG_KEY, update_by_key),
+    )
+    return table
 
 
 def load_newest_export(exports: DataFrame, table: StoredTable) -> StoredTable:

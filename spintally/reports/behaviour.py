@@ -1,4 +1,4 @@
-"""How people listen: sessions, skips, tracks heard together and the flow from track to track."""
+"""How people listen: skips, tracks heard together and the flow from track to track."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,39 +9,12 @@ from spintally.operators.cooccurrence import closest_partners
 from spintally.operators.filters import not_null
 from spintally.operators.graphs import page_rank
 from spintally.operators.joins import lookup
-from spintally.operators.sessions import (
-    number_sessions,
-    plays_with_successor,
-    session_figures,
-    slot,
-    slot_spans,
-)
+from spintally.operators.sessions import plays_with_successor
 from spintally.schemas import LISTENS
 
 SKIP_MS = 30_000
 
 
-def listening_sessions(listens: DataFrame) -> DataFrame:
-    """Each user's sessions, cut at pauses of over 30 minutes, with what was heard in them."""
-    session, user_slot = ["user_id", "session_no"], ["user_id", "slot"]
-    numbered = number_sessions(slot_spans(listens))
-    tracks = (
-        not_null(listens, *LISTENS)
-        .groupBy("user_id", slot(), "track_id")
-        .agg(F.min("listen_time").alias("first_heard"))
-        .join(numbered, user_slot)
-        .groupBy(*session, "track_id")
-        .agg(F.min("first_heard").alias("first_heard"))
-        .groupBy(*session)
-        .agg(
-            F.count("*").alias("distinct_tracks"),
-            F.min(F.struct("first_heard", "track_id"))["track_id"].alias("first_track_id"),
-        )
-    )
-    sessions = numbered.groupBy(*session).agg(*session_figures())
-    return sessions.join(tracks, session, "left").fillna({"distinct_tracks": 0})
-
-
 def skip_rates(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """How often each track is left within 30 seconds or heard to its end.
 

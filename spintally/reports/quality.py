@@ -46,15 +46,18 @@ def _repeated_keys(rows: DataFrame, dataset: str, key: str) -> DataFrame:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     differing = (F.when(differs(name), name) for name in sorted(rows.columns) if name != key)
-    versions = not_null(rows, key).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    # Counting the keys first spares the wide rows of all single keys two shuffles.
+    repeated = not_null(rows, key).groupBy(key).count().where(F.col("count") > 1).select(key)
     return (
-        versions.groupBy(F.lit(dataset).alias("dataset"), F.col(key).cast("string").alias("key_value"))
+        lookup(rows, repeated, [key], "left_semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(F.lit(dataset).alias("dataset"), F.col(key).cast("string").alias("key_value"))
         .agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("version_count"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -67,22 +70,25 @@ def upload_quality(listens: DataFrame) -> DataFrame:
     delay = F.col("arrived_at") - F.col("listen_time")
     incomplete = F.greatest(*(F.col(name).isNull() for name in LISTENS))
     uploads = materialize(
-        listens.groupBy("upload_id").agg(
+        listens.groupBy("upload_id")
+        .agg(
             F.min("arrived_at").alias("first_arrival"),
             F.count("*").alias("row_count"),
             F.count_if(incomplete).alias("incomplete_rows"),
             F.count_if(delay > seconds(SECONDS_PER_DAY)).alias("late_rows"),
             F.count_if(delay < seconds(0)).alias("future_rows"),
         )
+        .orderBy("first_arrival", "upload_id")
+        .withColumn("turn", F.monotonically_increasing_id())
     )
     copies = listens.groupBy("upload_id", *LISTENS).agg(F.count("*").alias("copies"))
     repeats = copies.groupBy("upload_id").agg(F.sum(F.col("copies") - 1).alias("repeated_rows"))
     novel = (
-        lookup(copies, uploads.select("upload_id", "first_arrival"), ["upload_id"], skew_of=listens)
+        lookup(copies, uploads.select("upload_id", "turn"), ["upload_id"], skew_of=listens)
         .groupBy(*LISTENS)
-        .agg(F.min(F.struct("first_arrival", "upload_id", "copies")).alias("first"))
-        .groupBy("first.upload_id")
-        .agg(F.sum("first.copies").alias("novel_rows"))
+        .agg(*(F.min_by(name, "turn").alias(name) for name in ("upload_id", "copies")))
+        .groupBy("upload_id")
+        .agg(F.sum("copies").alias("novel_rows"))
     )
     seen_before = F.col("row_count") - F.coalesce("novel_rows", F.lit(0))
     return (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spintally.operators.sessions import sessions_with_tracks
 from spintally.reports import audience, behaviour, catalogue, charts, quality, sketches
 from spintally.sources.tables import read_table, read_tables
 from spintally.workspace import new_folder
@@ -50,7 +51,7 @@ def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, cut at pauses of over 30 minutes."""
-    return behaviour.listening_sessions(read_table(spark, data_dir, "streams"))
+    return sessions_with_tracks(read_table(spark, data_dir, "streams"))
 
 
 def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, which tasks build where the listens lie."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spintally.dimensions import track_genres
@@ -21,6 +21,8 @@ DELAY_QUANTILES = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the day's listens.
 QUANTILE_ACCURACY = 2_000
 
+_RELAYS = 256
+
 _GENRE_SUMMARIES: Schema = {
     "track_genre": "string",
     "listen_date": "date",
@@ -63,12 +65,17 @@ def genre_reach(summaries: DataFrame) -> DataFrame:
 
 def heavy_tracks(listens: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The tracks estimated to hold at least `share` of their week's listens."""
-    most_that_fit = F.lit(int(1 / share) + 1)
-    frequent = F.call_function("approx_top_k", F.col("track_id"), most_that_fit, F.lit(TRACKED_TRACKS))
+    size, most_that_fit = F.lit(TRACKED_TRACKS), F.lit(int(1 / share) + 1)
+    summary = F.call_function("approx_top_k_accumulate", F.col("track_id"), size)
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), size)
+    frequent = F.call_function("approx_top_k_estimate", merged, most_that_fit)
     return (
         not_null(listens, "track_id", "listen_time")
-        .groupBy(week_start(F.col("listen_time")).alias("week_start"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("week_listens"))
+        .withColumn("relay", _relay())
+        .groupBy(week_start(F.col("listen_time")).alias("week_start"), "relay")
+        .agg(summary.alias("summary"), F.count("*").alias("listens"))
+        .groupBy("week_start")
+        .agg(frequent.alias("frequent"), F.sum("listens").alias("week_listens"))
         .select("week_start", F.inline("frequent").alias("track_id", "listens"), "week_listens")
         .where(F.col("listens") >= share * F.col("week_listens"))
     )
@@ -98,8 +105,11 @@ def genre_audience_overlap(listens: DataFrame, songs: DataFrame) -> DataFrame:
     plays = not_null(listens, "user_id", "track_id").select("user_id", "track_id")
     audiences = (
         lookup(plays, track_genres(songs), ["track_id"])
-        .groupBy("track_genre")
+        .withColumn("relay", _relay())
+        .groupBy("track_genre", "relay")
         .agg(F.theta_sketch_agg("user_id", LISTENER_SKETCH_BITS).alias("audience"))
+        .groupBy("track_genre")
+        .agg(F.theta_union_agg("audience", LISTENER_SKETCH_BITS).alias("audience"))
         .withColumn("number", F.row_number().over(Window.orderBy("track_genre")))
     )
     first = audiences.toDF("genre_a", "a", "number")
@@ -113,3 +123,8 @@ def genre_audience_overlap(listens: DataFrame, songs: DataFrame) -> DataFrame:
     return first.join(second, "number").select(
         "genre_a", "genre_b", both.alias("shared_listeners"), (both / either).alias("overlap")
     )
+
+
+def _relay() -> Column:
+    """Where a task's summaries are merged first, so that no task gets those of all others."""
+    return F.spark_partition_id() % _RELAYS

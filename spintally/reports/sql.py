@@ -5,7 +5,8 @@ from spintally.schemas import SONGS, USERS
 
 GENRE_LISTENS = """
 SELECT * FROM streams
-JOIN (SELECT DISTINCT track_id, track_genre FROM songs WHERE track_genre IS NOT NULL) USING (track_id)
+JOIN (SELECT DISTINCT track_id, track_genre FROM songs WHERE track_genre IS NOT NULL)
+USING (track_id)
 """
 
 _CREDITS = """
@@ -41,8 +42,9 @@ WHERE listen_time IS NOT NULL GROUP BY 1, 2 QUALIFY chart_rank <= 10
 COUNTRY_WEEKLY_CHART = f"""
 WITH ordered AS (
     SELECT country, date_trunc('week', listen_time)::DATE AS week_start,
-           row_number() OVER (PARTITION BY country, week_start ORDER BY count(*) DESC, track_id)::INT
-               AS position,
+           row_number() OVER (
+               PARTITION BY country, week_start ORDER BY count(*) DESC, track_id
+           )::INT AS position,
            track_id, count(*) AS listens
     FROM streams JOIN ({_ACCOUNTS}) USING (user_id)
     WHERE country IS NOT NULL AND track_id IS NOT NULL AND listen_time IS NOT NULL
@@ -68,7 +70,8 @@ WITH days AS (
 )
 SELECT listen_date,
        row_number() OVER (
-           PARTITION BY listen_date ORDER BY trend_score DESC, listens DESC, track_id)::INT AS position,
+           PARTITION BY listen_date ORDER BY trend_score DESC, listens DESC, track_id
+       )::INT AS position,
        track_id, listens, prior_listens, trend_score
 FROM scored QUALIFY position <= 10
 """
@@ -143,7 +146,8 @@ WITH gaps AS (
 )
 SELECT user_id, session_no, min(listen_time) AS session_start, max(listen_time) AS session_end,
        count(*) AS listens, count(DISTINCT track_id) AS distinct_tracks,
-       first(track_id ORDER BY listen_time, track_id) FILTER (track_id IS NOT NULL) AS first_track_id
+       first(track_id ORDER BY listen_time, track_id) FILTER (track_id IS NOT NULL)
+           AS first_track_id
 FROM numbered GROUP BY ALL
 """
 
@@ -176,7 +180,8 @@ WITH entries AS (
     GROUP BY a.track_id, b.track_id, a.baskets, b.baskets HAVING shared_baskets >= 2
 )
 SELECT track_id,
-       row_number() OVER (PARTITION BY track_id ORDER BY similarity DESC, partner_id)::INT AS position,
+       row_number() OVER (PARTITION BY track_id ORDER BY similarity DESC, partner_id)::INT
+           AS position,
        partner_id, shared_baskets, similarity
 FROM pairs QUALIFY position <= 5
 """
@@ -229,7 +234,8 @@ JOIN (SELECT artist, count(*) - 1 AS collaborators FROM links GROUP BY ALL) USIN
 
 JOIN_COVERAGE = """
 WITH matched AS (
-    SELECT *, (SELECT count(*) FROM songs WHERE track_id IS NOT DISTINCT FROM l.track_id) AS listings,
+    SELECT *,
+           (SELECT count(*) FROM songs WHERE track_id IS NOT DISTINCT FROM l.track_id) AS listings,
            (SELECT count(*) FROM users WHERE user_id IS NOT DISTINCT FROM l.user_id) AS records
     FROM streams l
 )
@@ -272,7 +278,8 @@ WITH uploaded AS (
     FROM uploaded
 )
 SELECT upload_id, first_arrival, count(*) AS row_count,
-       count(*) FILTER (user_id IS NULL OR track_id IS NULL OR listen_time IS NULL) AS incomplete_rows,
+       count(*) FILTER (user_id IS NULL OR track_id IS NULL OR listen_time IS NULL)
+           AS incomplete_rows,
        count(*) - count(DISTINCT listen) AS repeated_rows,
        count(*) FILTER (sighting > 1) AS seen_before_rows,
        count(*) FILTER (arrived_at > listen_time + INTERVAL 24 HOUR) AS late_rows,
@@ -284,7 +291,8 @@ FROM sightings GROUP BY upload_id, first_arrival
 # The exact figures that the sketches estimate.
 EXACT_GENRE_REACH = f"""
 WITH plays AS (
-    SELECT *, listen_time::DATE AS day, min(listen_time::DATE) OVER (PARTITION BY track_genre) AS first
+    SELECT *, listen_time::DATE AS day,
+           min(listen_time::DATE) OVER (PARTITION BY track_genre) AS first
     FROM ({GENRE_LISTENS}) WHERE user_id IS NOT NULL AND listen_time IS NOT NULL
 )
 SELECT track_genre, period, period_start, count(*) AS listens, count(DISTINCT user_id) AS listeners

@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.files.folder import Folder, folder_at, list_files
 from spintally.sinks.table import Partitioning, StoredTable
-from spintally.sources.files import Folder, list_files
 from spintally.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,9 +27,10 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> Data
     null if nothing is. A move is a rename; an object store finishes its copy before it drops the
     source. Moves that are already done are recognised, so tasks and whole jobs may run again.
     """
+    spark = moves.sparkSession
+    origin, destination = folder_at(spark, source_folder), folder_at(spark, target_folder)
 
     def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        origin, destination = Folder.at(source_folder), Folder.at(target_folder)
         for batch in batches:
             done = batch.to_pylist()
             for move in done:
@@ -37,7 +38,7 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> Data
                 move["size_bytes"] = destination.size(move["target"])
             yield pa.RecordBatch.from_pylist(done, _MOVED)
 
-    tasks = moves.sparkSession.sparkContext.defaultParallelism
+    tasks = spark.sparkContext.defaultParallelism
     spread = moves.select("source", "target").repartition(tasks, "target")
     return materialize(spread.mapInArrow(move_all, "source string, target string, size_bytes long"))
 
@@ -69,7 +70,10 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, input_folder: str, path: str):
-        if f"{Folder.at(path).root}/".startswith(f"{Folder.at(input_folder).root}/"):
+        inbox, archive = folder_at(spark, input_folder), folder_at(spark, path)
+        if archive.system.type_name != inbox.system.type_name:
+            raise ValueError(f"the archive {path} must be on the file system of {input_folder}")
+        if f"{archive.root}/".startswith(f"{inbox.root}/"):
             raise ValueError(f"the archive {path} must lie outside {input_folder}")
         self.spark = spark
         self.input_folder = input_folder

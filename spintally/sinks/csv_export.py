@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spintally.files.hadoop import HadoopFiles
 from spintally.schemas import Schema, ddl
-from spintally.sinks.hadoop import HadoopFiles
 from spintally.sources.csv_folder import CSV_DIALECT
 from spintally.workspace import unique_name
 

@@ -12,22 +12,22 @@ seen, and untouched partitions keep their files. A table has one writer at a tim
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.files.hadoop import HadoopFiles
 from spintally.functions.times import week_start
+from spintally.operators.merges import Combine
 from spintally.schemas import Schema, ddl
-from spintally.sinks.hadoop import HadoopFiles
 from spintally.workspace import cached, unique_name
 
 # Spark's name for the partition of the rows whose partition column is null.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -42,7 +42,7 @@ def by_day(column: str) -> Partitioning:
     return Partitioning(column, F.col(column))
 
 
-def by_day_of(column: str) -> Partitioning:
+def by_day_of(column: str | Column) -> Partitioning:
     """One partition per day of a time column."""
     return Partitioning("day", F.to_date(column))
 
@@ -56,23 +56,35 @@ def by_week(column: str) -> Partitioning:
     return Partitioning("week", week_start(F.col(column).try_cast("date")))
 
 
-def by_month(column: str) -> Partitioning:
+def by_month(column: str | Column) -> Partitioning:
     """One partition per month, for reporting tables with few rows per day."""
     return Partitioning("month", F.trunc(F.to_date(column), "month"))
 
 
 @dataclass(frozen=True)
 class _Commit:
+    """One version of a table. `folders` are relative to its `data` folder, by partition."""
+
+    schema: Schema
     version: int = 0
     last_batch: int = -1
-    writes_by_partition: Mapping[str, list[str]] = field(default_factory=dict)
+    folders: Mapping[str, list[str]] = field(default_factory=dict)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at `path`, whichever job writes it."""
+    commit = _latest_commit(HadoopFiles(spark, path), path)
+    if commit is None:
+        raise FileNotFoundError(f"no table at {path}")
+    return _read(spark, path, commit, commit.folders)
 
 
 class StoredTable:
-    """A table at `path`; it is empty until something is written.
+    """A table at `path`, as it was when opened plus the changes made through this object.
 
-    Changes may carry a rising `batch` number. It is committed together with the rows, and a
-    change whose number is already there is passed over, which makes replays harmless.
+    It is empty until something is written. Changes may carry a rising `batch` number. It is
+    committed together with the rows, and a change whose number is already there is passed over,
+    which makes replays harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partitioning: Partitioning):
@@ -81,91 +93,105 @@ class StoredTable:
         self.schema = schema
         self.partitioning = partitioning
         self._files = HadoopFiles(spark, self.path)
+        self._commit = _latest_commit(self._files, self.path) or _Commit(schema)
+        if self._commit.schema != schema:
+            raise ValueError(f"the table at {path} has other columns: {ddl(self._commit.schema)}")
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return not self._commit.folders
+
+    @property
+    def last_batch(self) -> int:
+        """The greatest batch number committed so far; -1 if there is none."""
+        return self._commit.last_batch
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions (`yyyy-MM-dd` or `UNDATED`)."""
-        folders = self.folders(partitions)
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*self.schema)
-
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows. All others below `data` are history."""
-        return [
-            f"{self.path}/data/write={write}/{self.partitioning.name}={partition}"
-            for partition, writes in self._current().writes_by_partition.items()
-            if partitions is None or partition in partitions
-            for write in writes
-        ]
+        wanted = self._commit.folders if partitions is None else partitions
+        return _read(self.spark, self.path, self._commit, wanted)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong: at most one value per calendar day."""
         dates = rows.select(self.partitioning.date.alias("date")).distinct()
         return {date or UNDATED for (date,) in dates.select(F.col("date").cast("string")).collect()}
 
-    def last_batch(self) -> int:
-        """The greatest batch number committed so far; -1 if there is none."""
-        return self._current().last_batch
+    def partitions_met_by(self, rows: DataFrame) -> set[str]:
+        """Those of `partitions_of` that already hold stored rows."""
+        return set() if self.is_empty else self.partitions_of(rows) & set(self._commit.folders)
 
-    def overwrite(self, rows: DataFrame) -> "StoredTable":
+    def overwrite(self, rows: DataFrame) -> Self:
         """Make `rows` the whole table."""
-        return self.replace(rows, self._current().writes_by_partition.keys())
+        return self.replace(rows, self._commit.folders)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, batch: int | None = None) -> Self:
         """Add `rows`."""
         return self.replace(rows, (), batch)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str], batch: int | None = None
-    ) -> "StoredTable":
+    ) -> Self:
         """Take the given partitions out of the table and add `rows`, in one step."""
-        base = self._current()
-        if batch is None or batch > base.last_batch:
-            self._commit(base, rows, partitions, batch)
+        if self._has_batch(batch):
+            return self
+        base, write = self._commit, f"write={unique_name()}"
+        folders = {key: names for key, names in base.folders.items() if key not in partitions}
+        for name in self._write(rows, f"{self.path}/data/{write}"):
+            partition = name.partition("=")[2]
+            folders[partition] = [*folders.get(partition, []), f"{write}/{name}"]
+        last_batch = base.last_batch if batch is None else batch
+        self._publish(_Commit(dict(self.schema), base.version + 1, last_batch, folders))
         return self
 
     def merge(
         self, new: DataFrame, keys: Sequence[str], combine: Combine, batch: int | None = None
-    ) -> "StoredTable":
+    ) -> Self:
         """Store `combine(stored, new, keys)`, rewriting only the partitions that `new` touches.
 
         The keys must determine a row's partition.
         """
-        base = self._current()
-        if batch is None or batch > base.last_batch:
-            with cached(new):
-                if touched := self.partitions_of(new):
-                    self._commit(base, combine(self.read(touched), new, keys), touched, batch)
-        return self
+        if self._has_batch(batch):
+            return self
+        if self.is_empty:
+            return self.append(combine(self.read(), new, keys), batch)
+        with cached(new):
+            touched = self.partitions_met_by(new)
+            return self.replace(combine(self.read(touched), new, keys), touched, batch)
 
-    def _commit(
-        self, base: _Commit, rows: DataFrame, replaced: Collection[str], batch: int | None
-    ) -> None:
-        write = unique_name()
-        writes = {key: ids for key, ids in base.writes_by_partition.items() if key not in replaced}
-        for partition in self._write(rows, f"{self.path}/data/write={write}"):
-            writes[partition] = [*writes.get(partition, []), write]
-        commit = _Commit(base.version + 1, base.last_batch if batch is None else batch, writes)
-        draft = f"{self.path}/commits/{write}.draft"
-        self._files.write_text(draft, json.dumps(asdict(commit)))
-        self._files.rename(draft, f"{self.path}/commits/{commit.version:012d}.json")
+    def _has_batch(self, batch: int | None) -> bool:
+        return batch is not None and batch <= self.last_batch
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        """Write `rows` and return their partitions. Rebalancing splits a large one over tasks."""
+        """Write `rows` and name their subfolders. Rebalancing splits a large one over tasks."""
         name = self.partitioning.name
         typed = rows.select(*(F.col(column).cast(kind) for column, kind in self.schema.items()))
         # The union runs the write in the table's session; a stream's own cannot rebalance.
-        dated = self._no_rows().union(typed).withColumn(name, self.partitioning.date)
+        dated = self.read(()).union(typed).withColumn(name, self.partitioning.date)
         dated.hint("rebalance", name).write.partitionBy(name).parquet(folder)
-        return [entry.partition("=")[2] for entry in self._files.names(folder) if "=" in entry]
+        return [entry for entry in self._files.names(folder) if entry.startswith(f"{name}=")]
+
+    def _publish(self, commit: _Commit) -> None:
+        """Make a version current. It fails if another writer has taken its number."""
+        draft = f"{self.path}/commits/{unique_name()}.draft"
+        self._files.write_text(draft, json.dumps(asdict(commit)))
+        self._files.rename(draft, f"{self.path}/commits/{commit.version:012d}.json")
+        self._commit = commit
+
+
+def _latest_commit(files: HadoopFiles, path: str) -> _Commit | None:
+    names = [name for name in files.names(f"{path}/commits") if name.endswith(".json")]
+    if not names:
+        return None
+    return _Commit(**json.loads(files.read_text(f"{path}/commits/{max(names)}")))
 
-    def _current(self) -> _Commit:
-        commits = [n for n in self._files.names(f"{self.path}/commits") if n.endswith(".json")]
-        if not commits:
-            return _Commit()
-        return _Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{max(commits)}")))
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+def _read(
+    spark: SparkSession, path: str, commit: _Commit, partitions: Collection[str]
+) -> DataFrame:
+    folders = [f"{path}/data/{name}" for key in partitions for name in commit.folders.get(key, [])]
+    if not folders:
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in commit.schema.items()]
+        return spark.range(1).selectExpr(*nulls).limit(0)
+    reader = spark.read.schema(ddl(commit.schema)).option("basePath", f"{path}/data")
+    return reader.parquet(*folders).select(*commit.schema)

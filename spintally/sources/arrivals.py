@@ -20,16 +20,18 @@ def arriving_files(
     schema: Schema,
     *,
     file_format: str = "parquet",
+    suffix: str = "",
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """The rows of the `.parquet` or `.csv` files below `folder`, about `batch_bytes` at a time.
+    """The rows of the Parquet or CSV files below `folder`, about `batch_bytes` at a time.
 
-    A file is recognised by its path, so senders must not use a name twice.
+    Only names that end in `suffix` count. A file is recognised by its path, so senders must not
+    use a name twice.
     """
     return (
         spark.readStream.format(file_format)
         .schema(ddl(schema))
-        .options(pathGlobFilter=f"*.{file_format}", recursiveFileLookup=True)
+        .options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
         .options(maxFileAge=_NEVER_TOO_OLD, maxBytesPerTrigger=batch_bytes)
         .options(**(_STRICT_CSV if file_format == "csv" else {}))
         .load(folder)

@@ -2,21 +2,25 @@
 
 import csv
 import io
+import posixpath
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property, reduce
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.files.folder import Folder, folder_at, list_files
 from spintally.schemas import Schema, ddl
-from spintally.sources.files import Folder, list_files
 
 # Inner quotes are doubled and a backslash is plain text, unlike in Spark's default dialect.
 CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
+# Up to this many header lines are read at once, which is quicker than starting tasks for them.
+FEW_FILES = 32
+
 Header = tuple[str, ...]
 
 
@@ -29,10 +33,10 @@ class InvalidInput(ValueError):
 
 
 class CsvFolder:
-    """The `.csv` files that lay below a folder when it was opened.
+    """The `.csv` files that lay below a folder when it was opened, or a single `.csv` file.
 
     Spark maps the columns of a CSV folder by position, silently swapping values when files order
-    them differently. Here tasks read just the first line of each file, and all files with the
+    them differently. Here just the first line of each file is read, and all files with the
     same header become one scan. Only names and header lines are collected, to plan those scans.
 
     With `multiline`, quoted fields may hold line breaks, but a file is no longer split over tasks.
@@ -52,6 +56,7 @@ class CsvFolder:
         self.schema = schema
         self.multiline = multiline
         self.files = list_files(spark, path, ".csv")
+        self._root = _containing_folder(spark, self.path)
         self._used = self.files.where(F.col("size_bytes") > 0) if skip_empty else self.files
 
     def has_data(self) -> bool:
@@ -67,7 +72,7 @@ class CsvFolder:
             missing = sorted(set(self.schema) - set(header))
             if missing:
                 reason = error or (f"missing columns {','.join(missing)}" if header else "empty")
-                problems += [f"{self.path}/{name}: {reason}" for name in names]
+                problems += [f"{self._root}/{name}: {reason}" for name in names]
         return sorted(problems)
 
     def read(self, *, strict: bool = True) -> DataFrame:
@@ -85,36 +90,43 @@ class CsvFolder:
     def _layouts(self) -> dict[tuple[Header, str | None], list[str]]:
         """File names by their header and the error, if any, met in reading it."""
         layouts = defaultdict(list)
-        for name, line, error in _first_lines(self._used, self.path).collect():
+        for name, line, error in _first_lines(self._used, folder_at(self.spark, self._root)):
             layouts[tuple(next(csv.reader([line]))), error].append(name)
         return layouts
 
     def _scan(self, header: Header, names: list[str]) -> DataFrame:
         wanted = {header.index(name): name for name in self.schema}
         fields = {wanted.get(place, f"_unused{place}"): "string" for place in range(len(header))}
-        paths = [_without_wildcards(f"{self.path}/{name}") for name in names]
+        paths = [_without_wildcards(f"{self._root}/{name}") for name in names]
         reader = self.spark.read.schema(ddl(fields)).options(**CSV_DIALECT)
         return reader.csv(paths, multiLine=self.multiline).select(*self.schema)
 
 
-def _first_lines(files: DataFrame, path: str) -> DataFrame:
-    """Each file's first non-empty `line`, or the `error` that kept it from being read."""
+def _containing_folder(spark: SparkSession, path: str) -> str:
+    """The folder that the names listed for `path` are relative to."""
+    place = folder_at(spark, path)
+    is_file = place.system.get_file_info(place.root).is_file
+    return (posixpath.dirname(path) or ".") if is_file else path
+
+
+def _first_lines(files: DataFrame, folder: Folder) -> list[tuple[str, str, str | None]]:
+    """Each file's name with its first non-empty line, or the error that kept it from being read."""
 
-    def describe(folder: Folder, name: str) -> dict[str, str]:
+    def peek(name: str) -> tuple[str, str, str | None]:
         try:
             with io.TextIOWrapper(folder.open(name), encoding="utf-8-sig") as text:
-                return {"name": name, "line": next((line for line in text if line != "\n"), "")}
+                return name, next((line for line in text if line != "\n"), ""), None
         except (OSError, UnicodeDecodeError) as error:
-            return {"name": name, "line": "", "error": f"unreadable ({error})"}
+            return name, "", f"unreadable ({error})"
 
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = Folder.at(path)
-        columns = pa.schema(dict.fromkeys(["name", "line", "error"], pa.string()))
+    def peek_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [describe(folder, name) for name in batch["name"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, columns)
+            yield pd.DataFrame(map(peek, batch["name"]), columns=["name", "line", "error"])
 
-    return files.select("name").mapInArrow(describe_all, "name string, line string, error string")
+    some = files.take(FEW_FILES + 1)
+    if len(some) <= FEW_FILES:
+        return [peek(file.name) for file in some]
+    return files.mapInPandas(peek_all, "name string, line string, error string").collect()
 
 
 def _typed(name: str, kind: str, strict: bool) -> Column:

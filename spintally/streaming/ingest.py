@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.files.folder import list_files
 from spintally.functions.times import (
     SECONDS_PER_HOUR,
     listen_date,
@@ -13,14 +14,16 @@ from spintally.functions.times import (
 from spintally.landing.records import typed_listens
 from spintally.landing.validation import OK, file_report, invalid_files
 from spintally.operators.filters import not_null
+from spintally.operators.joins import join_on
+from spintally.operators.merges import fold_with
 from spintally.schemas import HOUR_KEY, LANDING_FILES, LISTENS, UPLOADED_LISTENS, Schema
+from spintally.session import concurrently
 from spintally.sinks.archive import Archive
 from spintally.sinks.problem_log import log_problems
 from spintally.sinks.table import StoredTable, by_day, by_day_of, by_month
 from spintally.sources.arrivals import arriving_files
-from spintally.sources.files import list_files
 from spintally.stores import landed_listen_table
-from spintally.streaming.runner import process_changed_totals, process_new_rows
+from spintally.streaming.runner import process_new_rows
 from spintally.workspace import cached
 
 HOURS_OPEN = 24
@@ -33,6 +36,8 @@ _HOUR_COUNTS: Schema = {
     "last_arrival": "timestamp_ntz",
 }
 
+_REFUSED_FILES: Schema = {**LANDING_FILES, "status": "string", "missing_columns": "string"}
+
 _HANDLED_FILES: Schema = {
     "path": "string",
     "modified_at": "timestamp_ntz",
@@ -56,9 +61,10 @@ def ingest_files(
     table = StoredTable(spark, f"{folder}/listens", schema, by_day("listen_date"))
     processed = Archive(spark, inbox, archive)
     processed.resume()
-    waiting = list_files(spark, inbox, f".{file_format}")
+    suffix = f".{file_format}"
+    waiting = list_files(spark, inbox, suffix)
 
-    stream = arriving_files(spark, inbox, UPLOADED_LISTENS, file_format=file_format)
+    stream = arriving_files(spark, inbox, UPLOADED_LISTENS, file_format=file_format, suffix=suffix)
     process_new_rows(stream.select("*", listen_date()), folder, table.append)
 
     reused = waiting.join(list_files(spark, archive), "name", "left_semi")
@@ -71,19 +77,19 @@ def ingest_files(
 def keep_distinct_listens(listens: DataFrame, folder: str) -> StoredTable:
     """Append each listen to a table the first time it comes, however late its copies are.
 
-    Unlike `dropDuplicates`, an aggregation folds copies before the shuffle, so a listen that is
-    sent a billion times swamps no task. In a stream, `current_timestamp` is the batch's time, and
-    stays the same in a replay: a listen is new if all its sightings share one.
+    The table itself remembers what was seen: a copy can only lie in the partition of its own day.
+    A stream's `dropDuplicates` would keep every listen a second time as state, and would send all
+    copies of a listen to one task instead of folding them first.
     """
-    table = StoredTable(listens.sparkSession, f"{folder}/listens", LISTENS, by_day_of("listen_time"))
-    sightings = (
-        listens.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*LISTENS)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    )
-    process_changed_totals(
-        sightings, folder, lambda seen, batch: table.append(seen.where("is_new"), batch)
-    )
+    spark = listens.sparkSession
+    table = StoredTable(spark, f"{folder}/listens", LISTENS, by_day_of("listen_time"))
+
+    def append_unseen(rows: DataFrame, batch: int) -> None:
+        arrived, stored = rows.distinct(), table.read(table.partitions_met_by(rows))
+        seen = join_on(stored, arrived, list(LISTENS), "left_semi", match_nulls=True)
+        table.append(join_on(arrived, seen, list(LISTENS), "left_anti", match_nulls=True), batch)
+
+    process_new_rows(listens.select(*LISTENS), folder, append_unseen)
     return table
 
 
@@ -96,13 +102,12 @@ def route_late_listens(listens: DataFrame, folder: str) -> StoredTable:
     """
     spark = listens.sparkSession
     counts = StoredTable(spark, f"{folder}/hours", _HOUR_COUNTS, by_month("listen_date"))
-    late_rows, undated_rows = (side_table(spark, f"{folder}/{name}") for name in ("late", "undated"))
+    late_rows = StoredTable(spark, f"{folder}/late", UPLOADED_LISTENS, by_month("arrived_at"))
+    undated_rows = StoredTable(spark, f"{folder}/undated", UPLOADED_LISTENS, by_month("arrived_at"))
     hour = slot_number(F.col("listen_time"), SECONDS_PER_HOUR)
     late = F.col("arrived_at") > slot_start(hour + 1 + HOURS_OPEN, SECONDS_PER_HOUR)
 
     def route(rows: DataFrame, batch: int) -> None:
-        late_rows.append(rows.where(late), batch)
-        undated_rows.append(rows.where(F.col("listen_time").isNull()), batch)
         single_listens = not_null(rows, "listen_time").select(
             listen_date(),
             listen_hour(),
@@ -110,17 +115,17 @@ def route_late_listens(listens: DataFrame, folder: str) -> StoredTable:
             late.cast("bigint").alias("late_listens"),
             F.col("arrived_at").alias("last_arrival"),
         )
-        counts.merge(_per_hour(single_listens), HOUR_KEY, _add_hours, batch)
+        concurrently(
+            spark,
+            lambda: late_rows.append(rows.where(late), batch),
+            lambda: undated_rows.append(rows.where(F.col("listen_time").isNull()), batch),
+            lambda: counts.merge(_per_hour(single_listens), HOUR_KEY, fold_with(_per_hour), batch),
+        )
 
     process_new_rows(listens, folder, route)
     return counts
 
 
-def side_table(spark: SparkSession, path: str) -> StoredTable:
-    """A table of listens that `route_late_listens` set aside."""
-    return StoredTable(spark, path, UPLOADED_LISTENS, by_month("arrived_at"))
-
-
 def _per_hour(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*HOUR_KEY).agg(
         F.sum("on_time_listens").alias("on_time_listens"),
@@ -129,10 +134,6 @@ def _per_hour(counts: DataFrame) -> DataFrame:
     )
 
 
-def _add_hours(stored: DataFrame, new: DataFrame, _keys: object) -> DataFrame:
-    return _per_hour(stored.unionByName(new))
-
-
 def ingest_valid_files(files: DataFrame, folder: str) -> StoredTable:
     """Load each landed stream file by column name if all of it is sound, else quarantine it.
 
@@ -141,27 +142,24 @@ def ingest_valid_files(files: DataFrame, folder: str) -> StoredTable:
     """
     spark = files.sparkSession
     listens = landed_listen_table(spark, f"{folder}/listens")
-    quarantine = refused_file_table(spark, f"{folder}/refused")
+    quarantine = StoredTable(spark, f"{folder}/refused", _REFUSED_FILES, by_month("modified_at"))
     handled = StoredTable(spark, f"{folder}/files", _HANDLED_FILES, by_month("modified_at"))
 
     def ingest(landed: DataFrame, batch: int) -> None:
         with cached(file_report(landed, {"streams": LISTENS})) as report:
             refused = invalid_files(report).select("path", "status", "missing_columns")
-            quarantine.append(landed.join(refused, "path"), batch)
             with cached(typed_listens(landed).join(refused, "path", "left_anti")) as loaded:
-                listens.append(loaded, batch)
+                concurrently(
+                    spark,
+                    lambda: quarantine.append(landed.join(refused, "path"), batch),
+                    lambda: listens.append(loaded, batch),
+                )
                 handled.append(_file_summaries(report, loaded), batch)
 
     process_new_rows(files.where(F.col("dataset") == "streams"), folder, ingest)
     return handled
 
 
-def refused_file_table(spark: SparkSession, path: str) -> StoredTable:
-    """The quarantine of `ingest_valid_files`."""
-    schema = {**LANDING_FILES, "status": "string", "missing_columns": "string"}
-    return StoredTable(spark, path, schema, by_month("modified_at"))
-
-
 def _file_summaries(report: DataFrame, loaded: DataFrame) -> DataFrame:
     spans = loaded.groupBy("path").agg(
         F.count("*").alias("rows_loaded"),

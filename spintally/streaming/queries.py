@@ -5,7 +5,7 @@ The job works below the shared folder, and the result is its table once all file
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.schemas import SONG_KPI_STORE
+from spintally.schemas import SONG_FIGURES, SONG_KEY, SONG_KPI_STORE
 from spintally.sources.tables import read_table, read_tables, stream_table
 from spintally.streaming import ingest, reporting, scheduled, sessions
 from spintally.streaming.songs import keep_exports_loaded, keep_song_totals, keep_top_songs
@@ -21,7 +21,8 @@ def song_kpi_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_song_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running figures per track and day."""
     listens = stream_table(spark, data_dir, "streams")
-    return keep_song_totals(listens, new_folder(spark, "song-totals")).read()
+    table = keep_song_totals(listens, new_folder(spark, "song-totals"))
+    return table.read().select(*SONG_KEY, *SONG_FIGURES)
 
 
 def stream_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

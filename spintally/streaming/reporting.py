@@ -1,8 +1,9 @@
 """Streams that keep the genre and hourly reports equal to a full recomputation.
 
-Winners and exact distinct counts cannot be added up, but the counts behind them can. Each job
-adds a batch to a stored table of such counts and derives the touched weeks from it again, with
-the same code as the batch reports. No earlier listen is read twice.
+Winners and exact distinct counts cannot be added up, but the counts behind them can. Each batch
+appends its counts to a ledger and looks up what the same keys had before. That tells which users
+and tracks are new and, as counts only rise, who can overtake a stored winner. So a batch rewrites
+only small tables of sums, and no earlier listen is read or joined twice.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,12 @@ from pyspark.sql import functions as F
 
 from spintally.dimensions import track_genres
 from spintally.functions.times import slot_number, slot_start
-from spintally.kpis.genres import daily_track_listens, genre_kpis_from_counts
-from spintally.kpis.hours import TALLIES, TALLY_KEY, hourly_kpis_from_tallies, hourly_tallies
+from spintally.kpis import genres, hours
 from spintally.operators.filters import not_null
-from spintally.operators.joins import lookup
-from spintally.operators.merges import add_by_key, replace_by_key
+from spintally.operators.joins import join_on, lookup
+from spintally.operators.merges import add_by_key, fold_with, replace_by_key
 from spintally.schemas import GENRE_KEY, HOUR_KEY, Schema
-from spintally.sinks.table import StoredTable, by_month, by_week
+from spintally.sinks.table import StoredTable, by_day, by_day_of, by_month
 from spintally.stores import genre_kpi_table, hourly_kpi_table
 from spintally.streaming.runner import process_new_rows
 from spintally.workspace import cached
@@ -24,8 +24,6 @@ from spintally.workspace import cached
 WINDOW_SECONDS = 60 * 60
 SLIDE_SECONDS = 15 * 60
 
-_TRACK_COUNTS: Schema = {"listen_date": "date", "track_id": "string", "listens": "bigint"}
-
 _WINDOW_KEY = ("window_start", "track_genre", "window_end")
 
 _GENRE_WINDOWS: Schema = {
@@ -37,16 +35,19 @@ _GENRE_WINDOWS: Schema = {
 
 
 def keep_genre_kpis(listens: DataFrame, songs: DataFrame, folder: str) -> StoredTable:
-    """Keep the daily genre KPIs over all listens so far."""
+    """Keep the daily genre KPIs over all listens so far, each joined to its songs as it arrives."""
     spark = listens.sparkSession
-    counts = StoredTable(spark, f"{folder}/track_counts", _TRACK_COUNTS, by_week("listen_date"))
+    ledger = StoredTable(spark, f"{folder}/ledger", genres.TRACK_COUNTS, by_day("listen_date"))
+    sums = StoredTable(spark, f"{folder}/sums", genres.GENRE_SUMS, by_month("listen_date"))
     table = genre_kpi_table(spark, f"{folder}/genre_kpis")
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        with cached(daily_track_listens(rows)) as new:
-            counts.merge(new, ["listen_date", "track_id"], add_by_key, batch)
-            touched = counts.read(counts.partitions_of(new))
-        table.merge(genre_kpis_from_counts(touched, songs), GENRE_KEY, replace_by_key, batch)
+        with cached(genres.daily_track_listens(rows)) as counts:
+            added = genres.genre_sums(_with_total(counts, ledger), songs, total="total")
+            sums.merge(added, GENRE_KEY, fold_with(genres.fold_genre_sums), batch)
+            kpis = genres.genre_kpis_from_sums(sums.read(sums.partitions_of(counts)))
+            table.merge(kpis, GENRE_KEY, replace_by_key, batch)
+            ledger.append(counts, batch)
 
     process_new_rows(listens, folder, refresh)
     return table
@@ -57,19 +58,38 @@ def keep_hourly_kpis(
 ) -> StoredTable:
     """Keep the hourly KPIs over all listens so far, each joined to its details as it arrives."""
     spark = listens.sparkSession
-    tallies = StoredTable(spark, f"{folder}/tallies", TALLIES, by_week("hour_start"))
+    ledger = StoredTable(spark, f"{folder}/ledger", hours.TALLIES, by_day_of(hours.hour_start()))
+    sums = StoredTable(spark, f"{folder}/sums", hours.HOUR_SUMS, by_month(hours.hour_start()))
     table = hourly_kpi_table(spark, f"{folder}/hourly_kpis")
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        with cached(hourly_tallies(rows, songs, users)) as new:
-            tallies.merge(new, TALLY_KEY, add_by_key, batch)
-            touched = tallies.read(tallies.partitions_of(new))
-        table.merge(hourly_kpis_from_tallies(touched), HOUR_KEY, replace_by_key, batch)
+        with cached(hours.hourly_tallies(rows, songs, users)) as tallies:
+            added = hours.hour_sums(_with_total(tallies, ledger), total="total")
+            sums.merge(added, ["hour"], fold_with(hours.fold_hour_sums), batch)
+            kpis = hours.hourly_kpis_from_sums(sums.read(sums.partitions_of(tallies)))
+            table.merge(kpis, HOUR_KEY, replace_by_key, batch)
+            ledger.append(tallies, batch)
 
     process_new_rows(listens, folder, refresh)
     return table
 
 
+def _with_total(counts: DataFrame, ledger: StoredTable) -> DataFrame:
+    """Add to a batch's counts the `total` of their `listens` and those of all earlier batches.
+
+    The ledger must not hold the batch yet, so a job appends to it as its last step.
+    """
+    keys = [name for name in ledger.schema if name != "listens"]
+    stored = ledger.read(ledger.partitions_met_by(counts))
+    earlier = (
+        join_on(stored, counts.select(*keys), keys, "left_semi", match_nulls=True)
+        .groupBy(*keys)
+        .agg(F.sum("listens").alias("earlier"))
+    )
+    total = F.col("listens") + F.coalesce("earlier", F.lit(0))
+    return join_on(counts, earlier, keys, "left", match_nulls=True).withColumn("total", total)
+
+
 def keep_sliding_genre_listens(listens: DataFrame, songs: DataFrame, folder: str) -> StoredTable:
     """Keep each genre's listens in windows of an hour that start at every quarter hour."""
     path = f"{folder}/windows"

@@ -8,64 +8,52 @@ accepts only once, or gives the same rows when it is repeated.
 No job has a watermark, because no listen is too late to count.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spintally.workspace import cached
+from spintally.session import configured
+from spintally.workspace import materialize
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 # State that is never evicted belongs on disk, and only its changes in the checkpoint.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def process_new_rows(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
     """Hand the rows that arrived since the last call to `handle`, batch by batch, and return."""
-    _run(stream, folder, handle, "append")
+    _finish(_writer(stream, folder, handle).start())
 
 
 def process_changed_totals(totals: DataFrame, folder: str, handle: BatchHandler) -> None:
-    """The same for a streaming aggregation: `handle` gets the groups that a batch changed."""
-
-    def handle_once_computed(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            # The state advances only when all rows are read, which a replay need not do.
-            changed.count()
-            handle(changed, batch)
-
-    _run(totals, folder, handle_once_computed, "update")
-
-
-def _run(stream: DataFrame, folder: str, handle: BatchHandler, mode: str) -> None:
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .foreachBatch(handle)
-    )
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """The same for a streaming aggregation: `handle` gets the groups that a batch changed.
+
+    They are written down first, as every reading of them would run the aggregation again.
+    """
+    spark = totals.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    writer = _writer(totals, folder, lambda changed, batch: handle(materialize(changed), batch))
+    # A stream copies the session's settings when it starts.
+    with configured(spark, settings):
+        query = writer.outputMode("update").start()
+    _finish(query)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a stream copies them when it starts."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
+def _writer(stream: DataFrame, folder: str, handle: BatchHandler) -> DataStreamWriter:
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(availableNow=True).foreachBatch(handle)
+
+
+def _finish(query: StreamingQuery) -> None:
     try:
-        yield
+        query.awaitTermination()
     finally:
-        for name in added:
-            spark.conf.unset(name)
+        query.stop()

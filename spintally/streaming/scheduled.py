@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.times import slot_number, slot_start
-from spintally.kpis.songs import exact_top_songs, report_date, with_integer_time
+from spintally.kpis.songs import report_date, top_songs, with_integer_time
 from spintally.operators.filters import not_null
+from spintally.operators.joins import lookup
 from spintally.operators.merges import replace_by_key
 from spintally.operators.ranking import latest_per_key
 from spintally.schemas import LISTENS, SONG_FIGURES, SONG_KEY, TOP_SONGS, Schema, subset
 from spintally.sinks.table import Partitioning, StoredTable, by_month
 from spintally.streaming.runner import process_new_rows
-from spintally.workspace import cached
+from spintally.workspace import materialize
 
 RUN_SECONDS = 15 * 60
 
@@ -35,12 +36,10 @@ def keep_run_charts(listens: DataFrame, songs: DataFrame, folder: str) -> Stored
 
     def chart_runs(rows: DataFrame, batch: int) -> None:
         run_listens.append(rows, batch)
-        with cached(rows.select("run", report_date()).distinct()) as touched:
-            days, months = run_listens.partitions_of(touched), table.partitions_of(touched)
-            # There are 96 runs to a day, however many listens they hold.
-            runs = [run for (run,) in touched.select("run").distinct().collect()]
-        whole_runs = run_listens.read(days).where(F.col("run").isin(runs))
-        charts = with_integer_time(exact_top_songs(whole_runs, songs, ["run"]))
+        touched = materialize(rows.select("run", report_date()).distinct())
+        days, months = run_listens.partitions_of(touched), table.partitions_of(touched)
+        whole_runs = lookup(run_listens.read(days), touched.select("run"), ["run"], "left_semi")
+        charts = with_integer_time(top_songs(whole_runs, songs, ["run"]))
         charted = charts.withColumn("run_start", run_start).select(*_CHARTED)
         run_charts.merge(charted, ["run_start", "report_date"], replace_by_key, batch)
         latest = latest_per_key(run_charts.read(months), SONG_KEY, ["run_start"])

@@ -1,5 +1,6 @@
 """Streams that keep song figures and song charts current."""
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,20 @@ from spintally.operators.filters import not_null
 from spintally.operators.merges import replace_by_key, update_by_key
 from spintally.operators.ranking import latest_per_key
 from spintally.schemas import SONG_FIGURES, SONG_KEY, SONG_KPI_STORE, TOP_SONGS, Schema, subset
+from spintally.session import concurrently
 from spintally.sinks.table import StoredTable, by_month, by_week
 from spintally.stores import reject_table, song_kpi_table
 from spintally.streaming.runner import process_changed_totals, process_new_rows
 
+# Summaries of 2 kB at most and a few bytes for most tracks, with a standard error of 1.6%.
+_LISTENER_SKETCH_BITS = 12
+
+_RUNNING_TOTALS: Schema = {
+    **subset(TOP_SONGS, *SONG_KEY, *SONG_FIGURES),
+    "clock_seconds": "bigint",
+    "listeners": "binary",
+}
+
 _LEADERS: Schema = {
     "report_date": "date",
     "song_id": "bigint",
@@ -31,23 +42,39 @@ _ORIGIN: Schema = {"exported_at": "timestamp_ntz", "line_id": "bigint"}
 def keep_song_totals(listens: DataFrame, folder: str) -> StoredTable:
     """Keep the four figures of every track and day over all listens so far.
 
-    The stream's state is one fixed-size summary per track and day, so a late file raises a day's
+    Each row also holds a HyperLogLog summary of its `listeners`, so a late file raises a day's
     totals without any earlier listen being read again.
     """
-    schema = subset(TOP_SONGS, *SONG_KEY, *SONG_FIGURES)
-    table = StoredTable(listens.sparkSession, f"{folder}/totals", schema, by_week("report_date"))
-    totals = kpis.with_integer_time(kpis.track_day_totals(not_null(listens, "listen_time")))
-    process_changed_totals(
-        totals, folder, lambda changed, batch: table.merge(changed, SONG_KEY, replace_by_key, batch)
-    )
+    spark = listens.sparkSession
+    table = StoredTable(spark, f"{folder}/totals", _RUNNING_TOTALS, by_week("report_date"))
+
+    def add(rows: DataFrame, batch: int) -> None:
+        listeners = F.hll_sketch_agg("user_id", _LISTENER_SKETCH_BITS).alias("listeners")
+        days = kpis.by_track_and_day(not_null(rows, "listen_time"))
+        sums = days.agg(kpis.listen_count(), kpis.clock_seconds(), listeners)
+        table.merge(sums, SONG_KEY, _add_sums, batch)
+
+    process_new_rows(listens, folder, add)
     return table
 
 
+def _add_sums(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ways = {"total_listens": operator.add, "clock_seconds": operator.add, "listeners": F.hll_union}
+    combined = []
+    for name, add in ways.items():
+        before, added = F.col(f"stored.{name}"), F.col(f"new.{name}")
+        combined.append(F.coalesce(add(before, added), before, added).alias(name))
+    both = stored.alias("stored").join(new.alias("new"), list(keys), "full_outer")
+    totals = kpis.with_integer_time(kpis.with_time_figures(both.select(*keys, *combined)))
+    return totals.withColumn("unique_users", F.hll_sketch_estimate("listeners"))
+
+
 def keep_top_songs(listens: DataFrame, songs: DataFrame, folder: str) -> StoredTable:
     """Keep each day's chart over all listens so far; songs that fall out of it are removed.
 
-    Counts only rise, so a song can enter its genre's top three only in a batch that changes its
-    count. A batch therefore ranks just the changed counts against the stored genre leaders.
+    The stream's state is one count per track and day. Counts only rise, so a song can enter its
+    genre's top three only in a batch that changes its count. A batch therefore ranks just the
+    changed counts against the stored genre leaders.
     """
     spark, month = listens.sparkSession, by_month("report_date")
     leaders = StoredTable(spark, f"{folder}/genre_leaders", _LEADERS, month)
@@ -76,16 +103,19 @@ def keep_exports_loaded(exports: DataFrame, initial: DataFrame, folder: str) ->
     spark = exports.sparkSession
     table = song_kpi_table(spark, f"{folder}/song_kpis", {**SONG_KPI_STORE, **_ORIGIN})
     rejects = reject_table(spark, f"{folder}/rejects")
-    if not table.folders():
+    if table.is_empty:
         table.overwrite(initial.withColumns(dict.fromkeys(_ORIGIN, F.lit(None))))
 
     def update_if_newer(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
         return update_by_key(stored, new, keys, newer_by=list(_ORIGIN))
 
     def load(rows: DataFrame, batch: int) -> None:
-        rejects.append(rejected_rows(rows), batch)
         updates = latest_per_key(good_rows(rows), SONG_KEY, list(_ORIGIN))
-        table.merge(updates, SONG_KEY, update_if_newer, batch)
+        concurrently(
+            spark,
+            lambda: rejects.append(rejected_rows(rows), batch),
+            lambda: table.merge(updates, SONG_KEY, update_if_newer, batch),
+        )
 
     process_new_rows(exports, folder, load)
     return table

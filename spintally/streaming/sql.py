@@ -48,7 +48,9 @@ HOURS_BY_LATENESS = """
 SELECT listen_time::DATE AS listen_date, hour(listen_time)::INT AS listen_hour,
        count(*) FILTER (NOT late) AS on_time_listens, count(*) FILTER (late) AS late_listens,
        max(arrived_at) AS last_arrival
-FROM (SELECT *, arrived_at > date_trunc('hour', listen_time) + INTERVAL 25 HOUR AS late FROM streams)
+FROM (
+    SELECT *, arrived_at > date_trunc('hour', listen_time) + INTERVAL 25 HOUR AS late FROM streams
+)
 WHERE listen_time IS NOT NULL GROUP BY ALL
 """
 

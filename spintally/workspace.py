@@ -1,4 +1,8 @@
-"""Intermediate results, kept where they outlive any executor."""
+"""Intermediate results, kept where they outlive any executor.
+
+All of an application's intermediate results lie in one folder, named after it, below
+`spark.checkpoint.dir`. Results read from there lazily, so it is needed until the application ends.
+"""
 
 import tempfile
 import uuid
@@ -22,15 +26,16 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spintally-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{unique_name()}"
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/spintally-{application}/{label}-{unique_name()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, whatever the order of the rows."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -16,7 +17,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(name)
     return database
 
 
@@ -26,7 +28,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def in_order(rows) -> list[tuple]:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [value for value in row if not isinstance(value, float)]
         return repr(exact), [value for value in row if isinstance(value, float)]
@@ -34,7 +36,8 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_rows(result: DataFrame | pa.Table, expected) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+    """The same rows, as often each, in any order."""
     found, wanted = rows_of(result), in_order(expected)
     for row, wanted_row in zip(found, wanted):
         same = len(row) == len(wanted_row) and all(map(_close, row, wanted_row))
@@ -63,5 +66,6 @@ def assert_matches_sql(
 
 def _close(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
-        return math.isclose(found, wanted, rel_tol=1e-12) or math.isnan(found) and math.isnan(wanted)
+        both_nan = math.isnan(found) and math.isnan(wanted)
+        return both_nan or math.isclose(found, wanted, rel_tol=1e-12)
     return found == wanted

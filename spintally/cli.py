@@ -1,11 +1,12 @@
-"""The command line: one subcommand per function in `commands.COMMANDS`."""
+"""The command line: one subcommand per function in `commands`."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
 
-from spintally.commands import COMMANDS, STREAMS, named_queries
+from spintally import commands
+from spintally.registry import STREAMS, named_queries, public_functions
 from spintally.session import build_session
 from spintally.sources.csv_folder import InvalidInput
 
@@ -16,10 +17,10 @@ INVALID_INPUT_STATUS = 3
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the `command` to call and the arguments to call it with."""
-    choices = {"job": sorted(STREAMS), "name": sorted(named_queries())}
+    choices = {"job": STREAMS, "name": sorted(named_queries()), "file_format": ["csv", "parquet"]}
     parser = argparse.ArgumentParser(prog="spintally", description="Listening KPIs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in public_functions(commands).values():
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["spark"] = build_session(f"spintally {command.__name__}")
     try:
         command(**arguments)
-    except InvalidInput as error:
-        logger.error("nothing was written: %s", error)
+    except (InvalidInput, FileNotFoundError) as error:
+        logger.error("stopped: %s", error)
         return INVALID_INPUT_STATUS
     return 0

@@ -1,53 +1,22 @@
-"""The jobs as a scheduler starts them. Each parameter but `spark` is a command-line option."""
+"""The jobs as a scheduler starts them.
 
-import inspect
-from collections import ChainMap
-from collections.abc import Callable
-from types import ModuleType
+Each public function is a subcommand, and each of its parameters but `spark` an option.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.kpis import queries as kpi_queries
-from spintally.landing import queries as landing_queries
-from spintally.models import queries as model_queries
-from spintally.plans import daily_run, late_listens, song_loads, song_run
-from spintally.plans import queries as job_queries
+from spintally.plans import daily_run, deliveries, late_listens, publishing, song_loads, song_run
 from spintally.plans.inputs import InputFolders
-from spintally.reports import queries as report_queries
+from spintally.registry import STREAMS, named_queries
 from spintally.sinks.csv_export import export_csv
 from spintally.sinks.table import read_stored
-from spintally.sources.export_files import read_export_files
+from spintally.sources.arrivals import arriving_listens
+from spintally.sources.export_files import read_newest_export
+from spintally.sources.landing_folder import read_landing_folder
 from spintally.sources.tables import read_table, read_tables, stream_table
 from spintally.stores import genre_kpi_table, hourly_kpi_table, song_kpi_table
-from spintally.streaming import ingest, reporting, scheduled, sessions
-from spintally.streaming import queries as stream_queries
-from spintally.streaming import songs as song_streams
-
-Query = Callable[[SparkSession, str], DataFrame]
-
-_QUERY_MODULES = (
-    kpi_queries,
-    landing_queries,
-    job_queries,
-    stream_queries,
-    report_queries,
-    model_queries,
-)
-
-# Each streaming job with the table that it follows and the tables that it looks things up in.
-STREAMS = {
-    "run-charts": (scheduled.keep_run_charts, "streams", ["songs"]),
-    "song-totals": (song_streams.keep_song_totals, "streams", []),
-    "top-songs": (song_streams.keep_top_songs, "streams", ["songs"]),
-    "genre-kpis": (reporting.keep_genre_kpis, "streams", ["songs"]),
-    "hourly-kpis": (reporting.keep_hourly_kpis, "streams", ["songs", "users"]),
-    "genre-windows": (reporting.keep_sliding_genre_listens, "streams", ["songs"]),
-    "sessions": (sessions.keep_sessions, "streams", []),
-    "distinct-listens": (ingest.keep_distinct_listens, "streams", []),
-    "late-listens": (ingest.route_late_listens, "streams", []),
-    "valid-files": (ingest.ingest_valid_files, "landing_files", []),
-    "kpi-exports": (song_streams.keep_exports_loaded, "kpi_exports", ["song_kpi_store"]),
-}
+from spintally.streaming import ingest
+from spintally.workspace import materialize
 
 
 def export_top_songs(spark: SparkSession, streams: str, songs: str, export: str) -> None:
@@ -56,8 +25,8 @@ def export_top_songs(spark: SparkSession, streams: str, songs: str, export: str)
 
 
 def load_song_kpis(spark: SparkSession, exports: str, table: str) -> None:
-    """Upsert the most recently modified CSV file of a folder into the keyed song table."""
-    song_loads.load_newest_export(read_export_files(spark, exports), song_kpi_table(spark, table))
+    """Upsert the most recently modified export of a CSV folder into the keyed song table."""
+    song_loads.upsert_export(read_newest_export(spark, exports), song_kpi_table(spark, table))
 
 
 def run_song_kpis(
@@ -97,6 +66,24 @@ def run_daily_kpis(
         changed.show(changed.count())
 
 
+def load_drops(spark: SparkSession, landing: str, genre_table: str, hourly_table: str) -> None:
+    """Store the genre and hourly KPIs of each valid drop of a landing folder; log the others."""
+    files = materialize(read_landing_folder(spark, landing))
+    deliveries.load_genre_kpis_by_drop(files, genre_table)
+    deliveries.load_hourly_kpis_by_drop(files, hourly_table)
+
+
+def archive_drops(spark: SparkSession, landing: str) -> None:
+    """Archive the stream files of each drop of a landing folder that has all three sources."""
+    deliveries.archive_landing_folder(spark, landing)
+
+
+def replace_song_kpis(spark: SparkSession, data: str, table: str) -> None:
+    """Load each faultless export in a data folder by delete-then-insert; log the others."""
+    replaced = song_kpi_table(spark, table, song_loads.REPLACED_SONG_KPIS)
+    song_loads.replace_from_exports(read_table(spark, data, "kpi_exports"), replaced)
+
+
 def add_uploads(spark: SparkSession, data: str, table: str) -> None:
     """Add the uploads in a data folder that were not merged before to the song table's totals."""
     late_listens.add_uploads(read_table(spark, data, "streams"), song_kpi_table(spark, table))
@@ -104,21 +91,30 @@ def add_uploads(spark: SparkSession, data: str, table: str) -> None:
 
 def backfill(spark: SparkSession, data: str, since: str, table: str) -> None:
     """Recompute the dates of a daily song table that listens arriving since a time touch."""
-    daily_songs = late_listens.daily_song_table(spark, table)
-    late_listens.backfill(read_table(spark, data, "streams"), since, daily_songs)
+    listens = read_table(spark, data, "streams")
+    late_listens.backfill(listens, since, late_listens.daily_song_table(spark, table))
+
+
+def publish_listens(spark: SparkSession, data: str, table: str) -> None:
+    """Replace the table of listens joined to their song and user details."""
+    inputs = read_tables(spark, data, "streams", "songs", "users")
+    publishing.publish_enriched_listens(*inputs, table)
 
 
 def ingest_files(
-    spark: SparkSession, inbox: str, folder: str, archive: str, file_format: str = "parquet"
+    spark: SparkSession, inbox: str, folder: str, archive: str, file_format: str = "csv"
 ) -> None:
     """Append the new listen files of an inbox to a dated table and archive them."""
     ingest.ingest_files(spark, inbox, folder, archive, file_format)
 
 
-def stream(spark: SparkSession, job: str, data: str, folder: str) -> None:
-    """Bring the tables of a streaming job up to date with the new files in a data folder."""
+def stream(spark: SparkSession, job: str, data: str, folder: str, inbox: str = "") -> None:
+    """Bring a streaming job up to date with a data folder, or with an inbox of CSV listens."""
     keep_current, followed, looked_up = STREAMS[job]
-    keep_current(stream_table(spark, data, followed), *read_tables(spark, data, *looked_up), folder)
+    if inbox and followed != "streams":
+        raise ValueError(f"{job} follows {followed}, not an inbox of listens")
+    rows = arriving_listens(spark, inbox, "csv") if inbox else stream_table(spark, data, followed)
+    keep_current(rows, *read_tables(spark, data, *looked_up), folder)
 
 
 def query(spark: SparkSession, name: str, data: str, export: str = "") -> None:
@@ -137,39 +133,8 @@ def show_table(spark: SparkSession, table: str, export: str = "") -> None:
     _deliver(read_stored(spark, table), export)
 
 
-def named_queries() -> dict[str, Query]:
-    """The functions of all `queries` modules by name."""
-    return dict(ChainMap(*map(public_functions, _QUERY_MODULES)))
-
-
-def public_functions(module: ModuleType) -> dict[str, Query]:
-    """The functions that a module itself defines for others to call, by name."""
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _deliver(rows: DataFrame, export: str) -> None:
     if export:
         export_csv(rows, export)
     else:
         rows.show(truncate=False)
-
-
-COMMANDS = (
-    export_top_songs,
-    load_song_kpis,
-    run_song_kpis,
-    load_genre_kpis,
-    load_hourly_kpis,
-    run_daily_kpis,
-    add_uploads,
-    backfill,
-    ingest_files,
-    stream,
-    query,
-    list_queries,
-    show_table,
-)

@@ -26,6 +26,11 @@ def epoch_seconds(time: Column) -> Column:
     return F.unix_timestamp(time) - cut_upwards.cast("int")
 
 
+def from_epoch_micros(count: Column) -> Column:
+    """The time that lies `count` microseconds after the start of 1970."""
+    return timestamp("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * count
+
+
 def slot_number(time: Column, slot_seconds: int) -> Column:
     """Which of the consecutive stretches of `slot_seconds` since 1970 holds the time."""
     return F.floor(epoch_seconds(time) / slot_seconds)

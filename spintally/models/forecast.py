@@ -30,25 +30,29 @@ def forecast_genre_listens(listens: DataFrame, songs: DataFrame, as_of: str) ->
     hour_start = slot_start(first_hour + F.col("hour_of_week"), SECONDS_PER_HOUR)
     week = _weeks_folded(listens, songs, as_of).withColumn("hour_start", hour_start)
 
+    seen, pooled = F.col("listens"), F.col("pooled")
+    all_genres = F.sum(seen).over(Window.partitionBy("hour_of_week"))
     hour, weekday = F.hour("hour_start"), F.weekday("hour_start")
     weekend = weekday >= 5
-    seen = F.col("listens")
-    day_share = F.try_divide(_sum(seen, weekday), _sum(seen))
-    hour_share = F.try_divide(_sum(seen, weekend, hour), _sum(seen, weekend))
-    rhythm = week.withColumn("rhythm", F.coalesce(day_share * hour_share, F.lit(0.0)))
+    day_share = F.try_divide(_sum(pooled, weekday), _sum(pooled))
+    hour_share = F.try_divide(_sum(pooled, weekend, hour), _sum(pooled, weekend))
+    rhythm = (
+        week.withColumn("pooled", all_genres)
+        .repartition("track_genre")
+        .withColumn("rhythm", F.coalesce(day_share * hour_share, F.lit(0.0)))
+    )
 
-    genre = F.col("track_genre")
-    expected = _sum(seen, genre) * _sum(F.col("rhythm"), genre, hour)
-    liking = (_sum(seen, genre, hour) + HALF_TRUST_LISTENS) / (expected + HALF_TRUST_LISTENS)
+    expected = _sum(seen) * _sum(F.col("rhythm"), hour)
+    liking = (_sum(seen, hour) + HALF_TRUST_LISTENS) / (expected + HALF_TRUST_LISTENS)
     all_weights = sum(WEEKLY_DECAY**weeks for weeks in range(HISTORY_WEEKS))
-    level = _sum(F.col("weighted_listens"), genre) / all_weights
+    level = _sum(F.col("weighted_listens")) / all_weights
     forecast = (level * F.col("rhythm") * liking).alias("forecast_listens")
     return rhythm.select("track_genre", "hour_start", "last_week_listens", forecast)
 
 
-def _sum(value: Column, *group: Column) -> Column:
-    """A total over the folded week, which has 168 rows per genre at any scale."""
-    return F.sum(value).over(Window.partitionBy(*group))
+def _sum(value: Column, *alike: Column) -> Column:
+    """A total over those of a genre's 168 hours that are `alike`."""
+    return F.sum(value).over(Window.partitionBy("track_genre", *alike))
 
 
 def _weeks_folded(listens: DataFrame, songs: DataFrame, as_of: str) -> DataFrame:

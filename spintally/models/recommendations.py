@@ -6,6 +6,8 @@ share of all listeners where the segment is small. So there is one chart per seg
 list is exactly its first unheard tracks; nothing scores every user against every track.
 """
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -17,7 +19,6 @@ from spintally.functions.times import timestamp
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import top_positions
-from spintally.session import shuffle_tasks
 from spintally.workspace import materialize
 
 SEGMENTS = 24
@@ -30,6 +31,9 @@ HALF_TRUST_USERS = 30
 # How much of a chart is tried first. Whoever has heard nearly all of that gets the whole chart.
 CHART_HEAD = 500
 
+# ALS cuts the pairs into a square grid of user and track blocks.
+_PAIRS_PER_CELL = 50_000
+
 
 def recommend_tracks(listens: DataFrame, before: str, places: int = 10) -> DataFrame:
     """For each user with listens before the time `before`, tracks they had not heard by then."""
@@ -42,15 +46,15 @@ def recommend_tracks(listens: DataFrame, before: str, places: int = 10) -> DataF
 
 def taste_segments(heard: DataFrame) -> DataFrame:
     """Each user's `segment`, learned from the distinct pairs of `user_id` and `track_id`."""
-    users = heard.select("user_id").distinct()
-    if heard.isEmpty():
+    users, pairs = heard.select("user_id").distinct(), heard.count()
+    if pairs == 0:
         return users.withColumn("segment", F.lit(0))
     # ALS takes 32-bit ids. The few users or tracks that share a hash just share their factors.
     ratings = heard.select(
         F.hash("user_id").alias("user"), F.hash("track_id").alias("item"), F.lit(1).alias("rating")
     )
     als = ALS(rank=TASTE_FACTORS, maxIter=3, implicitPrefs=True, alpha=10, regParam=0.1, seed=SEED)
-    factors = als.setNumBlocks(shuffle_tasks(heard.sparkSession)).fit(ratings).userFactors
+    factors = als.setNumBlocks(math.isqrt(pairs // _PAIRS_PER_CELL) + 1).fit(ratings).userFactors
     vectors = materialize(factors).select("id", array_to_vector("features").alias("factors"))
     tastes = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
     # Unlike the default solver, the row solver copes with fewer users than segments.

@@ -8,7 +8,7 @@ counts from the ordinary baskets and passes on only the pairs that can still win
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ LEAST_SHARED = 2
 # These sizes only divide the work; the result is the same for any of them.
 LARGE_BASKET = 300
 BLOCK_ITEMS = 16_000
-BLOCK_ENTRIES = 1_000_000
+BLOCK_ENTRIES = 200_000
 
 _TILE = ("block", "other_block")
 _WORD_BITS = 64
@@ -52,7 +52,7 @@ def closest_partners(contents: DataFrame, basket: Sequence[str], places: int) ->
         pairs = _both_ways(ordinary)
     else:
         ordinary = _both_ways(materialize(ordinary))
-        unfinished = (F.col("code") % 2 == 1) & (F.col("other") % 2 == 1)
+        unfinished = _is_in_large("code") & _is_in_large("other")
         finished = _finish_in_tiles(ordinary.where(unfinished), in_large, places)
         pairs = ordinary.where(~unfinished).unionByName(finished)
     pairs = materialize(pairs.where(F.col("shared") >= LEAST_SHARED))
@@ -76,7 +76,7 @@ def _entries(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
 def _items(entries: DataFrame) -> DataFrame:
     """Each `item` that can have a partner, with its `baskets` and a compact `code`.
 
-    Codes rise with the items, and are odd for the items of large baskets.
+    Codes rise with the items. Their lowest bit marks the items of large baskets.
     """
     code = 2 * F.monotonically_increasing_id() + F.col("in_large").cast("int")
     return (
@@ -88,6 +88,10 @@ def _items(entries: DataFrame) -> DataFrame:
     )
 
 
+def _is_in_large(code: str) -> Column:
+    return F.col(code).bitwiseAND(1) == 1
+
+
 def _count_pairs(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
     """The `shared` baskets of each `code` and greater `other`, among baskets of bounded size."""
     later_codes = F.slice("codes", F.col("place") + 2, F.size("codes"))
@@ -174,16 +178,30 @@ def _finish_tile(tile: pd.DataFrame, counts: pd.DataFrame, places: int) -> pd.Da
 
 def _best_pairs(items: _Block, others: _Block, places: int) -> pd.DataFrame:
     """Each item's closest others by the baskets of the tile."""
+    most_shared = len(others.bits) * _WORD_BITS
+    most_baskets = items.baskets.max(initial=0) + others.baskets.max(initial=0)
+    # Single precision is quicker, and tells any two fractions of small numbers apart.
+    fraction = np.float32 if most_shared * most_baskets < 2**23 else np.float64
+    other_baskets = others.baskets.astype(fraction)
+    twins = pd.Index(others.codes).get_indexer(items.codes)
     pairs = []
-    for code, baskets, words in zip(items.codes, items.baskets, items.bits.T, strict=True):
-        shared = np.zeros(len(others.codes), np.int32)
-        for word in np.flatnonzero(words):
+    for item, words in enumerate(items.bits.T):
+        shared = np.zeros(len(others.codes), np.min_scalar_type(most_shared))
+        for word in words.nonzero()[0]:
             shared += np.bitwise_count(others.bits[word] & words[word])
-        near = np.flatnonzero((shared >= LEAST_SHARED) & (others.codes != code))
-        closeness = shared[near] / (baskets + others.baskets[near])
-        for _ in range(min(places, len(near))):
-            best = closeness.argmax()
-            closeness[best] = 0
-            pairs.append((code, others.codes[near[best]], shared[near[best]]))
-    values = np.array(pairs, np.int64).reshape(-1, 3)
-    return pd.DataFrame(values, columns=["code", "other", "shared"])
+        shared *= shared >= LEAST_SHARED
+        if twins[item] >= 0:
+            shared[twins[item]] = 0
+        closeness = shared / (other_baskets + fraction(items.baskets[item]))
+        pairs += [(item, other, shared[other]) for other in _greatest(closeness, places)]
+    item, other, count = np.array(pairs, np.int64).reshape(-1, 3).T
+    return pd.DataFrame({"code": items.codes[item], "other": others.codes[other], "shared": count})
+
+
+def _greatest(values: np.ndarray, places: int) -> Iterator[int]:
+    """Where the greatest positive values are, ties to the first. Those found are set to 0."""
+    for _ in range(min(places, len(values))):
+        place = values.argmax()
+        if values[place] > 0:
+            values[place] = 0
+            yield place

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
-from spintally.session import shuffle_tasks
+from spintally.session import fits_broadcast, shuffle_tasks
 from spintally.workspace import cached, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,34 +34,25 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Each `node` with its `in_weight`, `out_weight` and PageRank `score`; the scores sum to 1.
 
     Edges have a `weight`; one of weight 0 only declares its nodes. A dead end, a node without
-    outgoing weight, shares its score with all nodes. The links are partitioned once, those of a
-    hub in several shards, and from then on only scores are shuffled.
+    outgoing weight, shares its score with all nodes.
     """
     edges = materialize(edges)
     nodes = materialize(_nodes(edges))
     node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    node_share, pool_share = 1 / max(node_count, 1), dead_ends / max(node_count, 1)
+    even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / max(node_count, 1)
     pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
     pool_shards = _shards(F.lit(node_count))
-    even_share = F.when(F.col("id") == _POOL, pool_share).otherwise(node_share)
 
     everyone = nodes.select("id", "shards").union(pool.withColumn("shards", pool_shards))
     from_pool = everyone.withColumns(
         {"source": F.lit(_POOL), "shard": F.pmod(F.hash("id"), pool_shards), "share": even_share}
     )
-    links = (
-        _links(edges, nodes, pool_shards)
-        .unionByName(from_pool)
-        .repartition(shuffle_tasks(edges.sparkSession), "source", "shard")
-        .sortWithinPartitions("id")
+    scores = _propagate(
+        scores=everyone.withColumn("score", even_share),
+        links=_links(edges, nodes, pool_shards).unionByName(from_pool),
+        new_score=(1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share")),
+        iterations=iterations,
     )
-    scores = everyone.withColumn("score", even_share)
-    with cached(links):
-        for done in range(1, iterations + 1):
-            score = (1 - damping) * even_share + damping * F.col("inflow")
-            scores = _inflows(scores, links).select("id", "shards", score.alias("score"))
-            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
-                scores = materialize(scores)
     return nodes.join(scores, "id").select("node", "in_weight", "out_weight", "score")
 
 
@@ -100,14 +91,29 @@ def _links(edges: DataFrame, nodes: DataFrame, pool_shards: Column) -> DataFrame
     return arriving.select("source", "shard", "share", F.inline(receivers))
 
 
-def _inflows(scores: DataFrame, links: DataFrame) -> DataFrame:
+def _propagate(
+    scores: DataFrame, links: DataFrame, new_score: Column, iterations: int
+) -> DataFrame:
+    """Again and again, give each `id` the aggregate `new_score` over the links that reach it.
+
+    The links are partitioned once, and from then on only scores move. If those are few enough to
+    broadcast, the links lie by receiver. Otherwise they lie by sender, a hub's in several shards.
+    """
+    sender, receiver = ["source", "shard"], ["id", "shards"]
+    tasks = shuffle_tasks(links.sparkSession)
+    if fits_broadcast(scores):
+        how, links = "broadcast", links.repartition(tasks, *receiver).sortWithinPartitions("source")
+    else:
+        how, links = "shuffle_hash", links.repartition(tasks, *sender).sortWithinPartitions("id")
     each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    senders = scores.select(F.col("id").alias("source"), each_shard, "score")
-    return (
-        links.join(senders.hint("shuffle_hash"), ["source", "shard"])
-        .groupBy("id", "shards")
-        .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-    )
+    sent = [F.col("id").alias("source"), each_shard, F.col("score")]
+    with cached(links):
+        for done in range(1, iterations + 1):
+            flows = links.join(scores.select(sent).hint(how), sender)
+            scores = flows.groupBy(receiver).agg(new_score.alias("score"))
+            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                scores = materialize(scores)
+    return scores
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.operators.skew import hot_key_test
-from spintally.session import fits_broadcast, shuffle_tasks
+from spintally.session import estimated_bytes, fits_broadcast, shuffle_tasks
 
 # With several salts per task, it matters little which of them happen to meet in one.
 _SALTS_PER_TASK = 4
 
+# A task can hold this much of a dimension in a hash table, which spares it sorting the facts.
+_HASHED_BYTES_PER_TASK = 16 * 2**20
+
 
 def join_on(
     left: DataFrame,
@@ -48,14 +51,18 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, match_nulls=match_nulls)
+    tasks = shuffle_tasks(facts.sparkSession)
+    fits_tasks = estimated_bytes(dimension) <= tasks * _HASHED_BYTES_PER_TASK
+    strategy = "shuffle_hash" if fits_tasks else "merge"
     is_hot = hot_key_test(facts if skew_of is None else skew_of, keys)
     if is_hot is None:
-        return join_on(facts, dimension, keys, how, match_nulls=match_nulls)
+        return join_on(facts, dimension.hint(strategy), keys, how, match_nulls=match_nulls)
 
-    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, _SALTS_PER_TASK * tasks).otherwise(1)
     # The input partition parts even identical rows and, unlike a random number, is the same
     # when a lost task runs again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
     salted = facts.withColumn("_salt", salt)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, copied, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+    joined = join_on(salted, copied.hint(strategy), [*keys, "_salt"], how, match_nulls=match_nulls)
+    return joined.drop("_salt")

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spintally.operators.joins import lookup
+
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
@@ -13,7 +15,7 @@ def replace_by_key(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> Da
 
     Keys may repeat on both sides. As in SQL, a stored row with a null in its key always stays.
     """
-    return stored.join(new.select(*keys).distinct(), list(keys), "left_anti").unionByName(new)
+    return lookup(stored, new.select(*keys).distinct(), keys, "left_anti").unionByName(new)
 
 
 def update_by_key(

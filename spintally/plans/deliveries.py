@@ -6,7 +6,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally import schemas
@@ -22,6 +22,7 @@ from spintally.session import concurrently
 from spintally.sinks.archive import move_files
 from spintally.sinks.problem_log import log_problems
 from spintally.sinks.table import StoredTable, by_month
+from spintally.sources.landing_folder import read_landing_folder
 from spintally.stores import landed_listen_table
 from spintally.workspace import materialize
 
@@ -119,6 +120,18 @@ def quarantine_stream_records(files: DataFrame, path: str) -> StoredTable:
     return table.overwrite(faulty_listens(files))
 
 
+def archive_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """`archive_ready_drops` for the files now in a landing folder.
+
+    Archived files still count as their drop's stream files, so a drop that was stopped halfway
+    stays ready.
+    """
+    archived = F.col("path").contains(ARCHIVE_FOLDER)
+    dataset = F.when(archived, "streams").otherwise(F.col("dataset"))
+    files = materialize(read_landing_folder(spark, path).withColumn("dataset", dataset))
+    return archive_ready_drops(files, path)
+
+
 def archive_ready_drops(files: DataFrame, landing_folder: str) -> DataFrame:
     """Move the readable stream files of ready drops, below `landing_folder`, into their archives.
 

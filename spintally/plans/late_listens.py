@@ -1,6 +1,7 @@
 """Two ways to let late listens correct old days instead of overwriting them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,23 +86,21 @@ def daily_song_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, _DAILY_SONGS, by_day("report_date"))
 
 
-def build_daily_songs(listens: DataFrame, before: str, table: StoredTable) -> StoredTable:
-    """Fill the table from the listens that arrived before the time `before`."""
-    return table.overwrite(_daily_songs(listens.where(~_arrived_since(before)), before, False))
-
-
 def backfill(listens: DataFrame, since: str, table: StoredTable) -> StoredTable:
     """Recompute, from all their listens, the dates that got one at or after the time `since`.
 
-    The files of the other dates are neither read nor written.
+    The files of the other dates are neither read nor written. An empty table is first filled from
+    the listens that arrived earlier.
     """
+    if table.is_empty:
+        table.overwrite(_daily_songs(listens.where(~_arrived_since(since)), since, rewritten=False))
     new = not_null(listens, "track_id", "listen_time").where(_arrived_since(since))
     dates = table.partitions_of(new.select(report_date()))
-    affected = listens.where(report_date().isin([F.lit(date).cast("date") for date in dates]))
-    return table.replace(_daily_songs(affected, since, True), dates)
+    affected = listens.where(report_date().isin([date.fromisoformat(day) for day in dates]))
+    return table.replace(_daily_songs(affected, since, rewritten=True), dates)
 
 
-def _daily_songs(listens: DataFrame, since: str, rewritten: bool) -> DataFrame:
+def _daily_songs(listens: DataFrame, since: str, *, rewritten: bool) -> DataFrame:
     return by_track_and_day(not_null(listens, "listen_time")).agg(
         listen_count(),
         F.count_distinct("user_id").alias("unique_users"),

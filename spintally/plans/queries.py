@@ -48,7 +48,6 @@ def late_date_backfill(
     """A daily song table as of `since`, with the dates that later arrivals touch recomputed."""
     listens = read_table(spark, data_dir, "streams")
     table = late_listens.daily_song_table(spark, new_folder(spark, "daily-songs"))
-    late_listens.build_daily_songs(listens, since, table)
     return late_listens.backfill(listens, since, table).read()
 
 

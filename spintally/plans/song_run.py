@@ -11,7 +11,7 @@ from spintally.schemas import LISTENS, SONGS, TOP_SONGS, USERS, subset
 from spintally.sinks.archive import Archive
 from spintally.sinks.csv_export import export_csv, read_export
 from spintally.sinks.table import StoredTable
-from spintally.sources.csv_folder import CsvFolder
+from spintally.sources.csv_folder import CsvFolder, not_empty
 
 logger = logging.getLogger(__name__)
 
@@ -49,8 +49,8 @@ def _export_chart(listens: CsvFolder, songs: CsvFolder, export: str) -> None:
 
 
 def _listen_files(spark: SparkSession, path: str) -> CsvFolder:
-    return CsvFolder(spark, path, LISTENS, skip_empty=True)
+    return CsvFolder(spark, path, LISTENS, only=not_empty())
 
 
 def _song_files(spark: SparkSession, path: str) -> CsvFolder:
-    return CsvFolder(spark, path, subset(SONGS, *SONG_DETAILS), multiline=True, skip_empty=True)
+    return CsvFolder(spark, path, subset(SONGS, *SONG_DETAILS), multiline=True, only=not_empty())

@@ -35,6 +35,27 @@ def _key_faults(subject: str) -> list[Column]:
     ]
 
 
+def track_id_repairs(listens: DataFrame, songs: DataFrame) -> DataFrame:
+    """Each played track id that the catalogue lacks, with its `listens` and the id it stands for.
+
+    Some devices pad ids, change their case or put a prefix such as `track:` before them, and the
+    KPI joins lose those listens. `repaired_id` is null unless exactly one listed track fits.
+    """
+    bare_id = F.lower(F.substring_index(F.trim("track_id"), ":", -1)).alias("bare_id")
+    listed = not_null(songs, "track_id").select("track_id").distinct()
+    only_fit = F.when(F.count("*") == 1, F.min("track_id"))
+    repairs = listed.groupBy(bare_id).agg(only_fit.alias("repaired_id"))
+    return (
+        not_null(listens, "track_id")
+        .groupBy("track_id")
+        .agg(F.count("*").alias("listens"))
+        .join(listed, "track_id", "left_anti")
+        .select("*", bare_id)
+        .join(repairs, "bare_id", "left")
+        .select("track_id", "listens", "repaired_id")
+    )
+
+
 def key_conflicts(songs: DataFrame, users: DataFrame) -> DataFrame:
     """The track and user ids that occur more than once, and where their rows disagree."""
     tracks = _repeated_keys(songs.drop("id"), "songs", "track_id")

@@ -84,6 +84,11 @@ def join_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.join_coverage(*read_tables(spark, data_dir, "streams", "songs", "users"))
 
 
+def track_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The played track ids that the catalogue lacks, and the listed ids that they stand for."""
+    return quality.track_id_repairs(*read_tables(spark, data_dir, "streams", "songs"))
+
+
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated track and user ids, and the columns in which their rows disagree."""
     return quality.key_conflicts(*read_tables(spark, data_dir, "songs", "users"))

@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, which tasks build where the listens lie."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.dimensions import track_genres
@@ -23,6 +23,9 @@ QUANTILE_ACCURACY = 2_000
 
 _RELAYS = 256
 
+# The pairs of genres are worked out in this many lots.
+_PAIR_LOTS = 8
+
 _GENRE_SUMMARIES: Schema = {
     "track_genre": "string",
     "listen_date": "date",
@@ -110,17 +113,14 @@ def genre_audience_overlap(listens: DataFrame, songs: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("user_id", LISTENER_SKETCH_BITS).alias("audience"))
         .groupBy("track_genre")
         .agg(F.theta_union_agg("audience", LISTENER_SKETCH_BITS).alias("audience"))
-        .withColumn("number", F.row_number().over(Window.orderBy("track_genre")))
-    )
-    first = audiences.toDF("genre_a", "a", "number")
-    second = (
-        audiences.toDF("genre_b", "b", "number")
-        .where(F.col("number") > 1)
-        .withColumn("number", F.explode(F.sequence(F.lit(1), F.col("number") - 1)))
     )
+    first = audiences.toDF("genre_a", "a").withColumn("lot", F.pmod(F.hash("genre_a"), _PAIR_LOTS))
+    each_lot = F.explode(F.lit(list(range(_PAIR_LOTS))))
+    second = audiences.toDF("genre_b", "b").withColumn("lot", each_lot)
+    pairs = first.join(second, "lot").where(F.col("genre_a") < F.col("genre_b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", LISTENER_SKETCH_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
-    return first.join(second, "number").select(
+    return pairs.select(
         "genre_a", "genre_b", both.alias("shared_listeners"), (both / either).alias("overlap")
     )
 

@@ -250,6 +250,18 @@ SELECT listen_time::DATE AS listen_date, count(*) AS listens,
 FROM matched GROUP BY ALL
 """
 
+_BARE_ID = "lower(regexp_extract(trim(track_id, ' '), '[^:]*$')) AS bare_id"
+
+TRACK_ID_REPAIRS = f"""
+SELECT played.track_id, listens,
+       if(count(DISTINCT listed.track_id) = 1, min(listed.track_id), NULL) AS repaired_id
+FROM (
+    SELECT track_id, {_BARE_ID}, count(*) AS listens
+    FROM streams ANTI JOIN songs USING (track_id) WHERE track_id IS NOT NULL GROUP BY ALL
+) played LEFT JOIN (SELECT track_id, {_BARE_ID} FROM songs) listed USING (bare_id)
+GROUP BY ALL
+"""
+
 
 def _repeated_keys(table: str, key: str, columns: set[str]) -> str:
     names = sorted(columns - {key})

@@ -12,8 +12,9 @@ seen, and untouched partitions keep their files. A table has one writer at a tim
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,10 @@ from spintally.workspace import cached, unique_name
 # Spark's name for the partition of the rows whose partition column is null.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# So many appends to a partition are packed into one folder, which is never packed again.
+APPENDS_PER_PACK = 32
+_PACKED = "packed-"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -63,12 +68,12 @@ def by_month(column: str | Column) -> Partitioning:
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table. `folders` are relative to its `data` folder, by partition."""
+    """One version of a table. `folders` are relative to its `data` folder."""
 
     schema: Schema
     version: int = 0
     last_batch: int = -1
-    folders: Mapping[str, list[str]] = field(default_factory=dict)
+    folders: Sequence[str] = ()
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +81,7 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     commit = _latest_commit(HadoopFiles(spark, path), path)
     if commit is None:
         raise FileNotFoundError(f"no table at {path}")
-    return _read(spark, path, commit, commit.folders)
+    return _read(spark, path, commit.schema, commit.folders)
 
 
 class StoredTable:
@@ -109,8 +114,8 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of the given partitions (`yyyy-MM-dd` or `UNDATED`)."""
-        wanted = self._commit.folders if partitions is None else partitions
-        return _read(self.spark, self.path, self._commit, wanted)
+        folders = self._commit.folders if partitions is None else self._folders_of(partitions)
+        return _read(self.spark, self.path, self.schema, folders)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong: at most one value per calendar day."""
@@ -118,16 +123,16 @@ class StoredTable:
         return {date or UNDATED for (date,) in dates.select(F.col("date").cast("string")).collect()}
 
     def partitions_met_by(self, rows: DataFrame) -> set[str]:
-        """Those of `partitions_of` that already hold stored rows."""
-        return set() if self.is_empty else self.partitions_of(rows) & set(self._commit.folders)
+        """The partitions in which `rows` can meet stored rows; an empty table runs no job."""
+        return set() if self.is_empty else self.partitions_of(rows)
 
     def overwrite(self, rows: DataFrame) -> Self:
         """Make `rows` the whole table."""
-        return self.replace(rows, self._commit.folders)
+        return self._swap(self._commit.folders, rows)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> Self:
-        """Add `rows`."""
-        return self.replace(rows, (), batch)
+        """Add `rows`. A partition's small folders are packed into one when they become many."""
+        return self.replace(rows, (), batch)._pack()
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str], batch: int | None = None
@@ -135,14 +140,7 @@ class StoredTable:
         """Take the given partitions out of the table and add `rows`, in one step."""
         if self._has_batch(batch):
             return self
-        base, write = self._commit, f"write={unique_name()}"
-        folders = {key: names for key, names in base.folders.items() if key not in partitions}
-        for name in self._write(rows, f"{self.path}/data/{write}"):
-            partition = name.partition("=")[2]
-            folders[partition] = [*folders.get(partition, []), f"{write}/{name}"]
-        last_batch = base.last_batch if batch is None else batch
-        self._publish(_Commit(dict(self.schema), base.version + 1, last_batch, folders))
-        return self
+        return self._swap(self._folders_of(partitions), rows, batch)
 
     def merge(
         self, new: DataFrame, keys: Sequence[str], combine: Combine, batch: int | None = None
@@ -162,6 +160,28 @@ class StoredTable:
     def _has_batch(self, batch: int | None) -> bool:
         return batch is not None and batch <= self.last_batch
 
+    def _folders_of(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self._commit.folders if _partition(folder) in partitions]
+
+    def _pack(self) -> Self:
+        loose = [folder for folder in self._commit.folders if _PACKED not in folder]
+        appends = Counter(map(_partition, loose))
+        due = [folder for folder in loose if appends[_partition(folder)] >= APPENDS_PER_PACK]
+        if due:
+            self._swap(due, _read(self.spark, self.path, self.schema, due), mark=_PACKED)
+        return self
+
+    def _swap(
+        self, old: Collection[str], rows: DataFrame, batch: int | None = None, mark: str = ""
+    ) -> Self:
+        """Commit a version that has `rows` in place of the `old` folders."""
+        base, write = self._commit, f"write={mark}{unique_name()}"
+        new = [f"{write}/{name}" for name in self._write(rows, f"{self.path}/data/{write}")]
+        folders = sorted({*base.folders, *new}.difference(old))
+        last_batch = base.last_batch if batch is None else batch
+        self._publish(_Commit(dict(self.schema), base.version + 1, last_batch, folders))
+        return self
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write `rows` and name their subfolders. Rebalancing splits a large one over tasks."""
         name = self.partitioning.name
@@ -186,12 +206,13 @@ def _latest_commit(files: HadoopFiles, path: str) -> _Commit | None:
     return _Commit(**json.loads(files.read_text(f"{path}/commits/{max(names)}")))
 
 
-def _read(
-    spark: SparkSession, path: str, commit: _Commit, partitions: Collection[str]
-) -> DataFrame:
-    folders = [f"{path}/data/{name}" for key in partitions for name in commit.folders.get(key, [])]
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _read(spark: SparkSession, path: str, schema: Schema, folders: Sequence[str]) -> DataFrame:
     if not folders:
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in commit.schema.items()]
+        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]
         return spark.range(1).selectExpr(*nulls).limit(0)
-    reader = spark.read.schema(ddl(commit.schema)).option("basePath", f"{path}/data")
-    return reader.parquet(*folders).select(*commit.schema)
+    reader = spark.read.schema(ddl(schema)).option("basePath", f"{path}/data")
+    return reader.parquet(*(f"{path}/data/{folder}" for folder in folders)).select(*schema)

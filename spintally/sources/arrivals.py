@@ -1,9 +1,13 @@
 """Folders in which files keep arriving, read as streams."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spintally.schemas import Schema, ddl
-from spintally.sources.csv_folder import CSV_DIALECT
+from spintally.functions.times import from_epoch_micros
+from spintally.schemas import LISTENS, UPLOADED_LISTENS, Schema, ddl
+from spintally.sources.csv_folder import CSV_DIALECT, typed_columns
 
 BATCH_BYTES = 512 * 2**30
 
@@ -11,7 +15,23 @@ BATCH_BYTES = 512 * 2**30
 _NEVER_TOO_OLD = "36500d"
 
 # A stream maps CSV columns by position, so another column order must fail and not swap values.
-_STRICT_CSV = {**CSV_DIALECT, "enforceSchema": False, "mode": "FAILFAST"}
+_STRICT_CSV = {**CSV_DIALECT, "enforceSchema": False}
+
+
+def arriving_listens(spark: SparkSession, inbox: str, file_format: str) -> DataFrame:
+    """The `UPLOADED_LISTENS` of the `.parquet` or `.csv` files below `inbox`.
+
+    A CSV file is an upload as it was sent, with just the three columns of a listen. Its path
+    gives the `upload_id` and its modification time `arrived_at`.
+    """
+    follow = partial(arriving_files, file_format=file_format, suffix=f".{file_format}")
+    if file_format != "csv":
+        return follow(spark, inbox, UPLOADED_LISTENS)
+    return follow(spark, inbox, dict.fromkeys(LISTENS, "string")).select(
+        *typed_columns(LISTENS),
+        F.xxhash64("_metadata.file_path").alias("upload_id"),
+        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("arrived_at"),
+    )
 
 
 def arriving_files(

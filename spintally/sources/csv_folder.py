@@ -32,6 +32,16 @@ class InvalidInput(ValueError):
         self.problems = problems
 
 
+def not_empty() -> Column:
+    """Whether a listed file has any bytes."""
+    return F.col("size_bytes") > 0
+
+
+def typed_columns(schema: Schema, *, strict: bool = True) -> list[Column]:
+    """The columns of `schema` from text. A misfit fails the job, or is null if not `strict`."""
+    return [_typed(name, kind, strict).alias(name) for name, kind in schema.items()]
+
+
 class CsvFolder:
     """The `.csv` files that lay below a folder when it was opened, or a single `.csv` file.
 
@@ -40,6 +50,7 @@ class CsvFolder:
     same header become one scan. Only names and header lines are collected, to plan those scans.
 
     With `multiline`, quoted fields may hold line breaks, but a file is no longer split over tasks.
+    `only` is a condition on the listing, `files`, that a file must meet to be checked and read.
     """
 
     def __init__(
@@ -49,7 +60,7 @@ class CsvFolder:
         schema: Schema,
         *,
         multiline: bool = False,
-        skip_empty: bool = False,
+        only: Column | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -57,11 +68,11 @@ class CsvFolder:
         self.multiline = multiline
         self.files = list_files(spark, path, ".csv")
         self._root = _containing_folder(spark, self.path)
-        self._used = self.files.where(F.col("size_bytes") > 0) if skip_empty else self.files
+        self._used = self.files if only is None else self.files.where(only)
 
     def has_data(self) -> bool:
         """Whether the listing shows a file that is not empty."""
-        return not self.files.where(F.col("size_bytes") > 0).isEmpty()
+        return not self.files.where(not_empty()).isEmpty()
 
     def problems(self) -> list[str]:
         """One line for each file that cannot be read by name, or one if there are no files."""
@@ -76,15 +87,12 @@ class CsvFolder:
         return sorted(problems)
 
     def read(self, *, strict: bool = True) -> DataFrame:
-        """The records of all files, typed. Empty and absent fields are null.
-
-        A value that does not fit its type fails the job that uses it, or is null if not `strict`.
-        """
+        """The records of all files as `typed_columns`. Empty and absent fields are null."""
         if problems := self.problems():
             raise InvalidInput(problems)
         scans = [self._scan(header, names) for (header, _), names in self._layouts.items()]
-        typed = [_typed(name, kind, strict).alias(name) for name, kind in self.schema.items()]
-        return reduce(DataFrame.unionByName, scans).select(*typed)
+        texts = reduce(DataFrame.unionByName, scans)
+        return texts.select(typed_columns(self.schema, strict=strict))
 
     @cached_property
     def _layouts(self) -> dict[tuple[Header, str | None], list[str]]:

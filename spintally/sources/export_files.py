@@ -1,22 +1,25 @@
-"""A folder of KPI files that wait to be loaded, each file being one export."""
+"""A folder of KPI files that wait to be loaded."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.functions.times import timestamp
-from spintally.schemas import KPI_EXPORTS, TOP_SONGS, ddl, subset
-from spintally.sources.csv_folder import CSV_DIALECT
+from spintally.files.folder import list_files
+from spintally.schemas import KPI_EXPORTS, SONG_FIGURES, SONG_KEY, subset
+from spintally.sources.csv_folder import CsvFolder, not_empty
 
+# Spark names the parts of one write `part-<task>-<id of the write>-c<count>.csv`.
+_PART_FILE = r"part-\d+-([^/]+)-c\d+\.csv\z"
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The untyped records of the `.csv` files in `folder`, in the shape of `KPI_EXPORTS`.
 
-    `exported_at` is the file's modification time. A file is read by one task from start to end,
-    so `line_id` rises within it.
+def read_newest_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The untyped keys and figures of the most recently modified `.csv` file, by column name.
+
+    If that file is one part of a Spark write, all its parts are read. Markers and empty files are
+    passed over. A file is read by one task from start to end, so `line_id` rises within it.
     """
-    reader = spark.read.schema(ddl(subset(KPI_EXPORTS, *TOP_SONGS))).options(**CSV_DIALECT)
-    records = reader.csv(folder, multiLine=True, enforceSchema=False, pathGlobFilter="*.csv")
-    modified_micros = F.unix_micros("_metadata.file_modification_time")
-    exported_at = timestamp("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * modified_micros
-    line_id = F.monotonically_increasing_id()
-    return records.select(line_id.alias("line_id"), exported_at.alias("exported_at"), *TOP_SONGS)
+    export = F.regexp_replace("name", _PART_FILE, "$1")
+    candidates = list_files(spark, folder, ".csv").where(not_empty())
+    (newest,) = candidates.agg(F.max_by(export, F.struct("modified_ns", "name"))).first()
+    fields = subset(KPI_EXPORTS, *SONG_KEY, *SONG_FIGURES)
+    files = CsvFolder(spark, folder, fields, multiline=True, only=not_empty() & (export == newest))
+    return files.read().withColumn("line_id", F.monotonically_increasing_id())

@@ -21,7 +21,7 @@ from spintally.session import concurrently
 from spintally.sinks.archive import Archive
 from spintally.sinks.problem_log import log_problems
 from spintally.sinks.table import StoredTable, by_day, by_day_of, by_month
-from spintally.sources.arrivals import arriving_files
+from spintally.sources.arrivals import arriving_listens
 from spintally.stores import landed_listen_table
 from spintally.streaming.runner import process_new_rows
 from spintally.workspace import cached
@@ -61,10 +61,9 @@ def ingest_files(
     table = StoredTable(spark, f"{folder}/listens", schema, by_day("listen_date"))
     processed = Archive(spark, inbox, archive)
     processed.resume()
-    suffix = f".{file_format}"
-    waiting = list_files(spark, inbox, suffix)
+    waiting = list_files(spark, inbox, f".{file_format}")
 
-    stream = arriving_files(spark, inbox, UPLOADED_LISTENS, file_format=file_format, suffix=suffix)
+    stream = arriving_listens(spark, inbox, file_format)
     process_new_rows(stream.select("*", listen_date()), folder, table.append)
 
     reused = waiting.join(list_files(spark, archive), "name", "left_semi")

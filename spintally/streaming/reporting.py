@@ -6,6 +6,8 @@ and tracks are new and, as counts only rise, who can overtake a stored winner. S
 only small tables of sums, and no earlier listen is read or joined twice.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from spintally.operators.filters import not_null
 from spintally.operators.joins import join_on, lookup
 from spintally.operators.merges import add_by_key, fold_with, replace_by_key
 from spintally.schemas import GENRE_KEY, HOUR_KEY, Schema
+from spintally.session import concurrently
 from spintally.sinks.table import StoredTable, by_day, by_day_of, by_month
 from spintally.stores import genre_kpi_table, hourly_kpi_table
 from spintally.streaming.runner import process_new_rows
@@ -46,8 +49,8 @@ def keep_genre_kpis(listens: DataFrame, songs: DataFrame, folder: str) -> Stored
             added = genres.genre_sums(_with_total(counts, ledger), songs, total="total")
             sums.merge(added, GENRE_KEY, fold_with(genres.fold_genre_sums), batch)
             kpis = genres.genre_kpis_from_sums(sums.read(sums.partitions_of(counts)))
-            table.merge(kpis, GENRE_KEY, replace_by_key, batch)
-            ledger.append(counts, batch)
+            publish = partial(table.merge, kpis, GENRE_KEY, replace_by_key, batch)
+            concurrently(spark, publish, partial(ledger.append, counts, batch))
 
     process_new_rows(listens, folder, refresh)
     return table
@@ -67,8 +70,8 @@ def keep_hourly_kpis(
             added = hours.hour_sums(_with_total(tallies, ledger), total="total")
             sums.merge(added, ["hour"], fold_with(hours.fold_hour_sums), batch)
             kpis = hours.hourly_kpis_from_sums(sums.read(sums.partitions_of(tallies)))
-            table.merge(kpis, HOUR_KEY, replace_by_key, batch)
-            ledger.append(tallies, batch)
+            publish = partial(table.merge, kpis, HOUR_KEY, replace_by_key, batch)
+            concurrently(spark, publish, partial(ledger.append, tallies, batch))
 
     process_new_rows(listens, folder, refresh)
     return table
@@ -77,7 +80,7 @@ def keep_hourly_kpis(
 def _with_total(counts: DataFrame, ledger: StoredTable) -> DataFrame:
     """Add to a batch's counts the `total` of their `listens` and those of all earlier batches.
 
-    The ledger must not hold the batch yet, so a job appends to it as its last step.
+    The ledger must not hold the batch yet, so a job appends to it only once its sums are stored.
     """
     keys = [name for name in ledger.schema if name != "listens"]
     stored = ledger.read(ledger.partitions_met_by(counts))

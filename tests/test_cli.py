@@ -7,7 +7,7 @@ from spintally.sinks.table import read_stored
 from spintally.streaming.sql import DISTINCT_LISTENS
 from tests.compare import assert_matches_sql, assert_rows
 from tests.folders import contents, write_files
-from tests.test_jobs import GENRE_ROW, HOUR_ROW, SONG_ROW, write_sources
+from tests.small_delivery import GENRE_ROW, HOUR_ROW, SONG_ROW, STREAM_FILES, write_sources
 
 
 @pytest.fixture
@@ -56,6 +56,26 @@ def test_stream(spark, run, odd_data, tmp_path):
     assert_matches_sql(read_stored(spark, f"{tmp_path}/listens"), DISTINCT_LISTENS, odd_data)
 
 
+def test_stream_follows_an_inbox_of_uploads(spark, run, tmp_path):
+    inbox = write_files(tmp_path / "inbox", {"1.csv": STREAM_FILES["1.csv"]})
+    assert run("stream", job="late-listens", data=tmp_path, inbox=inbox, folder=tmp_path) == 0
+    hours = read_stored(spark, f"{tmp_path}/hours")
+    assert_rows(hours.select("on_time_listens", "late_listens"), [(0, 1)])
+
+
+def test_drops_are_loaded_and_archived(spark, run, tmp_path):
+    landing, genres, hours = (f"{tmp_path}/{name}" for name in ("landing", "genres", "hours"))
+    write_sources(tmp_path / "landing/drop-7", title="one line, as drops need")
+    write_files(landing, {"drop-8/streams/1.csv": STREAM_FILES["1.csv"]})
+    assert run("load-drops", landing=landing, genre_table=genres, hourly_table=hours) == 0
+    assert_rows(read_stored(spark, genres), [(7, *GENRE_ROW)])
+    assert_rows(read_stored(spark, hours), [(7, *HOUR_ROW)])
+    for _ in range(2):
+        assert run("archive-drops", landing=landing) == 0
+    assert contents(f"{landing}/drop-7/processed/archived_streams") == STREAM_FILES
+    assert list(contents(landing, "streams/*")) == ["drop-8/streams/1.csv"]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert cli.main(["list-queries"]) == 0
     assert "The five most played genres of each day." in capsys.readouterr().out

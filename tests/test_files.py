@@ -10,13 +10,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spintally.files.folder import list_files
-from spintally.kpis.exports import newest_export
 from spintally.schemas import LISTENS, TOP_SONGS
 from spintally.sinks import archive
 from spintally.sinks.csv_export import export_csv
 from spintally.sources import csv_folder
 from spintally.sources.csv_folder import CsvFolder, InvalidInput
-from spintally.sources.export_files import read_export_files
+from spintally.sources.export_files import read_newest_export
+from spintally.sources.landing_folder import read_landing_folder
 from tests.compare import assert_rows
 from tests.folders import contents, write_files
 from tests.odd_rows import csv_text
@@ -88,13 +88,33 @@ def test_export_replaces_earlier_files_but_only_when_it_succeeds(spark, tmp_path
     assert sorted(found) == names
 
 
-def test_newest_export_is_the_last_modified_csv_file(spark, tmp_path):
-    files = {f"{name}.csv": csv_text(TOP_SONGS, [["d", name, *"xxx1111"]]) for name in "abc"}
-    write_files(tmp_path, files | {"_SUCCESS": "", "log.txt": "newer, but no export"})
-    for name, seconds in {"a.csv": 10, "b.csv": 30, "c.csv": 20}.items():
-        os.utime(tmp_path / name, (seconds, seconds))
-    newest = newest_export(read_export_files(spark, str(tmp_path)))
-    assert_rows(newest.select("track_id", "exported_at"), [("b", datetime(1970, 1, 1, 0, 0, 30))])
+@pytest.mark.parametrize(
+    ("newest", "expected"),
+    [("b.csv", ["b.csv"]), ("part-0-y-c0.csv", ["part-0-y-c0.csv", "part-1-y-c0.csv"])],
+)
+def test_newest_export_is_the_last_modified_file_with_its_parts(spark, tmp_path, newest, expected):
+    names = ["a.csv", "b.csv", "part-0-x-c0.csv", "part-0-y-c0.csv", "part-1-y-c0.csv"]
+    write_files(tmp_path, {name: csv_text(TOP_SONGS, [["day", name]]) for name in names})
+    for name in set(names) - {newest}:
+        os.utime(tmp_path / name, (10, 10))
+    write_files(tmp_path, {"_SUCCESS": "", "empty.csv": "", "log.txt": "newer, but no export"})
+    found = read_newest_export(spark, str(tmp_path)).select("track_id")
+    assert_rows(found, [(name,) for name in expected])
+
+
+def test_landing_folder_lists_empty_and_unreadable_files_too(spark, tmp_path):
+    files = {"drop-07/songs/a b/é.csv": "é", "drop-8/users/a.csv": "", "notes/a/b.txt": "x"}
+    write_files(tmp_path, files)
+    (tmp_path / "drop-8/users/b.csv").write_bytes(b"\xff")
+    for path in tmp_path.rglob("*.csv"):
+        os.utime(path, (30, 30))
+    modified = datetime(1970, 1, 1, 0, 0, 30)
+    expected = [
+        ("drop-07/songs/a b/é.csv", 7, "songs", 2, modified, "é"),
+        ("drop-8/users/a.csv", 8, "users", 0, modified, ""),
+        ("drop-8/users/b.csv", 8, "users", 1, modified, None),
+    ]
+    assert_rows(read_landing_folder(spark, str(tmp_path)), expected)
 
 
 def test_archive_keeps_both_files_of_a_reused_name(spark, tmp_path):

@@ -1,45 +1,23 @@
 """The batch jobs from their files to their tables, with faults, stops and reruns."""
 
-from datetime import date
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
-from spintally.plans import daily_run, deliveries, late_listens, song_loads, song_run
+from spintally.kpis.sql import ENRICHED_LISTENS
+from spintally.plans import daily_run, deliveries, late_listens, publishing, song_loads, song_run
 from spintally.plans import sql as definitions
 from spintally.plans.inputs import InputFolders
-from spintally.schemas import LISTENS, SONG_KPI_STORE, SONGS, USERS, ddl
+from spintally.schemas import LISTENS, SONG_KPI_STORE, ddl
 from spintally.sinks import archive
 from spintally.sources.csv_folder import InvalidInput
 from spintally.sources.tables import read_table, read_tables
 from spintally.stores import genre_kpi_table, hourly_kpi_table, song_kpi_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.folders import contents, write_files
-from tests.odd_rows import csv_text, song
+from tests.odd_rows import csv_text
+from tests.small_delivery import DAY, GENRE_ROW, HOUR_ROW, SONG_ROW, STREAM_FILES, write_sources
 from tests.stops import STOP_MESSAGE, run_with_a_stop_after_each_table, stop
 
-DAY = date(1970, 1, 1)
-
-STREAM_FILES = {
-    "1.csv": csv_text(LISTENS, [(1, "a", "1970-01-01 00:00:10"), (1, "a", None)]),
-    "2.csv": csv_text(["listen_time", "user_id", "track_id"], [("1970-01-01T00:00:20", 2, "a")]),
-}
-
-SONG_ROW = ("a", "1970-01-01", 2, 2, 30, 15)
-GENRE_ROW = (DAY, "pop", 2, 2, 1.0, 60.0, "a")
-HOUR_ROW = (DAY, 0, 2, "Ann", 2, 1.0, 0.5, "26-35")
-
-
-def write_sources(folder: Path) -> InputFolders:
-    listing = song(1, "a", artists="Ann", track_name="x\ny", track_genre="pop", duration_ms=60_000)
-    users = [(user, "Kim", 30, "Peru", "1970-01-01") for user in (1, 2)]
-    return InputFolders(
-        streams=write_files(folder / "streams", STREAM_FILES),
-        songs=write_files(folder / "songs", {"songs.csv": csv_text(SONGS, [listing])}),
-        users=write_files(folder / "users", {"users.csv": csv_text(USERS, users)}),
-    )
-
 
 @pytest.fixture
 def sources(tmp_path) -> InputFolders:
@@ -158,7 +136,8 @@ def test_each_upload_is_added_once_whatever_the_split_and_stops(spark, odd_data,
 def test_backfill_keeps_the_files_of_untouched_dates(spark, odd_data, tmp_path):
     listens = read_table(spark, odd_data, "streams")
     table = late_listens.daily_song_table(spark, str(tmp_path))
-    before = set(late_listens.build_daily_songs(listens, "2024-03-31", table).read().inputFiles())
+    earlier = listens.where("arrived_at < TIMESTAMP_NTZ '2024-03-31'")
+    before = set(late_listens.backfill(earlier, "2024-03-31", table).read().inputFiles())
     for _ in range(2):
         late_listens.backfill(listens, "2024-03-31", table)
     kept_dates = table.partitions_of(table.read().where("NOT rewritten"))
@@ -167,6 +146,14 @@ def test_backfill_keeps_the_files_of_untouched_dates(spark, odd_data, tmp_path):
     assert_matches_sql(table.read(), definitions.BACKFILLED_DAILY_SONGS, odd_data)
 
 
+def test_published_listens_are_replaced_and_read_by_day(spark, odd_data, tmp_path):
+    inputs = read_tables(spark, odd_data, "streams", "songs", "users")
+    for _ in range(2):
+        table = publishing.publish_enriched_listens(*inputs, str(tmp_path))
+    leap_day = f"SELECT * FROM ({ENRICHED_LISTENS}) WHERE listen_date = '2024-02-29'"
+    assert_matches_sql(table.read(["2024-02-29"]), leap_day, odd_data)
+
+
 def test_failed_drops_are_logged_and_a_rerun_replaces_rows(spark, odd_data, tmp_path):
     files = read_table(spark, odd_data, "landing_files")
     deliveries.load_genre_kpis_by_drop(files.where("drop_id < 2"), str(tmp_path))

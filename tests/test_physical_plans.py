@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from spintally.commands import named_queries
+from spintally.registry import named_queries
 from spintally.workspace import materialize, shared_folder
 
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from spintally.commands import named_queries
 from spintally.kpis import sql as kpis
 from spintally.landing import sql as landing
 from spintally.plans import sql as jobs
+from spintally.registry import named_queries
 from spintally.reports import sql as reports
 from tests.compare import assert_matches_sql
 
@@ -50,6 +50,7 @@ DEFINITIONS = {
     "genre_audio_profile": reports.GENRE_AUDIO_PROFILE,
     "artist_collaboration_groups": reports.COLLABORATION_GROUPS,
     "join_coverage_audit": reports.JOIN_COVERAGE,
+    "track_id_repairs": reports.TRACK_ID_REPAIRS,
     "dimension_key_conflicts": reports.KEY_CONFLICTS,
     "upload_quality_report": reports.UPLOAD_QUALITY,
 }

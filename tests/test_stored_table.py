@@ -60,6 +60,15 @@ def test_replayed_batch_is_passed_over_after_a_restart(table, open_table, rows):
     assert_rows(restarted.append(rows((MONDAY, 5)), batch=0).read(), [*FIRST_ROWS[:2], (None, 13)])
 
 
+def test_many_appends_are_packed_but_only_once(table, open_table, rows, monkeypatch):
+    monkeypatch.setattr("spintally.sinks.table.APPENDS_PER_PACK", 2)
+    first_pack = table.append(rows((MONDAY, 4)), batch=0).read(["2024-03-04"]).inputFiles()
+    table.append(rows((MONDAY, 5)), batch=1).append(rows((MONDAY, 6)), batch=2)
+    packs = open_table().append(rows((MONDAY, 6)), batch=2).read(["2024-03-04"])
+    assert_rows(packs, [(MONDAY, plays) for plays in (1, 4, 5, 6)])
+    assert len(packs.inputFiles()) == 2 and set(first_pack) < set(packs.inputFiles())
+
+
 def test_second_writer_fails_instead_of_undoing_the_first(table, open_table, rows):
     rival = open_table()
     table.append(rows((MONDAY, 4)))

@@ -4,15 +4,16 @@ from datetime import datetime, timedelta
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from spintally.commands import STREAMS
 from spintally.kpis import sql as kpis
-from spintally.schemas import UPLOADED_LISTENS
+from spintally.registry import STREAMS
+from spintally.schemas import LISTENS, UPLOADED_LISTENS
 from spintally.sinks.table import read_stored
-from spintally.sources.arrivals import arriving_files
+from spintally.sources.arrivals import arriving_files, arriving_listens
 from spintally.sources.tables import read_table, read_tables, stream_table
 from spintally.streaming import sql as definitions
-from spintally.streaming.ingest import ingest_files
+from spintally.streaming.ingest import ingest_files, keep_distinct_listens
 from spintally.streaming.sessions import keep_sessions
 from spintally.streaming.songs import keep_top_songs
 from tests import odd_rows
@@ -98,9 +99,20 @@ def test_overtaken_song_leaves_the_chart(spark, tmp_path):
     assert_rows(chart.read().select("track_id", "chart_rank"), [("b", 1), ("c", 1), ("d", 1)])
 
 
+def test_inbox_types_values_as_batch_jobs_do_and_never_swaps_columns(spark, tmp_path):
+    def run():
+        return keep_distinct_listens(arriving_listens(spark, inbox, "csv"), f"{tmp_path}/job")
+
+    inbox = write_files(tmp_path / "in", {"1.csv": "user_id,track_id,listen_time\n7.0,a\n"})
+    assert_rows(run().read(), [(7, "a", None)])
+    write_files(inbox, {"2.csv": "track_id,user_id,listen_time\n1,2,\n"})
+    with pytest.raises(StreamingQueryException, match="CSV header does not conform"):
+        run()
+
+
 def test_each_file_is_ingested_once_and_then_archived(spark, tmp_path):
-    def upload(number: int) -> str:
-        return odd_rows.csv_text(UPLOADED_LISTENS, [(1, "a", START, number, START)] * 2)
+    def upload(user: int) -> str:
+        return odd_rows.csv_text(LISTENS, [(user, "a", START)] * 2)
 
     def run():
         return ingest_files(spark, inbox, f"{tmp_path}/job", f"{tmp_path}/done", "csv")
@@ -109,6 +121,8 @@ def test_each_file_is_ingested_once_and_then_archived(spark, tmp_path):
     run_with_a_stop_after_each_table(run)
     write_files(inbox, {"2.csv": upload(2), "1.csv": upload(3)})
     run()
-    assert_rows(run().read().select("upload_id"), [(1,), (1,), (2,), (2,)])
+    stored = run().read()
+    assert_rows(stored.select("user_id"), [(1,), (1,), (2,), (2,)])
+    assert stored.select("upload_id").distinct().count() == 2
     assert contents(tmp_path / "done") == {"1.csv": upload(1), "2.csv": upload(2)}
     assert contents(inbox) == {"1.csv": upload(3)}

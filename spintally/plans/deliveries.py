@@ -124,11 +124,11 @@ def archive_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     """`archive_ready_drops` for the files now in a landing folder.
 
     Archived files still count as their drop's stream files, so a drop that was stopped halfway
-    stays ready.
+    stays ready. A rename needs no body, so none is read.
     """
     archived = F.col("path").contains(ARCHIVE_FOLDER)
     dataset = F.when(archived, "streams").otherwise(F.col("dataset"))
-    files = materialize(read_landing_folder(spark, path).withColumn("dataset", dataset))
+    files = read_landing_folder(spark, path).withColumns({"dataset": dataset, "body": F.lit("")})
     return archive_ready_drops(files, path)
 
 

@@ -96,7 +96,11 @@ def backfill(listens: DataFrame, since: str, table: StoredTable) -> StoredTable:
         table.overwrite(_daily_songs(listens.where(~_arrived_since(since)), since, rewritten=False))
     new = not_null(listens, "track_id", "listen_time").where(_arrived_since(since))
     dates = table.partitions_of(new.select(report_date()))
-    affected = listens.where(report_date().isin([date.fromisoformat(day) for day in dates]))
+    if not dates:
+        return table
+    # Only the plain bound reaches the scan, where it skips the files of older days.
+    recent = listens.where(F.col("listen_time") >= timestamp(min(dates)))
+    affected = recent.where(report_date().isin([date.fromisoformat(day) for day in dates]))
     return table.replace(_daily_songs(affected, since, rewritten=True), dates)
 
 

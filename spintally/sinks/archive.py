@@ -85,15 +85,18 @@ class Archive:
         """Archive the files of a listing of the input folder."""
         if not files.isEmpty():
             self._receipt.overwrite(files)
-            self._move(files)
+            self._move(self._still_waiting(files))
 
     def resume(self) -> None:
-        """Finish the last `store`. A new file under an old name stays to be loaded."""
-        waiting = list_files(self.spark, self.input_folder)
-        left_behind = waiting.join(self._receipt.read(), list(_RECEIPT), "left_semi")
+        """Finish the last `store`."""
+        left_behind = self._still_waiting(self._receipt.read())
         if not left_behind.isEmpty():
             self._move(left_behind)
 
+    def _still_waiting(self, loaded: DataFrame) -> DataFrame:
+        """A new file under the name of a loaded one is not among these; it stays to be loaded."""
+        return list_files(self.spark, self.input_folder).join(loaded, list(_RECEIPT), "left_semi")
+
     def _move(self, files: DataFrame) -> None:
         moves = files.select(F.col("name").alias("source"), F.col("name").alias("target"))
         move_files(moves, self.input_folder, self.path)

@@ -88,8 +88,8 @@ class StoredTable:
     """A table at `path`, as it was when opened plus the changes made through this object.
 
     It is empty until something is written. Changes may carry a rising `batch` number. It is
-    committed together with the rows, and a change whose number is already there is passed over,
-    which makes replays harmless.
+    committed together with the rows, and a repeat of the last number is passed over, which makes
+    replays harmless. An earlier number is an error.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partitioning: Partitioning):
@@ -158,7 +158,9 @@ class StoredTable:
             return self.replace(combine(self.read(touched), new, keys), touched, batch)
 
     def _has_batch(self, batch: int | None) -> bool:
-        return batch is not None and batch <= self.last_batch
+        if batch is not None and batch < self.last_batch:
+            raise ValueError(f"{self.path} is past batch {batch}; was its job's checkpoint lost?")
+        return batch == self.last_batch
 
     def _folders_of(self, partitions: Collection[str]) -> list[str]:
         return [folder for folder in self._commit.folders if _partition(folder) in partitions]

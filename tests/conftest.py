@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +16,11 @@ _TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A zone with summer time and a half-hour offset shows any result that depends on the zone.
     "spark.sql.session.timeZone": "America/St_Johns",
-    "spark.driver.memory": "4g",
+    # These three trim the fixed cost of each query.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.memory": "8g",
     # Small inputs end before the optimising compiler would pay off.
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -55,8 +60,15 @@ def odd_data(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch) -> Iterator[None]:
+def as_if_huge(spark) -> Iterator[None]:
+    with treated_as_huge(spark):
+        yield
+
+
+@contextmanager
+def treated_as_huge(spark: SparkSession) -> Iterator[None]:
     """Take the paths meant for large inputs: nothing is broadcast, and a few rows can be hot."""
-    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 5)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, configured(spark, no_broadcast):
+        patch.setattr(skew, "LEAST_HOT_ROWS", 5)
         yield

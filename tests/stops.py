@@ -1,6 +1,7 @@
 """Stopping a job at the worst moments, as a lost machine would."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pytest
 
@@ -14,8 +15,9 @@ def stop(*_arguments, **_options) -> None:
     raise RuntimeError(STOP_MESSAGE)
 
 
-def run_with_a_stop_after_each_table[T](job: Callable[[], T]) -> T:
-    """Start `job` until it ends, stopping it right after its first commit to each table."""
+@contextmanager
+def stopping_after_each_table() -> Iterator[None]:
+    """Inside the block, stop whichever job makes the first commit to a table, right after it."""
     publish, stopped_at = StoredTable._publish, set()
 
     def publish_and_stop(table: StoredTable, commit) -> None:
@@ -26,12 +28,22 @@ def run_with_a_stop_after_each_table[T](job: Callable[[], T]) -> T:
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(StoredTable, "_publish", publish_and_stop)
-        while True:
-            try:
-                result = job()
-            except Exception as error:
-                if STOP_MESSAGE not in str(error):
-                    raise
-            else:
-                assert stopped_at, "the job committed nothing"
-                return result
+        yield
+
+
+def restart_until_done[T](job: Callable[[], T]) -> T:
+    """Start `job` again after every stop, of which there must be one at least."""
+    with pytest.raises(Exception, match=STOP_MESSAGE):
+        job()
+    while True:
+        try:
+            return job()
+        except Exception as error:
+            if STOP_MESSAGE not in str(error):
+                raise
+
+
+def run_with_a_stop_after_each_table[T](job: Callable[[], T]) -> T:
+    """`restart_until_done` while `stopping_after_each_table`."""
+    with stopping_after_each_table():
+        return restart_until_done(job)

@@ -125,6 +125,14 @@ def test_archive_keeps_both_files_of_a_reused_name(spark, tmp_path):
     assert sorted(contents(target).values()) == ["b", "new", "old", "same"]
 
 
+def test_file_replaced_during_a_run_is_not_archived(spark, tmp_path):
+    inbox, target = write_files(tmp_path / "in", {"a.csv": "a", "b.csv": "b"}), f"{tmp_path}/done"
+    loaded = list_files(spark, inbox)
+    write_files(inbox, {"b.csv": "sent again"})
+    archive.Archive(spark, inbox, target).store(loaded)
+    assert (contents(target), contents(inbox)) == ({"a.csv": "a"}, {"b.csv": "sent again"})
+
+
 def test_archive_resumes_only_the_files_that_were_loaded(spark, tmp_path, monkeypatch):
     inbox, target = write_files(tmp_path / "in", {"a.csv": "a", "b.csv": "b"}), f"{tmp_path}/done"
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=STOP_MESSAGE):

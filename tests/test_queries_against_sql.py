@@ -1,5 +1,7 @@
 """Every batch query with an exact definition returns what DuckDB makes of that definition."""
 
+from concurrent.futures import Future
+
 import pytest
 
 from spintally.kpis import sql as kpis
@@ -8,6 +10,8 @@ from spintally.plans import sql as jobs
 from spintally.registry import named_queries
 from spintally.reports import sql as reports
 from tests.compare import assert_matches_sql
+from tests.conftest import treated_as_huge
+from tests.side_by_side import work_out_cases
 
 DEFINITIONS = {
     "top_songs_daily": kpis.TOP_SONGS,
@@ -69,20 +73,39 @@ SPLIT_WHEN_HUGE = [
 ]
 
 
+def results_over(spark, request, data: str) -> dict[str, Future]:
+    return work_out_cases(request, lambda name: named_queries()[name](spark, data).toArrow())
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark, request, odd_data):
+    return results_over(spark, request, odd_data)
+
+
+@pytest.fixture(scope="module")
+def split_results(spark, request, odd_data):
+    with treated_as_huge(spark):
+        return results_over(spark, request, odd_data)
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, request, sample_data):
+    return results_over(spark, request, sample_data)
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_odd_rows(spark, odd_data, name):
-    assert_matches_sql(named_queries()[name](spark, odd_data), DEFINITIONS[name], odd_data)
+def test_odd_rows(odd_results, odd_data, name):
+    assert_matches_sql(odd_results[name].result(), DEFINITIONS[name], odd_data)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", SPLIT_WHEN_HUGE)
-def test_odd_rows_with_hot_keys_split(spark, odd_data, name):
-    assert_matches_sql(named_queries()[name](spark, odd_data), DEFINITIONS[name], odd_data)
+def test_odd_rows_with_hot_keys_split(split_results, odd_data, name):
+    assert_matches_sql(split_results[name].result(), DEFINITIONS[name], odd_data)
 
 
 @pytest.mark.parametrize("name", ["top_songs_daily", "genre_daily_kpis", "hourly_kpis"])
-def test_core_kpis_of_the_sample(spark, sample_data, name):
-    assert_matches_sql(named_queries()[name](spark, sample_data), DEFINITIONS[name], sample_data)
+def test_core_kpis_of_the_sample(sample_results, sample_data, name):
+    assert_matches_sql(sample_results[name].result(), DEFINITIONS[name], sample_data)
 
 
 def test_estimated_listeners_are_close(spark, sample_data):

@@ -60,6 +60,12 @@ def test_replayed_batch_is_passed_over_after_a_restart(table, open_table, rows):
     assert_rows(restarted.append(rows((MONDAY, 5)), batch=0).read(), [*FIRST_ROWS[:2], (None, 13)])
 
 
+def test_batches_that_start_over_are_refused_instead_of_dropped(table, rows):
+    table.append(rows((MONDAY, 4)), batch=1)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.append(rows((MONDAY, 5)), batch=0)
+
+
 def test_many_appends_are_packed_but_only_once(table, open_table, rows, monkeypatch):
     monkeypatch.setattr("spintally.sinks.table.APPENDS_PER_PACK", 2)
     first_pack = table.append(rows((MONDAY, 4)), batch=0).read(["2024-03-04"]).inputFiles()

@@ -1,6 +1,9 @@
 """Streams end with the tables of a batch over all rows, whatever the batches and stops."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -9,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from spintally.kpis import sql as kpis
 from spintally.registry import STREAMS
 from spintally.schemas import LISTENS, UPLOADED_LISTENS
-from spintally.sinks.table import read_stored
+from spintally.sinks.table import StoredTable, read_stored
 from spintally.sources.arrivals import arriving_files, arriving_listens
 from spintally.sources.tables import read_table, read_tables, stream_table
 from spintally.streaming import sql as definitions
@@ -19,7 +22,12 @@ from spintally.streaming.songs import keep_top_songs
 from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_rows, connect
 from tests.folders import contents, write_files
-from tests.stops import run_with_a_stop_after_each_table
+from tests.side_by_side import work_out_cases
+from tests.stops import (
+    restart_until_done,
+    run_with_a_stop_after_each_table,
+    stopping_after_each_table,
+)
 
 DEFINITIONS = {
     "run-charts": definitions.RUN_CHARTS,
@@ -51,26 +59,35 @@ SIDE_TABLES = {
 START = datetime(2024, 3, 1)
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_two_deliveries_with_stops_equal_one_batch(spark, odd_data, tmp_path, job):
-    keep_current, followed, looked_up = STREAMS[job]
+@pytest.fixture(scope="module")
+def final_tables(spark, request, odd_data, tmp_path_factory):
+    """Each job's table after two deliveries of shuffled rows, with stops during the second."""
+    root = tmp_path_factory.mktemp("streams")
 
-    def run():
-        stream = stream_table(spark, str(tmp_path), followed)
-        return keep_current(stream, *read_tables(spark, odd_data, *looked_up), f"{tmp_path}/job")
+    def deliver(name: str, half: int) -> Callable[[], StoredTable]:
+        keep_current, followed, looked_up = STREAMS[name]
+        rows, folder = odd_rows.tables()[followed], root / name
+        Random(1).shuffle(rows)
+        odd_rows.write_table(folder, followed, rows[half::2], str(half))
+        stream = stream_table(spark, str(folder), followed)
+        return partial(keep_current, stream, *read_tables(spark, odd_data, *looked_up), str(folder))
 
-    rows = odd_rows.tables()[followed]
-    Random(1).shuffle(rows)
-    odd_rows.write_table(tmp_path, followed, rows[::2], "first")
-    run()
-    odd_rows.write_table(tmp_path, followed, rows[1::2], "second")
-    table = run_with_a_stop_after_each_table(run)
-
-    database = connect(odd_data)
-    columns = database.sql(DEFINITIONS[job]).to_arrow_table().column_names
-    assert_matches_sql(table.read().select(*columns), DEFINITIONS[job], odd_data)
-    for name, sql in SIDE_TABLES.get(job, {}).items():
-        stored = read_stored(spark, f"{tmp_path}/job/{name}")
+    def finish(name: str) -> StoredTable:
+        first_halves[name].result()
+        return restart_until_done(deliver(name, 1))
+
+    first_halves = work_out_cases(request, lambda name: deliver(name, 0)())
+    with stopping_after_each_table():
+        return work_out_cases(request, finish)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_two_deliveries_with_stops_equal_one_batch(spark, final_tables, odd_data, name):
+    table, database = final_tables[name].result(), connect(odd_data)
+    columns = database.sql(DEFINITIONS[name]).to_arrow_table().column_names
+    assert_matches_sql(table.read().select(*columns), DEFINITIONS[name], odd_data)
+    for side, sql in SIDE_TABLES.get(name, {}).items():
+        stored = read_stored(spark, str(Path(table.path).with_name(side)))
         assert [(stored.count(),)] == database.sql(sql).fetchall()
 
 

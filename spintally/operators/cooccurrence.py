@@ -45,17 +45,15 @@ def closest_partners(contents: DataFrame, basket: Sequence[str], places: int) ->
     entries = _entries(contents, basket)
     items = materialize(_items(entries))
     coded = lookup(entries, items, ["item"])
-    ordinary = _count_pairs(coded.where(F.col("large_basket").isNull()), basket)
 
-    in_large = not_null(coded, "large_basket")
-    if in_large.isEmpty():
-        pairs = _both_ways(ordinary)
-    else:
-        ordinary = _both_ways(materialize(ordinary))
-        unfinished = _is_in_large("code") & _is_in_large("other")
-        finished = _finish_in_tiles(ordinary.where(unfinished), in_large, places)
-        pairs = ordinary.where(~unfinished).unionByName(finished)
-    pairs = materialize(pairs.where(F.col("shared") >= LEAST_SHARED))
+    enough = F.col("shared") >= LEAST_SHARED
+    unfinished = _is_in_large("code") & _is_in_large("other")
+    ordinary = _count_pairs(coded.where(F.col("large_basket").isNull()), basket)
+    counts = _both_ways(materialize(ordinary.where(enough | unfinished)))
+    pairs = counts.where(~unfinished)
+    if not items.where(_is_in_large("code")).isEmpty():
+        tiled = _finish_in_tiles(counts.where(unfinished), not_null(coded, "large_basket"), places)
+        pairs = pairs.unionByName(materialize(tiled.where(enough)))
 
     partners = items.toDF("partner", "partner_baskets", "other")
     named = lookup(lookup(pairs, items, ["code"]), partners, ["other"], skew_of=pairs)

@@ -5,6 +5,7 @@ import posixpath
 import sys
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,18 @@ class Archive:
         if not left_behind.isEmpty():
             self._move(left_behind)
 
+    def with_known_names(self, files: DataFrame) -> DataFrame:
+        """The files of a listing whose names the archive holds already."""
+        if self._receipt.is_empty:
+            return files.limit(0)
+        archive = folder_at(self.spark, self.path)
+
+        @F.pandas_udf("boolean")
+        def is_known(names: pd.Series) -> pd.Series:
+            return names.map(archive.size).notna()
+
+        return materialize(files.where(is_known("name")))
+
     def _still_waiting(self, loaded: DataFrame) -> DataFrame:
         """A new file under the name of a loaded one is not among these; it stays to be loaded."""
         return list_files(self.spark, self.input_folder).join(loaded, list(_RECEIPT), "left_semi")

@@ -66,10 +66,10 @@ def ingest_files(
     stream = arriving_listens(spark, inbox, file_format)
     process_new_rows(stream.select("*", listen_date()), folder, table.append)
 
-    reused = waiting.join(list_files(spark, archive), "name", "left_semi")
+    reused = processed.with_known_names(waiting)
     if not reused.isEmpty():
         log_problems(reused, f"{folder}/reused_names", "not read, as its name was used before")
-    processed.store(waiting.exceptAll(reused))
+    processed.store(waiting.join(reused, "name", "left_anti"))
     return table
 
 

@@ -14,7 +14,7 @@ from spintally.models.queries import AS_OF
 from spintally.reports.sql import GENRE_LISTENS
 from spintally.schemas import LISTENS, SONGS, USERS, ddl
 from tests import odd_rows
-from tests.compare import assert_rows, connect, rows_of
+from tests.compare import assert_matches_sql, assert_rows, connect, rows_of
 
 
 def standardised_sounds(data: str) -> pd.DataFrame:
@@ -94,6 +94,24 @@ def test_genres_of_held_out_tracks_are_mostly_recognised(spark, sample_data):
     assert (held_out.track_genre == held_out.predicted_genre).mean() >= 2 * commonest_share
 
 
+def test_genres_are_proposed_from_training_tracks_alone(spark):
+    def listing(number: int, track: str | None, genre: str | None, level: float) -> tuple:
+        measures = dict.fromkeys(sound.MEASURES, level)
+        return odd_rows.song(number, track, track_genre=genre, **measures)
+
+    quiet = [listing(n, f"q{n}", "folk", n / 100) for n in (1, 2, 3)]
+    loud = [listing(n, f"l{n}", "metal", 1 - n / 100) for n in (6, 7, 8)]
+    others = [
+        listing(10, "held out", "polka", 0.9),
+        listing(11, "genreless", None, 0.0),
+        listing(12, "genreless", "later listing", 0.0),
+        listing(13, "silent", None, math.nan),
+        listing(14, None, None, 0.5),
+    ]
+    found = sound.genres_from_sound(spark.createDataFrame(quiet + loud + others, ddl(SONGS)))
+    assert_rows(found, [("held out", "polka", "metal"), ("genreless", None, "folk")])
+
+
 @pytest.mark.parametrize("genre", [None, "pop"])
 def test_genre_proposal_with_next_to_nothing_to_learn_from(spark, genre):
     same = dict.fromkeys(sound.MEASURES, 0.5)
@@ -155,6 +173,16 @@ def test_churn_scores_rank_better_than_days_silent(spark, sample_data):
     assert found.churn_probability.mean() == pytest.approx(silent.mean(), abs=0.15)
 
 
+def test_churn_scores_describe_every_earlier_listener(spark, odd_data):
+    sql = f"""
+    SELECT user_id, count(*) AS past_listens,
+           (DATE '{AS_OF}' - max(listen_time)::DATE)::INT AS days_silent
+    FROM streams WHERE user_id IS NOT NULL AND listen_time < '{AS_OF}' GROUP BY user_id
+    """
+    scores = queries.listener_churn_scores(spark, odd_data)
+    assert_matches_sql(scores.drop("churn_probability"), sql, odd_data)
+
+
 def test_forecast_beats_last_week_and_the_mean(spark, sample_data):
     sql = f"""
     SELECT track_genre, date_trunc('hour', listen_time) AS hour_start, count(*) AS listens
@@ -175,7 +203,10 @@ def test_forecast_beats_last_week_and_the_mean(spark, sample_data):
     assert error(week.forecast_listens) < error(week.track_genre.map(means).fillna(0))
 
 
-@pytest.mark.parametrize("model", [queries.listener_churn_scores, queries.hourly_listen_forecast])
+@pytest.mark.parametrize(
+    "model",
+    [queries.listener_churn_scores, queries.hourly_listen_forecast, queries.track_recommendations],
+)
 def test_later_listens_do_not_leak_into_predictions(spark, odd_data, tmp_path, model):
     tables, cut_off = odd_rows.tables(), datetime.fromisoformat(AS_OF)
     tables["streams"] = [row for row in tables["streams"] if row[2] and row[2] < cut_off]

@@ -9,15 +9,22 @@ from spintally import commands
 from spintally.registry import STREAMS, named_queries, public_functions
 from spintally.session import build_session
 from spintally.sources.csv_folder import InvalidInput
+from spintally.stores import STORES
 
 logger = logging.getLogger("spintally")
 
 INVALID_INPUT_STATUS = 3
 
+_CHOICES = {
+    "file_format": ["csv", "parquet"],
+    "job": list(STREAMS),
+    "name": sorted(named_queries()),
+    "store": list(STORES),
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the `command` to call and the arguments to call it with."""
-    choices = {"job": STREAMS, "name": sorted(named_queries()), "file_format": ["csv", "parquet"]}
     parser = argparse.ArgumentParser(prog="spintally", description="Listening KPIs on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in public_functions(commands).values():
@@ -31,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
                 "--" + option.name.replace("_", "-"),
                 required=option.default is option.empty,
                 default=option.default,
-                choices=choices.get(option.name),
+                choices=_CHOICES.get(option.name),
             )
     return parser
 

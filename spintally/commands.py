@@ -14,11 +14,16 @@ from spintally.sources.arrivals import arriving_listens
 from spintally.sources.export_files import read_newest_export
 from spintally.sources.landing_folder import read_landing_folder
 from spintally.sources.tables import read_table, read_tables, stream_table
-from spintally.stores import genre_kpi_table, hourly_kpi_table, song_kpi_table
+from spintally.stores import STORES, genre_kpi_table, hourly_kpi_table, song_kpi_table
 from spintally.streaming import ingest
 from spintally.workspace import materialize
 
 
+def import_table(spark: SparkSession, store: str, data: str, table: str) -> None:
+    """Start a KPI table from the Parquet copy of an existing one in a data folder."""
+    STORES[store](spark, table).overwrite(read_table(spark, data, store))
+
+
 def export_top_songs(spark: SparkSession, streams: str, songs: str, export: str) -> None:
     """Write each day's top songs from the stream and song CSV folders to a CSV folder."""
     song_run.export_top_songs(spark, streams, songs, export)
@@ -66,6 +71,11 @@ def run_daily_kpis(
         changed.show(changed.count())
 
 
+def register_drops(spark: SparkSession, landing: str, data: str) -> None:
+    """Add the new files of a landing folder to the `landing_files` table of a data folder."""
+    deliveries.register_new_files(spark, landing, data)
+
+
 def load_drops(spark: SparkSession, landing: str, genre_table: str, hourly_table: str) -> None:
     """Store the genre and hourly KPIs of each valid drop of a landing folder; log the others."""
     files = materialize(read_landing_folder(spark, landing))

@@ -102,6 +102,7 @@ def _propagate(
     sender, receiver = ["source", "shard"], ["id", "shards"]
     tasks = shuffle_tasks(links.sparkSession)
     if fits_broadcast(scores):
+        tasks = min(tasks, links.sparkSession.sparkContext.defaultParallelism)
         how, links = "broadcast", links.repartition(tasks, *receiver).sortWithinPartitions("source")
     else:
         how, links = "shuffle_hash", links.repartition(tasks, *sender).sortWithinPartitions("id")

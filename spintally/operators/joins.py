@@ -45,7 +45,7 @@ def lookup(
     A dimension under the session's broadcast threshold is broadcast, so the facts stay where
     they are. Above it, the facts of hot keys are salted over all tasks, and only the dimension
     rows of those keys are copied. Adaptive execution alone would not do: it splits no join whose
-    other side is an aggregate.
+    other side is aggregated by the same key.
 
     `skew_of` names a cheaper DataFrame with the same hot keys, for facts that are a join.
     """

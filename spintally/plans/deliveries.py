@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally import schemas
+from spintally.files.hadoop import HadoopFiles
 from spintally.kpis.genres import genre_kpis
 from spintally.kpis.hours import hourly_kpis
 from spintally.landing.listing import source_readiness
@@ -23,6 +24,7 @@ from spintally.sinks.archive import move_files
 from spintally.sinks.problem_log import log_problems
 from spintally.sinks.table import StoredTable, by_month
 from spintally.sources.landing_folder import read_landing_folder
+from spintally.sources.tables import read_table, table_path
 from spintally.stores import landed_listen_table
 from spintally.workspace import materialize
 
@@ -51,6 +53,15 @@ _QUARANTINED_RECORDS: Schema = {
 }
 
 
+def register_new_files(spark: SparkSession, landing_folder: str, data_dir: str) -> None:
+    """Append to a data folder's `landing_files` the unarchived files whose paths it lacks."""
+    path = table_path(data_dir, "landing_files")
+    new = read_landing_folder(spark, landing_folder).where(~F.col("path").contains(ARCHIVE_FOLDER))
+    if HadoopFiles(spark, path).exists(path):
+        new = new.join(read_table(spark, data_dir, "landing_files"), "path", "left_anti")
+    new.write.mode("append").parquet(path)
+
+
 def validate_drops(files: DataFrame, log_folder: str) -> DataFrame:
     """Decide for each drop whether its KPI run may start, and log every invalid file."""
     report = materialize(file_report(files))

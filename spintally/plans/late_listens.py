@@ -64,9 +64,7 @@ def add_uploads(listens: DataFrame, table: StoredTable) -> StoredTable:
 
 def _add_to_totals(stored: DataFrame, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
     listens = F.coalesce("total_listens", F.lit(0)) + F.col("added_listens")
-    # Spark would give up a decimal place to make room for a carry in a sum of two decimal(38,10).
-    stored_time = F.coalesce("total_listening_time", F.lit(0)).cast("decimal(37,10)")
-    time = stored_time + F.col("added_time").cast("decimal(37,10)")
+    time = _add_decimals(F.coalesce("total_listening_time", F.lit(0)), F.col("added_time"))
     figures = {
         "total_listens": listens,
         "total_listening_time": time,
@@ -81,6 +79,12 @@ def _add_to_totals(stored: DataFrame, additions: DataFrame, keys: Sequence[str])
     )
 
 
+def _add_decimals(first: Column, second: Column) -> Column:
+    """In a plain sum of two decimal(38,10), Spark gives up a decimal place for a carry."""
+    exact = first.try_cast("decimal(37,10)") + second.try_cast("decimal(37,10)")
+    return F.coalesce(exact, (first + second).cast("decimal(38,10)"))
+
+
 def daily_song_table(spark: SparkSession, path: str) -> StoredTable:
     """Listens and exact listeners per track and day, as `backfill` maintains them."""
     return StoredTable(spark, path, _DAILY_SONGS, by_day("report_date"))

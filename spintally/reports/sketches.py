@@ -7,7 +7,8 @@ from spintally.dimensions import track_genres
 from spintally.functions.times import epoch_seconds, listen_date, week_start
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
-from spintally.schemas import LISTENS, Schema
+from spintally.operators.merges import replace_by_key
+from spintally.schemas import GENRE_KEY, LISTENS, Schema
 from spintally.sinks.table import StoredTable, by_month
 
 # 2**14 buckets or hashes per summary: a standard error of 0.8%.
@@ -35,7 +36,10 @@ _GENRE_SUMMARIES: Schema = {
 
 
 def store_genre_summaries(listens: DataFrame, songs: DataFrame, path: str) -> StoredTable:
-    """Store each genre's listens and a HyperLogLog summary of its listeners, per day."""
+    """Store each genre's listens and a HyperLogLog summary of its listeners, per day.
+
+    `listens` must hold whole days. The stored summaries of other days stay.
+    """
     plays = not_null(listens, *LISTENS).select("user_id", "track_id", listen_date())
     summaries = (
         lookup(plays, track_genres(songs), ["track_id"])
@@ -46,7 +50,7 @@ def store_genre_summaries(listens: DataFrame, songs: DataFrame, path: str) -> St
         )
     )
     table = StoredTable(listens.sparkSession, path, _GENRE_SUMMARIES, by_month("listen_date"))
-    return table.overwrite(summaries)
+    return table.merge(summaries, GENRE_KEY, replace_by_key)
 
 
 def genre_reach(summaries: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ class CsvFolder:
     def _layouts(self) -> dict[tuple[Header, str | None], list[str]]:
         """File names by their header and the error, if any, met in reading it."""
         layouts = defaultdict(list)
-        for name, line, error in _first_lines(self._used, folder_at(self.spark, self._root)):
-            layouts[tuple(next(csv.reader([line]))), error].append(name)
+        for name, header, error in _headers(self._used, folder_at(self.spark, self._root)):
+            layouts[tuple(header), error].append(name)
         return layouts
 
     def _scan(self, header: Header, names: list[str]) -> DataFrame:
@@ -117,24 +117,24 @@ def _containing_folder(spark: SparkSession, path: str) -> str:
     return (posixpath.dirname(path) or ".") if is_file else path
 
 
-def _first_lines(files: DataFrame, folder: Folder) -> list[tuple[str, str, str | None]]:
-    """Each file's name with its first non-empty line, or the error that kept it from being read."""
+def _headers(files: DataFrame, folder: Folder) -> list[tuple[str, list[str], str | None]]:
+    """Each file's name with its column names, or with the error that kept them from being read."""
 
-    def peek(name: str) -> tuple[str, str, str | None]:
+    def peek(name: str) -> tuple[str, list[str], str | None]:
         try:
-            with io.TextIOWrapper(folder.open(name), encoding="utf-8-sig") as text:
-                return name, next((line for line in text if line != "\n"), ""), None
-        except (OSError, UnicodeDecodeError) as error:
-            return name, "", f"unreadable ({error})"
+            with io.TextIOWrapper(folder.open(name), encoding="utf-8-sig", newline="") as text:
+                return name, next(filter(None, csv.reader(text)), []), None
+        except (OSError, UnicodeDecodeError, csv.Error) as error:
+            return name, [], f"unreadable ({error})"
 
     def peek_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(map(peek, batch["name"]), columns=["name", "line", "error"])
+            yield pd.DataFrame(map(peek, batch["name"]), columns=["name", "header", "error"])
 
     some = files.take(FEW_FILES + 1)
     if len(some) <= FEW_FILES:
         return [peek(file.name) for file in some]
-    return files.mapInPandas(peek_all, "name string, line string, error string").collect()
+    return files.mapInPandas(peek_all, "name string, header array<string>, error string").collect()
 
 
 def _typed(name: str, kind: str, strict: bool) -> Column:

@@ -19,9 +19,14 @@ TABLES: Mapping[str, schemas.Schema] = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, whether it is a single file or a folder of files."""
-    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -32,4 +37,4 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream of its files."""
     # The braces make the path a pattern, which the file source also accepts for a single file.
-    return arriving_files(spark, f"{data_dir}/{{{name}}}.parquet", TABLES[name])
+    return arriving_files(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name])

@@ -30,3 +30,11 @@ def landed_listen_table(spark: SparkSession, path: str) -> StoredTable:
     """Typed listens with the file and position that they came from, stored by day."""
     schema = {"path": "string", "record_no": "bigint", **LISTENS}
     return StoredTable(spark, path, schema, by_day_of("listen_time"))
+
+
+# The KPI tables by the names that their copies have in a data folder.
+STORES = {
+    "song_kpi_store": song_kpi_table,
+    "genre_kpi_store": genre_kpi_table,
+    "hourly_kpi_store": hourly_kpi_table,
+}

@@ -2,14 +2,13 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
-from spintally.operators import skew
-from spintally.session import SETTINGS, configured
+from spintally.session import SETTINGS
 from tests import odd_rows
+from tests.huge import treated_as_huge
 
 _TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -63,12 +62,3 @@ def odd_data(tmp_path_factory) -> str:
 def as_if_huge(spark) -> Iterator[None]:
     with treated_as_huge(spark):
         yield
-
-
-@contextmanager
-def treated_as_huge(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for large inputs: nothing is broadcast, and a few rows can be hot."""
-    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with pytest.MonkeyPatch.context() as patch, configured(spark, no_broadcast):
-        patch.setattr(skew, "LEAST_HOT_ROWS", 5)
-        yield

@@ -3,7 +3,9 @@
 import pytest
 
 from spintally import cli
+from spintally.plans.sql import UPLOADS_ADDED
 from spintally.sinks.table import read_stored
+from spintally.sources.tables import read_table
 from spintally.streaming.sql import DISTINCT_LISTENS
 from tests.compare import assert_matches_sql, assert_rows
 from tests.folders import contents, write_files
@@ -76,6 +78,31 @@ def test_drops_are_loaded_and_archived(spark, run, tmp_path):
     assert list(contents(landing, "streams/*")) == ["drop-8/streams/1.csv"]
 
 
+def test_each_landed_file_is_registered_once(spark, run, tmp_path):
+    for name in ("drop-1/songs/a.csv", "drop-1/users/b.csv"):
+        landing = write_files(tmp_path / "landing", {name: name[-5]})
+        assert run("register-drops", landing=landing, data=tmp_path) == 0
+    files = read_table(spark, str(tmp_path), "landing_files")
+    assert_rows(files.select("dataset", "body"), [("songs", "a"), ("users", "b")])
+
+
+def test_uploads_are_added_to_an_imported_table(spark, run, odd_data, tmp_path):
+    assert run("import-table", store="song_kpi_store", data=odd_data, table=tmp_path) == 0
+    assert run("add-uploads", data=odd_data, table=tmp_path) == 0
+    totals = read_stored(spark, str(tmp_path)).drop("unique_users", "avg_listening_time_per_user")
+    sql = f"SELECT * EXCLUDE (avg_listening_time_per_user) FROM ({UPLOADS_ADDED})"
+    assert_matches_sql(totals, sql, odd_data)
+
+
+@pytest.mark.parametrize(
+    ("command", "options"),
+    [("replace-song-kpis", {}), ("publish-listens", {}), ("backfill", {"since": "2024-03-31"})],
+)
+def test_jobs_over_a_data_folder_fill_a_new_table(spark, run, odd_data, tmp_path, command, options):
+    assert run(command, data=odd_data, table=tmp_path, **options) == 0
+    assert not read_stored(spark, str(tmp_path)).isEmpty()
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert cli.main(["list-queries"]) == 0
     assert "The five most played genres of each day." in capsys.readouterr().out

@@ -50,12 +50,14 @@ def test_single_file_is_read_without_its_neighbours(spark, tmp_path):
 def test_every_faulty_file_is_reported(spark, tmp_path, monkeypatch, few_files):
     monkeypatch.setattr(csv_folder, "FEW_FILES", few_files)
     files = {"good.csv": HEADER, "narrow.csv": "USER_ID,track_id\n", "zero.csv": ""}
+    files["blob.csv"] = "x" * 200_000
     (tmp_path / "binary.csv").write_bytes(b"\xff\xfe\xfa")
     folder = CsvFolder(spark, write_files(tmp_path, files), LISTENS)
     with pytest.raises(InvalidInput) as raised:
         folder.read()
-    unreadable, narrow, zero = raised.value.problems
-    assert unreadable.startswith(f"{tmp_path}/binary.csv: unreadable")
+    binary, blob, narrow, zero = raised.value.problems
+    assert binary.startswith(f"{tmp_path}/binary.csv: unreadable")
+    assert blob.startswith(f"{tmp_path}/blob.csv: unreadable")
     assert narrow == f"{tmp_path}/narrow.csv: missing columns listen_time,user_id"
     assert zero == f"{tmp_path}/zero.csv: empty"
 

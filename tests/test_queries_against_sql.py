@@ -10,7 +10,7 @@ from spintally.plans import sql as jobs
 from spintally.registry import named_queries
 from spintally.reports import sql as reports
 from tests.compare import assert_matches_sql
-from tests.conftest import treated_as_huge
+from tests.huge import treated_as_huge
 from tests.side_by_side import work_out_cases
 
 DEFINITIONS = {

@@ -22,7 +22,7 @@ from spintally.session import concurrently
 from spintally.sinks.table import StoredTable, by_day, by_day_of, by_month
 from spintally.stores import genre_kpi_table, hourly_kpi_table
 from spintally.streaming.runner import process_new_rows
-from spintally.workspace import cached
+from spintally.workspace import cached, materialize
 
 WINDOW_SECONDS = 60 * 60
 SLIDE_SECONDS = 15 * 60
@@ -82,8 +82,12 @@ def _with_total(counts: DataFrame, ledger: StoredTable) -> DataFrame:
 
     The ledger must not hold the batch yet, so a job appends to it only once its sums are stored.
     """
+    if ledger.is_empty:
+        return counts.withColumn("total", F.col("listens"))
+    # A plan that uses cached rows twice can miss the cache and compute the batch again.
+    counts = materialize(counts)
     keys = [name for name in ledger.schema if name != "listens"]
-    stored = ledger.read(ledger.partitions_met_by(counts))
+    stored = ledger.read(ledger.partitions_of(counts))
     earlier = (
         join_on(stored, counts.select(*keys), keys, "left_semi", match_nulls=True)
         .groupBy(*keys)

@@ -1,10 +1,11 @@
 """Scoring documents for toxicity with a factorization machine over their hashed terms.
 
-The terms of a text are its distinct words and word stems. The machine learns a weight for each
-and an interaction for each pair, so it can tell an insult aimed at a group from the same words
-apart. Only the text is ever an input.
+The terms of a text say which words and word stems it has, and which of them it has often. The
+machine learns a weight for each term and an interaction for each pair, so it can tell an insult
+aimed at a group from the same words apart. Only the text is ever an input.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.llm import arrays, factorization
-from spintally.llm.corpus import doc_id, of_texts
+from spintally.llm.blocks import map_batches
+from spintally.llm.corpus import doc_id, of_texts, regrouped, text_bytes
 from spintally.llm.factorization import Machine, Rows
 from spintally.llm.steps import store
 from spintally.llm.words import AT_PUNCTUATION, split_words
@@ -26,9 +28,21 @@ TELLING_TERMS = 1_024
 COMMON_TERMS = 512
 THRESHOLD = 0.5
 
-_STEM_BYTES = (4, 6)
-_TRAINING_STEPS = 1_500
-_LEAST_SCALE = 0.1
+_STEM_BYTES = (4, 5, 6, 7)
+
+# A word or stem is one term for each of these shares of a text's words that it reaches. Texts
+# count as a little longer than they are, as one word in a short text says little.
+_SHARE_LEVELS = (0, 1 / 400, 1 / 150, 1 / 60)
+_LEVEL_BITS = 2
+_PRIOR_WORDS = 50
+
+_FULL_EVIDENCE = 2
+_LARGEST_SCALE = 2
+_TRAINING_STEPS = 1_000
+_COUNTED_BYTES = 2**20
+
+_CLASSES = ("good", "bad")
+_COUNTS = pa.schema(dict.fromkeys(["term", *_CLASSES], pa.int64()))
 
 
 class ToxicityModel(NamedTuple):
@@ -51,7 +65,7 @@ def fit_toxicity(
     """
     examples = _examples(docs, labels, max_examples)
     terms, scales = _vocabulary(examples)
-    features = of_texts(lambda texts: arrays.list_values(*_features(terms, texts)), "array<int>")
+    features = of_texts(lambda texts: arrays.list_values(*_features(terms, texts)), "array<short>")
     table = examples.select("doc_id", "toxic", features.alias("features")).toArrow()
     table = table.sort_by("doc_id")
     sizes = pc.list_value_length(table["features"]).to_numpy()
@@ -86,14 +100,11 @@ def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     Evidence is a lower confidence bound of the log ratio of a term's shares in the two classes.
     It keeps the many rare words of a few toxic texts from being learned by heart.
     """
-    terms = examples.select("toxic", F.explode(of_texts(_distinct_terms, "array<bigint>")))
-    counts = store(
-        terms.groupBy(F.col("col").alias("term")).agg(
-            F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
-        )
-    )
-    all_bad, all_good = (total or 1 for total in counts.agg(F.sum("bad"), F.sum("good")).first())
-    bad, good = F.col("bad") + 0.5, F.col("good") + 0.5
+    texts = examples.select("toxic", text_bytes().alias("text"))
+    by_term = map_batches(_count_terms, texts, _COUNTS).groupBy("term")
+    counts = store(by_term.agg(*(F.sum(name).alias(name) for name in _CLASSES)))
+    all_good, all_bad = (total or 1 for total in counts.agg(*map(F.sum, _CLASSES)).first())
+    good, bad = (F.col(name) + 0.5 for name in _CLASSES)
     evidence = F.log(bad / good * (all_good / all_bad)) - 2 * F.sqrt(1 / bad + 1 / good)
     counts = counts.withColumn("evidence", F.when(F.col("bad") > 1, evidence).otherwise(0))
     telling = counts.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "term")
@@ -104,37 +115,45 @@ def _vocabulary(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _scales(evidence: np.ndarray) -> np.ndarray:
-    return _LEAST_SCALE + (evidence.clip(0) / 4) ** 2
+    """Evidence is measured against the best; where no term tells much alone, all are alike."""
+    shortfall = min(evidence.max(initial=0), _FULL_EVIDENCE) - evidence.clip(0)
+    return _LARGEST_SCALE * np.exp(-2 * shortfall.clip(0))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of each occurrence of a term."""
+def _terms(texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number with each of its terms. `among` spares the work on most other terms."""
     words = split_words(texts, AT_PUNCTUATION)
     owner = arrays.owners_of(words.counts)
     owners, hashes = [owner], [words.hashes()]
     for size in _STEM_BYTES:
-        long_enough = words.lengths >= size
+        long_enough = np.flatnonzero(words.lengths >= size)
         owners.append(owner[long_enough])
         hashes.append(arrays.mix(words.stems(size)[long_enough]))
-    return np.concatenate(owners), np.concatenate(hashes).view(np.int64)
-
+    owners, hashes = np.concatenate(owners), np.concatenate(hashes).view(np.int64) >> _LEVEL_BITS
+    if among is not None:
+        wanted = np.flatnonzero(pc.is_in(hashes, pa.array(among >> _LEVEL_BITS)))
+        owners, hashes = owners[wanted], hashes[wanted]
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    owners, hashes = _terms(texts)
     coded = pa.array(hashes).dictionary_encode()
-    rows = _distinct_rows(owners, coded.indices.to_numpy(), len(texts))
-    return arrays.list_values(coded.dictionary.take(rows.features), rows.offsets)
+    pairs, counts = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
+    owners, hashes = pairs >> 32, coded.dictionary.to_numpy()[pairs & 2**32 - 1]
+    shares = counts / (words.counts[owners] + _PRIOR_WORDS)
+    places, levels = np.nonzero(shares[:, None] >= _SHARE_LEVELS)
+    return owners[places], hashes[places] << _LEVEL_BITS | levels
 
 
-def _features(terms: np.ndarray, texts: pa.Array) -> Rows:
-    owners, hashes = _terms(texts)
-    numbers = pc.index_in(hashes, pa.array(terms)).fill_null(-1).to_numpy()
-    return _distinct_rows(owners[numbers >= 0], numbers[numbers >= 0], len(texts))
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    for batch in regrouped(batches, _COUNTED_BYTES):
+        owners, terms = _terms(batch["text"])
+        coded, toxic = pa.array(terms).dictionary_encode(), batch["toxic"].to_numpy()[owners]
+        counts = [np.bincount(coded.indices, weights) for weights in (1 - toxic, toxic)]
+        yield pa.table([coded.dictionary, *counts], schema=_COUNTS)
 
 
-def _distinct_rows(owners: np.ndarray, numbers: np.ndarray, count: int) -> Rows:
-    pairs = arrays.distinct(owners << 32 | numbers)
-    return Rows(pairs.astype(np.int32), np.searchsorted(pairs, np.arange(count + 1) << 32))
+def _features(vocabulary: np.ndarray, texts: pa.Array) -> Rows:
+    owners, terms = _terms(texts, among=vocabulary)
+    known, numbers = arrays.find(vocabulary, terms)
+    return Rows(numbers.astype(np.int16), np.searchsorted(owners[known], np.arange(len(texts) + 1)))
 
 
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:

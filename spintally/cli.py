@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from spintally import commands
+from spintally.plans.inputs import Reading
 from spintally.registry import STREAMS, named_queries, public_functions
 from spintally.session import build_session
 from spintally.sources.csv_folder import InvalidInput
@@ -22,6 +23,11 @@ _CHOICES = {
     "store": list(STORES),
 }
 
+_READING_SWITCHES = {
+    "tolerant": "log and skip records that are too wide, and read values that do not fit as null",
+    "keep_empty_text": "read a quoted empty field as empty text instead of null",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the `command` to call and the arguments to call it with."""
@@ -32,24 +38,33 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subparsers.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for option in inspect.signature(command).parameters.values():
-            if option.name == "spark":
-                continue
-            subparser.add_argument(
-                "--" + option.name.replace("_", "-"),
-                required=option.default is option.empty,
-                default=option.default,
-                choices=_CHOICES.get(option.name),
-            )
+            if option.name == "reading":
+                for switch, meaning in _READING_SWITCHES.items():
+                    subparser.add_argument(_flag(switch), action="store_true", help=meaning)
+            elif option.name != "spark":
+                subparser.add_argument(
+                    _flag(option.name),
+                    required=option.default is option.empty,
+                    default=option.default,
+                    choices=_CHOICES.get(option.name),
+                )
     return parser
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Invalid input has a status of its own."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    if "spark" in inspect.signature(command).parameters:
+    parameters = inspect.signature(command).parameters
+    if "reading" in parameters:
+        arguments["reading"] = Reading(**{name: arguments.pop(name) for name in _READING_SWITCHES})
+    if "spark" in parameters:
         arguments["spark"] = build_session(f"spintally {command.__name__}")
     try:
         command(**arguments)

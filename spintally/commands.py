@@ -1,16 +1,17 @@
 """The jobs as a scheduler starts them.
 
-Each public function is a subcommand, and each of its parameters but `spark` an option.
+Each public function is a subcommand, and each of its parameters but `spark` an option. A
+`reading` becomes a switch for each of its fields.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.plans import daily_run, deliveries, late_listens, publishing, song_loads, song_run
-from spintally.plans.inputs import InputFolders
+from spintally.plans.inputs import InputFolders, Reading
 from spintally.registry import STREAMS, named_queries
 from spintally.sinks.csv_export import export_csv
 from spintally.sinks.table import read_stored
-from spintally.sources.arrivals import arriving_listens
+from spintally.sources.arrivals import arriving_uploads
 from spintally.sources.export_files import read_newest_export
 from spintally.sources.landing_folder import read_landing_folder
 from spintally.sources.tables import read_table, read_tables, stream_table
@@ -24,9 +25,11 @@ def import_table(spark: SparkSession, store: str, data: str, table: str) -> None
     STORES[store](spark, table).overwrite(read_table(spark, data, store))
 
 
-def export_top_songs(spark: SparkSession, streams: str, songs: str, export: str) -> None:
+def export_top_songs(
+    spark: SparkSession, streams: str, songs: str, export: str, reading: Reading
+) -> None:
     """Write each day's top songs from the stream and song CSV folders to a CSV folder."""
-    song_run.export_top_songs(spark, streams, songs, export)
+    song_run.export_top_songs(spark, streams, songs, export, reading)
 
 
 def load_song_kpis(spark: SparkSession, exports: str, table: str) -> None:
@@ -35,23 +38,34 @@ def load_song_kpis(spark: SparkSession, exports: str, table: str) -> None:
 
 
 def run_song_kpis(
-    spark: SparkSession, streams: str, songs: str, users: str, export: str, table: str, archive: str
+    spark: SparkSession,
+    streams: str,
+    songs: str,
+    users: str,
+    export: str,
+    table: str,
+    archive: str,
+    reading: Reading,
 ) -> None:
     """Check the sources, export the top songs, upsert them and archive the stream files."""
     folders = InputFolders(streams, songs, users)
-    song_run.run_song_kpis(spark, folders, export, song_kpi_table(spark, table), archive)
+    song_run.run_song_kpis(spark, folders, export, song_kpi_table(spark, table), archive, reading)
 
 
-def load_genre_kpis(spark: SparkSession, streams: str, songs: str, users: str, table: str) -> None:
+def load_genre_kpis(
+    spark: SparkSession, streams: str, songs: str, users: str, table: str, reading: Reading
+) -> None:
     """Validate the CSV folders and replace their daily genre KPIs in the genre table."""
     folders = InputFolders(streams, songs, users)
-    daily_run.load_genre_kpis(spark, folders, genre_kpi_table(spark, table))
+    daily_run.load_genre_kpis(spark, folders, genre_kpi_table(spark, table), reading)
 
 
-def load_hourly_kpis(spark: SparkSession, streams: str, songs: str, users: str, table: str) -> None:
+def load_hourly_kpis(
+    spark: SparkSession, streams: str, songs: str, users: str, table: str, reading: Reading
+) -> None:
     """Validate the CSV folders and replace their hourly KPIs in the hourly table."""
     folders = InputFolders(streams, songs, users)
-    daily_run.load_hourly_kpis(spark, folders, hourly_kpi_table(spark, table))
+    daily_run.load_hourly_kpis(spark, folders, hourly_kpi_table(spark, table), reading)
 
 
 def run_daily_kpis(
@@ -62,10 +76,12 @@ def run_daily_kpis(
     genre_table: str,
     hourly_table: str,
     archive: str,
+    reading: Reading,
 ) -> None:
     """Validate, load the genre and hourly tables, archive the stream files and show the changes."""
     tables = genre_kpi_table(spark, genre_table), hourly_kpi_table(spark, hourly_table)
-    changes = daily_run.run_daily_kpis(spark, InputFolders(streams, songs, users), *tables, archive)
+    folders = InputFolders(streams, songs, users)
+    changes = daily_run.run_daily_kpis(spark, folders, *tables, archive, reading)
     if changes is not None:
         changed = changes.where("rows_inserted > 0").orderBy("table_name", "listen_date")
         changed.show(changed.count())
@@ -90,8 +106,8 @@ def archive_drops(spark: SparkSession, landing: str) -> None:
 
 def replace_song_kpis(spark: SparkSession, data: str, table: str) -> None:
     """Load each faultless export in a data folder by delete-then-insert; log the others."""
-    replaced = song_kpi_table(spark, table, song_loads.REPLACED_SONG_KPIS)
-    song_loads.replace_from_exports(read_table(spark, data, "kpi_exports"), replaced)
+    exports = read_table(spark, data, "kpi_exports")
+    song_loads.replace_from_exports(exports, song_kpi_table(spark, table))
 
 
 def add_uploads(spark: SparkSession, data: str, table: str) -> None:
@@ -123,7 +139,10 @@ def stream(spark: SparkSession, job: str, data: str, folder: str, inbox: str = "
     keep_current, followed, looked_up = STREAMS[job]
     if inbox and followed != "streams":
         raise ValueError(f"{job} follows {followed}, not an inbox of listens")
-    rows = arriving_listens(spark, inbox, "csv") if inbox else stream_table(spark, data, followed)
+    if inbox:
+        rows = arriving_uploads(spark, inbox, f"{folder}/uploads")
+    else:
+        rows = stream_table(spark, data, followed)
     keep_current(rows, *read_tables(spark, data, *looked_up), folder)
 
 

@@ -5,21 +5,33 @@ module travels with the tasks that use it, so executors need not have the packag
 """
 
 import posixpath
+import re
 import sys
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spintally.files.hadoop import HadoopFiles
+from spintally.schemas import Schema, ddl
+from spintally.workspace import materialize, measured
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LISTED_FILES: Schema = {"name": "string", "size_bytes": "bigint", "modified_ns": "bigint"}
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LISTING = pa.schema({"name": pa.string(), "size_bytes": pa.int64(), "modified_ns": pa.int64()})
+_WRITERS_OWN = re.compile(r"(^|/)(_temporary(/|$)|\.[^/]+\.crc$)")
+
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 2**20
+_BYTES_PER_TASK = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -59,27 +71,79 @@ def folder_at(spark: SparkSession, path: str) -> Folder:
     return Folder(system, root.rstrip("/"))
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> DataFrame:
-    """The `name`, `size_bytes` and `modified_ns` of the files now below `path`, at any depth.
+@dataclass(frozen=True)
+class Listing:
+    """The `files` that lay below `path`, named relative to `folder`, with their count and size.
 
-    The result is fixed: files that land later never join it. A missing folder has no files, and a
-    file lists itself. As in Spark's readers, names that start with `_` or `.` are not data.
+    It is fixed: files that land later never join it. If other files with content lay there too,
+    they are `passed_over`.
     """
-    folder = folder_at(spark, path)
-    itself = folder.system.get_file_info(folder.root)
-    if itself.is_file:
-        entries = {itself.base_name: itself}
-    else:
-        below = fs.FileSelector(folder.root, allow_not_found=True, recursive=True)
-        found = folder.system.get_file_info(below)
-        entries = {entry.path.removeprefix(f"{folder.root}/"): entry for entry in found}
-    files = [
-        {"name": name, "size_bytes": entry.size, "modified_ns": entry.mtime_ns}
-        for name, entry in entries.items()
-        if entry.is_file and name.endswith(suffix) and not _is_hidden(name)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(files, _LISTING))
 
+    path: str
+    folder: Folder
+    files: DataFrame
+    count: int
+    size_bytes: int
+    passed_over: DataFrame | None
+
+    def narrowed(self, files: DataFrame) -> "Listing":
+        """The listing of just some of its files."""
+        files = materialize(files)
+        count, size_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
+        return replace(self, files=files, count=count, size_bytes=size_bytes or 0)
 
-def _is_hidden(name: str) -> bool:
-    return any(part.startswith(("_", ".")) for part in name.split("/"))
+    def tasks(self, least_bytes: int) -> int:
+        """How many tasks should read the files: one per core if each gets `least_bytes`."""
+        work = self.size_bytes + self.count * _OPENING_BYTES
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        return max(min(work // least_bytes + 1, cores), work // _BYTES_PER_TASK)
+
+
+def list_files(spark: SparkSession, path: str, wanted: Column | None = None) -> Listing:
+    """The files now below `path`, at any depth and of any name, or those that are `wanted`.
+
+    Only a writer's own `_temporary` folder and checksum files are no files here. A missing folder
+    has none, and a file lists itself. One task lists the folder, all share its subfolders, and the
+    result stays in the shared folder.
+    """
+    place = folder_at(spark, path)
+    parent, name = posixpath.split(place.root)
+    is_file = place.system.get_file_info(place.root).is_file
+    folder = replace(place, root=parent) if is_file else place
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _entries(folder, [folder.path(name)] if is_file else _below(folder.root))
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_null()
+            for subfolder in batch["name"].filter(batch["size_bytes"].is_null()).to_pylist():
+                yield _entries(folder, _below(folder.path(subfolder), recursive=True)).drop_null()
+
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, ddl(LISTED_FILES))
+    task = F.when(F.col("size_bytes").isNull(), F.col("name"))
+    found = top.repartition(spark.sparkContext.defaultParallelism, task)
+    wanted = F.lit(True) if wanted is None else wanted
+    unwanted = ~wanted & (F.col("size_bytes") > 0)
+    files, (count, size_bytes, others) = measured(
+        found.mapInArrow(descend, top.schema),
+        F.count_if(wanted),
+        F.sum(F.when(wanted, F.col("size_bytes"))),
+        F.count_if(unwanted),
+    )
+    passed_over = files.where(unwanted) if others else None
+    return Listing(path, folder, files.where(wanted), count, size_bytes or 0, passed_over)
+
+
+def _below(path: str, recursive: bool = False) -> fs.FileSelector:
+    return fs.FileSelector(path, allow_not_found=True, recursive=recursive)
+
+
+def _entries(folder: Folder, where: fs.FileSelector | list[str]) -> pa.RecordBatch:
+    """Files, and folders, which have no size."""
+    entries = [
+        {"name": name, "size_bytes": entry.size, "modified_ns": entry.mtime_ns}
+        for entry in folder.system.get_file_info(where)
+        if not _WRITERS_OWN.search(name := entry.path.removeprefix(f"{folder.root}/"))
+    ]
+    return pa.RecordBatch.from_pylist(entries, _LISTING)

@@ -2,7 +2,8 @@
 
 An export is the rows that share an `exported_at`. A row is good if its two key fields are not
 empty and its four figures fit the table's types; spaces around a number are ignored. Keys are
-compared as exact text.
+compared as exact text. With `empty_keys`, for an export that tells it from null, empty text is a
+key like any other.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,16 +24,16 @@ def newest_export(exports: DataFrame) -> DataFrame:
     return exports.where(F.col("exported_at") == F.lit(newest).cast("timestamp_ntz"))
 
 
-def good_rows(exports: DataFrame) -> DataFrame:
+def good_rows(exports: DataFrame, empty_keys: bool = False) -> DataFrame:
     """The good rows, typed, without the song details that the table does not hold."""
     unloaded = [name for name in TOP_SONGS if name not in _LOADED]
-    typed = exports.drop(*unloaded).withColumns({name: _typed(name) for name in _LOADED})
-    return not_null(typed, *_LOADED)
+    typed = {name: _typed(name, empty_keys) for name in _LOADED}
+    return not_null(exports.drop(*unloaded).withColumns(typed), *_LOADED)
 
 
-def rejected_rows(exports: DataFrame) -> DataFrame:
+def rejected_rows(exports: DataFrame, empty_keys: bool = False) -> DataFrame:
     """The other rows, unchanged, with their first field at fault and the number of `bad_fields`."""
-    faults = F.array_compact(F.array(*(_fault(name) for name in _LOADED)))
+    faults = F.array_compact(F.array(*(_fault(name, empty_keys) for name in _LOADED)))
     return (
         exports.withColumn("faults", faults)
         .where(F.size("faults") > 0)
@@ -74,16 +75,16 @@ def change_log(exports: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _typed(name: str) -> Column:
+def _typed(name: str, empty_keys: bool) -> Column:
     """A field as the table holds it; null if it is at fault."""
     if name in SONG_KEY:
-        return F.nullif(F.col(name), F.lit(""))
+        return F.col(name) if empty_keys else F.nullif(F.col(name), F.lit(""))
     return parse(F.trim(name), SONG_KPI_STORE[name])
 
 
-def _fault(name: str) -> Column:
+def _fault(name: str, empty_keys: bool) -> Column:
     reason = F.when(F.col(name) != "", "malformed").otherwise("missing")
     fault = F.struct(
         F.lit(name).alias("bad_column"), F.col(name).alias("bad_value"), reason.alias("reason")
     )
-    return F.when(_typed(name).isNull(), fault)
+    return F.when(_typed(name, empty_keys).isNull(), fault)

@@ -6,34 +6,52 @@ its table as it was, and any job here may simply be run again.
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.files.folder import list_files
+from spintally.files.folder import Listing
 from spintally.kpis.genres import genre_kpis
 from spintally.kpis.hours import hourly_kpis
 from spintally.operators.merges import replace_by_key
-from spintally.plans.inputs import InputFolders, Inputs, validated_inputs
+from spintally.plans.inputs import STRICT, InputFolders, Reading, list_sources, read_sources
 from spintally.schemas import GENRE_KEY, HOUR_KEY
 from spintally.session import concurrently
 from spintally.sinks.archive import Archive
 from spintally.sinks.table import StoredTable
+from spintally.sources.csv_folder import PLAIN_CSV, named_like
 from spintally.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-
-def load_genre_kpis(spark: SparkSession, folders: InputFolders, table: StoredTable) -> DataFrame:
+# The columns that each load uses. The others must be there, but their values do not matter.
+_GENRE_INPUT = {
+    "streams": ("track_id", "listen_time"),
+    "songs": ("track_id", "track_genre", "duration_ms"),
+    "users": (),
+}
+_HOURLY_INPUT = {
+    "streams": ("user_id", "track_id", "listen_time"),
+    "songs": ("track_id", "artists"),
+    "users": ("user_id", "user_age"),
+}
+_DAILY_INPUT = _HOURLY_INPUT | {"songs": (*_GENRE_INPUT["songs"], "artists")}
+
+
+def load_genre_kpis(
+    spark: SparkSession, folders: InputFolders, table: StoredTable, reading: Reading = STRICT
+) -> DataFrame:
     """Replace the rows of the genre table by day and genre. Returns the changes per date."""
-    inputs = validated_inputs(spark, folders)
-    return _load_genres(inputs.streams.read(), inputs.songs.read(), table)
+    listens, songs, _ = read_sources(_list(spark, folders), _GENRE_INPUT, reading)
+    return _load_genres(listens, songs, table)
 
 
-def load_hourly_kpis(spark: SparkSession, folders: InputFolders, table: StoredTable) -> DataFrame:
+def load_hourly_kpis(
+    spark: SparkSession, folders: InputFolders, table: StoredTable, reading: Reading = STRICT
+) -> DataFrame:
     """Replace the rows of the hourly table by day and hour. Returns the changes per date."""
-    return _load_hours(*_parsed(spark, validated_inputs(spark, folders)), table)
+    return _load_hours(*read_sources(_list(spark, folders), _HOURLY_INPUT, reading), table)
 
 
 def run_daily_kpis(
@@ -42,6 +60,7 @@ def run_daily_kpis(
     genre_table: StoredTable,
     hourly_table: StoredTable,
     archive: str,
+    reading: Reading = STRICT,
 ) -> DataFrame | None:
     """Load both tables from the same files, then archive those.
 
@@ -49,17 +68,17 @@ def run_daily_kpis(
     """
     processed = Archive(spark, folders.streams, archive)
     processed.resume()
-    if list_files(spark, folders.streams, ".csv").isEmpty():
+    listings = _list(spark, folders)
+    if not listings["streams"].count:
         logger.info("run skipped: no files in %s", folders.streams)
         return None
-    inputs = validated_inputs(spark, folders)
-    listens, songs, users = _parsed(spark, inputs)
+    listens, songs, users = read_sources(listings, _DAILY_INPUT, reading)
     genres, hours = concurrently(
         spark,
         lambda: _load_genres(listens, songs, genre_table),
         lambda: _load_hours(listens, songs, users, hourly_table),
     )
-    processed.store(inputs.streams.files)
+    processed.store(listings["streams"].files)
     return _named(genres, "genre_kpi_store").unionByName(_named(hours, "hourly_kpi_store"))
 
 
@@ -93,12 +112,8 @@ def replace_rows(
     )
 
 
-def _parsed(spark: SparkSession, inputs: Inputs) -> list[DataFrame]:
-    """The columns that the KPIs use, parsed once, as the hourly KPIs pass over them again."""
-    listens = inputs.streams.read()
-    songs = inputs.songs.read().select("track_id", "artists", "track_genre", "duration_ms")
-    users = inputs.users.read().select("user_id", "user_age")
-    return concurrently(spark, *(partial(materialize, rows) for rows in (listens, songs, users)))
+def _list(spark: SparkSession, folders: InputFolders) -> dict[str, Listing]:
+    return list_sources(spark, folders._asdict(), named_like(PLAIN_CSV))
 
 
 def _load_genres(listens: DataFrame, songs: DataFrame, table: StoredTable) -> DataFrame:

@@ -1,16 +1,17 @@
 """The three CSV sources that the batch jobs read."""
 
-import logging
-from itertools import chain
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from spintally.schemas import LISTENS, SONGS, USERS
+from spintally.files.folder import Listing, list_files
+from spintally.schemas import REQUIRED_COLUMNS, Schema
 from spintally.session import concurrently
-from spintally.sources.csv_folder import CsvFolder, InvalidInput
-
-logger = logging.getLogger(__name__)
+from spintally.sinks.problem_log import log_problems
+from spintally.sources.csv_folder import read_csv_files
+from spintally.workspace import new_folder
 
 
 class InputFolders(NamedTuple):
@@ -21,27 +22,38 @@ class InputFolders(NamedTuple):
     users: str
 
 
-class Inputs(NamedTuple):
-    """The files of each source as one run found them."""
+class Reading(NamedTuple):
+    """How a job reads its files; see `read_csv_files`."""
+
+    tolerant: bool = False
+    keep_empty_text: bool = False
+
+
+STRICT = Reading()
+
+
+def list_sources(
+    spark: SparkSession, folders: Mapping[str, str], wanted: Column
+) -> dict[str, Listing]:
+    """The `wanted` files of each source. Other files that have content are logged."""
 
-    streams: CsvFolder
-    songs: CsvFolder
-    users: CsvFolder
+    def list_one(path: str) -> Listing:
+        listing = list_files(spark, path, wanted)
+        if listing.passed_over is not None:
+            log_problems(listing.passed_over, new_folder(spark, "problems"), f"not read in {path}")
+        return listing
 
+    listings = concurrently(spark, *(partial(list_one, path) for path in folders.values()))
+    return dict(zip(folders, listings))
 
-def validated_inputs(spark: SparkSession, folders: InputFolders) -> Inputs:
-    """Open the sources and check every file for its required columns.
 
-    Logs each faulty file and raises `InvalidInput` if there is one, or if a source has no files.
-    """
-    inputs = Inputs(
-        streams=CsvFolder(spark, folders.streams, LISTENS),
-        songs=CsvFolder(spark, folders.songs, SONGS, multiline=True),
-        users=CsvFolder(spark, folders.users, USERS, multiline=True),
-    )
-    problems = list(chain(*concurrently(spark, *(source.problems for source in inputs))))
-    for problem in problems:
-        logger.warning("invalid input: %s", problem)
-    if problems:
-        raise InvalidInput(problems)
-    return inputs
+def read_sources(
+    listings: Mapping[str, Listing],
+    columns: Mapping[str, Sequence[str]],
+    reading: Reading,
+    required: Mapping[str, Schema] = REQUIRED_COLUMNS,
+) -> list[DataFrame]:
+    """The given columns of each source. All are checked before `InvalidInput` is raised."""
+    read = partial(read_csv_files, **reading._asdict())
+    steps = (partial(read, listings[name], required[name], used) for name, used in columns.items())
+    return concurrently(listings["streams"].files.sparkSession, *steps)

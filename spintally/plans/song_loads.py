@@ -17,17 +17,18 @@ from spintally.workspace import materialize
 REPLACED_SONG_KPIS: Schema = {**SONG_KPI_STORE, "loaded_from": "timestamp_ntz"}
 
 
-def upsert_export(export: DataFrame, table: StoredTable) -> StoredTable:
+def upsert_export(export: DataFrame, table: StoredTable, empty_keys: bool = False) -> StoredTable:
     """Set the four figures of each good row's key; notes and other keys stay as they are.
 
     Bad rows are logged below `<table>/skipped` and passed over. Of several good rows of one key
     the greatest `line_id` wins or, in an export without line numbers, the greatest figures.
     """
     order = ["line_id"] if "line_id" in export.columns else list(SONG_FIGURES)
-    updates = latest_per_key(good_rows(export), SONG_KEY, order).select(*SONG_KEY, *SONG_FIGURES)
+    good, bad = good_rows(export, empty_keys), rejected_rows(export, empty_keys)
+    updates = latest_per_key(good, SONG_KEY, order).select(*SONG_KEY, *SONG_FIGURES)
     concurrently(
         table.spark,
-        lambda: log_problems(rejected_rows(export), f"{table.path}/skipped", "skipped KPI row"),
+        lambda: log_problems(bad, f"{table.path}/skipped", "skipped KPI row"),
         lambda: table.merge(updates, SONG_KEY, update_by_key),
     )
     return table
@@ -39,11 +40,12 @@ def load_newest_export(exports: DataFrame, table: StoredTable) -> StoredTable:
 
 
 def replace_from_exports(exports: DataFrame, table: StoredTable) -> StoredTable:
-    """Load every faultless export by delete-then-insert into a `REPLACED_SONG_KPIS` table.
+    """Load every faultless export by delete-then-insert into a song table.
 
     An export with a bad row changes nothing and is logged below `<table>/rolled_back`. Loading
     in time order would leave each key with the rows of its last export, so only those are
-    written, in a single commit, however long the backlog is.
+    written, in a single commit, however long the backlog is. A table of `REPLACED_SONG_KPIS` also
+    notes the export that each row was `loaded_from`.
     """
     failed = materialize(failed_exports(exports))
     log_problems(failed, f"{table.path}/rolled_back", "export rolled back")
@@ -57,7 +59,7 @@ def replace_from_exports(exports: DataFrame, table: StoredTable) -> StoredTable:
         F.lit(None).cast("string").alias("editor_note"),
         F.col("exported_at").alias("loaded_from"),
     )
-    return table.merge(inserted, SONG_KEY, replace_by_key)
+    return table.merge(inserted.select(*table.schema), SONG_KEY, replace_by_key)
 
 
 def quarantine_rejects(exports: DataFrame, path: str) -> StoredTable:

@@ -1,56 +1,66 @@
 """The frequent job: chart the waiting listens, export the chart, load it and archive the files."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from spintally.files.folder import Listing
 from spintally.kpis.songs import SONG_DETAILS, top_songs
-from spintally.plans.inputs import InputFolders
+from spintally.plans.inputs import STRICT, InputFolders, Reading, list_sources, read_sources
 from spintally.plans.song_loads import upsert_export
-from spintally.schemas import LISTENS, SONGS, TOP_SONGS, USERS, subset
+from spintally.schemas import LISTENS, SONGS, TOP_SONGS, subset
 from spintally.sinks.archive import Archive
 from spintally.sinks.csv_export import export_csv, read_export
 from spintally.sinks.table import StoredTable
-from spintally.sources.csv_folder import CsvFolder, not_empty
+from spintally.sources.csv_folder import ANY_CSV, named_like, not_empty
 
 logger = logging.getLogger(__name__)
 
+_CHART_INPUT = {"streams": LISTENS, "songs": subset(SONGS, *SONG_DETAILS)}
 
-def export_top_songs(spark: SparkSession, streams: str, songs: str, export: str) -> None:
+
+def export_top_songs(
+    spark: SparkSession, streams: str, songs: str, export: str, reading: Reading = STRICT
+) -> None:
     """Write each day's top songs from two CSV folders to the CSV folder `export`, replacing it."""
-    _export_chart(_listen_files(spark, streams), _song_files(spark, songs), export)
+    _export_chart(_list(spark, {"streams": streams, "songs": songs}), export, reading)
 
 
 def run_song_kpis(
-    spark: SparkSession, folders: InputFolders, export: str, table: StoredTable, archive: str
+    spark: SparkSession,
+    folders: InputFolders,
+    export: str,
+    table: StoredTable,
+    archive: str,
+    reading: Reading = STRICT,
 ) -> bool:
     """Run the whole job once. Returns False, having loaded nothing, if a source has no data.
 
-    The chart covers only the waiting files, and its figures overwrite the stored ones. Every step
-    may be repeated, and files move only after the load, so a stopped run is simply started again.
+    The users are not read, so any file with content will do for them. The chart covers only the
+    waiting files, and its figures overwrite the stored ones. Every step may be repeated, and files
+    move only after the load, so a stopped run is simply started again.
     """
     processed = Archive(spark, folders.streams, archive)
     processed.resume()
 
-    listens, songs = _listen_files(spark, folders.streams), _song_files(spark, folders.songs)
-    for source in (listens, songs, CsvFolder(spark, folders.users, USERS)):
-        if not source.has_data():
-            logger.info("run skipped: no data in %s", source.path)
+    listings = _list(spark, folders._asdict())
+    for name, listing in listings.items():
+        if not listing.count and (name in _CHART_INPUT or listing.passed_over is None):
+            logger.info("run skipped: no data in %s", listing.path)
             return False
 
-    _export_chart(listens, songs, export)
-    upsert_export(read_export(spark, export, dict.fromkeys(TOP_SONGS, "string")), table)
-    processed.store(listens.files)
+    _export_chart(listings, export, reading)
+    chart = read_export(spark, export, dict.fromkeys(TOP_SONGS, "string"), keep_empty_text=True)
+    upsert_export(chart, table, empty_keys=True)
+    processed.store(listings["streams"].files)
     return True
 
 
-def _export_chart(listens: CsvFolder, songs: CsvFolder, export: str) -> None:
-    export_csv(top_songs(listens.read(), songs.read()), export)
-
-
-def _listen_files(spark: SparkSession, path: str) -> CsvFolder:
-    return CsvFolder(spark, path, LISTENS, only=not_empty())
+def _list(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, Listing]:
+    return list_sources(spark, folders, named_like(ANY_CSV) & not_empty())
 
 
-def _song_files(spark: SparkSession, path: str) -> CsvFolder:
-    return CsvFolder(spark, path, subset(SONGS, *SONG_DETAILS), multiline=True, only=not_empty())
+def _export_chart(listings: Mapping[str, Listing], export: str, reading: Reading) -> None:
+    columns = {name: list(schema) for name, schema in _CHART_INPUT.items()}
+    export_csv(top_songs(*read_sources(listings, columns, reading, _CHART_INPUT)), export)

@@ -5,19 +5,17 @@ import posixpath
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.files.folder import Folder, folder_at, list_files
+from spintally.files.folder import LISTED_FILES, Folder, folder_at
 from spintally.sinks.table import Partitioning, StoredTable
 from spintally.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RECEIPT = {"name": "string", "size_bytes": "bigint", "modified_ns": "bigint"}
 _MOVED = pa.schema({"source": pa.string(), "target": pa.string(), "size_bytes": pa.int64()})
 
 
@@ -27,6 +25,7 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> Data
     Returns each `source` with the `target` at which it now lies and the `size_bytes` found there,
     null if nothing is. A move is a rename; an object store finishes its copy before it drops the
     source. Moves that are already done are recognised, so tasks and whole jobs may run again.
+    If `moves` has the `size_bytes` and `modified_ns` of a listing, a file that differs stays.
     """
     spark = moves.sparkSession
     origin, destination = folder_at(spark, source_folder), folder_at(spark, target_folder)
@@ -35,15 +34,21 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> Data
         for batch in batches:
             done = batch.to_pylist()
             for move in done:
-                move["target"] = _move(origin, move["source"], destination, move["target"])
+                if "modified_ns" not in move or _is_as_listed(origin, move):
+                    move["target"] = _move(origin, move["source"], destination, move["target"])
                 move["size_bytes"] = destination.size(move["target"])
             yield pa.RecordBatch.from_pylist(done, _MOVED)
 
     tasks = spark.sparkContext.defaultParallelism
-    spread = moves.select("source", "target").repartition(tasks, "target")
+    spread = moves.repartition(tasks, "target")
     return materialize(spread.mapInArrow(move_all, "source string, target string, size_bytes long"))
 
 
+def _is_as_listed(origin: Folder, move: dict) -> bool:
+    found = origin.system.get_file_info(origin.path(move["source"]))
+    return (found.size, found.mtime_ns) == (move["size_bytes"], move["modified_ns"])
+
+
 def _move(origin: Folder, source: str, destination: Folder, target: str) -> str:
     """Move one file and return its new name, which gains a suffix if another file has `target`."""
     if origin.path(source) == destination.path(target) or origin.size(source) is None:
@@ -62,6 +67,15 @@ def _digest(folder: Folder, name: str) -> str:
         return hashlib.file_digest(content, lambda: hashlib.blake2b(digest_size=16)).hexdigest()
 
 
+def check_archive(spark: SparkSession, input_folder: str, path: str) -> None:
+    """Refuse an archive to which files cannot be renamed, or where they would be found again."""
+    inbox, archive = folder_at(spark, input_folder), folder_at(spark, path)
+    if archive.system.type_name != inbox.system.type_name:
+        raise ValueError(f"the archive {path} must be on the file system of {input_folder}")
+    if f"{archive.root}/".startswith(f"{inbox.root}/"):
+        raise ValueError(f"the archive {path} must lie outside {input_folder}")
+
+
 class Archive:
     """Where the files of an input folder go once their rows are loaded.
 
@@ -71,45 +85,19 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, input_folder: str, path: str):
-        inbox, archive = folder_at(spark, input_folder), folder_at(spark, path)
-        if archive.system.type_name != inbox.system.type_name:
-            raise ValueError(f"the archive {path} must be on the file system of {input_folder}")
-        if f"{archive.root}/".startswith(f"{inbox.root}/"):
-            raise ValueError(f"the archive {path} must lie outside {input_folder}")
-        self.spark = spark
+        check_archive(spark, input_folder, path)
         self.input_folder = input_folder
         self.path = path
         today = Partitioning("loaded_on", F.current_date())
-        self._receipt = StoredTable(spark, f"{path}/_receipt", _RECEIPT, today)
+        self._receipt = StoredTable(spark, f"{path}/_receipt", LISTED_FILES, today)
 
     def store(self, files: DataFrame) -> None:
         """Archive the files of a listing of the input folder."""
-        if not files.isEmpty():
-            self._receipt.overwrite(files)
-            self._move(self._still_waiting(files))
+        self._receipt.overwrite(files)
+        self.resume()
 
     def resume(self) -> None:
-        """Finish the last `store`."""
-        left_behind = self._still_waiting(self._receipt.read())
-        if not left_behind.isEmpty():
-            self._move(left_behind)
-
-    def with_known_names(self, files: DataFrame) -> DataFrame:
-        """The files of a listing whose names the archive holds already."""
-        if self._receipt.is_empty:
-            return files.limit(0)
-        archive = folder_at(self.spark, self.path)
-
-        @F.pandas_udf("boolean")
-        def is_known(names: pd.Series) -> pd.Series:
-            return names.map(archive.size).notna()
-
-        return materialize(files.where(is_known("name")))
-
-    def _still_waiting(self, loaded: DataFrame) -> DataFrame:
-        """A new file under the name of a loaded one is not among these; it stays to be loaded."""
-        return list_files(self.spark, self.input_folder).join(loaded, list(_RECEIPT), "left_semi")
-
-    def _move(self, files: DataFrame) -> None:
-        moves = files.select(F.col("name").alias("source"), F.col("name").alias("target"))
-        move_files(moves, self.input_folder, self.path)
+        """Finish the last `store`. A new file under the name of a loaded one stays to be loaded."""
+        if not self._receipt.is_empty:
+            names = dict.fromkeys(["source", "target"], F.col("name"))
+            move_files(self._receipt.read().withColumns(names), self.input_folder, self.path)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spintally.files.hadoop import HadoopFiles
 from spintally.schemas import Schema, ddl
-from spintally.sources.csv_folder import CSV_DIALECT
 from spintally.workspace import unique_name
 
+# Inner quotes are doubled and a backslash is plain text, unlike in Spark's default dialect.
 _EXPORT_DIALECT = {
-    **CSV_DIALECT,
+    "header": True,
+    "escape": '"',
+    "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -32,7 +34,12 @@ def export_csv(rows: DataFrame, folder: str) -> None:
     files.rename(draft, folder)
 
 
-def read_export(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """Read back what `export_csv` wrote. The only loss: empty text comes back as null."""
+def read_export(
+    spark: SparkSession, folder: str, schema: Schema, *, keep_empty_text: bool = False
+) -> DataFrame:
+    """Read back what `export_csv` wrote. Empty text comes back as null unless it is to be kept."""
     reader = spark.read.schema(ddl(schema)).options(**_EXPORT_DIALECT)
+    if keep_empty_text:
+        # With a mark for null that no text has, only a field without even quotes is null.
+        reader = reader.option("nullValue", unique_name())
     return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")

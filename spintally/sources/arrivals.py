@@ -1,58 +1,72 @@
 """Folders in which files keep arriving, read as streams."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.files.folder import LISTED_FILES, Listing, list_files
+from spintally.files.hadoop import HadoopFiles
 from spintally.functions.times import from_epoch_micros
+from spintally.operators.joins import lookup
 from spintally.schemas import LISTENS, UPLOADED_LISTENS, Schema, ddl
-from spintally.sources.csv_folder import CSV_DIALECT, typed_columns
+from spintally.sinks.problem_log import log_problems
+from spintally.sources.csv_folder import ANY_CSV, named_like, not_empty, parse_csv_files
+from spintally.workspace import materialize, measured, unique_name
 
 BATCH_BYTES = 512 * 2**30
 
 # Spark would otherwise pass over files that are a week older than the newest one.
 _NEVER_TOO_OLD = "36500d"
 
-# A stream maps CSV columns by position, so another column order must fail and not swap values.
-_STRICT_CSV = {**CSV_DIALECT, "enforceSchema": False}
+_TAKEN_FILES: Schema = {**LISTED_FILES, "fault": "string"}
 
 
-def arriving_listens(spark: SparkSession, inbox: str, file_format: str) -> DataFrame:
-    """The `UPLOADED_LISTENS` of the `.parquet` or `.csv` files below `inbox`.
+def arriving_files(
+    spark: SparkSession, folder: str, schema: Schema, *, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files below `folder`, about `batch_bytes` at a time.
 
-    A CSV file is an upload as it was sent, with just the three columns of a listen. Its path
-    gives the `upload_id` and its modification time `arrived_at`.
+    A file is recognised by its path, as suits a table, whose writers never use a name twice.
     """
-    follow = partial(arriving_files, file_format=file_format, suffix=f".{file_format}")
-    if file_format != "csv":
-        return follow(spark, inbox, UPLOADED_LISTENS)
-    return follow(spark, inbox, dict.fromkeys(LISTENS, "string")).select(
-        *typed_columns(LISTENS),
-        F.xxhash64("_metadata.file_path").alias("upload_id"),
-        from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("arrived_at"),
+    return (
+        spark.readStream.schema(ddl(schema))
+        .options(maxFileAge=_NEVER_TOO_OLD, maxBytesPerTrigger=batch_bytes)
+        .parquet(folder, recursiveFileLookup=True)
     )
 
 
-def arriving_files(
-    spark: SparkSession,
-    folder: str,
-    schema: Schema,
-    *,
-    file_format: str = "parquet",
-    suffix: str = "",
-    batch_bytes: int = BATCH_BYTES,
-) -> DataFrame:
-    """The rows of the Parquet or CSV files below `folder`, about `batch_bytes` at a time.
+def arriving_uploads(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """Take in the new CSV files of an inbox, and stream the `UPLOADED_LISTENS` of all so far.
 
-    Only names that end in `suffix` count. A file is recognised by its path, so senders must not
-    use a name twice.
+    A file is new unless one of the same name, size and modification time was taken in before, so
+    senders may use a name again, and several jobs may follow one inbox. That time is a listen's
+    `arrived_at`. Columns are matched by name. A file with any fault gives no listen at all and is
+    logged in `<folder>/refused`; it holds up no other.
     """
-    return (
-        spark.readStream.format(file_format)
-        .schema(ddl(schema))
-        .options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-        .options(maxFileAge=_NEVER_TOO_OLD, maxBytesPerTrigger=batch_bytes)
-        .options(**(_STRICT_CSV if file_format == "csv" else {}))
-        .load(folder)
+    files, waiting = HadoopFiles(spark, folder), named_like(ANY_CSV) & not_empty()
+    new = list_files(spark, inbox, waiting)
+    if files.names(f"{folder}/taken"):
+        taken = spark.read.schema(ddl(_TAKEN_FILES)).parquet(f"{folder}/taken/*/files")
+        new = new.narrowed(new.files.join(taken, list(LISTED_FILES), "left_anti"))
+    if new.count:
+        # One rename makes the listens appear together with the note that their files are taken.
+        intake = unique_name()
+        _take_in(new, f"{folder}/drafts/{intake}", f"{folder}/refused")
+        files.rename(f"{folder}/drafts/{intake}", f"{folder}/taken/{intake}")
+    return arriving_files(spark, f"{folder}/taken/*/listens", UPLOADED_LISTENS)
+
+
+def _take_in(new: Listing, draft: str, log_folder: str) -> None:
+    parsed = parse_csv_files(new, LISTENS, list(LISTENS)).withColumnRenamed("file", "name")
+    records, (faults,) = measured(parsed.drop("position"), F.count("fault"))
+    first_faults = records.groupBy("name").agg(F.min("fault").alias("fault"))
+    judged = materialize(new.files.join(first_faults, "name", "left"))
+    if faults:
+        log_problems(judged.where(F.col("fault").isNotNull()), log_folder, "file refused")
+
+    sound = judged.where(F.col("fault").isNull()).select(
+        "name",
+        F.xxhash64(*LISTED_FILES).alias("upload_id"),
+        from_epoch_micros(F.expr("modified_ns DIV 1000")).alias("arrived_at"),
     )
+    lookup(records, sound, ["name"]).select(*UPLOADED_LISTENS).write.parquet(f"{draft}/listens")
+    judged.write.parquet(f"{draft}/files")

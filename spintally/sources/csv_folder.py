@@ -1,155 +1,117 @@
-"""Folders of header CSV files, checked for required columns and read by column name."""
-
-import csv
-import io
-import posixpath
-import re
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import cached_property, reduce
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+"""Folders of header CSV files, checked in full and read by column name."""
+
+from collections.abc import Iterator, Sequence
 
-from spintally.files.folder import Folder, folder_at, list_files
-from spintally.schemas import Schema, ddl
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-# Inner quotes are doubled and a backslash is plain text, unlike in Spark's default dialect.
-CSV_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+from spintally.files.csv_file import COMPRESSED, CsvParser
+from spintally.files.folder import Listing
+from spintally.schemas import Schema, subset
+from spintally.sinks.problem_log import ECHOED_LINES, log_problems
+from spintally.workspace import measured, new_folder
 
-# Up to this many header lines are read at once, which is quicker than starting tasks for them.
-FEW_FILES = 32
+# Names that end in exactly `.csv`; and those that do in any case, also once unpacked.
+PLAIN_CSV = r"\.csv\z"
+ANY_CSV = rf"(?i:\.csv)({COMPRESSED}|\z)"
 
-Header = tuple[str, ...]
+PART_BYTES = 8 * 2**20
 
 
 class InvalidInput(ValueError):
-    """Input files are absent, unreadable or lack required columns."""
+    """Input files are absent or faulty. `problems` are the first few; the log has all."""
 
     def __init__(self, problems: list[str]):
-        super().__init__(f"{len(problems)} problem(s) with the input; the first: {problems[0]}")
+        super().__init__(f"invalid input; the first problem: {problems[0]}")
         self.problems = problems
 
 
+def named_like(pattern: str) -> Column:
+    """Whether the name of a listed file has the pattern."""
+    return F.col("name").rlike(pattern)
+
+
 def not_empty() -> Column:
     """Whether a listed file has any bytes."""
     return F.col("size_bytes") > 0
 
 
-def typed_columns(schema: Schema, *, strict: bool = True) -> list[Column]:
-    """The columns of `schema` from text. A misfit fails the job, or is null if not `strict`."""
-    return [_typed(name, kind, strict).alias(name) for name, kind in schema.items()]
-
-
-class CsvFolder:
-    """The `.csv` files that lay below a folder when it was opened, or a single `.csv` file.
-
-    Spark maps the columns of a CSV folder by position, silently swapping values when files order
-    them differently. Here just the first line of each file is read, and all files with the
-    same header become one scan. Only names and header lines are collected, to plan those scans.
-
-    With `multiline`, quoted fields may hold line breaks, but a file is no longer split over tasks.
-    `only` is a condition on the listing, `files`, that a file must meet to be checked and read.
+def read_csv_files(
+    listing: Listing,
+    schema: Schema,
+    columns: Sequence[str] | None = None,
+    *,
+    tolerant: bool = False,
+    keep_empty_text: bool = False,
+) -> DataFrame:
+    """The records of the listed files, parsed once and kept in the shared folder.
+
+    Every file must have the columns of `schema`. Only the given `columns` are typed and kept;
+    they may include the `file` and `position` of `parse_csv_files`. Every fault is logged and
+    raises `InvalidInput`, as does a listing without files. If `tolerant`, only a fault of a whole
+    file does: a record that is too wide is skipped, and a value that does not fit is null.
+    """
+    if not listing.count:
+        raise InvalidInput([f"{listing.path}: no CSV files"])
+    columns = list(schema if columns is None else columns)
+    parsed = parse_csv_files(listing, schema, [n for n in columns if n in schema], keep_empty_text)
+    problem = F.when(F.col("fault").isNotNull(), F.struct("file", "position", "fault"))
+    records, (faults, faulty_records) = measured(
+        parsed.select(*columns, "usable", problem.alias("problem")),
+        F.count("problem"),
+        F.count("problem.position"),
+    )
+    if faults:
+        path = F.concat(F.lit(f"{listing.folder.root}/"), "problem.file").alias("file")
+        problems = records.where(F.col("problem").isNotNull()).select(path, "problem.fault")
+        log_problems(problems, new_folder(records.sparkSession, "problems"), "invalid input")
+        if not tolerant or faults > faulty_records:
+            first = problems.orderBy("file", "fault").take(ECHOED_LINES)
+            raise InvalidInput([f"{file}: {fault}" for file, fault in first])
+    return records.where("usable").select(columns)
+
+
+def parse_csv_files(
+    listing: Listing, schema: Schema, columns: Sequence[str], keep_empty_text: bool = False
+) -> DataFrame:
+    """The typed `columns` of each record, with its `file`, `position` there, and any `fault`.
+
+    A row is not `usable` if it stands for a record that is too wide, or for a faulty file, which
+    has no position. Tasks take parts of files, so neither names nor headers are collected.
     """
+    parser = CsvParser(listing.folder, list(schema), list(columns), keep_empty_text, PART_BYTES)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        *,
-        multiline: bool = False,
-        only: Column | None = None,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.multiline = multiline
-        self.files = list_files(spark, path, ".csv")
-        self._root = _containing_folder(spark, self.path)
-        self._used = self.files if only is None else self.files.where(only)
-
-    def has_data(self) -> bool:
-        """Whether the listing shows a file that is not empty."""
-        return not self.files.where(not_empty()).isEmpty()
-
-    def problems(self) -> list[str]:
-        """One line for each file that cannot be read by name, or one if there are no files."""
-        if not self._layouts:
-            return [f"{self.path}: no CSV files"]
-        problems = []
-        for (header, error), names in self._layouts.items():
-            missing = sorted(set(self.schema) - set(header))
-            if missing:
-                reason = error or (f"missing columns {','.join(missing)}" if header else "empty")
-                problems += [f"{self._root}/{name}: {reason}" for name in names]
-        return sorted(problems)
-
-    def read(self, *, strict: bool = True) -> DataFrame:
-        """The records of all files as `typed_columns`. Empty and absent fields are null."""
-        if problems := self.problems():
-            raise InvalidInput(problems)
-        scans = [self._scan(header, names) for (header, _), names in self._layouts.items()]
-        texts = reduce(DataFrame.unionByName, scans)
-        return texts.select(typed_columns(self.schema, strict=strict))
-
-    @cached_property
-    def _layouts(self) -> dict[tuple[Header, str | None], list[str]]:
-        """File names by their header and the error, if any, met in reading it."""
-        layouts = defaultdict(list)
-        for name, header, error in _headers(self._used, folder_at(self.spark, self._root)):
-            layouts[tuple(header), error].append(name)
-        return layouts
-
-    def _scan(self, header: Header, names: list[str]) -> DataFrame:
-        wanted = {header.index(name): name for name in self.schema}
-        fields = {wanted.get(place, f"_unused{place}"): "string" for place in range(len(header))}
-        paths = [_without_wildcards(f"{self._root}/{name}") for name in names]
-        reader = self.spark.read.schema(ddl(fields)).options(**CSV_DIALECT)
-        return reader.csv(paths, multiLine=self.multiline).select(*self.schema)
-
-
-def _containing_folder(spark: SparkSession, path: str) -> str:
-    """The folder that the names listed for `path` are relative to."""
-    place = folder_at(spark, path)
-    is_file = place.system.get_file_info(place.root).is_file
-    return (posixpath.dirname(path) or ".") if is_file else path
-
-
-def _headers(files: DataFrame, folder: Folder) -> list[tuple[str, list[str], str | None]]:
-    """Each file's name with its column names, or with the error that kept them from being read."""
-
-    def peek(name: str) -> tuple[str, list[str], str | None]:
-        try:
-            with io.TextIOWrapper(folder.open(name), encoding="utf-8-sig", newline="") as text:
-                return name, next(filter(None, csv.reader(text)), []), None
-        except (OSError, UnicodeDecodeError, csv.Error) as error:
-            return name, [], f"unreadable ({error})"
-
-    def peek_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame(map(peek, batch["name"]), columns=["name", "header", "error"])
-
-    some = files.take(FEW_FILES + 1)
-    if len(some) <= FEW_FILES:
-        return [peek(file.name) for file in some]
-    return files.mapInPandas(peek_all, "name string, header array<string>, error string").collect()
-
-
-def _typed(name: str, kind: str, strict: bool) -> Column:
+            for part in batch.to_pylist():
+                yield from parser.parse(**part)
+
+    last_part = F.floor(F.greatest(F.col("size_bytes") - 1, F.lit(0)) / PART_BYTES)
+    each_part = F.sequence(F.lit(0), F.when(named_like(COMPRESSED), 0).otherwise(last_part))
+    parts = listing.files.select("name", F.explode(each_part).alias("part"))
+    dealt = parts.repartition(listing.tasks(PART_BYTES))
+    texts = dealt.mapInArrow(parse_all, from_arrow_schema(parser.schema))
+
+    kinds = subset(schema, *columns)
+    return texts.select(
+        *(_typed(name, kind).alias(name) for name, kind in kinds.items()),
+        "file",
+        "position",
+        F.col("fault").isNull().alias("usable"),
+        F.coalesce("fault", *(_misfit(name, kind) for name, kind in kinds.items())).alias("fault"),
+    )
+
+
+def _typed(name: str, kind: str) -> Column:
     text = F.col(name)
-    if kind == "string":
-        return text
-    value = text.try_cast(kind)
     if kind in ("int", "bigint"):
         # Dataframe tools write whole numbers as `42.0` once their column has a gap.
-        value = F.coalesce(value, F.regexp_replace(text, r"\.0*\z", "").try_cast(kind))
-    if not strict:
-        return value
-    complaint = F.raise_error(F.concat(F.lit(f"{name} is not a {kind}: "), text))
-    return F.coalesce(value, F.when(text.isNotNull(), complaint))
+        return F.coalesce(text.try_cast(kind), F.regexp_replace(text, r"\.0*\z", "").try_cast(kind))
+    return text.try_cast(kind)
 
 
-def _without_wildcards(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def _misfit(name: str, kind: str) -> Column:
+    fails = (F.col(name) != "") & _typed(name, kind).isNull()
+    return F.when(fails, F.concat(F.lit(f"{name} is not a {kind}: "), name))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spintally.files.folder import list_files
 from spintally.schemas import KPI_EXPORTS, SONG_FIGURES, SONG_KEY, subset
-from spintally.sources.csv_folder import CsvFolder, not_empty
+from spintally.sources.csv_folder import PLAIN_CSV, named_like, not_empty, read_csv_files
 
 # Spark names the parts of one write `part-<task>-<id of the write>-c<count>.csv`.
 _PART_FILE = r"part-\d+-([^/]+)-c\d+\.csv\z"
@@ -15,11 +15,12 @@ def read_newest_export(spark: SparkSession, folder: str) -> DataFrame:
     """The untyped keys and figures of the most recently modified `.csv` file, by column name.
 
     If that file is one part of a Spark write, all its parts are read. Markers and empty files are
-    passed over. A file is read by one task from start to end, so `line_id` rises within it.
+    passed over. `line_id` orders the rows by file name, and then by their position in the file.
     """
     export = F.regexp_replace("name", _PART_FILE, "$1")
-    candidates = list_files(spark, folder, ".csv").where(not_empty())
-    (newest,) = candidates.agg(F.max_by(export, F.struct("modified_ns", "name"))).first()
+    listing = list_files(spark, folder, named_like(PLAIN_CSV) & not_empty())
+    (newest,) = listing.files.agg(F.max_by(export, F.struct("modified_ns", "name"))).first()
+    parts = listing.narrowed(listing.files.where(export == newest))
     fields = subset(KPI_EXPORTS, *SONG_KEY, *SONG_FIGURES)
-    files = CsvFolder(spark, folder, fields, multiline=True, only=not_empty() & (export == newest))
-    return files.read().withColumn("line_id", F.monotonically_increasing_id())
+    rows = read_csv_files(parts, fields, [*fields, "file", "position"])
+    return rows.select(*fields, F.struct("file", "position").alias("line_id"))

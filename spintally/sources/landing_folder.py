@@ -4,12 +4,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.files.folder import folder_at, list_files
+from spintally.files.folder import list_files
 from spintally.functions.times import from_epoch_micros
 
 _DROP_AND_DATASET = r"\Adrop-([0-9]+)/([^/]+)/"
 
-_BYTES_PER_TASK = 64 * 2**20
+_LEAST_TASK_BYTES = 64 * 2**20
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -18,7 +18,8 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     Tasks read the files, and only if `body` is used. It is null for a file that cannot be read as
     UTF-8, which would fail the whole job with one of Spark's own file sources.
     """
-    folder = folder_at(spark, path)
+    listing = list_files(spark, path, F.col("name").rlike(_DROP_AND_DATASET))
+    folder = listing.folder
 
     def read_text(name: str) -> str | None:
         try:
@@ -31,9 +32,7 @@ def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
     def read_texts(names: pd.Series) -> pd.Series:
         return names.map(read_text)
 
-    files = list_files(spark, path).where(F.col("name").rlike(_DROP_AND_DATASET))
-    (total_bytes,) = files.agg(F.sum("size_bytes")).first()
-    return files.repartition((total_bytes or 0) // _BYTES_PER_TASK + 1, "name").select(
+    return listing.files.repartition(listing.tasks(_LEAST_TASK_BYTES), "name").select(
         F.col("name").alias("path"),
         F.regexp_extract("name", _DROP_AND_DATASET, 1).cast("bigint").alias("drop_id"),
         F.regexp_extract("name", _DROP_AND_DATASET, 2).alias("dataset"),

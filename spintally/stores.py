@@ -1,14 +1,15 @@
 """The tables that several jobs write: their columns and how they are partitioned."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spintally.schemas import GENRE_KPIS, HOURLY_KPIS, KPI_REJECTS, LISTENS, SONG_KPI_STORE, Schema
-from spintally.sinks.table import StoredTable, by_day_of, by_month, by_week
+from spintally.sinks.table import StoredTable, by_day_of, by_month
 
 
 def song_kpi_table(spark: SparkSession, path: str, schema: Schema = SONG_KPI_STORE) -> StoredTable:
     """The keyed table of song KPIs."""
-    return StoredTable(spark, path, schema, by_week("report_date"))
+    return StoredTable(spark, path, schema, by_day_of(F.col("report_date").try_cast("date")))
 
 
 def reject_table(spark: SparkSession, path: str) -> StoredTable:

@@ -1,9 +1,9 @@
 """Streams that take listens in: once per file, once per listen, checked, or sorted by lateness."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spintally.files.folder import list_files
+from spintally.files.folder import Listing, list_files
 from spintally.functions.times import (
     SECONDS_PER_HOUR,
     listen_date,
@@ -16,18 +16,21 @@ from spintally.landing.validation import OK, file_report, invalid_files
 from spintally.operators.filters import not_null
 from spintally.operators.joins import join_on
 from spintally.operators.merges import fold_with
+from spintally.plans.inputs import list_sources
 from spintally.schemas import HOUR_KEY, LANDING_FILES, LISTENS, UPLOADED_LISTENS, Schema
 from spintally.session import concurrently
-from spintally.sinks.archive import Archive
-from spintally.sinks.problem_log import log_problems
+from spintally.sinks.archive import check_archive, move_files
 from spintally.sinks.table import StoredTable, by_day, by_day_of, by_month
-from spintally.sources.arrivals import arriving_listens
+from spintally.sources.arrivals import arriving_files, arriving_uploads
+from spintally.sources.csv_folder import ANY_CSV, named_like, not_empty
 from spintally.stores import landed_listen_table
 from spintally.streaming.runner import process_new_rows
-from spintally.workspace import cached
+from spintally.workspace import cached, unique_name
 
 HOURS_OPEN = 24
 
+_FILE_NAMES = {"csv": ANY_CSV, "parquet": r"\.parquet\z"}
+
 _HOUR_COUNTS: Schema = {
     "listen_date": "date",
     "listen_hour": "int",
@@ -53,26 +56,35 @@ def ingest_files(
 ) -> StoredTable:
     """Append the listens of the new files in `inbox` to a table stored by day, then archive them.
 
-    Only files listed before the stream starts are moved, as those are sure to have been read. A
-    stream passes over a name that it has seen, so a file whose name is already in the archive
-    stays in the inbox and is logged in `<folder>/reused_names`.
+    A stream knows a file by its path and passes over some names. So each file is first claimed:
+    moved to a new path below `<archive>.claimed`, from where it is read. Thus any name will do, a
+    used one too. A CSV file with a fault is logged in `<folder>/uploads/refused` and archived
+    without being loaded.
     """
+    check_archive(spark, inbox, archive)
     schema = {**UPLOADED_LISTENS, "listen_date": "date"}
     table = StoredTable(spark, f"{folder}/listens", schema, by_day("listen_date"))
-    processed = Archive(spark, inbox, archive)
-    processed.resume()
-    waiting = list_files(spark, inbox, f".{file_format}")
-
-    stream = arriving_listens(spark, inbox, file_format)
+    claimed, pattern = f"{archive.rstrip('/')}.claimed", _FILE_NAMES[file_format]
+    (waiting,) = list_sources(spark, {"streams": inbox}, named_like(pattern) & not_empty()).values()
+    claim = F.concat(F.lit(f"{unique_name()}/"), F.regexp_replace("name", "(^|/)", "$1+"))
+    _move(waiting, claimed, claim)
+
+    if file_format == "csv":
+        stream = arriving_uploads(spark, claimed, f"{folder}/uploads")
+    else:
+        stream = arriving_files(spark, f"{claimed}/*", UPLOADED_LISTENS)
     process_new_rows(stream.select("*", listen_date()), folder, table.append)
 
-    reused = processed.with_known_names(waiting)
-    if not reused.isEmpty():
-        log_problems(reused, f"{folder}/reused_names", "not read, as its name was used before")
-    processed.store(waiting.join(reused, "name", "left_anti"))
+    _move(list_files(spark, claimed), archive, F.regexp_replace("name", r"^[^/]*/|(?<=/)\+", ""))
     return table
 
 
+def _move(listing: Listing, folder: str, new_name: Column) -> None:
+    if listing.count:
+        moves = listing.files.select("name", new_name).toDF("source", "target")
+        move_files(moves, listing.path, folder)
+
+
 def keep_distinct_listens(listens: DataFrame, folder: str) -> StoredTable:
     """Append each listen to a table the first time it comes, however late its copies are.
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def measured(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+    """`materialize`, with some aggregates over all rows that are taken on the way."""
+    seen, names = Observation(), [f"figure{place}" for place in range(len(figures))]
+    named = (figure.alias(name) for figure, name in zip(figures, names))
+    return materialize(rows.observe(seen, *named)), [seen.get[name] for name in names]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block; lost pieces are recomputed from their lineage."""

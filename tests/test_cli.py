@@ -3,12 +3,14 @@
 import pytest
 
 from spintally import cli
-from spintally.plans.sql import UPLOADS_ADDED
+from spintally.plans.sql import EXPORTS_REPLACED, UPLOADS_ADDED
+from spintally.schemas import LISTENS, TOP_SONGS
 from spintally.sinks.table import read_stored
 from spintally.sources.tables import read_table
 from spintally.streaming.sql import DISTINCT_LISTENS
 from tests.compare import assert_matches_sql, assert_rows
 from tests.folders import contents, write_files
+from tests.odd_rows import csv_text
 from tests.small_delivery import GENRE_ROW, HOUR_ROW, SONG_ROW, STREAM_FILES, write_sources
 
 
@@ -18,7 +20,7 @@ def run(spark, monkeypatch):
 
     def command(words: str, **options) -> int:
         flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-        return cli.main([words, *flags])
+        return cli.main([*words.split(), *flags])
 
     return command
 
@@ -36,6 +38,26 @@ def test_export_then_load(spark, run, sources, tmp_path):
     assert_rows(read_stored(spark, table), [(*SONG_ROW, None)])
 
 
+def test_later_part_of_an_export_wins_whatever_its_size(spark, run, tmp_path):
+    def part(listens: int, copies: int) -> str:
+        return csv_text(TOP_SONGS, [("day", "a", "", "", "", listens, 1, 1, 1)] * copies)
+
+    parts = {f"part-0000{n}-x-c000.csv": part(n, copies) for n, copies in enumerate([1, 900, 30])}
+    exports = write_files(tmp_path / "exports", parts)
+    assert run("load-song-kpis", exports=exports, table=tmp_path / "table") == 0
+    assert_rows(read_stored(spark, f"{tmp_path}/table").select("total_listens"), [(2,)])
+
+
+def test_tolerant_export_outlives_a_bad_value(run, sources, tmp_path):
+    del sources["users"]
+    # The text in place of a user id is made up for the test.
+    write_files(sources["streams"], {"_3.csv": csv_text(LISTENS, [("guest", "a", "1970-01-01")])})
+    export = tmp_path / "export"
+    assert run("export-top-songs", **sources, export=export) == cli.INVALID_INPUT_STATUS
+    assert run("export-top-songs --tolerant", **sources, export=export) == 0
+    assert ",pop,3,2,30," in "".join(contents(export).values())
+
+
 @pytest.mark.parametrize(
     ("command", "row"), [("load-genre-kpis", GENRE_ROW), ("load-hourly-kpis", HOUR_ROW)]
 )
@@ -69,12 +91,14 @@ def test_drops_are_loaded_and_archived(spark, run, tmp_path):
     landing, genres, hours = (f"{tmp_path}/{name}" for name in ("landing", "genres", "hours"))
     write_sources(tmp_path / "landing/drop-7", title="one line, as drops need")
     write_files(landing, {"drop-8/streams/1.csv": STREAM_FILES["1.csv"]})
+    write_files(landing, {"drop-7/streams/_SUCCESS": ""})
     assert run("load-drops", landing=landing, genre_table=genres, hourly_table=hours) == 0
     assert_rows(read_stored(spark, genres), [(7, *GENRE_ROW)])
     assert_rows(read_stored(spark, hours), [(7, *HOUR_ROW)])
     for _ in range(2):
         assert run("archive-drops", landing=landing) == 0
-    assert contents(f"{landing}/drop-7/processed/archived_streams") == STREAM_FILES
+    archived = contents(f"{landing}/drop-7/processed/archived_streams", "*")
+    assert archived == STREAM_FILES | {"_SUCCESS": ""}
     assert list(contents(landing, "streams/*")) == ["drop-8/streams/1.csv"]
 
 
@@ -94,6 +118,18 @@ def test_uploads_are_added_to_an_imported_table(spark, run, odd_data, tmp_path):
     assert_matches_sql(totals, sql, odd_data)
 
 
+def test_all_song_loads_work_on_one_imported_table(spark, run, odd_data, tmp_path):
+    table = f"{tmp_path}/table"
+    assert run("import-table", store="song_kpi_store", data=odd_data, table=table) == 0
+    assert run("replace-song-kpis", data=odd_data, table=table) == 0
+    replaced = f"SELECT * EXCLUDE (loaded_from) FROM ({EXPORTS_REPLACED})"
+    assert_matches_sql(read_stored(spark, table), replaced, odd_data)
+    export = {"a.csv": csv_text(TOP_SONGS, [("day", "new", "", "", "", 1, 1, 1, 1)])}
+    assert run("load-song-kpis", exports=write_files(tmp_path / "in", export), table=table) == 0
+    assert run("add-uploads", data=odd_data, table=table) == 0
+    assert read_stored(spark, table).where("track_id = 'new'").count() == 1
+
+
 @pytest.mark.parametrize(
     ("command", "options"),
     [("replace-song-kpis", {}), ("publish-listens", {}), ("backfill", {"since": "2024-03-31"})],

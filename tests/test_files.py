@@ -1,12 +1,12 @@
 """Reading, writing and archiving real files. The faulty files are made up for the tests."""
 
 import csv
+import gzip
 import os
 from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from spintally.files.folder import list_files
@@ -14,7 +14,7 @@ from spintally.schemas import LISTENS, TOP_SONGS
 from spintally.sinks import archive
 from spintally.sinks.csv_export import export_csv
 from spintally.sources import csv_folder
-from spintally.sources.csv_folder import CsvFolder, InvalidInput
+from spintally.sources.csv_folder import ANY_CSV, InvalidInput, named_like, read_csv_files
 from spintally.sources.export_files import read_newest_export
 from spintally.sources.landing_folder import read_landing_folder
 from tests.compare import assert_rows
@@ -26,6 +26,10 @@ HEADER = "user_id,track_id,listen_time"
 NOON = datetime(2024, 3, 10, 12)
 
 
+def read_listens(spark, path: str, columns=None, **reading):
+    return read_csv_files(list_files(spark, path, named_like(ANY_CSV)), LISTENS, columns, **reading)
+
+
 def test_files_are_stacked_by_column_name(spark, tmp_path):
     files = {
         "a.csv": f'{HEADER}\n1,"He said ""hi"", ok",2024-03-10 12:00:00\n2.0,back\\\n',
@@ -36,43 +40,65 @@ def test_files_are_stacked_by_column_name(spark, tmp_path):
         "_temporary/c.csv": "not data",
     }
     assert_rows(
-        CsvFolder(spark, write_files(tmp_path, files), LISTENS).read(),
+        read_listens(spark, write_files(tmp_path, files)),
         [(1, 'He said "hi", ok', NOON), (2, "back\\", None), (3, " t ", NOON), (4, None, None)],
     )
 
 
+def test_no_file_is_hidden_by_its_name(spark, tmp_path):
+    names = ["_late.csv", "_eu/x.csv", ".deep/er/.y.csv", "12:00.CSV"]
+    write_files(tmp_path, {name: f"{HEADER}\n1,{name}," for name in names} | {".a.csv.crc": "x"})
+    (tmp_path / "z.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n1,z.csv.gz,".encode()))
+    assert_rows(read_listens(spark, str(tmp_path), ["track_id"]), zip([*names, "z.csv.gz"]))
+    assert list_files(spark, str(tmp_path)).count == 5
+
+
 def test_single_file_is_read_without_its_neighbours(spark, tmp_path):
     write_files(tmp_path, {"a.csv": f"{HEADER}\n1,a,", "b.csv": f"{HEADER}\n2,b,"})
-    assert_rows(CsvFolder(spark, f"file:{tmp_path}/a.csv", LISTENS).read(), [(1, "a", None)])
+    assert_rows(read_listens(spark, f"file:{tmp_path}/a.csv"), [(1, "a", None)])
 
 
-@pytest.mark.parametrize("few_files", [0, 32], ids=["in tasks", "at once"])
-def test_every_faulty_file_is_reported(spark, tmp_path, monkeypatch, few_files):
-    monkeypatch.setattr(csv_folder, "FEW_FILES", few_files)
+@pytest.mark.parametrize("name", ["a.csv", "a.csv.gz"])
+def test_file_with_line_breaks_in_fields_is_split_without_loss(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(csv_folder, "PART_BYTES", 37)
+    tracks = ["plain", "two\nlines", 'a "b",\r\n\nc\n', "", None, "é" * 50]
+    rows = [(number, tracks[number % 6], None)[: 2 + (number % 7 > 0)] for number in range(200)]
+    data = csv_text(LISTENS, rows, quoting=csv.QUOTE_NOTNULL).encode()
+    (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+    columns = ["position", "user_id", "track_id"]
+    found = read_listens(spark, str(tmp_path), columns, keep_empty_text=True).collect()
+    assert [row[1:] for row in sorted(found)] == [row[:2] for row in rows]
+
+
+def test_every_faulty_file_is_reported(spark, tmp_path):
     files = {"good.csv": HEADER, "narrow.csv": "USER_ID,track_id\n", "zero.csv": ""}
-    files["blob.csv"] = "x" * 200_000
+    files |= {"blob.csv": "x" * 200_000, "open.csv": f'{HEADER}\n1,"a,\n2,b,\n'}
+    files["wide.csv"] = f"{HEADER}\n1,a,\n2,Hello, World,"
     (tmp_path / "binary.csv").write_bytes(b"\xff\xfe\xfa")
-    folder = CsvFolder(spark, write_files(tmp_path, files), LISTENS)
     with pytest.raises(InvalidInput) as raised:
-        folder.read()
-    binary, blob, narrow, zero = raised.value.problems
+        read_listens(spark, write_files(tmp_path, files))
+    binary, blob, narrow, unclosed, wide, zero = raised.value.problems
     assert binary.startswith(f"{tmp_path}/binary.csv: unreadable")
     assert blob.startswith(f"{tmp_path}/blob.csv: unreadable")
     assert narrow == f"{tmp_path}/narrow.csv: missing columns listen_time,user_id"
+    assert unclosed == f"{tmp_path}/open.csv: a quote is not closed"
+    assert wide == f"{tmp_path}/wide.csv: too wide: 2,Hello, World,"
     assert zero == f"{tmp_path}/zero.csv: empty"
 
 
 def test_missing_folder_is_a_problem(spark, tmp_path):
-    folder = CsvFolder(spark, f"{tmp_path}/absent", LISTENS)
-    assert not folder.has_data()
-    assert folder.problems() == [f"{tmp_path}/absent: no CSV files"]
+    with pytest.raises(InvalidInput) as raised:
+        read_listens(spark, f"{tmp_path}/absent")
+    assert raised.value.problems == [f"{tmp_path}/absent: no CSV files"]
 
 
-def test_bad_value_fails_the_read_unless_tolerated(spark, tmp_path):
-    folder = CsvFolder(spark, write_files(tmp_path, {"a.csv": f"{HEADER}\n1,a,soon"}), LISTENS)
-    with pytest.raises(SparkRuntimeException, match="listen_time is not a timestamp_ntz: soon"):
-        folder.read().collect()
-    assert_rows(folder.read(strict=False), [(1, "a", None)])
+def test_bad_record_fails_the_read_unless_tolerated(spark, tmp_path, caplog):
+    folder = write_files(tmp_path, {"a.csv": f'{HEADER}\n1,a,soon\n2,b,,\n"","",""'})
+    with pytest.raises(InvalidInput, match="listen_time is not a timestamp_ntz: soon"):
+        read_listens(spark, folder)
+    caplog.clear()
+    assert_rows(read_listens(spark, folder, tolerant=True), [(1, "a", None), (None, None, None)])
+    assert "soon" in caplog.text and "too wide: 2,b,," in caplog.text
 
 
 def test_export_replaces_earlier_files_but_only_when_it_succeeds(spark, tmp_path):
@@ -122,14 +148,14 @@ def test_landing_folder_lists_empty_and_unreadable_files_too(spark, tmp_path):
 def test_archive_keeps_both_files_of_a_reused_name(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"a.csv": "new", "same.csv": "same", "x y/b.csv": "b"})
     target = write_files(tmp_path / "done", {"a.csv": "old", "same.csv": "same"})
-    archive.Archive(spark, inbox, target).store(list_files(spark, inbox))
+    archive.Archive(spark, inbox, target).store(list_files(spark, inbox).files)
     assert contents(inbox) == {}
     assert sorted(contents(target).values()) == ["b", "new", "old", "same"]
 
 
 def test_file_replaced_during_a_run_is_not_archived(spark, tmp_path):
     inbox, target = write_files(tmp_path / "in", {"a.csv": "a", "b.csv": "b"}), f"{tmp_path}/done"
-    loaded = list_files(spark, inbox)
+    loaded = list_files(spark, inbox).files
     write_files(inbox, {"b.csv": "sent again"})
     archive.Archive(spark, inbox, target).store(loaded)
     assert (contents(target), contents(inbox)) == ({"a.csv": "a"}, {"b.csv": "sent again"})
@@ -139,7 +165,7 @@ def test_archive_resumes_only_the_files_that_were_loaded(spark, tmp_path, monkey
     inbox, target = write_files(tmp_path / "in", {"a.csv": "a", "b.csv": "b"}), f"{tmp_path}/done"
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=STOP_MESSAGE):
         patch.setattr(archive, "move_files", stop)
-        archive.Archive(spark, inbox, target).store(list_files(spark, inbox))
+        archive.Archive(spark, inbox, target).store(list_files(spark, inbox).files)
     write_files(inbox, {"b.csv": "sent again", "c.csv": "c"})
     archive.Archive(spark, inbox, target).resume()
     assert contents(target) == {"a.csv": "a"}

@@ -7,7 +7,7 @@ from spintally.kpis.sql import ENRICHED_LISTENS
 from spintally.plans import daily_run, deliveries, late_listens, publishing, song_loads, song_run
 from spintally.plans import sql as definitions
 from spintally.plans.inputs import InputFolders
-from spintally.schemas import LISTENS, SONG_KPI_STORE, ddl
+from spintally.schemas import LISTENS, SONG_KPI_STORE, SONGS, ddl
 from spintally.sinks import archive
 from spintally.sources.csv_folder import InvalidInput
 from spintally.sources.tables import read_table, read_tables
@@ -49,6 +49,13 @@ class TestSongRun:
         assert contents(sources.streams) == STREAM_FILES
         assert not (tmp_path / "export").exists()
 
+    def test_any_users_file_will_do_and_unread_files_are_logged(self, run, tmp_path, caplog):
+        (tmp_path / "users/users.csv").rename(tmp_path / "users/users.tmp")
+        write_files(tmp_path, {"streams/3.part": "still arriving"})
+        assert run()
+        assert '"name":"3.part"' in caplog.text
+        assert contents(tmp_path / "streams", "*") == {"3.part": "still arriving"}
+
     def test_keeps_the_files_until_the_load_succeeds(self, run, sources, table, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=STOP_MESSAGE):
             patch.setattr(table, "merge", stop)
@@ -101,9 +108,10 @@ class TestDailyRun:
         [
             ("users/users.csv", "user_id\n1\n", InvalidInput, "missing columns created_at"),
             ("streams/3.csv", "user_id,track_id\n", InvalidInput, "missing columns listen_time"),
-            ("streams/3.csv", csv_text(LISTENS, [(1, "a", "soon")]), Exception, "is not a time"),
+            ("streams/3.csv", csv_text(LISTENS, [(1, "a", "soon")]), InvalidInput, "not a time"),
+            ("songs/_more.csv", csv_text(SONGS, [[4] * 22]), InvalidInput, "_more.csv: too wide"),
         ],
-        ids=["narrow users", "narrow stream", "bad time"],
+        ids=["narrow users", "narrow stream", "bad time", "wide song"],
     )
     def test_bad_input_loads_nothing(self, run, open_tables, tmp_path, name, text, error, message):
         write_files(tmp_path, {name: text})

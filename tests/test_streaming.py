@@ -6,14 +6,16 @@ from functools import partial
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyarrow.csv import write_csv
+from pyarrow.parquet import write_table
 
 from spintally.kpis import sql as kpis
 from spintally.registry import STREAMS
-from spintally.schemas import LISTENS, UPLOADED_LISTENS
+from spintally.schemas import UPLOADED_LISTENS
 from spintally.sinks.table import StoredTable, read_stored
-from spintally.sources.arrivals import arriving_files, arriving_listens
+from spintally.sources.arrivals import arriving_files, arriving_uploads
 from spintally.sources.tables import read_table, read_tables, stream_table
 from spintally.streaming import sql as definitions
 from spintally.streaming.ingest import ingest_files, keep_distinct_listens
@@ -116,30 +118,45 @@ def test_overtaken_song_leaves_the_chart(spark, tmp_path):
     assert_rows(chart.read().select("track_id", "chart_rank"), [("b", 1), ("c", 1), ("d", 1)])
 
 
-def test_inbox_types_values_as_batch_jobs_do_and_never_swaps_columns(spark, tmp_path):
+def test_inbox_is_read_by_name_and_a_bad_file_holds_up_no_other(spark, tmp_path):
     def run():
-        return keep_distinct_listens(arriving_listens(spark, inbox, "csv"), f"{tmp_path}/job")
+        uploads = arriving_uploads(spark, inbox, f"{tmp_path}/uploads")
+        return keep_distinct_listens(uploads, f"{tmp_path}/job").read()
 
     inbox = write_files(tmp_path / "in", {"1.csv": "user_id,track_id,listen_time\n7.0,a\n"})
-    assert_rows(run().read(), [(7, "a", None)])
-    write_files(inbox, {"2.csv": "track_id,user_id,listen_time\n1,2,\n"})
-    with pytest.raises(StreamingQueryException, match="CSV header does not conform"):
-        run()
-
-
-def test_each_file_is_ingested_once_and_then_archived(spark, tmp_path):
-    def upload(user: int) -> str:
-        return odd_rows.csv_text(LISTENS, [(user, "a", START)] * 2)
+    assert_rows(run(), [(7, "a", None)])
+    later = {
+        "1.csv": "user_id,track_id,listen_time\n8,sent again,\n",
+        "_2.csv": "track_id,extra,user_id,listen_time\n1,x,2,\n",
+        # This faulty file is made up for the test.
+        "3.csv": "user_id,track_id,listen_time\n3,sound,\n4,a,soon\n",
+    }
+    write_files(inbox, later)
+    assert_rows(run(), [(7, "a", None), (8, "sent again", None), (2, "1", None)])
+    assert_rows(spark.read.json(f"{tmp_path}/uploads/refused/*").select("name"), [("3.csv",)])
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_each_file_is_ingested_once_even_under_a_used_name(spark, tmp_path, file_format):
+    def upload(name: str, user: int) -> bytes:
+        listen = dict(zip(UPLOADED_LISTENS, (user, "a", START, user, START)))
+        path = tmp_path / f"inbox/{name}.{file_format}"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        write = {"csv": write_csv, "parquet": write_table}[file_format]
+        write(pa.Table.from_pylist([listen] * 2), path)
+        return path.read_bytes()
 
     def run():
-        return ingest_files(spark, inbox, f"{tmp_path}/job", f"{tmp_path}/done", "csv")
+        folders = (f"{tmp_path}/{name}" for name in ("inbox", "job", "done"))
+        return ingest_files(spark, *folders, file_format)
 
-    inbox = write_files(tmp_path / "inbox", {"1.csv": upload(1)})
-    run_with_a_stop_after_each_table(run)
-    write_files(inbox, {"2.csv": upload(2), "1.csv": upload(3)})
+    sent = [upload("1", 1)]
     run()
+    sent += [upload("_eu/+2", 2), upload("1", 3)]
+    run_with_a_stop_after_each_table(run)
     stored = run().read()
-    assert_rows(stored.select("user_id"), [(1,), (1,), (2,), (2,)])
-    assert stored.select("upload_id").distinct().count() == 2
-    assert contents(tmp_path / "done") == {"1.csv": upload(1), "2.csv": upload(2)}
-    assert contents(inbox) == {"1.csv": upload(3)}
+    assert_rows(stored.select("user_id"), zip([1, 1, 2, 2, 3, 3]))
+    assert stored.select("upload_id").distinct().count() == 3
+    archived = [path.read_bytes() for path in tmp_path.glob(f"done/**/*.{file_format}")]
+    assert sorted(archived) == sorted(sent) and (tmp_path / f"done/_eu/+2.{file_format}").exists()
+    assert contents(tmp_path / "inbox", "*") == {}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spintally.functions.labels import age_group
 from spintally.functions.times import listen_date, listen_hour
 from spintally.operators.joins import lookup
+from spintally.operators.skew import HotKeys
 from spintally.schemas import LISTENS, Schema
 
 ENRICHED_LISTENS: Schema = {
@@ -38,8 +39,9 @@ def enriched_listens(listens: DataFrame, songs: DataFrame, users: DataFrame) ->
     records = users.select(
         "user_id", "user_country", age_group(F.col("user_age")).alias("age_group")
     )
-    known = lookup(listens.select(*LISTENS), records, ["user_id"], match_nulls=True)
-    joined = lookup(known, listings, ["track_id"], match_nulls=True, skew_of=listens)
+    hot = HotKeys(listens, ["user_id"], ["track_id"])
+    known = lookup(listens.select(*LISTENS), records, ["user_id"], match_nulls=True, skew_of=hot)
+    joined = lookup(known, listings, ["track_id"], match_nulls=True, skew_of=hot)
     whole_second = F.substring_index(F.col("listen_time").cast("string"), ".", 1)
     session_id = F.concat(F.col("user_id").cast("string"), F.lit("-"), whole_second)
     labelled = joined.select("*", listen_date(), listen_hour(), session_id.alias("session_id"))

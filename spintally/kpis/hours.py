@@ -19,6 +19,7 @@ from spintally.functions.times import SECONDS_PER_HOUR, slot_number, slot_start
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
 from spintally.operators.ranking import leader
+from spintally.operators.skew import HotKeys
 from spintally.schemas import HOUR_KEY, HOURLY_KPIS, Schema
 
 # `hour` counts from 1970. `subject` is the column that `value` comes from.
@@ -154,6 +155,8 @@ def _weighted_listens(
     )
     hour = slot_number(F.col("listen_time"), SECONDS_PER_HOUR).alias("hour")
     timed = not_null(listens, "listen_time").select(*scope, hour, "user_id", "track_id")
-    known = lookup(timed, ages, [*scope, "user_id"], match_nulls=True)
-    listed = lookup(known, credits, [*scope, "track_id"], match_nulls=True, skew_of=timed)
+    user, track = [*scope, "user_id"], [*scope, "track_id"]
+    hot = HotKeys(timed, user, track)
+    known = lookup(timed, ages, user, match_nulls=True, skew_of=hot)
+    listed = lookup(known, credits, track, match_nulls=True, skew_of=hot)
     return listed.withColumn("weight", F.col("listings") * F.col("in_group"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spintally.operators.skew import hot_key_test
+from spintally.operators.skew import HotKeys, hot_key_test
 from spintally.session import estimated_bytes, fits_broadcast, shuffle_tasks
 
 # With several salts per task, it matters little which of them happen to meet in one.
@@ -38,7 +38,7 @@ def lookup(
     how: str = "inner",
     *,
     match_nulls: bool = False,
-    skew_of: DataFrame | None = None,
+    skew_of: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
     """`join_on` for facts in which a single key may hold a large part of all rows.
 
@@ -47,7 +47,8 @@ def lookup(
     rows of those keys are copied. Adaptive execution alone would not do: it splits no join whose
     other side is aggregated by the same key.
 
-    `skew_of` names a cheaper DataFrame with the same hot keys, for facts that are a join.
+    `skew_of` names a cheaper DataFrame with the same hot keys, for facts that are a join, or
+    the `HotKeys` that several lookups of the same facts share.
     """
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, match_nulls=match_nulls)

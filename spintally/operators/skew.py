@@ -1,6 +1,8 @@
 """Keeping tasks evenly loaded when one key holds much of the data, or one split holds all."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +13,57 @@ from spintally.session import estimated_bytes, shuffle_tasks
 HOT_TASK_SHARE = 0.5
 LEAST_HOT_ROWS = 1_000
 
+# A summary then errs by under a fifth of that, and stays within the million keys that Spark allows.
+_TRACKED_PER_HOT_KEY = 20
+_MOST_HOT_KEYS = 50_000
+_RELAYS = 64
+
 # Less than this per core, and a scan has too few row groups to keep all cores busy.
 _BYTES_PER_CORE = 32 * 2**20
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on the `keys` columns that holds for the hot keys of `rows`; None without any.
+class HotKeys:
+    """The hot values of several keys of `rows`, found in one pass when first asked for.
 
-    It costs one count over the key columns. Only the hashes of the hot keys are collected, and
-    their share allows two per shuffle task at most.
+    A heavy-hitter summary per key counts their hashes, so nothing but the summaries is shuffled.
+    Only the hashes of the hot values are collected, and their share allows two per task.
     """
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.groupBy(key_hash).count()
-    task_load = counts.select(F.sum("count") / shuffle_tasks(rows.sparkSession)).scalar()
-    limit = F.greatest(HOT_TASK_SHARE * task_load, F.lit(LEAST_HOT_ROWS))
-    hot = [value for value, _ in counts.where(F.col("count") >= limit).collect()]
-    return key_hash.isin(hot) if hot else None
+
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self.rows, self.keys = rows, list(map(tuple, keys))
+
+    def test(self, key: Sequence[str]) -> Column | None:
+        """A condition on the `key` columns that holds for their hot values; None without any."""
+        hot = self._hashes[tuple(key)]
+        return self._hash(key).isin(hot) if hot else None
+
+    def _hash(self, key: Sequence[str]) -> Column:
+        return F.xxhash64(*(F.col(name).try_cast(self.rows.schema[name].dataType) for name in key))
+
+    @cached_property
+    def _hashes(self) -> dict[tuple[str, ...], list[int]]:
+        tasks = shuffle_tasks(self.rows.sparkSession)
+        most = min(math.ceil(tasks / HOT_TASK_SHARE), _MOST_HOT_KEYS)
+        size, names = F.lit(most * _TRACKED_PER_HOT_KEY), [f"key{n}" for n in range(len(self.keys))]
+
+        def each(step: str, columns: Iterable[Column]) -> list[Column]:
+            return [F.call_function(f"approx_top_k_{step}", column, size) for column in columns]
+
+        # The tasks' summaries are merged in two steps, so that no task gets those of all others.
+        relays = self.rows.withColumn("_relay", F.spark_partition_id() % _RELAYS).groupBy("_relay")
+        relayed = relays.agg(F.count("*"), *each("accumulate", map(self._hash, self.keys)))
+        merged = each("combine", map(F.col, names))
+        tops = (F.call_function("approx_top_k_estimate", one, F.lit(most)) for one in merged)
+        found = relayed.toDF("relay", "rows", *names).groupBy(F.lit(True)).agg(F.sum("rows"), *tops)
+        _, total, *frequent = found.first() or (None, 0, *([] for _ in names))
+        limit = max(HOT_TASK_SHARE * total / tasks, LEAST_HOT_ROWS)
+        hot = ([value for value, count in counted if count >= limit] for counted in frequent)
+        return dict(zip(self.keys, hot))
+
+
+def hot_key_test(rows: DataFrame | HotKeys, keys: Sequence[str]) -> Column | None:
+    """`HotKeys.test`, from a pass of its own unless it is given one to share."""
+    return (rows if isinstance(rows, HotKeys) else HotKeys(rows, keys)).test(keys)
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from spintally.kpis.hours import hourly_kpis
 from spintally.registry import named_queries
+from spintally.sources.tables import read_tables
 from spintally.workspace import materialize, shared_folder
 
 
@@ -43,6 +45,20 @@ def test_large_dimensions_are_salted_instead_of_broadcast(plan_of):
     assert "_salt" in plan
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_hot_users_and_tracks_are_found_in_one_extra_pass(spark, odd_data):
+    listens, songs, users = read_tables(spark, odd_data, "streams", "songs", "users")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    hourly_kpis(listens.mapInArrow(count_rows, listens.schema), songs, users).collect()
+    assert rows_read.value == 2 * listens.count()
+
+
 @pytest.mark.parametrize("name", ["source_readiness", "latest_csv_file"])
 def test_listing_reports_read_no_file_body(plan_of, name):
     assert "body" not in plan_of(name)

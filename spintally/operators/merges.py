@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
 
 Combine = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+# The columns that make a row a version: the batch that stored it, and whether it removed its key.
+BATCH, REMOVED = "_batch", "_removed"
+
 
 def replace_by_key(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Delete the stored rows whose key occurs in `new`, then insert all of `new`.
@@ -42,6 +45,17 @@ def add_by_key(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return stored.unionByName(new).groupBy(*keys).agg(*sums)
 
 
+def newest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's version from the latest batch."""
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(BATCH)))
+    return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def current_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that a log of versions ends with."""
+    return newest_versions(versions, keys).where(~F.col(REMOVED)).drop(BATCH, REMOVED)
+
+
 def fold_with(fold: Callable[[DataFrame], DataFrame]) -> Combine:
     """Combine by an aggregation that makes one row of all stored and new rows of a key."""
     return lambda stored, new, _keys: fold(stored.unionByName(new))

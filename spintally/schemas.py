@@ -65,6 +65,14 @@ SONG_FIGURES: Schema = {
     "avg_listening_time_per_user": "double",
 }
 
+# As streams store them. A sum of epoch seconds outgrows 64 bits at five billion listens.
+SONG_TOTALS: Schema = {
+    "track_id": "string",
+    "report_date": "date",
+    **SONG_FIGURES,
+    "total_listening_time": "decimal(38,0)",
+}
+
 TOP_SONGS: Schema = {
     "report_date": "date",
     "track_id": "string",

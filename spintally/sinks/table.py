@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.files.hadoop import HadoopFiles
-from spintally.functions.times import week_start
-from spintally.operators.merges import Combine
+from spintally.operators.merges import Combine, current_rows
 from spintally.schemas import Schema, ddl
 from spintally.workspace import cached, unique_name
 
@@ -36,10 +35,14 @@ _PACKED = "packed-"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The date by which rows are stored: a column of the table, or one derived from it."""
+    """The date by which rows are stored: a column of the table, or one derived from it.
+
+    A filter on the columns by which the files are in `order` skips most of their pages.
+    """
 
     name: str
     date: Column
+    order: Sequence[str] = ()
 
 
 def by_day(column: str) -> Partitioning:
@@ -52,15 +55,6 @@ def by_day_of(column: str | Column) -> Partitioning:
     return Partitioning("day", F.to_date(column))
 
 
-def by_week(column: str) -> Partitioning:
-    """One partition per week, for large tables that are merged into; non-dates are `UNDATED`.
-
-    Late listens reach back two weeks in nearly every batch, so daily partitions would save
-    little rewriting and leave seven times the folders.
-    """
-    return Partitioning("week", week_start(F.col(column).try_cast("date")))
-
-
 def by_month(column: str | Column) -> Partitioning:
     """One partition per month, for reporting tables with few rows per day."""
     return Partitioning("month", F.trunc(F.to_date(column), "month"))
@@ -68,12 +62,16 @@ def by_month(column: str | Column) -> Partitioning:
 
 @dataclass(frozen=True)
 class _Commit:
-    """One version of a table. `folders` are relative to its `data` folder."""
+    """One version of a table. `folders` are relative to its `data` folder.
+
+    Only a `ChangeTable` has `keys`.
+    """
 
     schema: Schema
     version: int = 0
     last_batch: int = -1
     folders: Sequence[str] = ()
+    keys: Sequence[str] = ()
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +79,8 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     commit = _latest_commit(HadoopFiles(spark, path), path)
     if commit is None:
         raise FileNotFoundError(f"no table at {path}")
-    return _read(spark, path, commit.schema, commit.folders)
+    rows = _read(spark, path, commit.schema, commit.folders)
+    return current_rows(rows, commit.keys) if commit.keys else rows
 
 
 class StoredTable:
@@ -170,9 +169,13 @@ class StoredTable:
         appends = Counter(map(_partition, loose))
         due = [folder for folder in loose if appends[_partition(folder)] >= APPENDS_PER_PACK]
         if due:
-            self._swap(due, _read(self.spark, self.path, self.schema, due), mark=_PACKED)
+            rows = _read(self.spark, self.path, self.schema, due)
+            self._swap(due, self._packed(rows), mark=_PACKED)
         return self
 
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _swap(
         self, old: Collection[str], rows: DataFrame, batch: int | None = None, mark: str = ""
     ) -> Self:
@@ -181,7 +184,7 @@ class StoredTable:
         new = [f"{write}/{name}" for name in self._write(rows, f"{self.path}/data/{write}")]
         folders = sorted({*base.folders, *new}.difference(old))
         last_batch = base.last_batch if batch is None else batch
-        self._publish(_Commit(dict(self.schema), base.version + 1, last_batch, folders))
+        self._publish(_Commit(dict(self.schema), base.version + 1, last_batch, folders, base.keys))
         return self
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
@@ -189,8 +192,10 @@ class StoredTable:
         name = self.partitioning.name
         typed = rows.select(*(F.col(column).cast(kind) for column, kind in self.schema.items()))
         # The union runs the write in the table's session; a stream's own cannot rebalance.
-        dated = self.read(()).union(typed).withColumn(name, self.partitioning.date)
-        dated.hint("rebalance", name).write.partitionBy(name).parquet(folder)
+        own = _read(self.spark, self.path, self.schema, ()).union(typed)
+        dated = own.withColumn(name, self.partitioning.date).hint("rebalance", name)
+        ordered = dated.sortWithinPartitions(name, *self.partitioning.order)
+        ordered.write.partitionBy(name).parquet(folder)
         return [entry for entry in self._files.names(folder) if entry.startswith(f"{name}=")]
 
     def _publish(self, commit: _Commit) -> None:

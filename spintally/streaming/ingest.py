@@ -14,7 +14,6 @@ from spintally.functions.times import (
 from spintally.landing.records import typed_listens
 from spintally.landing.validation import OK, file_report, invalid_files
 from spintally.operators.filters import not_null
-from spintally.operators.joins import join_on
 from spintally.operators.merges import fold_with
 from spintally.plans.inputs import list_sources
 from spintally.schemas import HOUR_KEY, LANDING_FILES, LISTENS, UPLOADED_LISTENS, Schema
@@ -24,7 +23,7 @@ from spintally.sinks.table import StoredTable, by_day, by_day_of, by_month
 from spintally.sources.arrivals import arriving_files, arriving_uploads
 from spintally.sources.csv_folder import ANY_CSV, named_like, not_empty
 from spintally.stores import landed_listen_table
-from spintally.streaming.runner import process_new_rows
+from spintally.streaming.runner import process_changed_totals, process_new_rows
 from spintally.workspace import cached, unique_name
 
 HOURS_OPEN = 24
@@ -88,19 +87,15 @@ def _move(listing: Listing, folder: str, new_name: Column) -> None:
 def keep_distinct_listens(listens: DataFrame, folder: str) -> StoredTable:
     """Append each listen to a table the first time it comes, however late its copies are.
 
-    The table itself remembers what was seen: a copy can only lie in the partition of its own day.
-    A stream's `dropDuplicates` would keep every listen a second time as state, and would send all
-    copies of a listen to one task instead of folding them first.
+    The state store remembers the first and the last batch of each listen. Unlike `dropDuplicates`,
+    an aggregation folds the copies of a listen before they meet in one task.
     """
     spark = listens.sparkSession
     table = StoredTable(spark, f"{folder}/listens", LISTENS, by_day_of("listen_time"))
-
-    def append_unseen(rows: DataFrame, batch: int) -> None:
-        arrived, stored = rows.distinct(), table.read(table.partitions_met_by(rows))
-        seen = join_on(stored, arrived, list(LISTENS), "left_semi", match_nulls=True)
-        table.append(join_on(arrived, seen, list(LISTENS), "left_anti", match_nulls=True), batch)
-
-    process_new_rows(listens.select(*LISTENS), folder, append_unseen)
+    # In a stream this is the time of the batch, and the same again if the batch is repeated.
+    stamped = listens.withColumn("seen_at", F.current_timestamp())
+    seen = stamped.groupBy(*LISTENS).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    process_changed_totals(seen.where("is_new"), folder, table.append)
     return table
 
 

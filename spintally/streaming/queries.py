@@ -5,7 +5,8 @@ The job works below the shared folder, and the result is its table once all file
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spintally.schemas import SONG_FIGURES, SONG_KEY, SONG_KPI_STORE
+from spintally.kpis.songs import with_integer_time
+from spintally.schemas import SONG_KPI_STORE
 from spintally.sources.tables import read_table, read_tables, stream_table
 from spintally.streaming import ingest, reporting, scheduled, sessions
 from spintally.streaming.songs import keep_exports_loaded, keep_song_totals, keep_top_songs
@@ -15,14 +16,15 @@ from spintally.workspace import new_folder
 def song_kpi_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song table as a chart run at every quarter hour leaves it."""
     listens, songs = stream_table(spark, data_dir, "streams"), read_table(spark, data_dir, "songs")
-    return scheduled.keep_run_charts(listens, songs, new_folder(spark, "runs")).read()
+    table = scheduled.keep_run_charts(listens, songs, new_folder(spark, "runs"))
+    return with_integer_time(table.read())
 
 
 def stream_song_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running figures per track and day."""
     listens = stream_table(spark, data_dir, "streams")
     table = keep_song_totals(listens, new_folder(spark, "song-totals"))
-    return table.read().select(*SONG_KEY, *SONG_FIGURES)
+    return with_integer_time(table.read())
 
 
 def stream_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """Streams that keep the genre and hourly reports equal to a full recomputation.
 
-Winners and exact distinct counts cannot be added up, but the counts behind them can. Each batch
-appends its counts to a ledger and looks up what the same keys had before. That tells which users
-and tracks are new and, as counts only rise, who can overtake a stored winner. So a batch rewrites
-only small tables of sums, and no earlier listen is read or joined twice.
+Winners and exact distinct counts cannot be added up, but the counts behind them can. The state
+store adds each batch's counts to their totals. That tells which users and tracks are new and, as
+counts only rise, who can overtake a stored winner. So a batch rewrites only small tables of sums,
+and reads nothing of the keys that it does not have.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +13,13 @@ from spintally.dimensions import track_genres
 from spintally.functions.times import slot_number, slot_start
 from spintally.kpis import genres, hours
 from spintally.operators.filters import not_null
-from spintally.operators.joins import join_on, lookup
-from spintally.operators.merges import add_by_key, fold_with, replace_by_key
+from spintally.operators.joins import lookup
+from spintally.operators.merges import add_by_key, fold_with
 from spintally.schemas import GENRE_KEY, HOUR_KEY, Schema
 from spintally.session import concurrently
-from spintally.sinks.table import StoredTable, by_day, by_day_of, by_month
+from spintally.sinks.table import StoredTable, by_month
 from spintally.stores import genre_kpi_table, hourly_kpi_table
-from spintally.streaming.runner import process_new_rows
-from spintally.workspace import cached, materialize
+from spintally.streaming.runner import RunningCounts, process_new_rows
 
 WINDOW_SECONDS = 60 * 60
 SLIDE_SECONDS = 15 * 60
@@ -40,17 +37,16 @@ _GENRE_WINDOWS: Schema = {
 def keep_genre_kpis(listens: DataFrame, songs: DataFrame, folder: str) -> StoredTable:
     """Keep the daily genre KPIs over all listens so far, each joined to its songs as it arrives."""
     spark = listens.sparkSession
-    ledger = StoredTable(spark, f"{folder}/ledger", genres.TRACK_COUNTS, by_day("listen_date"))
+    running = RunningCounts(spark, f"{folder}/tracks", genres.TRACK_COUNTS)
     sums = StoredTable(spark, f"{folder}/sums", genres.GENRE_SUMS, by_month("listen_date"))
     table = genre_kpi_table(spark, f"{folder}/genre_kpis")
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        with cached(genres.daily_track_listens(rows)) as counts:
-            added = genres.genre_sums(_with_total(counts, ledger), songs, total="total")
-            sums.merge(added, GENRE_KEY, fold_with(genres.fold_genre_sums), batch)
-            kpis = genres.genre_kpis_from_sums(sums.read(sums.partitions_of(counts)))
-            publish = partial(table.merge, kpis, GENRE_KEY, replace_by_key, batch)
-            concurrently(spark, publish, partial(ledger.append, counts, batch))
+        counts = running.add(genres.daily_track_listens(rows), batch)
+        added = genres.genre_sums(counts, songs, total="total")
+        sums.merge(added, GENRE_KEY, fold_with(genres.fold_genre_sums), batch)
+        months = sums.partitions_of(counts)
+        table.replace(genres.genre_kpis_from_sums(sums.read(months)), months, batch)
 
     process_new_rows(listens, folder, refresh)
     return table
@@ -61,42 +57,21 @@ def keep_hourly_kpis(
 ) -> StoredTable:
     """Keep the hourly KPIs over all listens so far, each joined to its details as it arrives."""
     spark = listens.sparkSession
-    ledger = StoredTable(spark, f"{folder}/ledger", hours.TALLIES, by_day_of(hours.hour_start()))
+    running = RunningCounts(spark, f"{folder}/tallies", hours.TALLIES)
     sums = StoredTable(spark, f"{folder}/sums", hours.HOUR_SUMS, by_month(hours.hour_start()))
     table = hourly_kpi_table(spark, f"{folder}/hourly_kpis")
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        with cached(hours.hourly_tallies(rows, songs, users)) as tallies:
-            added = hours.hour_sums(_with_total(tallies, ledger), total="total")
-            sums.merge(added, ["hour"], fold_with(hours.fold_hour_sums), batch)
-            kpis = hours.hourly_kpis_from_sums(sums.read(sums.partitions_of(tallies)))
-            publish = partial(table.merge, kpis, HOUR_KEY, replace_by_key, batch)
-            concurrently(spark, publish, partial(ledger.append, tallies, batch))
+        tallies = running.add(hours.hourly_tallies(rows, songs, users), batch)
+        added = hours.hour_sums(tallies, total="total")
+        sums.merge(added, ["hour"], fold_with(hours.fold_hour_sums), batch)
+        months = sums.partitions_of(tallies)
+        table.replace(hours.hourly_kpis_from_sums(sums.read(months)), months, batch)
 
     process_new_rows(listens, folder, refresh)
     return table
 
 
-def _with_total(counts: DataFrame, ledger: StoredTable) -> DataFrame:
-    """Add to a batch's counts the `total` of their `listens` and those of all earlier batches.
-
-    The ledger must not hold the batch yet, so a job appends to it only once its sums are stored.
-    """
-    if ledger.is_empty:
-        return counts.withColumn("total", F.col("listens"))
-    # A plan that uses cached rows twice can miss the cache and compute the batch again.
-    counts = materialize(counts)
-    keys = [name for name in ledger.schema if name != "listens"]
-    stored = ledger.read(ledger.partitions_of(counts))
-    earlier = (
-        join_on(stored, counts.select(*keys), keys, "left_semi", match_nulls=True)
-        .groupBy(*keys)
-        .agg(F.sum("listens").alias("earlier"))
-    )
-    total = F.col("listens") + F.coalesce("earlier", F.lit(0))
-    return join_on(counts, earlier, keys, "left", match_nulls=True).withColumn("total", total)
-
-
 def keep_sliding_genre_listens(listens: DataFrame, songs: DataFrame, folder: str) -> StoredTable:
     """Keep each genre's listens in windows of an hour that start at every quarter hour."""
     path = f"{folder}/windows"

@@ -9,12 +9,17 @@ No job has a watermark, because no listen is too late to count.
 """
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spintally.files.hadoop import HadoopFiles
+from spintally.schemas import Schema
 from spintally.session import configured
-from spintally.workspace import materialize
+from spintally.sources.arrivals import arriving_files
+from spintally.workspace import materialize, unique_name
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -26,6 +31,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def process_new_rows(stream: DataFrame, folder: str, handle: BatchHandler) -> None:
@@ -38,12 +44,47 @@ def process_changed_totals(totals: DataFrame, folder: str, handle: BatchHandler)
 
     They are written down first, as every reading of them would run the aggregation again.
     """
+    _process_updates(totals, folder, lambda changed, batch: handle(materialize(changed), batch))
+
+
+class RunningCounts:
+    """Sums of `listens` by the other columns of `schema`, kept in Spark's state store.
+
+    It serves a job that must join and count a batch before it can add it up, and needs to know
+    both the batch's counts and their totals. Each batch's counts become a file of a stream of
+    their own below `folder`, which is run as far as that file.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self._files = HadoopFiles(spark, folder)
+
+    def add(self, counts: DataFrame, batch: int) -> DataFrame:
+        """The `counts`, each with its `total` so far. A repeated batch is not added again."""
+        self._keep_first(counts.withColumn("batch", F.lit(batch).cast("bigint")), f"counts/{batch}")
+        numbered = {**self.schema, "batch": "bigint"}
+        stream = arriving_files(self.spark, f"{self.folder}/counts", numbered, batch_bytes=2**62)
+        totals = stream.groupBy([name for name in self.schema if name != "listens"]).agg(
+            F.max_by("listens", "batch").alias("listens"), F.sum("listens").alias("total")
+        )
+        result = f"totals/{batch}"
+        _process_updates(totals, self.folder, lambda changed, _: self._keep_first(changed, result))
+        return self.spark.read.schema(totals.schema).parquet(f"{self.folder}/{result}")
+
+    def _keep_first(self, rows: DataFrame, name: str) -> None:
+        draft, folder = f"{self.folder}/drafts/{unique_name()}", f"{self.folder}/{name}"
+        rows.write.parquet(draft)
+        if not self._files.exists(folder):
+            self._files.rename(draft, folder)
+
+
+def _process_updates(totals: DataFrame, folder: str, handle: BatchHandler) -> None:
     spark = totals.sparkSession
-    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-    writer = _writer(totals, folder, lambda changed, batch: handle(materialize(changed), batch))
     # A stream copies the session's settings when it starts.
-    with configured(spark, settings):
-        query = writer.outputMode("update").start()
+    with _STARTING:
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with configured(spark, settings):
+            query = _writer(totals, folder, handle).outputMode("update").start()
     _finish(query)
 
 

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.times import slot_number, slot_start
-from spintally.kpis.songs import report_date, top_songs, with_integer_time
+from spintally.kpis.songs import report_date, top_songs
 from spintally.operators.filters import not_null
-from spintally.operators.joins import lookup
-from spintally.operators.merges import replace_by_key
 from spintally.operators.ranking import latest_per_key
-from spintally.schemas import LISTENS, SONG_FIGURES, SONG_KEY, TOP_SONGS, Schema, subset
+from spintally.schemas import LISTENS, SONG_KEY, SONG_TOTALS, Schema
+from spintally.sinks.change_table import ChangeTable
 from spintally.sinks.table import Partitioning, StoredTable, by_month
 from spintally.streaming.runner import process_new_rows
 from spintally.workspace import materialize
 
 RUN_SECONDS = 15 * 60
 
-_CHARTED: Schema = {**subset(TOP_SONGS, *SONG_KEY, *SONG_FIGURES), "run_start": "timestamp_ntz"}
+_CHARTED: Schema = {**SONG_TOTALS, "run_start": "timestamp_ntz"}
 
 
 def keep_run_charts(listens: DataFrame, songs: DataFrame, folder: str) -> StoredTable:
@@ -28,22 +27,26 @@ def keep_run_charts(listens: DataFrame, songs: DataFrame, folder: str) -> Stored
     its stored listens, so the table does not depend on when the job is started.
     """
     spark, month = listens.sparkSession, by_month("report_date")
-    run_start = slot_start(F.col("run"), RUN_SECONDS)
-    run_day = Partitioning("run_day", F.to_date(run_start))
+    run_start = slot_start(F.col("run"), RUN_SECONDS).alias("run_start")
+    run_day = Partitioning("run_day", F.to_date(run_start), order=["run"])
     run_listens = StoredTable(spark, f"{folder}/run_listens", {"run": "bigint", **LISTENS}, run_day)
-    run_charts = StoredTable(spark, f"{folder}/run_charts", _CHARTED, month)
-    table = StoredTable(spark, f"{folder}/song_kpis", _CHARTED, month)
+    charts = ChangeTable(spark, f"{folder}/run_charts", _CHARTED, ["run_start", *SONG_KEY], month)
+    table = ChangeTable(spark, f"{folder}/song_kpis", _CHARTED, SONG_KEY, month)
 
     def chart_runs(rows: DataFrame, batch: int) -> None:
         run_listens.append(rows, batch)
         touched = materialize(rows.select("run", report_date()).distinct())
         days, months = run_listens.partitions_of(touched), table.partitions_of(touched)
-        whole_runs = lookup(run_listens.read(days), touched.select("run"), ["run"], "left_semi")
-        charts = with_integer_time(top_songs(whole_runs, songs, ["run"]))
-        charted = charts.withColumn("run_start", run_start).select(*_CHARTED)
-        run_charts.merge(charted, ["run_start", "report_date"], replace_by_key, batch)
-        latest = latest_per_key(run_charts.read(months), SONG_KEY, ["run_start"])
-        table.replace(latest, months, batch)
+        # Only these plain bounds reach the scan, where they skip the other runs of those days.
+        bounds = touched.agg(F.min("run"), F.max("run")).first()
+        recent = run_listens.read(days).where(F.col("run").between(*bounds))
+        whole = recent.select("*", report_date()).join(touched, touched.columns, "left_semi")
+        charted = top_songs(whole, songs, ["run"]).select(*SONG_TOTALS, run_start).distinct()
+        charts.revise(charts.read(months, touched.select(run_start, "report_date")), charted, batch)
+
+        keys = charts.changed_keys(months, batch).select(*SONG_KEY)
+        latest = latest_per_key(charts.read(months, keys), SONG_KEY, ["run_start"])
+        table.revise(table.read(months, keys), latest, batch)
 
     run = slot_number(F.col("arrived_at"), RUN_SECONDS).alias("run")
     counted = not_null(listens, "track_id", "listen_time").select(run, *LISTENS)

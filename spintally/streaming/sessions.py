@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from spintally.functions.times import SECONDS_PER_DAY, seconds
 from spintally.operators.sessions import LONGEST_PAUSE_SECONDS, join_spans, slot_spans
 from spintally.schemas import Schema
+from spintally.sinks.change_table import ChangeTable
 from spintally.sinks.table import UNDATED, Partitioning, StoredTable
 from spintally.streaming.runner import process_new_rows
-from spintally.workspace import cached
+from spintally.workspace import materialize
 
 _SESSIONS: Schema = {
     "user_id": "bigint",
@@ -27,18 +28,21 @@ def keep_sessions(listens: DataFrame, folder: str) -> StoredTable:
     Spark's own session windows need a watermark, behind which they drop listens. Here the table
     is the state. Sessions are stored by the day they start, and the few that last about a day or
     more in a partition of their own, so a listen can only meet sessions stored within a day of it
-    or in that partition. Only those are read and rewritten.
+    or in that partition. Of those, only the sessions of the batch's users are shuffled, and only
+    the ones that change are written.
     """
     start, end = F.col("session_start"), F.col("session_end")
     day = Partitioning("day", F.when(end - start <= seconds(_SHORT_SECONDS), F.to_date(start)))
-    table = StoredTable(listens.sparkSession, f"{folder}/sessions", _SESSIONS, day)
+    key = ["user_id", "session_start"]
+    table = ChangeTable(listens.sparkSession, f"{folder}/sessions", _SESSIONS, key, day)
 
     def extend(rows: DataFrame, batch: int) -> None:
-        with cached(slot_spans(rows).select(*_SESSIONS)) as spans:
-            around = F.array(*(start + seconds(days * SECONDS_PER_DAY) for days in (-1, 0, 1)))
-            moments = spans.select(F.explode(around).alias("session_start"))
-            nearby = table.partitions_of(moments.withColumn("session_end", start)) | {UNDATED}
-            table.replace(join_spans(table.read(nearby).unionByName(spans)), nearby, batch)
+        spans = materialize(slot_spans(rows).select(*_SESSIONS))
+        around = F.array(*(start + seconds(days * SECONDS_PER_DAY) for days in (-1, 0, 1)))
+        moments = spans.select(F.explode(around).alias("session_start"))
+        nearby = table.partitions_met_by(moments.withColumn("session_end", start)) | {UNDATED}
+        stored = table.read(nearby, among=spans.select("user_id").distinct())
+        table.revise(stored, join_spans(stored.unionByName(spans)), batch)
 
     process_new_rows(listens, folder, extend)
     return table

@@ -1,6 +1,5 @@
 """Streams that keep song figures and song charts current."""
 
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,21 +10,16 @@ from spintally.kpis.exports import good_rows, rejected_rows
 from spintally.operators.filters import not_null
 from spintally.operators.merges import replace_by_key, update_by_key
 from spintally.operators.ranking import latest_per_key
-from spintally.schemas import SONG_FIGURES, SONG_KEY, SONG_KPI_STORE, TOP_SONGS, Schema, subset
+from spintally.schemas import SONG_KEY, SONG_KPI_STORE, SONG_TOTALS, Schema
 from spintally.session import concurrently
-from spintally.sinks.table import StoredTable, by_month, by_week
+from spintally.sinks.change_table import ChangeTable
+from spintally.sinks.table import StoredTable, by_day, by_month
 from spintally.stores import reject_table, song_kpi_table
 from spintally.streaming.runner import process_changed_totals, process_new_rows
 
 # Summaries of 2 kB at most and a few bytes for most tracks, with a standard error of 1.6%.
 _LISTENER_SKETCH_BITS = 12
 
-_RUNNING_TOTALS: Schema = {
-    **subset(TOP_SONGS, *SONG_KEY, *SONG_FIGURES),
-    "clock_seconds": "bigint",
-    "listeners": "binary",
-}
-
 _LEADERS: Schema = {
     "report_date": "date",
     "song_id": "bigint",
@@ -42,33 +36,19 @@ _ORIGIN: Schema = {"exported_at": "timestamp_ntz", "line_id": "bigint"}
 def keep_song_totals(listens: DataFrame, folder: str) -> StoredTable:
     """Keep the four figures of every track and day over all listens so far.
 
-    Each row also holds a HyperLogLog summary of its `listeners`, so a late file raises a day's
-    totals without any earlier listen being read again.
+    The stream's state holds their sums and a HyperLogLog summary of their listeners, so a late
+    file raises a day's totals without any earlier row being read or written again.
     """
-    spark = listens.sparkSession
-    table = StoredTable(spark, f"{folder}/totals", _RUNNING_TOTALS, by_week("report_date"))
-
-    def add(rows: DataFrame, batch: int) -> None:
-        listeners = F.hll_sketch_agg("user_id", _LISTENER_SKETCH_BITS).alias("listeners")
-        days = kpis.by_track_and_day(not_null(rows, "listen_time"))
-        sums = days.agg(kpis.listen_count(), kpis.clock_seconds(), listeners)
-        table.merge(sums, SONG_KEY, _add_sums, batch)
-
-    process_new_rows(listens, folder, add)
+    spark, path = listens.sparkSession, f"{folder}/totals"
+    table = ChangeTable(spark, path, SONG_TOTALS, SONG_KEY, by_day("report_date"))
+    listeners = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _LISTENER_SKETCH_BITS))
+    sums = kpis.by_track_and_day(not_null(listens, "listen_time")).agg(
+        kpis.listen_count(), kpis.clock_seconds(), listeners.alias("unique_users")
+    )
+    process_changed_totals(kpis.with_time_figures(sums), folder, table.upsert)
     return table
 
 
-def _add_sums(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    ways = {"total_listens": operator.add, "clock_seconds": operator.add, "listeners": F.hll_union}
-    combined = []
-    for name, add in ways.items():
-        before, added = F.col(f"stored.{name}"), F.col(f"new.{name}")
-        combined.append(F.coalesce(add(before, added), before, added).alias(name))
-    both = stored.alias("stored").join(new.alias("new"), list(keys), "full_outer")
-    totals = kpis.with_integer_time(kpis.with_time_figures(both.select(*keys, *combined)))
-    return totals.withColumn("unique_users", F.hll_sketch_estimate("listeners"))
-
-
 def keep_top_songs(listens: DataFrame, songs: DataFrame, folder: str) -> StoredTable:
     """Keep each day's chart over all listens so far; songs that fall out of it are removed.
 

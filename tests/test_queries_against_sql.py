@@ -1,4 +1,4 @@
-"""Every batch query with an exact definition returns what DuckDB makes of that definition."""
+"""Every query with an exact definition returns what DuckDB makes of that definition."""
 
 from concurrent.futures import Future
 
@@ -9,6 +9,7 @@ from spintally.landing import sql as landing
 from spintally.plans import sql as jobs
 from spintally.registry import named_queries
 from spintally.reports import sql as reports
+from spintally.streaming import sql as streams
 from tests.compare import assert_matches_sql
 from tests.huge import treated_as_huge
 from tests.side_by_side import work_out_cases
@@ -57,6 +58,17 @@ DEFINITIONS = {
     "track_id_repairs": reports.TRACK_ID_REPAIRS,
     "dimension_key_conflicts": reports.KEY_CONFLICTS,
     "upload_quality_report": reports.UPLOAD_QUALITY,
+    "song_kpi_scheduled_runs": streams.RUN_CHARTS,
+    "stream_song_daily_totals": streams.SONG_TOTALS,
+    "stream_top_songs": streams.CURRENT_CHART,
+    "stream_kpi_upserts": streams.ALL_EXPORTS_LOADED,
+    "stream_genre_kpis": kpis.GENRE_KPIS,
+    "stream_hourly_kpis": kpis.HOURLY_KPIS,
+    "stream_sliding_genre_listens": streams.GENRE_WINDOWS,
+    "stream_listening_sessions": streams.SESSION_SPANS,
+    "stream_dedup_listens": streams.DISTINCT_LISTENS,
+    "stream_late_listen_routing": streams.HOURS_BY_LATENESS,
+    "stream_validated_file_ingest": streams.HANDLED_FILES,
 }
 
 # Queries whose plans change most when nothing can be broadcast and keys are hot.

@@ -12,6 +12,7 @@ from pyarrow.csv import write_csv
 from pyarrow.parquet import write_table
 
 from spintally.kpis import sql as kpis
+from spintally.kpis.songs import with_integer_time
 from spintally.registry import STREAMS
 from spintally.schemas import UPLOADED_LISTENS
 from spintally.sinks.table import StoredTable, read_stored
@@ -87,7 +88,9 @@ def final_tables(spark, request, odd_data, tmp_path_factory):
 def test_two_deliveries_with_stops_equal_one_batch(spark, final_tables, odd_data, name):
     table, database = final_tables[name].result(), connect(odd_data)
     columns = database.sql(DEFINITIONS[name]).to_arrow_table().column_names
-    assert_matches_sql(table.read().select(*columns), DEFINITIONS[name], odd_data)
+    rows = read_stored(spark, table.path).select(*columns)
+    narrowed = with_integer_time(rows) if name in ("run-charts", "song-totals") else rows
+    assert_matches_sql(narrowed, DEFINITIONS[name], odd_data)
     for side, sql in SIDE_TABLES.get(name, {}).items():
         stored = read_stored(spark, str(Path(table.path).with_name(side)))
         assert [(stored.count(),)] == database.sql(sql).fetchall()

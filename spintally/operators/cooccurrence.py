@@ -1,39 +1,25 @@
 """Each item's closest partners by the baskets they share, exact for baskets of any size.
 
 A basket of ordinary size adds a bounded number of pair counts per item, summed before the
-shuffle. A large basket is never expanded into pairs. The items of large baskets are cut into
-blocks, and for each tile of two blocks a task intersects their baskets as bit sets, adds the
-counts from the ordinary baskets and passes on only the pairs that can still win a place.
+shuffle. A large basket is never expanded into pairs. It only adds to those counts, and
+`large_baskets` finds the few pairs that can win a place through large baskets alone.
 """
 
-import math
-import sys
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
+from spintally.operators.large_baskets import LEAST_SHARED, closest_pairs, shared_baskets
 from spintally.operators.ranking import top_positions
+from spintally.operators.skew import HotKeys
 from spintally.session import shuffle_tasks
 from spintally.workspace import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-LEAST_SHARED = 2
-
-# These sizes only divide the work; the result is the same for any of them.
+# This size only divides the work; the result is the same for any.
 LARGE_BASKET = 300
-BLOCK_ITEMS = 16_000
-BLOCK_ENTRIES = 200_000
-
-_TILE = ("block", "other_block")
-_WORD_BITS = 64
 
 
 def closest_partners(contents: DataFrame, basket: Sequence[str], places: int) -> DataFrame:
@@ -49,14 +35,16 @@ def closest_partners(contents: DataFrame, basket: Sequence[str], places: int) ->
     enough = F.col("shared") >= LEAST_SHARED
     unfinished = _is_in_large("code") & _is_in_large("other")
     ordinary = _count_pairs(coded.where(F.col("large_basket").isNull()), basket)
-    counts = _both_ways(materialize(ordinary.where(enough | unfinished)))
-    pairs = counts.where(~unfinished)
+    counts = materialize(ordinary.where(enough | unfinished))
+    pairs = _both_ways(counts.where(~unfinished))
     if not items.where(_is_in_large("code")).isEmpty():
-        tiled = _finish_in_tiles(counts.where(unfinished), not_null(coded, "large_basket"), places)
-        pairs = pairs.unionByName(materialize(tiled.where(enough)))
+        large = not_null(coded, "large_basket").select("code", "baskets", "large_basket")
+        finished = _finish(counts.where(unfinished), materialize(large), places)
+        pairs = pairs.unionByName(materialize(finished.where(enough)))
 
     partners = items.toDF("partner", "partner_baskets", "other")
-    named = lookup(lookup(pairs, items, ["code"]), partners, ["other"], skew_of=pairs)
+    hot = HotKeys(pairs, ["code"], ["other"])
+    named = lookup(lookup(pairs, items, ["code"], skew_of=hot), partners, ["other"], skew_of=hot)
     either = F.col("baskets") + F.col("partner_baskets") - F.col("shared")
     scored = named.withColumn("similarity", F.col("shared") / either)
     closest = top_positions(scored, ["code"], [F.desc("similarity"), "other"], places)
@@ -109,97 +97,10 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(ends.alias("code", "other"), "shared")
 
 
-def _finish_in_tiles(counts: DataFrame, entries: DataFrame, places: int) -> DataFrame:
+def _finish(counts: DataFrame, entries: DataFrame, places: int) -> DataFrame:
     """Add the large baskets' `entries` to `counts`, and add the best pairs that only they hold."""
-    tasks = shuffle_tasks(entries.sparkSession)
-    item_count, entry_count = entries.agg(F.approx_count_distinct("code"), F.count("*")).first()
-    blocks = 1 + max(item_count // BLOCK_ITEMS, entry_count // BLOCK_ENTRIES, math.isqrt(tasks))
-
-    def block(code: str) -> Column:
-        return F.pmod(F.xxhash64(code), F.lit(blocks))
-
-    def finish(tile: pd.DataFrame, tile_counts: pd.DataFrame) -> pd.DataFrame:
-        return _finish_tile(tile, tile_counts[["code", "other", "shared"]], places)
-
-    pieces = (
-        entries.groupBy("large_basket", block("code").alias("block"))
-        .agg(F.collect_list(F.struct("code", "baskets")).alias("piece"))
-        .select("large_basket", "block", "piece.code", "piece.baskets")
-        .repartition(tasks, "large_basket", "block")
-    )
-    pieces = materialize(pieces)
-    others = pieces.toDF("large_basket", "other_block", "other", "other_baskets")
-    tiles = lookup(pieces, others, ["large_basket"])
-    counts_by_tile = counts.withColumns({"block": block("code"), "other_block": block("other")})
-    left, right = (
-        rows.repartition(tasks, *_TILE).groupBy(*_TILE) for rows in (tiles, counts_by_tile)
-    )
-    return left.cogroup(right).applyInPandas(finish, counts.schema)
-
-
-class _Block(NamedTuple):
-    """Items in order of their `codes`; `bits` has a column of words for each one's baskets."""
-
-    codes: np.ndarray
-    baskets: np.ndarray
-    bits: np.ndarray
-
-    @classmethod
-    def of(cls, codes_by_basket: pd.Series, counts_by_basket: pd.Series) -> "_Block":
-        codes, first, item = np.unique(
-            np.concatenate(codes_by_basket.to_list()), return_index=True, return_inverse=True
-        )
-        basket = np.arange(len(codes_by_basket), dtype=np.uint64).repeat(codes_by_basket.map(len))
-        bits = np.zeros((len(codes_by_basket) // _WORD_BITS + 1, len(codes)), np.uint64)
-        np.bitwise_or.at(bits, (basket // _WORD_BITS, item), 1 << basket % _WORD_BITS)
-        return cls(codes, np.concatenate(counts_by_basket.to_list())[first], bits)
-
-    def in_enough_baskets(self) -> "_Block":
-        enough = np.bitwise_count(self.bits).sum(axis=0) >= LEAST_SHARED
-        return _Block(self.codes[enough], self.baskets[enough], self.bits.compress(enough, axis=1))
-
-
-def _finish_tile(tile: pd.DataFrame, counts: pd.DataFrame, places: int) -> pd.DataFrame:
-    """`tile` has a row for each large basket that has items in both blocks."""
-    if tile.empty:
-        return counts
-    items, others = _Block.of(tile.code, tile.baskets), _Block.of(tile.other, tile.other_baskets)
-    item = pd.Index(items.codes).get_indexer(counts.code)
-    other = pd.Index(others.codes).get_indexer(counts.other)
-    shared = counts.shared.to_numpy(np.int64, copy=True)
-    for words, other_words in zip(items.bits, others.bits, strict=True):
-        shared += np.bitwise_count(words[item] & other_words[other]) * (item >= 0) * (other >= 0)
+    added = shared_baskets(counts.select("code", "other"), entries)
+    whole = counts.unionByName(added).groupBy("code", "other").agg(F.sum("shared").alias("shared"))
     # A pair's count from the large baskets alone is too low only if `counts` has it too.
-    best = _best_pairs(items.in_enough_baskets(), others.in_enough_baskets(), places)
-    return pd.concat([counts.assign(shared=shared), best]).drop_duplicates(["code", "other"])
-
-
-def _best_pairs(items: _Block, others: _Block, places: int) -> pd.DataFrame:
-    """Each item's closest others by the baskets of the tile."""
-    most_shared = len(others.bits) * _WORD_BITS
-    most_baskets = items.baskets.max(initial=0) + others.baskets.max(initial=0)
-    # Single precision is quicker, and tells any two fractions of small numbers apart.
-    fraction = np.float32 if most_shared * most_baskets < 2**23 else np.float64
-    other_baskets = others.baskets.astype(fraction)
-    twins = pd.Index(others.codes).get_indexer(items.codes)
-    pairs = []
-    for item, words in enumerate(items.bits.T):
-        shared = np.zeros(len(others.codes), np.min_scalar_type(most_shared))
-        for word in words.nonzero()[0]:
-            shared += np.bitwise_count(others.bits[word] & words[word])
-        shared *= shared >= LEAST_SHARED
-        if twins[item] >= 0:
-            shared[twins[item]] = 0
-        closeness = shared / (other_baskets + fraction(items.baskets[item]))
-        pairs += [(item, other, shared[other]) for other in _greatest(closeness, places)]
-    item, other, count = np.array(pairs, np.int64).reshape(-1, 3).T
-    return pd.DataFrame({"code": items.codes[item], "other": others.codes[other], "shared": count})
-
-
-def _greatest(values: np.ndarray, places: int) -> Iterator[int]:
-    """Where the greatest positive values are, ties to the first. Those found are set to 0."""
-    for _ in range(min(places, len(values))):
-        place = values.argmax()
-        if values[place] > 0:
-            values[place] = 0
-            yield place
+    both = _both_ways(whole).unionByName(closest_pairs(entries, places))
+    return both.groupBy("code", "other").agg(F.max("shared").alias("shared"))

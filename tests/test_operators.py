@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spintally.operators import cooccurrence, graphs
+from spintally.operators import cooccurrence, graphs, large_baskets
 from spintally.operators.joins import join_on, lookup
 from spintally.operators.merges import replace_by_key, update_by_key
 from spintally.operators.neighbours import nearest_neighbours
@@ -104,6 +104,8 @@ def test_components_follow_long_chains_across_tasks(spark, monkeypatch):
 @pytest.mark.parametrize("large_basket", [0, 8])
 def test_partners_stay_exact_with_large_baskets(spark, monkeypatch, large_basket):
     monkeypatch.setattr(cooccurrence, "LARGE_BASKET", large_basket)
+    for name, size in {"ASKING_BLOCK": 20, "RIVAL_BLOCK": 50, "_FIRST_RIVALS": 2}.items():
+        monkeypatch.setattr(large_baskets, name, size)
     random, items = Random(4), [f"i{number}" for number in range(90)]
     sizes = [60, 50, 50, 30, 9, *random.choices(range(1, 9), k=150)]
     entries = [
@@ -125,6 +127,14 @@ def test_partners_stay_exact_with_large_baskets(spark, monkeypatch, large_basket
     assert_rows(cooccurrence.closest_partners(contents, ["basket"], 3), expected)
 
 
+def test_items_of_the_same_large_baskets_are_not_compared_in_pairs(spark):
+    """These 60,000 items would make 3.6 billion pairs."""
+    days = spark.range(180_000).select(F.col("id") % 3, F.expr("id DIV 3")).toDF("basket", "item")
+    found = cooccurrence.closest_partners(days, ["basket"], 2)
+    expected = [(0, 3, 1.0, 59_999), (1, 3, 1.0, 59_999), (2, 3, 1.0, 2)]
+    assert_rows(found.groupBy("partner", "shared", "similarity").count(), expected)
+
+
 @pytest.mark.parametrize("count", [0, 1, 3, 40])
 def test_few_points_get_their_true_neighbours(spark, count):
     vectors = np.random.default_rng(count).normal(size=(count, 3))

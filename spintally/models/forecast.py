@@ -24,11 +24,17 @@ WEEKLY_DECAY = 0.4
 HALF_TRUST_LISTENS = 2_000
 
 
-def forecast_genre_listens(listens: DataFrame, songs: DataFrame, as_of: str) -> DataFrame:
-    """`forecast_listens` and `last_week_listens` per genre for the 168 hours from `as_of`."""
+def forecast_genre_listens(
+    listens: DataFrame, songs: DataFrame, as_of: str, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """`forecast_listens` and `last_week_listens` per genre for the 168 hours from `as_of`.
+
+    Levels and rhythms are learned from the last `history_weeks`. An older listen only puts its
+    genre on the list.
+    """
     first_hour = slot_number(timestamp(as_of), SECONDS_PER_HOUR)
     hour_start = slot_start(first_hour + F.col("hour_of_week"), SECONDS_PER_HOUR)
-    week = _weeks_folded(listens, songs, as_of).withColumn("hour_start", hour_start)
+    week = _weeks_folded(listens, songs, as_of, history_weeks).withColumn("hour_start", hour_start)
 
     seen, pooled = F.col("listens"), F.col("pooled")
     all_genres = F.sum(seen).over(Window.partitionBy("hour_of_week"))
@@ -44,7 +50,7 @@ def forecast_genre_listens(listens: DataFrame, songs: DataFrame, as_of: str) ->
 
     expected = _sum(seen) * _sum(F.col("rhythm"), hour)
     liking = (_sum(seen, hour) + HALF_TRUST_LISTENS) / (expected + HALF_TRUST_LISTENS)
-    all_weights = sum(WEEKLY_DECAY**weeks for weeks in range(HISTORY_WEEKS))
+    all_weights = sum(WEEKLY_DECAY**weeks for weeks in range(history_weeks))
     level = _sum(F.col("weighted_listens")) / all_weights
     forecast = (level * F.col("rhythm") * liking).alias("forecast_listens")
     return rhythm.select("track_genre", "hour_start", "last_week_listens", forecast)
@@ -55,14 +61,14 @@ def _sum(value: Column, *alike: Column) -> Column:
     return F.sum(value).over(Window.partitionBy("track_genre", *alike))
 
 
-def _weeks_folded(listens: DataFrame, songs: DataFrame, as_of: str) -> DataFrame:
+def _weeks_folded(listens: DataFrame, songs: DataFrame, as_of: str, weeks: int) -> DataFrame:
     """The recent weeks laid over each other: one row per genre ever heard and `hour_of_week`."""
     hour = slot_number(F.col("listen_time"), SECONDS_PER_HOUR)
     hours_ago = slot_number(timestamp(as_of), SECONDS_PER_HOUR) - hour
     history = listens.where(F.col("listen_time") < timestamp(as_of)).select(
         "track_id",
         F.pmod(-hours_ago, F.lit(HOURS_PER_WEEK)).alias("hour_of_week"),
-        F.least(F.floor((hours_ago - 1) / HOURS_PER_WEEK), F.lit(HISTORY_WEEKS)).alias("weeks_ago"),
+        F.least(F.floor((hours_ago - 1) / HOURS_PER_WEEK), F.lit(weeks)).alias("weeks_ago"),
     )
     counts = (
         lookup(history, track_genres(songs), ["track_id"])
@@ -72,7 +78,7 @@ def _weeks_folded(listens: DataFrame, songs: DataFrame, as_of: str) -> DataFrame
     each_hour = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("hour_of_week")
     heard_genres = counts.where(F.col("count") > 0).select("track_genre").distinct()
     weeks_ago = F.col("weeks_ago")
-    recent = F.when(weeks_ago < HISTORY_WEEKS, F.col("count")).otherwise(0)
+    recent = F.when(weeks_ago < weeks, F.col("count")).otherwise(0)
     return (
         counts.unionByName(heard_genres.select("*", each_hour), allowMissingColumns=True)
         .groupBy("track_genre", "hour_of_week")

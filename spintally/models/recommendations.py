@@ -12,98 +12,121 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.functions.times import timestamp
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
-from spintally.operators.ranking import top_positions
+from spintally.operators.numbering import numbered
+from spintally.operators.ranking import running_total, top_positions
+from spintally.operators.skew import HotKeys
 from spintally.workspace import materialize
 
-SEGMENTS = 24
 TASTE_FACTORS = 16
 SEED = 7
 
 # A segment of this many users is trusted as much as all listeners together.
 HALF_TRUST_USERS = 30
 
-# How much of a chart is tried first. Whoever has heard nearly all of that gets the whole chart.
-CHART_HEAD = 500
+# With the users, segments grow in number by this power, and in size by the rest.
+_SEGMENT_GROWTH = 0.44
 
 # ALS cuts the pairs into a square grid of user and track blocks.
 _PAIRS_PER_CELL = 50_000
 
+_TIE_BANDS = 64
+_CHARTED = {"position": "charted"}
 
-def recommend_tracks(listens: DataFrame, before: str, places: int = 10) -> DataFrame:
-    """For each user with listens before the time `before`, tracks they had not heard by then."""
+
+def recommend_tracks(
+    listens: DataFrame, before: str, places: int = 10, passes: int = 5
+) -> DataFrame:
+    """For each user with listens before the time `before`, tracks they had not heard by then.
+
+    The factorisation takes the given number of `passes`.
+    """
     history = listens.where(F.col("listen_time") < timestamp(before)).select("user_id", "track_id")
     heard = materialize(not_null(history, "user_id", "track_id").distinct())
-    members = materialize(taste_segments(heard))
-    heard = lookup(heard, members, ["user_id"])
-    return best_unheard(heard, segment_scores(heard, members), places)
+    members = materialize(taste_segments(heard, passes))
+    heard = materialize(lookup(heard, members, ["user_id"]))
+    return best_unheard(heard, segment_scores(heard, places), places)
 
 
-def taste_segments(heard: DataFrame) -> DataFrame:
+def taste_segments(heard: DataFrame, passes: int) -> DataFrame:
     """Each user's `segment`, learned from the distinct pairs of `user_id` and `track_id`."""
-    users, pairs = heard.select("user_id").distinct(), heard.count()
+    pairs = heard.count()
     if pairs == 0:
-        return users.withColumn("segment", F.lit(0))
-    # ALS takes 32-bit ids. The few users or tracks that share a hash just share their factors.
-    ratings = heard.select(
-        F.hash("user_id").alias("user"), F.hash("track_id").alias("item"), F.lit(1).alias("rating")
-    )
-    als = ALS(rank=TASTE_FACTORS, maxIter=3, implicitPrefs=True, alpha=10, regParam=0.1, seed=SEED)
-    factors = als.setNumBlocks(math.isqrt(pairs // _PAIRS_PER_CELL) + 1).fit(ratings).userFactors
-    vectors = materialize(factors).select("id", array_to_vector("features").alias("factors"))
+        return heard.select("user_id", F.lit(0).alias("segment"))
+    # ALS takes 32-bit ids, which gapless numbers fit for two billion users.
+    users = materialize(numbered(heard.select("user_id").distinct(), "user"))
+    tracks = materialize(numbered(heard.select("track_id").distinct(), "item"))
+    hot = HotKeys(heard, ["user_id"], ["track_id"])
+    known = lookup(heard, users, ["user_id"], skew_of=hot)
+    ratings = lookup(known, tracks, ["track_id"], skew_of=hot).withColumn("rating", F.lit(1))
+    als = ALS(rank=TASTE_FACTORS, implicitPrefs=True, alpha=10, regParam=0.1, seed=SEED)
+    als.setMaxIter(passes).setNumBlocks(math.isqrt(pairs // _PAIRS_PER_CELL) + 1)
+    factors = materialize(als.fit(ratings).userFactors)
+    vectors = factors.select("id", array_to_vector("features")).toDF("user", "factors")
     tastes = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
+    count = max(round(users.count() ** _SEGMENT_GROWTH), 2)
     # Unlike the default solver, the row solver copes with fewer users than segments.
-    k_means = KMeans(k=SEGMENTS, initMode="random", maxIter=8, solver="row", seed=SEED)
+    k_means = KMeans(k=count, initMode="random", maxIter=8, solver="row", seed=SEED)
     segments = k_means.fit(tastes).setPredictionCol("segment").transform(tastes)
-    return users.join(segments, F.hash("user_id") == F.col("id")).select("user_id", "segment")
-
-
-def segment_scores(heard: DataFrame, members: DataFrame) -> DataFrame:
-    """The `score` of every heard track in every `segment`."""
-    per_segment = F.array(*(F.count_if(F.col("segment") == n) for n in range(SEGMENTS)))
-    (sizes,) = members.agg(per_segment).first()
-    tracks = heard.groupBy("track_id").agg(per_segment.alias("counts"), F.count("*").alias("total"))
-    expected = HALF_TRUST_USERS * F.col("total") / max(sum(sizes), 1)
-    score = (F.col("listeners") + expected) / (F.lit(sizes)[F.col("segment")] + HALF_TRUST_USERS)
-    return (
-        materialize(tracks)
-        .select("track_id", "total", F.posexplode("counts").alias("segment", "listeners"))
-        .select("segment", "track_id", score.alias("score"))
+    return users.join(segments, "user").select("user_id", "segment")
+
+
+def segment_scores(heard: DataFrame, places: int) -> DataFrame:
+    """The `score`, in each `segment`, of every track that can make the list of one of its users.
+
+    Those are the tracks that the segment has heard, and of all others the most popular, as many
+    as its most active user can need.
+    """
+    by_segment = _depths(heard, places).groupBy("segment")
+    segments = materialize(by_segment.agg(F.count("*").alias("users"), F.max("depth").alias("top")))
+    (everyone,) = segments.agg(F.sum("users")).first()
+    totals = heard.groupBy("track_id").agg(F.count("*").alias("total"))
+    popular = materialize(_chart(materialize(totals.withColumn("all", F.lit(1))), "all", "total"))
+    reached = segments.select("segment", _positions("top"))
+    fillers = lookup(reached, popular, ["position"]).select("segment", "track_id")
+    candidates = materialize(
+        heard.unionByName(fillers, allowMissingColumns=True)
+        .groupBy("segment", "track_id")
+        .agg(F.count("user_id").alias("listeners"))
     )
+    expected = HALF_TRUST_USERS * F.col("total") / (everyone or 1)
+    score = (F.col("listeners") + expected) / (F.col("users") + HALF_TRUST_USERS)
+    scored = lookup(candidates.join(popular, "track_id"), segments, ["segment"], skew_of=candidates)
+    return scored.select("segment", "track_id", score.alias("score"))
 
 
 def best_unheard(heard: DataFrame, scores: DataFrame, places: int) -> DataFrame:
-    """Each user's `places` best tracks by the `scores` of their `segment`, less those `heard`."""
-    order, columns = [F.desc("score"), "track_id"], ["user_id", "position", "track_id", "score"]
-    head = materialize(top_positions(scores, ["segment"], order, CHART_HEAD))
-    picks = materialize(_free_positions(heard, head, places))
-    head_suffices = F.array_max("free") <= CHART_HEAD
-
-    slots = picks.where(head_suffices).select(
-        "user_id", "segment", F.posexplode("free").alias("place", "position")
-    )
-    filled = lookup(slots, head, ["segment", "position"])
-    lists = filled.withColumn("position", F.col("place") + 1).select(*columns)
-
-    unserved = picks.where(~head_suffices).select("user_id", "segment")
-    if unserved.isEmpty():
-        return lists
-    whole_charts = lookup(scores, materialize(unserved), ["segment"])
-    unheard = whole_charts.join(heard, ["user_id", "track_id"], "left_anti")
-    return lists.union(top_positions(unheard, ["user_id"], order, places).select(*columns))
-
-
-def _free_positions(heard: DataFrame, head: DataFrame, places: int) -> DataFrame:
-    """Each user's first chart positions that are `free` of the tracks they heard in its head."""
-    free = F.array_except(F.sequence(F.lit(1), F.size("taken") + places), "taken")
-    return (
-        lookup(heard, head, ["segment", "track_id"], "left")
-        .groupBy("user_id", "segment")
-        .agg(F.collect_list("position").alias("taken"))
-        .select("user_id", "segment", F.slice(free, 1, places).alias("free"))
-    )
+    """Each user's `places` best tracks by the `scores` of their `segment`, less those `heard`.
+
+    They lie among as many chart positions as the user has heard tracks, and `places` more.
+    """
+    chart = materialize(_chart(materialize(scores), "segment", "score"))
+    taken = lookup(heard, chart, ["segment", "track_id"]).select("user_id", "position")
+    tried = _depths(heard, places).select("user_id", "segment", _positions("depth"))
+    free = tried.join(taken, ["user_id", "position"], "left_anti").withColumnsRenamed(_CHARTED)
+    picks = top_positions(free, ["user_id"], ["charted"], places)
+    lists = lookup(picks, chart.withColumnsRenamed(_CHARTED), ["segment", "charted"])
+    return lists.select("user_id", "position", "track_id", "score")
+
+
+def _depths(heard: DataFrame, places: int) -> DataFrame:
+    return heard.groupBy("user_id", "segment").agg((F.count("*") + places).alias("depth"))
+
+
+def _positions(depth: str) -> Column:
+    return F.explode(F.sequence(F.lit(1), depth)).alias("position")
+
+
+def _chart(tracks: DataFrame, group: str, score: str) -> DataFrame:
+    """Add each track's `position` in its group by score. Ties are ordered by a hash of the track.
+
+    Most tracks of a chart tie, and the hash deals those out over tasks.
+    """
+    band = F.struct(-F.col(score), F.pmod(F.hash("track_id"), F.lit(_TIE_BANDS)))
+    ranked = running_total(tracks, [group], band, "track_id", F.lit(1))
+    return ranked.withColumnRenamed("running_total", "position").drop("group_total")

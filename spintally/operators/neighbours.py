@@ -28,12 +28,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each point's `id` with `position`, `neighbour_id` and their true Euclidean `distance`.
 
-    `points` has a text `id` and a standardised `vector`. Up to two blocks of points are all
-    compared with each other.
+    `points` has a text `id` and a standardised `vector`.
     """
     count = points.count()
-    if count < 2 * block_points:
-        curves = 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

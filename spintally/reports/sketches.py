@@ -24,9 +24,6 @@ QUANTILE_ACCURACY = 2_000
 
 _RELAYS = 256
 
-# The pairs of genres are worked out in this many lots.
-_PAIR_LOTS = 8
-
 _GENRE_SUMMARIES: Schema = {
     "track_genre": "string",
     "listen_date": "date",
@@ -107,7 +104,7 @@ def arrival_delays(listens: DataFrame) -> DataFrame:
 def genre_audience_overlap(listens: DataFrame, songs: DataFrame) -> DataFrame:
     """The estimated listeners that each two genres share, from one theta sketch per genre.
 
-    Listeners are never paired. Each row of the result is made from two sketches.
+    Only the genres, a short and fixed list, are paired. Each row is made from two sketches.
     """
     plays = not_null(listens, "user_id", "track_id").select("user_id", "track_id")
     audiences = (
@@ -118,10 +115,8 @@ def genre_audience_overlap(listens: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy("track_genre")
         .agg(F.theta_union_agg("audience", LISTENER_SKETCH_BITS).alias("audience"))
     )
-    first = audiences.toDF("genre_a", "a").withColumn("lot", F.pmod(F.hash("genre_a"), _PAIR_LOTS))
-    each_lot = F.explode(F.lit(list(range(_PAIR_LOTS))))
-    second = audiences.toDF("genre_b", "b").withColumn("lot", each_lot)
-    pairs = first.join(second, "lot").where(F.col("genre_a") < F.col("genre_b"))
+    first, second = audiences.toDF("genre_a", "a"), audiences.toDF("genre_b", "b")
+    pairs = first.join(second, F.col("genre_a") < F.col("genre_b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", LISTENER_SKETCH_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select(

@@ -138,8 +138,7 @@ def test_recommendations_beat_popularity_on_the_held_out_week(spark, sample_data
     assert len(set().union(*lists.values())) >= 2 * len(set().union(*baseline.values()))
 
 
-def test_users_who_heard_the_head_of_their_chart_still_get_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "CHART_HEAD", 4)
+def test_users_who_heard_the_head_of_their_chart_still_get_the_rest(spark):
     tracks = "abcdefgh"
     heard = {1: "b", 2: "abc", 3: "abcdefh", 4: tracks}
     pairs = [(user, track, 0) for user, known in heard.items() for track in known]

@@ -34,7 +34,7 @@ _DIGIT = "[A-Za-z0-9+/]"
 # Keys are wrapped at real line breaks, or at escaped ones inside JSON strings.
 _BREAK = r"(?:\r?\n[ \t]*|(?:\\r)?\\n)"
 _ENCODED = rf"(?<!\\)({_DIGIT}{{40,}}(?:{_BREAK}{_DIGIT}{{40,}})*)(?:{_BREAK}{_DIGIT}+)?=*"
-_TOKEN = r"(?a)(?<![\w-])e[wy][\w-]{10,}+\.[\w-]*+\.[\w-]{40,}"
+_TOKEN = r"(?a)(?:(?<![\w-])|(?<=\\n))e[wy][\w-]{10,}+\.[\w-]*+\.[\w-]{40,}"
 _LOGIN = rf"(?ai)authorization\W{{1,5}}basic +({_DIGIT}{{8,}}=*)"
 
 # Every secret has one of these in it. Arrow looks for them in linear time, so that most texts

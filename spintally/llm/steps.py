@@ -1,40 +1,14 @@
-"""Steps that several operators need: storing a result, and numbering rows without gaps."""
+"""Storing the result of a step."""
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from spintally.operators.skew import hot_key_test
-from spintally.session import configured, shuffle_tasks
+from spintally.session import configured
 from spintally.workspace import materialize
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-_LANES_PER_TASK = 4
 
 
 def store(rows: DataFrame) -> DataFrame:
     """`materialize`, after which Spark frees the shuffle files that went into the result."""
     with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows)
-
-
-def numbered(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add a column that counts the rows from 0, in a scrambled order, `within` each group.
-
-    No task sees a whole group. Rows are hashed into lanes, and a lane continues where the lanes
-    before it end. A row that repeats very often is spread over the lanes too.
-    """
-    columns, lanes = rows.columns, _LANES_PER_TASK * shuffle_tasks(rows.sparkSession)
-    rows = store(rows.withColumn("_copy", F.monotonically_increasing_id()))
-    is_hot = hot_key_test(rows, columns)
-    salt = [] if is_hot is None else [F.when(is_hot, F.col("_copy"))]
-    order = F.shiftrightunsigned(F.xxhash64(*columns, *salt), 1)
-    rows = rows.withColumn("_order", order).withColumn("_lane", F.floor(order * (lanes / 2.0**63)))
-
-    lane = [*within, "_lane"]
-    lanes_so_far = Window.partitionBy(*within or [F.col("_lane") >= 0]).orderBy("_lane")
-    ahead = (F.sum("count").over(lanes_so_far) - F.col("count")).alias("_ahead")
-    lane_starts = rows.groupBy(lane).count().select(*lane, ahead)
-    place = F.row_number().over(Window.partitionBy(lane).orderBy("_order", "_copy")) - 1
-    return rows.join(lane_starts, lane).select(*columns, (F.col("_ahead") + place).alias(name))

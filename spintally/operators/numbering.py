@@ -26,7 +26,7 @@ def numbered(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFram
     rows = rows.withColumn("_order", order).withColumn("_lane", F.floor(order * (lanes / 2.0**63)))
 
     lane = [*within, "_lane"]
-    lanes_so_far = Window.partitionBy(*within or [F.col("_lane") >= 0]).orderBy("_lane")
+    lanes_so_far = Window.partitionBy(*within).orderBy("_lane")
     ahead = (F.sum("count").over(lanes_so_far) - F.col("count")).alias("_ahead")
     lane_starts = rows.groupBy(lane).count().select(*lane, ahead)
     place = F.row_number().over(Window.partitionBy(lane).orderBy("_order", "_copy")) - 1

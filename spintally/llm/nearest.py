@@ -12,14 +12,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.llm.blocks import map_batches
 from spintally.llm.graph_search import search_graph
 from spintally.llm.neighbour_graph import DEGREE, Graph, build_graph, padded_matrix
 from spintally.llm.steps import store
+from spintally.operators.joins import lookup
 from spintally.operators.numbering import numbered
+from spintally.operators.ranking import top_positions
 
 BEAM = 256
 RECALL_QUERIES = 200
@@ -51,22 +53,16 @@ def nearest_neighbours(
     The result has `query_id`, `rank` from 1, `vec_id` and the `score` in double precision. Ties go
     to the smaller id. A wider `beam` finds more of the true neighbours; `recall` tells how many.
     """
-    queries = store(numbered(_taking_part(queries), "query"))
-    found = search_graph(index.graph, queries, _SHORTLIST * (k + 1), beam)
+    askers = store(_taking_part(queries))
+    # Copies of a query search as one, or they would crowd the same few nodes.
+    wanted = store(numbered(askers.select("embedding").distinct(), "query"))
+    found = search_graph(index.graph, wanted, _SHORTLIST * (k + 1), beam)
+    best = store(_exactly_ranked(index, wanted, found, k + 1).drop("position"))
 
-    # Of the copies of a vector, only the first few by id can be among anyone's nearest.
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    copies = index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    candidates = store(copies.join(index.graph.nodes, "embedding"))
-    askers = queries.toDF("query_id", "wanted", "query")
-    pairs = found.join(candidates, "node").join(askers, "query")
-
-    products = F.zip_with("wanted", "embedding", lambda left, right: F.zeroifnull(left * right))
-    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    scored = pairs.where("query_id != vec_id").select("query_id", "vec_id", score.alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = scored.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    asked = store(lookup(askers, wanted, ["embedding"]).select("vec_id", "query"))
+    others = lookup(asked.toDF("query_id", "query"), best, ["query"]).where("query_id != vec_id")
+    ranked = top_positions(others, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 def recall(
@@ -88,6 +84,17 @@ def recall(
     return right / possible if possible else 1.0
 
 
+def _exactly_ranked(index: VectorIndex, wanted: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The best rows of the nodes found. Of a node's copies, only the first `k` have a chance."""
+    copies = top_positions(index.rows, ["embedding"], ["vec_id"], k).drop("position")
+    candidates = found.join(store(copies.join(index.graph.nodes, "embedding")), "node")
+    products = F.zip_with("wanted", "embedding", lambda left, right: F.zeroifnull(left * right))
+    score = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    pairs = candidates.join(wanted.withColumnRenamed("embedding", "wanted"), "query")
+    scored = pairs.select("query", "vec_id", score.alias("score"))
+    return top_positions(scored, ["query"], [F.desc("score"), "vec_id"], k)
+
+
 def _taking_part(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < float("inf"))

@@ -55,7 +55,7 @@ def test_mentions_in_odd_documents(spark):
     docs = [(1, "CC-BY cc\nby. The MIT_License, apache licenses; GNU General Public License")]
     docs += [(2, "cc"), (3, "mit license " * 20_000), (4, "ÀCC by"), *ODD_DOCUMENTS]
     expected = [
-        (doc_id, len(plain_words(text)), [{"start": n, "label": name} for n, name in mentions(text)])
+        (doc_id, len(plain_words(text)), [{"start": n, "label": one} for n, one in mentions(text)])
         for doc_id, text in docs
     ]
     assert_rows(scan_licenses(documents(spark, docs)).drop("notices"), expected)

@@ -35,7 +35,7 @@ def components(nodes, links):
 
 
 def linked(fingerprints, distance=2):
-    near = (two for two in combinations(fingerprints, 2) if (two[0] ^ two[1]).bit_count() <= distance)
+    near = ((a, b) for a, b in combinations(fingerprints, 2) if (a ^ b).bit_count() <= distance)
     return components(fingerprints, near)
 
 

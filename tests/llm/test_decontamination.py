@@ -3,9 +3,10 @@
 from hashlib import sha256
 from random import Random
 
+import duckdb
 import pytest
 
-from spintally.llm import phrase_index, queries
+from spintally.llm import phrase_index, queries, sql
 from spintally.llm.decontamination import contamination, drop_contaminated
 from spintally.workspace import materialize
 from tests.compare import assert_rows
@@ -93,4 +94,10 @@ def test_overlap_of_the_sample(spark, sample_data):
         for doc_id, words, hit, ids in overlaps(sample_documents(spark, sample_data), items, 10)
     ]
     assert any(row[-1] for row in expected)
-    assert_rows(queries.benchmark_overlap(spark, sample_data), expected)
+    found = queries.benchmark_overlap(spark, sample_data).toArrow()
+    assert_rows(found, expected)
+
+    database = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        database.read_parquet(f"{sample_data}/{name}.parquet").create_view(name)
+    assert_rows(found, database.sql(sql.BENCHMARK_OVERLAP).fetchall())

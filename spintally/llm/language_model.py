@@ -38,6 +38,8 @@ _END = 0
 _RATE = 0.2
 _COUNTED_BYTES = 8 * 2**20
 _WEIGHTS_PER_BLOCK = 2**13
+_TASKS_PER_RELAY = 512
+_LEVELS_PER_DOUBLING = 16
 
 _COUNTS = pa.schema({"token": pa.int64(), "symbol": pa.int64(), "count": pa.int64()})
 _CHANGES = pa.schema({"block": pa.int64(), "tokens": pa.int64(), "change": pa.binary()})
@@ -97,9 +99,8 @@ def train_language_model(
     counts = map_batches(partial(_count_tokens, width), texts, _COUNTS)
     counts = store(counts.groupBy("token", "symbol").agg(F.sum("count").alias("count")))
     shared, totals, types = _columns(counts.groupBy("symbol").agg(F.sum("count"), F.count("*")))
-    commonest = counts.orderBy(F.desc("count"), "token").limit(head_tokens)
     slots = 2 ** head_tokens.bit_length()
-    hashes, symbols, head_counts = _one_per_slot(np.array(_columns(commonest)), slots)
+    hashes, symbols, head_counts = _one_per_slot(_commonest(counts, head_tokens), slots)
 
     # Each symbol without a token of its own also stands for one unknown token.
     masses, own = np.full(width**2, _PSEUDO_COUNT), min(width**2 // 2, len(hashes))
@@ -168,6 +169,19 @@ def _columns(bounded: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in bounded.toArrow().columns]
 
 
+def _commonest(counts: DataFrame, limit: int) -> np.ndarray:
+    """The columns of at most `limit` tokens, from the commonest down.
+
+    A histogram of the counts tells where to cut, so that no task has to rank those of all others.
+    """
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    levels, sizes = _columns(counts.groupBy(level).agg(F.count("*")))
+    falling = np.argsort(-levels)
+    too_low = levels[falling][np.cumsum(sizes[falling]) > limit].max(initial=-1)
+    columns = np.array(_columns(counts.where(level > int(too_low))))
+    return columns[:, np.lexsort((columns[0], -columns[-1]))]
+
+
 def _one_per_slot(columns: np.ndarray, slots: int) -> np.ndarray:
     """Of tokens listed from the commonest down, hashes first, those that get a slot of the head."""
     _, winners = np.unique(columns[0] & slots - 1, return_index=True)
@@ -182,7 +196,11 @@ def _mixed(texts: DataFrame, head: Head, context: Maxent, rate: float) -> Maxent
     """The model after the mean, by tokens, of the changes that each task's texts make to it."""
     shared = _broadcast(texts.sparkSession, head, context)
     changes = map_batches(partial(_learn, shared, rate), texts, _CHANGES)
-    means = join_blocks(_mean_change, changes, schema=_CHANGES).toArrow().sort_by("block")
+    # The mean is taken in two steps, so that no task gets the changes of all others.
+    size, relay = context.weights.size, F.floor(F.spark_partition_id() / _TASKS_PER_RELAY)
+    for block in (F.col("block") + relay * size, F.col("block") % size):
+        changes = join_blocks(_mean_change, changes.withColumn("block", block), schema=_CHANGES)
+    means = changes.toArrow().sort_by("block")
     shared.destroy()
     if not len(means):
         return context

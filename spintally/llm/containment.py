@@ -46,8 +46,10 @@ def containment_join(
     probes = probing.withColumn("_held", ordered)
     probes = probes.select("*", F.posexplode("_held").alias("_held_place", "_token"))
 
+    # Length and positional filters: enough tokens in all, and on both sides from the common one on.
     long_enough = F.size("_held") >= F.col("_needed")
-    enough_left = F.size("_held") - F.col("_held_place") >= F.col("_needed")
+    left = (F.size(side) - F.col(f"{side}_place") for side in ("_held", "_wanted"))
+    enough_left = F.least(*left) >= F.col("_needed")
     candidates = probes.join(F.broadcast(prefixes), "_token").where(long_enough & enough_left)
 
     # A pair is verified only at its first common token, so it is found once.

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from spintally.llm.license_texts import PHRASES, TEMPLATES
 from spintally.llm.steps import store
 from spintally.llm.words import AT_PUNCTUATION, word_list
 
-THRESHOLD = 0.9
+THRESHOLD = 0.85
 
 
 def scan_licenses(
@@ -24,13 +25,13 @@ def scan_licenses(
     """One row for each row of `docs`, with its `doc_id`, `n_words`, `mentions` and `notices`.
 
     A mention is a place where the words of one of `phrases` stand together: its `start` in words
-    and its `label`. A notice is a block of words that holds `threshold` of the distinct words of
-    one of the labelled `templates`, in any order: the block's `start`, the `label` and the
+    and its `label`. A notice is a block of words that holds `threshold` of the pairs of adjacent
+    words in one of the labelled `templates`: the block's `start`, the `label` and the
     `containment`. Blocks are twice as long as the longest template and overlap by half, so line
     breaks and comment marks do not matter. A null text has no words. Rows are scanned one by one,
     whether or not their ids are null or repeat.
     """
-    wordings = [_words(text) for _, text in templates]
+    wordings = [list(map(" ".join, pairwise(_words(text)))) for _, text in templates]
     stride = max([1, *map(len, wordings)])
     worded = docs.select(doc_id(), word_list(F.col("text")).alias("words"))
     scanned = store(
@@ -70,14 +71,19 @@ def _mentions(phrases: Mapping[str, str]) -> Column:
 
 
 def _half_blocks(vocabulary: list[str], stride: int) -> Column:
-    """For each `stride` words, the distinct ones that some template has."""
+    """For each `stride` words, the distinct pairs that start there and that some template has."""
+    openers = sorted({pair.split(" ")[0] for pair in vocabulary})
 
-    def known_words(start: Column) -> Column:
-        half = F.slice("words", start, stride)
-        return F.array_distinct(F.filter(half, lambda word: word.isin(vocabulary)))
+    def known_pairs(start: Column) -> Column:
+        def pair(word: Column, place: Column) -> Column:
+            with_next = F.concat(word, F.lit(" "), F.get("words", start + place))
+            return F.when(word.isin(openers), with_next)
+
+        pairs = F.transform(F.slice("words", start, stride), pair)
+        return F.array_distinct(F.filter(pairs, lambda pair: pair.isin(vocabulary)))
 
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(stride))
-    return F.transform(starts, known_words)
+    return F.transform(starts, known_pairs)
 
 
 def _blocks(scanned: DataFrame, stride: int) -> DataFrame:

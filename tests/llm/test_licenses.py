@@ -72,8 +72,8 @@ def test_labels_of_the_sample_come_from_built_in_functions(spark, sample_data, c
         starts, labels = [start for start, _ in places], {label for _, label in places}
         span = min(starts, default=None), max(starts, default=None)
         assert row[1:6] == (len(plain_words(text)), len(places), *span, ",".join(sorted(labels)))
-        labels |= {"all-rights-reserved"} if "All rights reserved" in text else set()
-        labels |= {"cc-by-nc"} if "Licensed under CC BY-NC" in text else set()
-        assert labels <= set(row.labels.split(",")) and 0 <= row.score <= 1
-        assert row.labels == "" or re.search("(?i)licen|reserved|cc by", text)
+        wording = " ".join(plain_words(text))
+        labels |= {"all-rights-reserved"} if "all rights reserved" in wording else set()
+        labels |= {"cc-by-nc"} if "licensed under cc by nc" in wording else set()
+        assert row.labels == ",".join(sorted(labels)) and 0 <= row.score <= 1
     assert not found

@@ -5,6 +5,7 @@ vector is null, empty, zero, or has a null or non-finite component. Of the rows
 the greatest vector stands for it. A shorter vector counts as padded with zeros.
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -23,7 +24,10 @@ from spintally.operators.joins import lookup
 from spintally.operators.numbering import numbered
 from spintally.operators.ranking import top_positions
 
+logger = logging.getLogger(__name__)
+
 BEAM = 256
+TARGET_RECALL = 0.93
 RECALL_QUERIES = 200
 
 # The graph ranks in single precision, so more nodes than wanted are scored exactly.
@@ -65,6 +69,22 @@ def nearest_neighbours(
     return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def checked_neighbours(
+    index: VectorIndex, queries: DataFrame, k: int, target: float = TARGET_RECALL, beam: int = BEAM
+) -> DataFrame:
+    """`nearest_neighbours`, with the beam doubled until the measured `recall` meets the `target`.
+
+    How wide a beam has to be depends on the number of vectors and on how much structure they have.
+    """
+    while True:
+        found = store(nearest_neighbours(index, queries, k, beam))
+        measured = recall(index, queries, found, k)
+        logger.info("a beam of %d has a recall of %.3f", beam, measured)
+        if measured >= target or beam >= index.graph.layout.size:
+            return found
+        beam *= 2
+
+
 def recall(
     index: VectorIndex, queries: DataFrame, found: DataFrame, k: int, sample: int = RECALL_QUERIES
 ) -> float:
@@ -75,13 +95,15 @@ def recall(
     chosen = store(_taking_part(queries).orderBy(F.xxhash64("vec_id")).limit(sample))
     indexed, size = index.rows.join(chosen, "vec_id", "left_semi").count(), index.rows.count()
     possible = indexed * min(k, size - 1) + (chosen.count() - indexed) * min(k, size)
+    if not possible:
+        return 1.0
     results = chosen.toDF("query_id", "embedding").join(found, "query_id")
     results = results.groupBy("query_id", "embedding").agg(F.collect_list("score").alias("scores"))
     shared = found.sparkSession.sparkContext.broadcast(results.toArrow())
     count = partial(_count_nearer, shared, index.graph.layout.dimensions)
     rivals = map_batches(count, index.rows, _RIVALS).groupBy("found")
     right = rivals.agg(F.sum("nearer").alias("nearer")).where(F.col("nearer") < k).count()
-    return right / possible if possible else 1.0
+    return right / possible
 
 
 def _exactly_ranked(index: VectorIndex, wanted: DataFrame, found: DataFrame, k: int) -> DataFrame:

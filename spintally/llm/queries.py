@@ -12,7 +12,7 @@ from spintally.llm.corpus import in_fold, read_corpus_table
 from spintally.llm.decontamination import contamination
 from spintally.llm.language_model import score_documents, train_language_model
 from spintally.llm.licenses import scan_licenses
-from spintally.llm.nearest import build_vector_index, nearest_neighbours
+from spintally.llm.nearest import build_vector_index, checked_neighbours
 from spintally.llm.packing import pack
 from spintally.llm.repeats import remove_repeats
 from spintally.llm.secret_scan import PATTERN_KINDS, scan_secrets
@@ -119,7 +119,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest embeddings, among all, of those with every twentieth id."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return nearest_neighbours(build_vector_index(embeddings), queries, NEIGHBOURS)
+    return checked_neighbours(build_vector_index(embeddings), queries, NEIGHBOURS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spintally.llm import graph_search, neighbour_graph, queries
-from spintally.llm.nearest import build_vector_index, nearest_neighbours, recall
+from spintally.llm import graph_search, nearest, neighbour_graph, queries
+from spintally.llm.nearest import VectorIndex, build_vector_index, checked_neighbours, recall
+from spintally.llm.neighbour_graph import Graph, Layout
 from tests.compare import assert_rows
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -32,7 +33,7 @@ def test_recall_across_blocks_with_copies_a_tight_cluster_and_unequal_lengths(sp
     vectors = dict(enumerate(matrix.tolist()))
     frame = spark.createDataFrame(vectors.items(), EMBEDDINGS)
     index, asking = build_vector_index(frame, degree=16), frame.where("vec_id % 23 = 0")
-    found = nearest_neighbours(index, asking, 10, beam=64)
+    found = checked_neighbours(index, asking, 10, beam=64)
 
     truth = {(row[0], row[2]) for row in true_neighbours(vectors, range(0, 3_000, 23), 10)}
     pairs = {(row.query_id, row.vec_id) for row in found.collect()}
@@ -42,6 +43,15 @@ def test_recall_across_blocks_with_copies_a_tight_cluster_and_unequal_lengths(sp
     assert recall(index, asking, found.where("rank <= 5"), 10) == pytest.approx(0.5, abs=0.05)
 
 
+def test_beam_widens_until_the_measured_recall_suffices(spark, monkeypatch):
+    frame, beams = spark.range(0), []
+    monkeypatch.setattr(nearest, "nearest_neighbours", lambda *all_: beams.append(all_[3]) or frame)
+    monkeypatch.setattr(nearest, "recall", lambda *_: beams[-1] / 1_000)
+    index = VectorIndex(frame, Graph(Layout(10**6, 1, 1, 1), frame, frame, frame))
+    checked_neighbours(index, frame, 10)
+    assert beams == [256, 512, 1_024]
+
+
 def test_odd_rows_ties_and_fewer_rows_than_wanted(spark):
     usable = {0: [1.0, 0.0], 1: [1.0, 0.0], 2: [1.0, 5.0], 3: [-2e30, 0.0], 4: [1e-30, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
@@ -49,7 +59,7 @@ def test_odd_rows_ties_and_fewer_rows_than_wanted(spark):
     rows += [(None, [9.0, 9.0]), (0, usable[0]), (2, [0.5, 9.0]), (5, [3.0])]
     extra = dict.fromkeys(["node", "query", "score", "block", "rank"], F.lit("extra"))
     frame = spark.createDataFrame(rows, EMBEDDINGS).withColumns(extra)
-    found = nearest_neighbours(build_vector_index(frame), frame, 20)
+    found = checked_neighbours(build_vector_index(frame), frame, 20)
     assert_rows(found, true_neighbours(usable | {5: [3.0, 0.0]}, range(6), 20))
 
 
@@ -57,7 +67,7 @@ def test_odd_rows_ties_and_fewer_rows_than_wanted(spark):
 def test_no_other_row_to_find(spark, rows):
     frame = spark.createDataFrame(rows, EMBEDDINGS)
     asking = spark.createDataFrame([(1, [1.0])], EMBEDDINGS)
-    assert nearest_neighbours(build_vector_index(frame), asking, 3).collect() == []
+    assert checked_neighbours(build_vector_index(frame), asking, 3).collect() == []
 
 
 def test_neighbours_of_the_sample(spark, large_sample_data):

@@ -7,7 +7,7 @@ between the tokens of a shared symbol.
 
 Training is by iterative parameter mixing (McDonald et al., "Distributed training strategies for
 the structured perceptron", 2010): every task follows the gradient over its own documents, Spark
-averages the changes, and the next round starts from that average.
+averages the changes, and the tasks go on from that average with further documents.
 """
 
 import math
@@ -84,12 +84,12 @@ class LanguageModel(NamedTuple):
 
 def train_language_model(
     docs: DataFrame,
-    rounds: int = 2,
+    mixes: int = 2,
     width: int = 32,
     rows_per_feature: int = 2**15,
     head_tokens: int = HEAD_TOKENS,
 ) -> LanguageModel:
-    """Count, and learn from, every token of `docs`; each of the `rounds` takes its share of them.
+    """Count, and learn from, every token of `docs`; each of the `mixes` takes its share of them.
 
     There are `width` classes of `width` symbols, an even number. Only the head of the counts and
     the weights, both of a size set here, are collected and broadcast. A null text is an empty one,
@@ -112,8 +112,8 @@ def train_language_model(
     head = Head(*table, width)
 
     context = maxent.without_context(masses.reshape(width, width), rows_per_feature)
-    for number in range(rounds):
-        share = texts.where(F.pmod("lot", F.lit(rounds)) == number)
+    for number in range(mixes):
+        share = texts.where(F.pmod("lot", F.lit(mixes)) == number)
         context = _mixed(share, head, context, _RATE / (number + 1))
     return LanguageModel(counts, int(totals.sum()), int(types.sum()), masses.sum(), head, context)
 

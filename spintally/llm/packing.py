@@ -1,7 +1,7 @@
-"""Packing pieces of documents into training sequences, by best fit in a tree of rounds.
+"""Packing pieces of documents into training sequences, by best fit at each level of a tree.
 
 Each task packs a bounded share of the pieces and keeps the bins that came out nearly full. Its
-underfull bins are the items of the next round, in which a task takes those of several, until a
+underfull bins are the items of the next level, at which a task takes those of several, until a
 single task is left. Only ids and lengths take part; the pieces meet their places at the end.
 """
 
@@ -70,7 +70,7 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
 
 
 def _place(items: DataFrame, capacity: int, tasks: int, passed_on: int) -> DataFrame:
-    """The final `sequence_id` and `offset` of each `item`, from this round and all later ones."""
+    """The final `sequence_id` and `offset` of each `item`, from this level and all above it."""
     dealt = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(tasks)))
     fit = partial(_fit_block, capacity, passed_on)
     places = store(join_blocks(fit, dealt, schema=_PLACES))
@@ -88,7 +88,7 @@ def _place(items: DataFrame, capacity: int, tasks: int, passed_on: int) -> DataF
 def _fit_block(capacity: int, passed_on: int, _: int, items: pa.Table) -> Iterator[pa.Table]:
     """Pack by decreasing length. Of the underfull bins, the `passed_on` emptiest go on.
 
-    That bounds the next round's tasks. The others stay as they are, and lose next to nothing by
+    That bounds the next level's tasks. The others stay as they are, and lose next to nothing by
     it: best fit leaves just one bin half empty, and only such a bin fits into another.
     """
     items = items.sort_by([("length", "descending"), ("item", "ascending")])

@@ -17,8 +17,6 @@ from spintally.llm import arrays
 from spintally.llm.blocks import map_batches
 from spintally.llm.corpus import doc_id, regrouped, text_bytes
 
-ID_BYTES = 4
-
 _BATCH_BYTES = 4 * 2**20
 _REMEMBERED_BYTES = 64 * 2**20
 _ENCODED_AT_ONCE = 2**16

@@ -23,6 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMPRESSED = r"\.(gz|bz2|zst)$"
 
+# Other errors in reading may pass, so they fail the task, unless they can come from unpacking.
+_UNREADABLE = (FileNotFoundError, PermissionError, UnicodeDecodeError, csv.Error, pa.ArrowInvalid)
+
 _QUOTED = re.compile(rb'"[^"]*"')
 
 
@@ -48,13 +51,18 @@ class CsvParser(NamedTuple):
         origin = {"file": pa.string(), "position": pa.int64(), "fault": pa.string()}
         return pa.schema(origin | dict.fromkeys(self.wanted, pa.string()))
 
-    def parse(self, name: str, part: int) -> Iterator[pa.RecordBatch]:
-        """The records of a part of a file. A compressed file has just the part 0."""
+    def parse(
+        self, name: str, size_bytes: int, modified_ns: int, part: int
+    ) -> Iterator[pa.RecordBatch]:
+        """The records of a part of a listed file. A compressed file has just the part 0."""
+        unreadable = (*_UNREADABLE, OSError) if re.search(COMPRESSED, name) else _UNREADABLE
         try:
             header = self._header(name)
             for start, piece in self._pieces(name, part, len(header)):
                 yield from self._records(name, header, start, piece).to_batches()
-        except (FaultyFile, OSError, UnicodeDecodeError, csv.Error, pa.ArrowInvalid) as error:
+            if not self.folder.is_as_listed(name, size_bytes, modified_ns):
+                raise FaultyFile("changed since it was listed")
+        except (FaultyFile, *unreadable) as error:
             fault = str(error) if isinstance(error, FaultyFile) else f"unreadable ({error})"
             yield pa.RecordBatch.from_pylist([{"file": name, "fault": fault}], self.schema)
 

@@ -56,6 +56,11 @@ class Folder:
         """The size of a file in bytes, or None if there is no such file."""
         return self.system.get_file_info(self.path(name)).size
 
+    def is_as_listed(self, name: str, size_bytes: int, modified_ns: int) -> bool:
+        """Whether a file is still the one that a listing saw."""
+        found = self.system.get_file_info(self.path(name))
+        return (found.size, found.mtime_ns) == (size_bytes, modified_ns)
+
     def open(self, name: str) -> pa.NativeFile:
         """The bytes of a file as they are stored."""
         return self.system.open_input_stream(self.path(name), compression=None)

@@ -34,7 +34,8 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> Data
         for batch in batches:
             done = batch.to_pylist()
             for move in done:
-                if "modified_ns" not in move or _is_as_listed(origin, move):
+                listed = move["source"], move.get("size_bytes"), move.get("modified_ns")
+                if None in listed or origin.is_as_listed(*listed):
                     move["target"] = _move(origin, move["source"], destination, move["target"])
                 move["size_bytes"] = destination.size(move["target"])
             yield pa.RecordBatch.from_pylist(done, _MOVED)
@@ -44,11 +45,6 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> Data
     return materialize(spread.mapInArrow(move_all, "source string, target string, size_bytes long"))
 
 
-def _is_as_listed(origin: Folder, move: dict) -> bool:
-    found = origin.system.get_file_info(origin.path(move["source"]))
-    return (found.size, found.mtime_ns) == (move["size_bytes"], move["modified_ns"])
-
-
 def _move(origin: Folder, source: str, destination: Folder, target: str) -> str:
     """Move one file and return its new name, which gains a suffix if another file has `target`."""
     if origin.path(source) == destination.path(target) or origin.size(source) is None:

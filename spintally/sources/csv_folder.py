@@ -90,7 +90,7 @@ def parse_csv_files(
 
     last_part = F.floor(F.greatest(F.col("size_bytes") - 1, F.lit(0)) / PART_BYTES)
     each_part = F.sequence(F.lit(0), F.when(named_like(COMPRESSED), 0).otherwise(last_part))
-    parts = listing.files.select("name", F.explode(each_part).alias("part"))
+    parts = listing.files.select("*", F.explode(each_part).alias("part"))
     dealt = parts.repartition(listing.tasks(PART_BYTES))
     texts = dealt.mapInArrow(parse_all, from_arrow_schema(parser.schema))
 

@@ -15,8 +15,7 @@ from spintally.kpis import genres, hours
 from spintally.operators.filters import not_null
 from spintally.operators.joins import lookup
 from spintally.operators.merges import add_by_key, fold_with
-from spintally.schemas import GENRE_KEY, HOUR_KEY, Schema
-from spintally.session import concurrently
+from spintally.schemas import GENRE_KEY, Schema
 from spintally.sinks.table import StoredTable, by_month
 from spintally.stores import genre_kpi_table, hourly_kpi_table
 from spintally.streaming.runner import RunningCounts, process_new_rows

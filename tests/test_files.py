@@ -86,6 +86,13 @@ def test_every_faulty_file_is_reported(spark, tmp_path):
     assert zero == f"{tmp_path}/zero.csv: empty"
 
 
+def test_file_replaced_after_the_listing_is_not_taken_for_the_listed_one(spark, tmp_path):
+    listing = list_files(spark, write_files(tmp_path, {"a.csv": HEADER}))
+    write_files(tmp_path, {"a.csv": f"{HEADER}\n1,sent again,"})
+    with pytest.raises(InvalidInput, match="a.csv: changed since it was listed"):
+        read_csv_files(listing, LISTENS)
+
+
 def test_missing_folder_is_a_problem(spark, tmp_path):
     with pytest.raises(InvalidInput) as raised:
         read_listens(spark, f"{tmp_path}/absent")

@@ -24,7 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAST_SHARED = 2
 
-# These sizes, in words, only divide the work; the result is the same for any of them.
+# These sizes only divide the work; the result is the same for any of them. Blocks count words.
+FEW_BASKETS = 8
 ASKING_BLOCK = 4_000
 RIVAL_BLOCK = 200_000
 _FIRST_RIVALS = 64
@@ -49,16 +50,26 @@ def closest_pairs(entries: DataFrame, places: int) -> DataFrame:
     Of the items with one signature, only those in the fewest baskets can be anyone's closest, so
     only they are rivals. And those in equally many have the same closest, so one asks for all.
     One place more is sought, as an item may find itself.
+
+    Items in few large baskets meet through the subsets of those, in linear time. Only an item in
+    many is compared with rivals one by one, and only as long as they can be close enough.
     """
     signature = F.struct(*(F.bit_xor(F.xxhash64("large_basket", F.lit(seed))) for seed in (1, 2)))
-    items = materialize(entries.groupBy("code", "baskets").agg(signature.alias("signature")))
+    by_item = entries.groupBy("code", "baskets")
+    items = by_item.agg(signature.alias("signature"), F.count("*").alias("size"))
+    items = materialize(items.where(F.col("size") >= LEAST_SHARED))
     rivals = top_positions(items, ["signature"], ["baskets", "code"], places + 1)
-    askers = materialize(items.groupBy("signature", "baskets").agg(F.min("code").alias("asker")))
-
-    def words_of(codes: DataFrame) -> DataFrame:
-        return materialize(_words(entries.join(codes.toDF("code"), "code", "left_semi")))
-
-    found = _search(words_of(askers.select("asker")), words_of(rivals.select("code")), places + 1)
+    alike = items.groupBy("signature", "baskets", "size")
+    askers = materialize(alike.agg(F.min("code").alias("asker")))
+
+    own = materialize(entries.join(askers.select("asker", "size").toDF("code", "size"), "code"))
+    theirs = materialize(entries.join(rivals.select("code", "size"), "code"))
+    few = F.col("size") <= FEW_BASKETS
+    found = (
+        _by_subsets(own.where(few), theirs.where(few), places + 1)
+        .unionByName(_by_comparing(own.where(few), theirs.where(~few), places + 1))
+        .unionByName(_by_comparing(own.where(~few), theirs, places + 1))
+    )
     best = materialize(top_positions(found, ["asker"], [F.desc("closeness"), "other"], places + 1))
     answered = lookup(items, askers.join(best, "asker"), ["signature", "baskets"])
     return answered.where(F.col("code") != F.col("other")).select("code", "other", "shared")
@@ -70,10 +81,29 @@ def _words(entries: DataFrame) -> DataFrame:
     return entries.groupBy("code", "baskets", word).agg(F.bit_or(bit).alias("bits"))
 
 
-def _search(askers: DataFrame, rivals: DataFrame, places: int) -> DataFrame:
+def _by_subsets(askers: DataFrame, rivals: DataFrame, places: int) -> DataFrame:
+    """A close rival is among those in the fewest baskets that hold what it shares with an asker."""
+
+    def subsets(entries: DataFrame) -> DataFrame:
+        held = F.sort_array(F.collect_list("large_basket")).alias("held")
+        choices = F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(held)) - 1")))
+        chosen = entries.groupBy("code", "baskets").agg(held).withColumn("choice", choices)
+        subset = F.filter("held", lambda _, place: F.bit_get("choice", place) == 1).alias("subset")
+        return chosen.where(F.bit_count("choice") >= LEAST_SHARED).select("code", "baskets", subset)
+
+    leaders = top_positions(subsets(rivals), ["subset"], ["baskets", "code"], places)
+    leaders = materialize(leaders.drop("position").toDF("other", "other_baskets", "subset"))
+    total = (F.col("baskets") + F.col("other_baskets")).alias("total")
+    pairs = lookup(subsets(askers), leaders, ["subset"]).groupBy("code", "other", total)
+    counted = pairs.agg(F.max(F.size("subset")).cast("bigint").alias("shared"))
+    return counted.selectExpr("code AS asker", "other", "shared", "shared / total AS closeness")
+
+
+def _by_comparing(askers: DataFrame, rivals: DataFrame, places: int) -> DataFrame:
     """Each block of askers with the words that it has of each block of rivals."""
 
-    def in_blocks(words: DataFrame, size: int, name: str) -> DataFrame:
+    def in_blocks(entries: DataFrame, size: int, name: str) -> DataFrame:
+        words = _words(entries)
         blocks = max(math.ceil(words.count() / size), 1)
         return words.withColumn(name, F.pmod(F.xxhash64("code"), F.lit(blocks)))
 
@@ -129,11 +159,16 @@ def _closest(tile: pa.Table, places: int) -> pa.Table:
     while len(asking) and start < len(rivals.codes):
         count = min(start + _FIRST_RIVALS, _PAIRS_AT_ONCE // len(asking) + 1)
         visited = start + np.argsort(rivals.codes[start : start + count])
-        new = _closest_of(askers, asking, rivals, visited, places)
-        both = [np.hstack([old[asking], more]) for old, more in zip(best, new)]
+        common = _common_baskets(askers, asking, rivals, visited)
+        at_best = common.max(axis=1) / (askers.baskets[asking] + rivals.baskets[start])
+        hopeful = at_best >= closeness[asking, -1]
+        lines = asking[hopeful]
+        sums = askers.baskets[lines, None] + rivals.baskets[visited]
+        new = _closest_of(common[hopeful], sums, rivals.codes[visited], places)
+        both = [np.hstack([old[lines], more]) for old, more in zip(best, new)]
         order = np.lexsort((both[1], -both[0]))[:, :places]
         for old, values in zip(best, both):
-            old[asking] = np.take_along_axis(values, order, axis=1)
+            old[lines] = np.take_along_axis(values, order, axis=1)
 
         start, most = start + len(visited), askers.large_baskets[asking]
         bound = most / (askers.baskets[asking] + np.maximum(rivals.baskets[start - 1], most))
@@ -143,18 +178,24 @@ def _closest(tile: pa.Table, places: int) -> pa.Table:
     return pa.table(list(columns), ["asker", "other", "shared", "closeness"])
 
 
+def _common_baskets(
+    askers: _Items, asking: np.ndarray, rivals: _Items, visited: np.ndarray
+) -> np.ndarray:
+    words = askers.words.keys() & rivals.words.keys()
+    common = np.zeros((len(asking), len(visited)), np.min_scalar_type(len(words) * _WORD_BITS))
+    for word in words:
+        common += np.bitwise_count(askers.bits(word, asking)[:, None] & rivals.bits(word, visited))
+    return common
+
+
 def _closest_of(
-    askers: _Items, asking: np.ndarray, rivals: _Items, visited: np.ndarray, places: int
+    common: np.ndarray, sums: np.ndarray, codes: np.ndarray, places: int
 ) -> list[np.ndarray]:
-    """The closeness, code and shared baskets of each asker's closest among the visited rivals."""
-    shared = np.zeros((len(asking), len(visited)), np.int32)
-    for word in askers.words.keys() & rivals.words.keys():
-        shared += np.bitwise_count(askers.bits(word, asking)[:, None] & rivals.bits(word, visited))
-    shared *= shared >= LEAST_SHARED
-    closeness = shared / (askers.baskets[asking][:, None] + rivals.baskets[visited])
-    lines, found = np.arange(len(asking)), []
+    """The closeness, code and shared baskets of each line's closest; ties go to the first."""
+    closeness = common * (common >= LEAST_SHARED) / sums
+    lines, found = np.arange(len(common)), []
     for _ in range(places):
         best = closeness.argmax(axis=1)
-        found.append((closeness[lines, best], rivals.codes[visited[best]], shared[lines, best]))
+        found.append((closeness[lines, best], codes[best], common[lines, best]))
         closeness[lines, best] = 0
     return [np.column_stack(values) for values in zip(*found)]

@@ -101,10 +101,11 @@ def test_components_follow_long_chains_across_tasks(spark, monkeypatch):
     assert_rows(components, [(name, min(chain)) for chain in chains for name in chain])
 
 
-@pytest.mark.parametrize("large_basket", [0, 8])
-def test_partners_stay_exact_with_large_baskets(spark, monkeypatch, large_basket):
+@pytest.mark.parametrize(("large_basket", "few_baskets"), [(0, 8), (8, 3)])
+def test_partners_stay_exact_with_large_baskets(spark, monkeypatch, large_basket, few_baskets):
     monkeypatch.setattr(cooccurrence, "LARGE_BASKET", large_basket)
-    for name, size in {"ASKING_BLOCK": 20, "RIVAL_BLOCK": 50, "_FIRST_RIVALS": 2}.items():
+    small = {"ASKING_BLOCK": 20, "RIVAL_BLOCK": 50, "_FIRST_RIVALS": 2, "FEW_BASKETS": few_baskets}
+    for name, size in small.items():
         monkeypatch.setattr(large_baskets, name, size)
     random, items = Random(4), [f"i{number}" for number in range(90)]
     sizes = [60, 50, 50, 30, 9, *random.choices(range(1, 9), k=150)]

@@ -121,21 +121,19 @@ def list_files(spark: SparkSession, path: str, wanted: Column | None = None) ->
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.drop_null()
-            for subfolder in batch["name"].filter(batch["size_bytes"].is_null()).to_pylist():
+            for subfolder in batch["name"].to_pylist():
                 yield _entries(folder, _below(folder.path(subfolder), recursive=True)).drop_null()
 
-    top = spark.range(1, numPartitions=1).mapInArrow(list_top, ddl(LISTED_FILES))
-    task = F.when(F.col("size_bytes").isNull(), F.col("name"))
-    found = top.repartition(spark.sparkContext.defaultParallelism, task)
     wanted = F.lit(True) if wanted is None else wanted
-    unwanted = ~wanted & (F.col("size_bytes") > 0)
-    files, (count, size_bytes, others) = measured(
-        found.mapInArrow(descend, top.schema),
-        F.count_if(wanted),
-        F.sum(F.when(wanted, F.col("size_bytes"))),
-        F.count_if(unwanted),
-    )
+    unwanted, is_folder = ~wanted & (F.col("size_bytes") > 0), F.col("size_bytes").isNull()
+    figures = F.count_if(wanted), F.sum(F.when(wanted, F.col("size_bytes"))), F.count_if(unwanted)
+    top = spark.range(1, numPartitions=1).mapInArrow(list_top, ddl(LISTED_FILES))
+    files, (subfolders, count, size_bytes, others) = measured(top, F.count_if(is_folder), *figures)
+    if subfolders:
+        tasks = min(subfolders, spark.sparkContext.defaultParallelism)
+        deeper = files.where(is_folder).repartition(tasks).mapInArrow(descend, top.schema)
+        everything = files.where(~is_folder).union(deeper)
+        files, (count, size_bytes, others) = measured(everything, *figures)
     passed_over = files.where(unwanted) if others else None
     return Listing(path, folder, files.where(wanted), count, size_bytes or 0, passed_over)
 

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spintally.files.folder import LISTED_FILES, Folder, folder_at
+from spintally.session import estimated_bytes
 from spintally.sinks.table import Partitioning, StoredTable
 from spintally.workspace import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# This much of a listing, about a hundred files, is worth a task of its own.
+_LISTED_BYTES = 2**12
+
 _MOVED = pa.schema({"source": pa.string(), "target": pa.string(), "size_bytes": pa.int64()})
 
 
@@ -40,8 +44,8 @@ def move_files(moves: DataFrame, source_folder: str, target_folder: str) -> Data
                 move["size_bytes"] = destination.size(move["target"])
             yield pa.RecordBatch.from_pylist(done, _MOVED)
 
-    tasks = spark.sparkContext.defaultParallelism
-    spread = moves.repartition(tasks, "target")
+    cores = spark.sparkContext.defaultParallelism
+    spread = moves.repartition(min(estimated_bytes(moves) // _LISTED_BYTES + 1, cores), "target")
     return materialize(spread.mapInArrow(move_all, "source string, target string, size_bytes long"))
 
 

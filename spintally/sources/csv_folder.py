@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spintally.files.csv_file import COMPRESSED, CsvParser
 from spintally.files.folder import Listing
-from spintally.schemas import Schema, subset
+from spintally.schemas import Schema
 from spintally.sinks.problem_log import ECHOED_LINES, log_problems
 from spintally.workspace import measured, new_folder
 
@@ -17,7 +17,7 @@ from spintally.workspace import measured, new_folder
 PLAIN_CSV = r"\.csv\z"
 ANY_CSV = rf"(?i:\.csv)({COMPRESSED}|\z)"
 
-PART_BYTES = 8 * 2**20
+PART_BYTES = 4 * 2**20
 
 
 class InvalidInput(ValueError):
@@ -91,16 +91,18 @@ def parse_csv_files(
     last_part = F.floor(F.greatest(F.col("size_bytes") - 1, F.lit(0)) / PART_BYTES)
     each_part = F.sequence(F.lit(0), F.when(named_like(COMPRESSED), 0).otherwise(last_part))
     parts = listing.files.select("*", F.explode(each_part).alias("part"))
-    dealt = parts.repartition(listing.tasks(PART_BYTES))
+    tasks = listing.tasks(PART_BYTES)
+    dealt = parts.repartition(tasks) if tasks > 1 else parts
     texts = dealt.mapInArrow(parse_all, from_arrow_schema(parser.schema))
 
-    kinds = subset(schema, *columns)
-    return texts.select(
-        *(_typed(name, kind).alias(name) for name, kind in kinds.items()),
+    values = {f"_{name}": _typed(name, schema[name]) for name in columns}
+    misfits = (_misfit(name, F.col(f"_{name}"), schema[name]) for name in columns)
+    return texts.withColumns(values).select(
+        *(F.col(f"_{name}").alias(name) for name in columns),
         "file",
         "position",
         F.col("fault").isNull().alias("usable"),
-        F.coalesce("fault", *(_misfit(name, kind) for name, kind in kinds.items())).alias("fault"),
+        F.coalesce("fault", *misfits).alias("fault"),
     )
 
 
@@ -112,6 +114,6 @@ def _typed(name: str, kind: str) -> Column:
     return text.try_cast(kind)
 
 
-def _misfit(name: str, kind: str) -> Column:
-    fails = (F.col(name) != "") & _typed(name, kind).isNull()
+def _misfit(name: str, value: Column, kind: str) -> Column:
+    fails = (F.col(name) != "") & value.isNull()
     return F.when(fails, F.concat(F.lit(f"{name} is not a {kind}: "), name))

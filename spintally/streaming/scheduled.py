@@ -1,5 +1,7 @@
 """The song chart on its schedule: one run per quarter hour, each over its own arrivals only."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from spintally.kpis.songs import report_date, top_songs
 from spintally.operators.filters import not_null
 from spintally.operators.ranking import latest_per_key
 from spintally.schemas import LISTENS, SONG_KEY, SONG_TOTALS, Schema
+from spintally.session import concurrently
 from spintally.sinks.change_table import ChangeTable
 from spintally.sinks.table import Partitioning, StoredTable, by_month
 from spintally.streaming.runner import process_new_rows
@@ -34,11 +37,16 @@ def keep_run_charts(listens: DataFrame, songs: DataFrame, folder: str) -> Stored
     table = ChangeTable(spark, f"{folder}/song_kpis", _CHARTED, SONG_KEY, month)
 
     def chart_runs(rows: DataFrame, batch: int) -> None:
-        run_listens.append(rows, batch)
-        touched = materialize(rows.select("run", report_date()).distinct())
-        days, months = run_listens.partitions_of(touched), table.partitions_of(touched)
-        # Only these plain bounds reach the scan, where they skip the other runs of those days.
-        bounds = touched.agg(F.min("run"), F.max("run")).first()
+        runs = rows.select("run", report_date()).distinct()
+        store = partial(run_listens.append, rows, batch)
+        _, touched = concurrently(spark, store, partial(materialize, runs))
+        days, months, bounds = concurrently(
+            spark,
+            partial(run_listens.partitions_of, touched),
+            partial(table.partitions_of, touched),
+            touched.agg(F.min("run"), F.max("run")).first,
+        )
+        # Only the plain bounds reach the scan, where they skip the other runs of those days.
         recent = run_listens.read(days).where(F.col("run").between(*bounds))
         whole = recent.select("*", report_date()).join(touched, touched.columns, "left_semi")
         charted = top_songs(whole, songs, ["run"]).select(*SONG_TOTALS, run_start).distinct()

@@ -5,7 +5,7 @@ more than the work on them. Records are therefore grouped by a `block` number, a
 joins of alternating least squares, and a task sees them as NumPy structured arrays.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -78,7 +78,10 @@ def map_batches(
     schema: pa.Schema = PARCELS,
 ) -> DataFrame:
     """What `step` makes of the batches of each partition."""
-    return rows.mapInArrow(
-        lambda batches: (batch for table in step(batches) for batch in table.to_batches()),
-        from_arrow_schema(schema),
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in step(batches):
+            yield from table.to_batches()
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))

@@ -5,10 +5,15 @@ from pyspark.sql import DataFrame
 from spintally.session import configured
 from spintally.workspace import materialize
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Nothing reads the shuffle files behind a stored result again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to a task's Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """`materialize`, after which Spark frees the shuffle files that went into the result."""
-    with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """`materialize`, with settings that spare the executors' disks and memory."""
+    with configured(rows.sparkSession, _SETTINGS):
         return materialize(rows)

@@ -27,6 +27,10 @@ COMPRESSED = r"\.(gz|bz2|zst)$"
 _UNREADABLE = (FileNotFoundError, PermissionError, UnicodeDecodeError, csv.Error, pa.ArrowInvalid)
 
 _QUOTED = re.compile(rb'"[^"]*"')
+_REST_OF_FIELD = re.compile(rb'(?:[^"]++|"")*+"(?:[,\r\n]|\Z)')
+
+# No cut falls inside a field of up to this size. One inside a longer field makes the file faulty.
+_LOOK_AHEAD_BYTES = 2**17
 
 
 class FaultyFile(Exception):
@@ -82,10 +86,11 @@ class CsvParser(NamedTuple):
         """Stretches of whole records, with their offsets."""
         with self._open(name) as stream:
             if re.search(COMPRESSED, name):
-                start = 0
-                while piece := stream.read(self.part_bytes) + _up_to_a_cut(stream, width):
-                    yield start, piece
-                    start += len(piece)
+                start, ahead = 0, b""
+                while piece := ahead + stream.read(self.part_bytes):
+                    rest, ahead = _read_past_a_cut(stream, width)
+                    yield start, piece + rest
+                    start += len(piece) + len(rest)
                 return
             start = _next_cut(stream, part * self.part_bytes, width) if part else 0
             end = _next_cut(stream, (part + 1) * self.part_bytes, width)
@@ -143,15 +148,24 @@ class CsvParser(NamedTuple):
 
 
 def _next_cut(stream: io.BufferedReader, offset: int, width: int) -> int:
-    return stream.seek(min(offset, stream.raw.size())) + len(_up_to_a_cut(stream, width))
+    return stream.seek(min(offset, stream.raw.size())) + len(_read_past_a_cut(stream, width)[0])
+
 
+def _read_past_a_cut(stream: io.BufferedReader, width: int) -> tuple[bytes, bytes]:
+    """The bytes up to the end of the next line that is a whole record, and those read beyond it.
 
-def _up_to_a_cut(stream: io.BufferedReader, width: int) -> bytes:
-    """Read on to the end of the next line that is a record by itself, not a piece of a field."""
-    lines = [stream.readline()]
-    for line in stream:
-        lines.append(line)
-        bare = _QUOTED.sub(b"", line)
-        if b'"' not in bare and bare.count(b",") >= width // 2:
+    A line inside a quoted field may look like a record too. But then the next undoubled quote
+    closes that field, and so has a comma or a line end behind it.
+    """
+    data = bytearray(stream.readline())
+    cut = len(data)
+    data += stream.readline()
+    while cut < len(data):
+        line_start, cut = cut, data.find(b"\n", cut) + 1 or len(data)
+        if len(data) < cut + _LOOK_AHEAD_BYTES:
+            data += stream.read(_LOOK_AHEAD_BYTES) + stream.readline()
+        bare = _QUOTED.sub(b"", data[line_start:cut])
+        looks_whole = b'"' not in bare and bare.count(b",") >= width // 2
+        if looks_whole and not _REST_OF_FIELD.match(data, cut, cut + _LOOK_AHEAD_BYTES):
             break
-    return b"".join(lines)
+    return bytes(data[:cut]), bytes(data[cut:])

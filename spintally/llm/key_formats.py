@@ -21,6 +21,15 @@ _LEAST_SECRET_BYTES = 16
 # The object ids of PKCS #5 and PKCS #12, below which the password-based ciphers lie.
 _CIPHER_ARCS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
+# The version of a PKCS #12 store, and the object ids of its bags for plain and encrypted keys.
+_STORE_VERSION = b"\x03"
+_KEY_BAGS = (bytes.fromhex("2a864886f70d010c0a0101"), bytes.fromhex("2a864886f70d010c0a0102"))
+
+# The tag of OpenPGP's secret-key packet, its versions, and the ids of the public-key algorithms.
+_SECRET_KEY_PACKET = 5
+_OPENPGP_VERSIONS = (4, 5, 6)
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _ARMOURED = re.compile(rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END")
 _WRAPPING = re.compile(r"\\[rn]|[\s=]")
@@ -60,7 +69,9 @@ def key_kind(data: bytes) -> str | None:
     if armoured := _ARMOURED.search(data):
         return key_kind(from_base64(armoured[1].decode()))
     try:
-        return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
+        if data.startswith(_OPENSSH_MAGIC):
+            return _openssh_kind(data)
+        return _der_kind(data) if data[0] == _SEQUENCE else _openpgp_kind(data)
     except (ValueError, IndexError, RecursionError):
         return None
 
@@ -80,8 +91,6 @@ def is_login(data: bytes) -> bool:
 
 
 def _der_kind(data: bytes) -> str | None:
-    if data[0] != _SEQUENCE:
-        return None
     ((_, content),) = _der_members(data)
     tags, values = map(list, zip(*_der_members(content)))
     if max(map(len, values)) < _LEAST_SECRET_BYTES:
@@ -89,6 +98,8 @@ def _der_kind(data: bytes) -> str | None:
     if tags == [_SEQUENCE, _OCTETS]:
         tag, cipher = _der_members(values[0])[0]
         return "encrypted_key" if tag == _OBJECT_ID and cipher.startswith(_CIPHER_ARCS) else None
+    if tags[:2] == [_INTEGER, _SEQUENCE] and values[0] == _STORE_VERSION:
+        return "pkcs12_key" if any(bag in values[1] for bag in _KEY_BAGS) else None
     kinds = (kind for kind, leading in _DER_KEYS.items() if tags[: len(leading)] == leading)
     return next(kinds, None) if values[0] in _VERSIONS else None
 
@@ -110,6 +121,41 @@ def _der_members(data: bytes) -> list[tuple[int, bytes]]:
     return members
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    """A secret-key packet (version, time, algorithm, key) and the packets that go with it."""
+    (tag, key), *others = _openpgp_packets(data)
+    is_key = tag == _SECRET_KEY_PACKET and len(key) > 2 * _LEAST_SECRET_BYTES
+    known = is_key and key[0] in _OPENPGP_VERSIONS and key[5] in _OPENPGP_ALGORITHMS
+    return "openpgp_key" if known and others else None
+
+
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """The tags and bodies that fill `data` exactly, in the framing of RFC 9580, old or new."""
+    packets, place = [], 0
+    while place < len(data):
+        header, first = data[place], data[place + 1]
+        if header < 0x80:
+            raise ValueError("no packet starts here")
+        if header < 0xC0:
+            tag, start = header >> 2 & 0x0F, place + 1 + 2 ** (header & 3)
+            length = int.from_bytes(data[place + 1 : start])
+        elif first < 192:
+            tag, start, length = header & 0x3F, place + 2, first
+        elif first < 224:
+            tag, start = header & 0x3F, place + 3
+            length = (first - 192) * 256 + data[place + 2] + 192
+        elif first == 255:
+            tag, start = header & 0x3F, place + 6
+            length = int.from_bytes(data[place + 2 : start])
+        else:
+            raise ValueError("no packet of a key comes in parts")
+        place = start + length
+        if place > len(data):
+            raise ValueError("a packet is longer than what holds it")
+        packets.append((tag, data[start:place]))
+    return packets
+
+
 def _openssh_kind(data: bytes) -> str | None:
     """Cipher, key derivation and its options; a count; that many public keys; the private part."""
 

@@ -48,6 +48,11 @@ CIPHER = der(0x30, der(6, bytes.fromhex("2a864886f70d01050d")))
 OPENSSH = b"openssh-key-v1\0" + strings(b"none", b"none", b"") + (1).to_bytes(4)
 OPENSSH += strings(noise(51), noise(136))
 ARMOURED = f"-----BEGIN PRIVATE KEY-----\n{wrapped(PKCS8)}\n-----END PRIVATE KEY-----"
+KEY_BAG = der(0x30, der(6, bytes.fromhex("2a864886f70d010c0a0102")), der(0xA0, PKCS8))
+STORE = der(0x30, der(2, b"\3"), der(0x30, der(6, b"\x2a"), der(0xA0, der(4, KEY_BAG))))
+# A key of 300 bytes, a user id and a signature, after each way to frame that key.
+PACKETS = b"\4\0\0\0\0\1" + noise(294) + b"\xb4\6nobody" + b"\xc2\x40" + noise(64)
+FRAMINGS = [b"\x95\x01\x2c", b"\xc5\xc0\x6c", b"\xc5\xff\0\0\x01\x2c"]
 
 CONFIRMED = [
     ("rsa_key", wrapped(RSA)),
@@ -59,6 +64,8 @@ CONFIRMED = [
     ("ec_key", wrapped(der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, b"\x2a"))))),
     ("encrypted_key", wrapped(der(0x30, CIPHER, der(4, noise(96))))),
     ("openssh_key", wrapped(OPENSSH)),
+    ("pkcs12_key", wrapped(STORE)),
+    *(("openpgp_key", wrapped(framing + PACKETS)) for framing in FRAMINGS),
     ("signed_token", token({"alg": "HS256", "typ": "JWT"}, 32)),
     ("signed_token", token({"alg": "RS256"}, 256)),
 ]
@@ -68,6 +75,9 @@ HARMLESS = {
     "wrong inner length": wrapped(PKCS8.replace(b"\x06\x03", b"\x06\x04", 1)),
     "public key": wrapped(der(0x30, ALGORITHM, der(3, noise(33)))),
     "cut openssh key": wrapped(OPENSSH[:-1]),
+    "store of certificates": wrapped(STORE.replace(b"\x0a\1\2", b"\x0a\1\3")),
+    "public openpgp key": wrapped(b"\x99\x01\x2c" + PACKETS),
+    "cut openpgp key": wrapped(FRAMINGS[0] + PACKETS[:-1]),
     "no algorithm": token({"typ": "JWT"}, 32),
     "unsigned": token({"alg": "none"}, 32),
     "wrong signature size": token({"alg": "HS256"}, 33),

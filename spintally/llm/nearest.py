@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spintally.llm.blocks import map_batches
 from spintally.llm.graph_search import search_graph
 from spintally.llm.neighbour_graph import DEGREE, Graph, build_graph, padded_matrix
-from spintally.llm.steps import store
+from spintally.llm.steps import drawn, store
 from spintally.operators.joins import lookup
 from spintally.operators.numbering import numbered
 from spintally.operators.ranking import top_positions
@@ -92,7 +92,7 @@ def recall(
 
     Those are compared with every row. A result is right if fewer than `k` rows are nearer.
     """
-    chosen = store(_taking_part(queries).orderBy(F.xxhash64("vec_id")).limit(sample))
+    chosen = store(drawn(_taking_part(queries), "vec_id", sample))
     indexed, size = index.rows.join(chosen, "vec_id", "left_semi").count(), index.rows.count()
     possible = indexed * min(k, size - 1) + (chosen.count() - indexed) * min(k, size)
     if not possible:

@@ -1,6 +1,7 @@
-"""Storing the result of a step."""
+"""Storing the result of a step, and drawing a bounded sample of one."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spintally.session import configured
 from spintally.workspace import materialize
@@ -12,8 +13,22 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+# With so many lots beyond twice those wanted, the odds of drawing too few are below 1e-40.
+_SPARE_LOTS = 200
+
 
 def store(rows: DataFrame) -> DataFrame:
     """`materialize`, with settings that spare the executors' disks and memory."""
     with configured(rows.sparkSession, _SETTINGS):
         return materialize(rows)
+
+
+def drawn(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The `limit` rows whose `key`, which must not repeat, has the smallest hash.
+
+    A plain limit would bring that many rows of every task together in one. Here only those below
+    a bound on the hash meet, about twice `limit` in all.
+    """
+    rows, lot = store(rows), F.xxhash64(key)
+    share = (2 * limit + _SPARE_LOTS) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot).limit(limit)

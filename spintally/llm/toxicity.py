@@ -20,7 +20,7 @@ from spintally.llm import arrays, factorization
 from spintally.llm.blocks import map_batches
 from spintally.llm.corpus import doc_id, of_texts, regrouped, text_bytes
 from spintally.llm.factorization import Machine, Rows
-from spintally.llm.steps import store
+from spintally.llm.steps import drawn, store
 from spintally.llm.words import AT_PUNCTUATION, split_words
 
 MAX_EXAMPLES = 20_000
@@ -89,8 +89,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     labels = labels.select(doc_id(), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     present = labels.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(limit)
-    texts = docs.join(F.broadcast(chosen), "doc_id")
+    texts = docs.join(F.broadcast(drawn(present, "doc_id", limit)), "doc_id")
     return store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spintally.llm import queries
 from spintally.llm.corpus import in_fold
 from spintally.llm.factorization import Machine, Rows
+from spintally.llm.steps import drawn
 from spintally.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
@@ -62,6 +63,12 @@ def test_odd_documents_and_labels_with_a_bound_on_the_examples(spark):
     assert_rows(kept.select("doc_id", "text"), [doc for doc in docs if doc[0] % 5] + ODD_DOCUMENTS)
 
 
+@pytest.mark.parametrize("count", [0, 30, 50_000])
+def test_examples_are_those_of_a_plain_limit(spark, count):
+    ids = spark.range(count)
+    assert_rows(drawn(ids, "id", 100), rows_of(ids.orderBy(F.xxhash64("id")).limit(100)))
+
+
 @pytest.mark.parametrize(("docs", "labels"), [(ODD_DOCUMENTS, []), ([], [(1, 1)])])
 def test_nothing_is_toxic_without_examples(spark, docs, labels):
     frame = documents(spark, docs)

@@ -1,6 +1,6 @@
-"""From raw documents to the layout of training sequences.
+"""From raw documents to training sequences.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT [--layout]
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with `labels` and
 `benchmark`, and works on all that the stage before it kept. All but the last return the columns
@@ -8,18 +8,22 @@ that they were given. The operators' docstrings say what becomes of null, empty
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spintally.llm.corpus import read_corpus_table
 from spintally.llm.decontamination import drop_contaminated
-from spintally.llm.queries import sequence_layout, toxicity_model
+from spintally.llm.packing import pack, sequences
+from spintally.llm.queries import SEQUENCE_TOKENS, document_pieces, sequence_layout, toxicity_model
 from spintally.llm.secret_scan import redact_secrets
 from spintally.llm.simhash import drop_near_duplicates
 from spintally.llm.steps import store
 from spintally.llm.toxicity import drop_toxic
 from spintally.session import build_session
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model of the labels does not reject; all, if none is labelled."""
@@ -57,8 +61,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each result in the shared folder."""
+    return _after(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As `run`, but with one row per sequence, which holds its token ids."""
+    pieces = document_pieces(_after(STAGES[:-1], spark, sf_dir))
+    return sequences(pack(pieces, SEQUENCE_TOKENS))
+
+
+def _after(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = store(stage(spark, docs, sf_dir))
     return docs
 
@@ -67,9 +81,11 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
-    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--layout", action="store_true", help="write each piece's place instead")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    make = run if arguments.layout else training_sequences
+    make(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -154,13 +154,18 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     return fit_toxicity(docs, labels.where(~in_fold(TOXICITY_TEST_FOLD)))
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of `docs` with a checksum for their ids.
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of `docs`, in pieces that each fit a sequence.
 
     The tokenizer lies in `tokenizer_dir`, by default the folder that `TOKENIZER_DIR` names.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+    return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_ID)
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `document_pieces`, packed, with a checksum in place of their ids."""
+    pieces = document_pieces(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text is made up."""
 
+import os
 import re
 from collections.abc import Sequence
 from random import Random
@@ -7,6 +8,8 @@ from random import Random
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spintally.llm.queries import TOKENIZER
+
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns.
@@ -56,6 +59,11 @@ def spaced_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
 
 
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """Where the definition of a tokenizer lies."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def sample_documents(spark: SparkSession, data_dir: str) -> list[Document]:
     """The ids and texts of a data folder."""
     table = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")

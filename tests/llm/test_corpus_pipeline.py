@@ -2,13 +2,15 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from spintally.workspace import materialize
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_documents
+from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_documents, tokenizer_file
 
 
 @pytest.fixture
@@ -55,6 +57,15 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, write_corpus):
     assert_rows(pieces.where("piece = 0").select("doc_id"), [doc[:1] for doc in expected[-1]])
 
 
+def test_training_sequences_decode_to_the_cleaned_texts(spark, write_corpus):
+    docs = [(1, "A first text"), (2, "a FIRST text"), (3, "my token=made-up-1"), (4, "the answer")]
+    (row,) = corpus_pipeline.training_sequences(spark, write_corpus(docs, [], docs[3:])).collect()
+    pieces = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    texts = [tokenizer.decode(ids[:-1].tolist()) for ids in pieces]
+    assert sorted(texts) == ["A first text", "my [REDACTED]"]
+
+
 def test_empty_corpus(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], [], [])).collect() == []
 

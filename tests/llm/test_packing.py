@@ -1,7 +1,6 @@
 """Token pieces against the tokenizer itself, and packing against its lower bound."""
 
 import math
-import os
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
@@ -19,15 +18,11 @@ from spintally.llm import queries
 from spintally.llm.packing import best_fit, pack, sequences
 from spintally.llm.tokens import Encoder, token_pieces
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_documents
+from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_documents, tokenizer_file
 
 AWKWARD = [*" \n\t\r.,'`{@[é×ж日1\x85\xa0 　\x1c", "'s", "the", "e", "  ", "<|endoftext|>"]
 
 
-def tokenizer_file(name: str = queries.TOKENIZER) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def pieces_of(docs, limit):
     tokenizer = Tokenizer.from_file(tokenizer_file())
     for doc_id, text in docs:

@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Noting the Python line of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job is many short queries. These spare each a class loader of its session, compiling code
+    # that an earlier one had, and describing its plan at length after every adaptive step.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -15,10 +15,6 @@ _TEST_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # A zone with summer time and a half-hour offset shows any result that depends on the zone.
     "spark.sql.session.timeZone": "America/St_Johns",
-    # These three trim the fixed cost of each query.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.ui.explainMode": "simple",
     "spark.driver.memory": "8g",
     # Small inputs end before the optimising compiler would pay off.
     "spark.driver.extraJavaOptions": (

@@ -67,15 +67,17 @@ def collaboration_groups(songs: DataFrame) -> DataFrame:
 
 
 def _collaborator_counts(members: DataFrame) -> DataFrame:
-    """The others in an artist's largest credit, counted by its size, plus those met elsewhere."""
+    """The others in an artist's largest credit, counted by its size, plus those met elsewhere.
+
+    A very long credit is a hot key, so its names meet each other in many tasks.
+    """
     largest = members.groupBy("artist").agg(
         F.max(F.struct("credit_size", "credit")).alias("largest")
     )
     partners = members.select("credit", F.col("artist").alias("partner"))
+    lesser = lookup(members, largest, ["artist"]).where(F.col("credit") != F.col("largest.credit"))
     elsewhere = (
-        lookup(members, largest, ["artist"])
-        .where(F.col("credit") != F.col("largest.credit"))
-        .join(partners, "credit")
+        lookup(lesser, partners, ["credit"], skew_of=members)
         .select("artist", "largest.credit", "partner")
         .distinct()
         .join(partners, ["credit", "partner"], "left_anti")

@@ -79,3 +79,16 @@ def test_neighbours_of_the_sample(spark, large_sample_data):
     right = [row for row in found if (row.query_id, row.vec_id) in scores]
     assert len(found) == len(scores) and len(right) >= 0.95 * len(scores)
     assert all(math.isclose(row.score, scores[row.query_id, row.vec_id]) for row in right)
+
+
+def test_many_queries_are_searched_once_with_the_beam_that_a_few_found(spark, monkeypatch):
+    frame, searches = spark.range(6_000).selectExpr("id AS vec_id", "array(1d) AS embedding"), []
+
+    def search(index, asking, k, beam):
+        searches.append((asking.count(), beam))
+        return asking
+
+    monkeypatch.setattr(nearest, "nearest_neighbours", search)
+    monkeypatch.setattr(nearest, "recall", lambda *_: searches[-1][1] / 500)
+    checked_neighbours(VectorIndex(frame, Graph(Layout(10**6, 1, 1, 1), *[frame] * 3)), frame, 10)
+    assert searches == [(200, 256), (200, 512), (6_000, 512)]

@@ -12,16 +12,16 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spintally.functions.times import timestamp
-from spintally.operators.filters import not_null
+from spintally.operators.filters import distinct_in_order, not_null
 from spintally.operators.joins import lookup
 from spintally.operators.numbering import numbered
 from spintally.operators.ranking import running_total, top_positions
 from spintally.operators.skew import HotKeys
-from spintally.workspace import materialize
+from spintally.workspace import compact_steps, materialize
 
 TASTE_FACTORS = 16
 SEED = 7
@@ -34,6 +34,7 @@ _SEGMENT_GROWTH = 0.44
 
 # ALS cuts the pairs into a square grid of user and track blocks.
 _PAIRS_PER_CELL = 50_000
+_MOST_PAIRS_PER_BLOCK = 10_000_000
 
 _TIE_BANDS = 64
 _CHARTED = {"position": "charted"}
@@ -46,67 +47,86 @@ def recommend_tracks(
 
     The factorisation takes the given number of `passes`.
     """
-    history = listens.where(F.col("listen_time") < timestamp(before)).select("user_id", "track_id")
-    heard = materialize(not_null(history, "user_id", "track_id").distinct())
-    members = materialize(taste_segments(heard, passes))
-    heard = materialize(lookup(heard, members, ["user_id"]))
-    return best_unheard(heard, segment_scores(heard, places), places)
-
-
-def taste_segments(heard: DataFrame, passes: int) -> DataFrame:
-    """Each user's `segment`, learned from the distinct pairs of `user_id` and `track_id`."""
-    pairs = heard.count()
-    if pairs == 0:
-        return heard.select("user_id", F.lit(0).alias("segment"))
-    # ALS takes 32-bit ids, which gapless numbers fit for two billion users.
-    users = materialize(numbered(heard.select("user_id").distinct(), "user"))
-    tracks = materialize(numbered(heard.select("track_id").distinct(), "item"))
-    hot = HotKeys(heard, ["user_id"], ["track_id"])
-    known = lookup(heard, users, ["user_id"], skew_of=hot)
-    ratings = lookup(known, tracks, ["track_id"], skew_of=hot).withColumn("rating", F.lit(1))
+    history = listens.where(F.col("listen_time") < timestamp(before)).select("track_id", "user_id")
+    with compact_steps(listens.sparkSession):
+        heard = materialize(distinct_in_order(not_null(history, "user_id", "track_id")))
+        # ALS takes 32-bit ids, which gapless numbers fit for two billion users.
+        users = materialize(numbered(heard.select("user_id").distinct(), "user"))
+        tracks = materialize(numbered(heard.select("track_id").distinct(), "item"))
+        hot = HotKeys(heard, ["user_id"], ["track_id"])
+        known = lookup(heard, tracks, ["track_id"], skew_of=hot).drop("track_id")
+        pairs = lookup(known, users, ["user_id"], skew_of=hot).sortWithinPartitions("user", "item")
+        pairs = materialize(pairs)
+        members = materialize(taste_segments(pairs, passes))
+        heard = lookup(pairs, members, ["user"]).drop("user")
+        heard = materialize(heard.sortWithinPartitions("segment", "user_id"))
+        return best_unheard(heard, segment_scores(heard, tracks, places), places, "item")
+
+
+def taste_segments(pairs: DataFrame, passes: int) -> DataFrame:
+    """Each user's `segment`, learned from the distinct pairs of numbered `user` and `item`."""
+    size = pairs.count()
+    if size == 0:
+        return pairs.select("user", F.lit(0).alias("segment"))
+    ratings = pairs.withColumn("rating", F.lit(1))
     als = ALS(rank=TASTE_FACTORS, implicitPrefs=True, alpha=10, regParam=0.1, seed=SEED)
-    als.setMaxIter(passes).setNumBlocks(math.isqrt(pairs // _PAIRS_PER_CELL) + 1)
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    als.setMaxIter(passes).setNumBlocks(factor_blocks(size, cores))
     factors = materialize(als.fit(ratings).userFactors)
     vectors = factors.select("id", array_to_vector("features")).toDF("user", "factors")
     tastes = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
-    count = max(round(users.count() ** _SEGMENT_GROWTH), 2)
+    count = max(round(factors.count() ** _SEGMENT_GROWTH), 2)
     # Unlike the default solver, the row solver copes with fewer users than segments.
     k_means = KMeans(k=count, initMode="random", maxIter=8, solver="row", seed=SEED)
     segments = k_means.fit(tastes).setPredictionCol("segment").transform(tastes)
-    return users.join(segments, "user").select("user_id", "segment")
+    return segments.select("user", "segment")
 
 
-def segment_scores(heard: DataFrame, places: int) -> DataFrame:
+def factor_blocks(pairs: int, cores: int) -> int:
+    """In each pass a factor goes to every block that needs it, so more blocks cost more.
+
+    There are no more than keep the `cores` busy, unless a block would not fit in a task.
+    """
+    most = max(cores, math.ceil(pairs / _MOST_PAIRS_PER_BLOCK))
+    return min(math.isqrt(pairs // _PAIRS_PER_CELL) + 1, most)
+
+
+def segment_scores(heard: DataFrame, tracks: DataFrame, places: int) -> DataFrame:
     """The `score`, in each `segment`, of every track that can make the list of one of its users.
 
-    Those are the tracks that the segment has heard, and of all others the most popular, as many
-    as its most active user can need.
+    Those are the best of the tracks that the segment has heard and of the most popular others, as
+    many as its most active user can need. `tracks` has the `track_id` of each `item` of `heard`.
     """
     by_segment = _depths(heard, places).groupBy("segment")
     segments = materialize(by_segment.agg(F.count("*").alias("users"), F.max("depth").alias("top")))
     (everyone,) = segments.agg(F.sum("users")).first()
-    totals = heard.groupBy("track_id").agg(F.count("*").alias("total"))
+    totals = heard.groupBy("item").agg(F.count("*").alias("total")).join(tracks, "item")
     popular = materialize(_chart(materialize(totals.withColumn("all", F.lit(1))), "all", "total"))
     reached = segments.select("segment", _positions("top"))
-    fillers = lookup(reached, popular, ["position"]).select("segment", "track_id")
+    fillers = lookup(reached, popular, ["position"]).select("segment", "item")
     candidates = materialize(
         heard.unionByName(fillers, allowMissingColumns=True)
-        .groupBy("segment", "track_id")
+        .groupBy("segment", "item")
         .agg(F.count("user_id").alias("listeners"))
     )
     expected = HALF_TRUST_USERS * F.col("total") / (everyone or 1)
     score = (F.col("listeners") + expected) / (F.col("users") + HALF_TRUST_USERS)
-    scored = lookup(candidates.join(popular, "track_id"), segments, ["segment"], skew_of=candidates)
-    return scored.select("segment", "track_id", score.alias("score"))
+    scored = lookup(candidates.join(popular, "item"), segments, ["segment"], skew_of=candidates)
+    scored = materialize(scored.select("segment", "top", "item", score.alias("score")))
+    return _within_top(scored).join(tracks, "item").select("segment", "item", "track_id", "score")
 
 
-def best_unheard(heard: DataFrame, scores: DataFrame, places: int) -> DataFrame:
+def best_unheard(
+    heard: DataFrame, scores: DataFrame, places: int, track: str = "track_id"
+) -> DataFrame:
     """Each user's `places` best tracks by the `scores` of their `segment`, less those `heard`.
 
     They lie among as many chart positions as the user has heard tracks, and `places` more.
+    `track` names the column by which both tables know a track.
     """
     chart = materialize(_chart(materialize(scores), "segment", "score"))
-    taken = lookup(heard, chart, ["segment", "track_id"]).select("user_id", "position")
+    charted = chart.select("segment", track, "position")
+    taken = lookup(heard, charted, ["segment", track]).select("user_id", "position")
     tried = _depths(heard, places).select("user_id", "segment", _positions("depth"))
     free = tried.join(taken, ["user_id", "position"], "left_anti").withColumnsRenamed(_CHARTED)
     picks = top_positions(free, ["user_id"], ["charted"], places)
@@ -114,6 +134,15 @@ def best_unheard(heard: DataFrame, scores: DataFrame, places: int) -> DataFrame:
     return lists.select("user_id", "position", "track_id", "score")
 
 
+def _within_top(scored: DataFrame) -> DataFrame:
+    """The rows that fewer than `top` rows of their `segment` beat in `score`."""
+    falling = Window.partitionBy("segment").orderBy(F.desc("score"))
+    levels = scored.groupBy("segment", "top", "score").count()
+    levels = levels.withColumn("ahead", F.sum("count").over(falling) - F.col("count"))
+    floors = levels.where("ahead < top").groupBy("segment").agg(F.min("score").alias("floor"))
+    return lookup(scored, materialize(floors), ["segment"]).where("score >= floor")
+
+
 def _depths(heard: DataFrame, places: int) -> DataFrame:
     return heard.groupBy("user_id", "segment").agg((F.count("*") + places).alias("depth"))
 

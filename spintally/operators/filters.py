@@ -10,3 +10,11 @@ from pyspark.sql import functions as F
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all the given columns. Unlike `dropna`, this reaches the file scan."""
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+
+
+def distinct_in_order(rows: DataFrame) -> DataFrame:
+    """The distinct rows, ordered by all columns, from a single shuffle.
+
+    Equal values of the first column then lie in runs, which take little room in files and shuffles.
+    """
+    return rows.repartitionByRange(*rows.columns).distinct().sortWithinPartitions(*rows.columns)

@@ -7,13 +7,25 @@ All of an application's intermediate results lie in one folder, named after it,
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from spintally.session import configured
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Unlike Spark's default codec, this one also shortens ids that never repeat.
+DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
+# Rows of a few ids take ten times their stored size and more in a task's sort or hash table.
+_SMALL_TASKS = {
+    "parquet.block.size": str(4 * 2**20),
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def unique_name() -> str:
     """A folder name that no other write uses and that sorts by time."""
@@ -56,6 +68,11 @@ def measured(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
     return materialize(rows.observe(seen, *named)), [seen.get[name] for name in names]
 
 
+def compact_steps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, results are stored densely and tasks are too small to have to spill."""
+    return configured(spark, DENSE_FILES | _SMALL_TASKS)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block; lost pieces are recomputed from their lineage."""

@@ -4,6 +4,7 @@ Progress is written to the shared folder, so plans stay short and a lost executo
 of a few iterations.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from itertools import batched
@@ -12,109 +13,61 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spintally.operators.joins import lookup
-from spintally.session import fits_broadcast, shuffle_tasks
-from spintally.workspace import cached, materialize
+from spintally.operators.rank_flow import flow_scores, part_of
+from spintally.operators.skew import HotKeys
+from spintally.workspace import compact_steps, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINKS_PER_SHARD = 20_000
+# These sizes only divide the work. Shards are smaller where cores would otherwise be idle.
+LINKS_PER_SHARD = 2_000_000
+_LEAST_LINKS_PER_CORE = 100_000
 
-_ITERATIONS_PER_WRITE = 4
 _BATCHES_PER_CONTRACTION = 100
 
-# The id of an extra node that holds the summed score of the dead ends and links to every node.
-_POOL = -1
 
-
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
     """Each `node` with its `in_weight`, `out_weight` and PageRank `score`; the scores sum to 1.
 
-    Edges have a `weight`; one of weight 0 only declares its nodes. A dead end, a node without
-    outgoing weight, shares its score with all nodes.
-    """
-    edges = materialize(edges)
-    nodes = materialize(_nodes(edges))
-    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    even_share = F.when(F.col("id") == _POOL, dead_ends).otherwise(1) / max(node_count, 1)
-    pool = edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
-    pool_shards = _shards(F.lit(node_count))
-
-    everyone = nodes.select("id", "shards").union(pool.withColumn("shards", pool_shards))
-    from_pool = everyone.withColumns(
-        {"source": F.lit(_POOL), "shard": F.pmod(F.hash("id"), pool_shards), "share": even_share}
-    )
-    scores = _propagate(
-        scores=everyone.withColumn("score", even_share),
-        links=_links(edges, nodes, pool_shards).unionByName(from_pool),
-        new_score=(1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share")),
-        iterations=iterations,
-    )
-    return nodes.join(scores, "id").select("node", "in_weight", "out_weight", "score")
-
-
-def _shards(link_count: Column) -> Column:
-    return (link_count / LINKS_PER_SHARD + 1).cast("int")
-
-
-def _nodes(edges: DataFrame) -> DataFrame:
-    """Each node with its weights, the `shards` that its links need and a compact `id`."""
-    ends = edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
-    outgoing = F.col("end") == 0
-    nodes = ends.groupBy("node").agg(
-        F.sum(F.when(outgoing, 0).otherwise(F.col("weight"))).alias("in_weight"),
-        F.sum(F.when(outgoing, F.col("weight")).otherwise(0)).alias("out_weight"),
-        _shards(F.count_if(outgoing)).alias("shards"),
-    )
-    return nodes.withColumn("id", F.monotonically_increasing_id())
-
-
-def _links(edges: DataFrame, nodes: DataFrame, pool_shards: Column) -> DataFrame:
-    """Each edge by `source` and `shard`, with the `share` of the score that `id` receives.
-
-    What flows into a dead end also flows into the pool, so no iteration needs a grand total.
-    """
-    weighted = edges.where(F.col("weight") > 0).withColumnRenamed("target", "node")
-    leaving = lookup(weighted, nodes.withColumnRenamed("node", "source"), ["source"]).select(
-        F.col("id").alias("source"),
-        F.pmod(F.hash("node"), F.col("shards")).alias("shard"),
-        (F.col("weight") / F.col("out_weight")).alias("share"),
-        "node",
-    )
-    target = F.struct("id", "shards")
-    pool = F.struct(F.lit(_POOL).alias("id"), pool_shards.alias("shards"))
-    receivers = F.when(F.col("out_weight") == 0, F.array(target, pool)).otherwise(F.array(target))
-    arriving = lookup(leaving, nodes, ["node"], skew_of=weighted)
-    return arriving.select("source", "shard", "share", F.inline(receivers))
-
-
-def _propagate(
-    scores: DataFrame, links: DataFrame, new_score: Column, iterations: int
-) -> DataFrame:
-    """Again and again, give each `id` the aggregate `new_score` over the links that reach it.
+    Edges have a `weight`, which adds up if they repeat; one of weight 0 only declares its nodes.
+    A dead end, a node without outgoing weight, shares its score with all nodes.
 
-    The links are partitioned once, and from then on only scores move. If those are few enough to
-    broadcast, the links lie by receiver. Otherwise they lie by sender, a hub's in several shards.
+    `skew_of` names a cheaper DataFrame with about the same `source`s, which spares storing edges.
     """
-    sender, receiver = ["source", "shard"], ["id", "shards"]
-    tasks = shuffle_tasks(links.sparkSession)
-    if fits_broadcast(scores):
-        tasks = min(tasks, links.sparkSession.sparkContext.defaultParallelism)
-        how, links = "broadcast", links.repartition(tasks, *receiver).sortWithinPartitions("source")
-    else:
-        how, links = "shuffle_hash", links.repartition(tasks, *sender).sortWithinPartitions("id")
-    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    sent = [F.col("id").alias("source"), each_shard, F.col("score")]
-    with cached(links):
-        for done in range(1, iterations + 1):
-            flows = links.join(scores.select(sent).hint(how), sender)
-            scores = flows.groupBy(receiver).agg(new_score.alias("score"))
-            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
-                scores = materialize(scores)
-    return scores
+    spark = edges.sparkSession
+    with compact_steps(spark):
+        if skew_of is None:
+            edges = skew_of = materialize(edges)
+        count = skew_of.count()
+        busy = min(count // _LEAST_LINKS_PER_CORE, spark.sparkContext.defaultParallelism)
+        parts = max(math.ceil(count / LINKS_PER_SHARD), busy, 1)
+        ends, weight = F.array("source", "target"), F.zeroifnull(F.col("weight").cast("double"))
+        links = edges.select(ends[0], ends[1], weight).toDF("source", "target", "weight")
+        ranked = flow_scores(_in_shards(links, skew_of, parts), parts, iterations, damping)
+    kind = edges.agg(F.sum("weight")).schema[0].dataType
+    return ranked.withColumns({end: F.col(end).cast(kind) for end in ("in_weight", "out_weight")})
+
+
+def _in_shards(links: DataFrame, skew_of: DataFrame, parts: int) -> DataFrame:
+    """Add each link's `part`. Those of a hub go by their target, and between two hubs anywhere."""
+    hubs = HotKeys(skew_of.select(F.col("source").alias("node")), ["node"])
+    is_hub = hubs.test(["node"]) if parts > 1 else None
+    if is_hub is None:
+        return links.withColumn("part", part_of("source", parts))
+    links = links.withColumn("part", part_of(F.spark_partition_id(), parts))
+    for end in ("target", "source"):
+        part = F.when(is_hub, F.col("part")).otherwise(part_of(end, parts))
+        links = links.withColumn("node", F.col(end)).withColumn("part", part)
+    return links.drop("node")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

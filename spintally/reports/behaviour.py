@@ -54,8 +54,10 @@ def co_listened_tracks(listens: DataFrame, places: int = 5) -> DataFrame:
 def track_flow_rank(listens: DataFrame) -> DataFrame:
     """Tracks by weighted PageRank, where moving on to another track in a session is a link."""
     track, successor = F.col("track_id"), F.col("next_track_id")
-    steps = plays_with_successor(listens).groupBy(
-        track.alias("source"), F.coalesce(successor, track).alias("target")
+    steps = plays_with_successor(listens).select(
+        track.alias("source"),
+        F.coalesce(successor, track).alias("target"),
+        F.when(successor != track, 1).otherwise(0).alias("weight"),
     )
-    edges = steps.agg(F.count_if(successor != track).alias("weight"))
-    return page_rank(edges).withColumnRenamed("node", "track_id")
+    sources = not_null(listens, *LISTENS).select(track.alias("source"))
+    return page_rank(steps, skew_of=sources).withColumnRenamed("node", "track_id")

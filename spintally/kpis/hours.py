@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spintally.functions.labels import AGE_GROUPS, age_group
 from spintally.functions.times import SECONDS_PER_HOUR, slot_number, slot_start
 from spintally.operators.filters import not_null
-from spintally.operators.joins import lookup
+from spintally.operators.joins import GATHERED, gather, is_gathered_whole, lookup
 from spintally.operators.ranking import leader
 from spintally.operators.skew import HotKeys
 from spintally.schemas import HOUR_KEY, HOURLY_KPIS, Schema
@@ -60,31 +60,53 @@ def hourly_tallies(
     return (
         not_null(values, "value")
         .groupBy(*scope, "hour", "subject", "value")
-        .agg(F.sum(F.col("weight") * repeats).alias("listens"))
+        .agg(F.sum(F.col("weight") * repeats).alias("listens"), F.lit(1).alias("values"))
     )
 
 
-def hour_sums(tallies: DataFrame, scope: Sequence[str] = (), total: str = "listens") -> DataFrame:
-    """`HOUR_SUMS` from `hourly_tallies`.
-
-    If the tallies are those of one batch, `total` names the column with each one's sum so far.
-    Users and tracks are then counted only in the first batch that has them.
-    """
+def hour_sums(tallies: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """`HOUR_SUMS` from `hourly_tallies`."""
     listens, value = F.col("listens"), F.col("value")
-    is_new = listens == F.col(total)
     user, track, artists, age = (
         F.col("subject") == name for name in ("user_id", "track_id", "artists", "age_group")
     )
     return tallies.groupBy(*scope, "hour").agg(
-        F.count_if(user & is_new).alias("unique_listeners"),
+        F.sum(F.when(user, F.col("values")).otherwise(0)).alias("unique_listeners"),
         F.sum(F.when(user, listens)).alias("user_listens"),
-        F.count_if(track & is_new).alias("tracks"),
+        F.sum(F.when(track, F.col("values")).otherwise(0)).alias("tracks"),
         F.sum(F.when(track, listens)).alias("track_listens"),
-        *leader(F.when(artists, value), F.col(total), "top_artist", "listen_counts"),
-        *leader(F.when(age, value), F.col(total), "top_age", "age_listens"),
+        *leader(F.when(artists, value), listens, "top_artist", "listen_counts"),
+        *leader(F.when(age, value), listens, "top_age", "age_listens"),
     )
 
 
+def listens_by_track(listens: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """The listens with all that `single_tallies` needs, in an order in which they store densely."""
+    timed = _timed(listens, ())
+    hot = HotKeys(timed, ["user_id"], ["track_id"])
+    known = lookup(timed, _ages(users, ()), ["user_id"], match_nulls=True, skew_of=hot)
+    listed = _weighted(gather(known, _credits(songs, ()), ["track_id"], hot))
+    order = ["artists", "track_id", "hour"]
+    needed = listed.select(*order, "user_id", "age_group", "weight", "records")
+    return needed.sortWithinPartitions(order)
+
+
+def single_tallies(weighted: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """What each of `listens_by_track` adds to the `TALLIES`, with its `kept` columns."""
+    return not_null(_by_subject(weighted, kept), "value").select(*kept, *TALLIES)
+
+
+def batch_sums(weighted: DataFrame, standings: DataFrame) -> DataFrame:
+    """What a batch of `listens_by_track` adds to `HOUR_SUMS`.
+
+    `standings` are the `hour_sums` of the totals that it changed, where only new `values` count.
+    """
+    ids = {"user_listens": F.col("user_id"), "track_listens": F.col("track_id")}
+    sums = (F.sum(F.when(ids[name].isNotNull(), F.col("weight"))).alias(name) for name in ids)
+    added = weighted.groupBy("hour").agg(*sums)
+    return fold_hour_sums(standings.drop(*ids).unionByName(added, allowMissingColumns=True))
+
+
 def fold_hour_sums(sums: DataFrame) -> DataFrame:
     """One row of `HOUR_SUMS` per hour from those of successive batches."""
     return sums.groupBy("hour").agg(
@@ -147,16 +169,38 @@ def _weighted_listens(
     listens: DataFrame, songs: DataFrame, users: DataFrame, scope: Sequence[str]
 ) -> DataFrame:
     """One row per listen, artists text and age group, with its `weight` and user's `records`."""
-    credits = songs.groupBy(*scope, "track_id", "artists").agg(F.count("*").alias("listings"))
-    ages = (
+    timed, user, track = _timed(listens, scope), [*scope, "user_id"], [*scope, "track_id"]
+    hot = HotKeys(timed, user, track)
+    known = lookup(timed, _ages(users, scope), user, match_nulls=True, skew_of=hot)
+    return _weighted(lookup(known, _credits(songs, scope), track, match_nulls=True, skew_of=hot))
+
+
+def _timed(listens: DataFrame, scope: Sequence[str]) -> DataFrame:
+    hour = slot_number(F.col("listen_time"), SECONDS_PER_HOUR).alias("hour")
+    return not_null(listens, "listen_time").select(*scope, hour, "user_id", "track_id")
+
+
+def _credits(songs: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return songs.groupBy(*scope, "track_id", "artists").agg(F.count("*").alias("listings"))
+
+
+def _ages(users: DataFrame, scope: Sequence[str]) -> DataFrame:
+    own, group = Window.partitionBy(*scope, "user_id"), F.col("age_group")
+    return (
         users.groupBy(*scope, "user_id", age_group(F.col("user_age")).alias("age_group"))
         .agg(F.count("*").alias("in_group"))
-        .withColumn("records", F.sum("in_group").over(Window.partitionBy(*scope, "user_id")))
+        .withColumn("records", F.sum("in_group").over(own))
+        .withColumn("is_first_group", group.eqNullSafe(F.min(group).over(own)))
     )
-    hour = slot_number(F.col("listen_time"), SECONDS_PER_HOUR).alias("hour")
-    timed = not_null(listens, "listen_time").select(*scope, hour, "user_id", "track_id")
-    user, track = [*scope, "user_id"], [*scope, "track_id"]
-    hot = HotKeys(timed, user, track)
-    known = lookup(timed, ages, user, match_nulls=True, skew_of=hot)
-    listed = lookup(known, credits, track, match_nulls=True, skew_of=hot)
-    return listed.withColumn("weight", F.col("listings") * F.col("in_group"))
+
+
+def _weighted(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("weight", F.col("listings") * F.col("in_group"))
+
+
+def _by_subject(weighted: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Four rows for each, with a `subject`, its `value` and the `listens` that count for it."""
+    subjects = [F.col("user_id").cast("string"), "track_id", "artists", "age_group"]
+    repeats = F.when(F.col("subject") == "age_group", F.col("records")).otherwise(1)
+    values = weighted.unpivot([*kept, "hour", "weight", "records"], subjects, "subject", "value")
+    return values.withColumn("listens", F.col("weight") * repeats)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spintally.operators.skew import HotKeys, hot_key_test
@@ -14,6 +14,9 @@ _SALTS_PER_TASK = 4
 # A task can hold this much of a dimension in a hash table, which spares it sorting the facts.
 _HASHED_BYTES_PER_TASK = 16 * 2**20
 
+# The columns by which the result of `gather` lies in its tasks.
+GATHERED = ("_key", "_salt")
+
 
 def join_on(
     left: DataFrame,
@@ -52,9 +55,7 @@ def lookup(
     """
     if fits_broadcast(dimension):
         return join_on(facts, F.broadcast(dimension), keys, how, match_nulls=match_nulls)
-    tasks = shuffle_tasks(facts.sparkSession)
-    fits_tasks = estimated_bytes(dimension) <= tasks * _HASHED_BYTES_PER_TASK
-    strategy = "shuffle_hash" if fits_tasks else "merge"
+    tasks, strategy = shuffle_tasks(facts.sparkSession), _strategy(facts, dimension)
     is_hot = hot_key_test(facts if skew_of is None else skew_of, keys)
     if is_hot is None:
         return join_on(facts, dimension.hint(strategy), keys, how, match_nulls=match_nulls)
@@ -67,3 +68,32 @@ def lookup(
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = join_on(salted, copied.hint(strategy), [*keys, "_salt"], how, match_nulls=match_nulls)
     return joined.drop("_salt")
+
+
+def gather(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """An inner `lookup`, with matching nulls, for work that needs the facts of a key together.
+
+    The one shuffle serves both: a window or aggregate by `GATHERED` takes no other. The facts of
+    a hot key are still spread over all tasks, which `is_gathered_whole` tells.
+    """
+    is_hot, salts = hot.test(keys), F.lit(_SALTS_PER_TASK * shuffle_tasks(facts.sparkSession))
+    if is_hot is None:
+        is_hot = F.lit(False)
+    salt = F.when(is_hot, 1 + F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+    each_salt = F.when(is_hot, F.sequence(F.lit(1), salts)).otherwise(F.array(F.lit(0)))
+    salted, copied = (
+        rows.select("*", F.struct(*keys).alias("_key"), own_salt.alias("_salt")).drop(*keys)
+        for rows, own_salt in ((facts, salt.otherwise(0)), (dimension, F.explode(each_salt)))
+    )
+    joined = salted.join(copied.hint(_strategy(facts, dimension)), list(GATHERED))
+    return joined.select("*", "_key.*")
+
+
+def is_gathered_whole() -> Column:
+    """Whether a row from `gather` has all the others with its key beside it."""
+    return F.col("_salt") == 0
+
+
+def _strategy(facts: DataFrame, dimension: DataFrame) -> str:
+    room = shuffle_tasks(facts.sparkSession) * _HASHED_BYTES_PER_TASK
+    return "shuffle_hash" if estimated_bytes(dimension) <= room else "merge"

@@ -61,10 +61,11 @@ def keep_hourly_kpis(
     table = hourly_kpi_table(spark, f"{folder}/hourly_kpis")
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        tallies = running.add(hours.hourly_tallies(rows, songs, users), batch)
-        added = hours.hour_sums(tallies, total="total")
+        joined = running.keep(hours.listens_by_track(rows, songs, users), batch)
+        standings = running.add_kept(joined, batch, hours.single_tallies, hours.hour_sums)
+        added = hours.batch_sums(joined, standings)
         sums.merge(added, ["hour"], fold_with(hours.fold_hour_sums), batch)
-        months = sums.partitions_of(tallies)
+        months = sums.partitions_of(standings)
         table.replace(hours.hourly_kpis_from_sums(sums.read(months)), months, batch)
 
     process_new_rows(listens, folder, refresh)

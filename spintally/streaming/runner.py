@@ -8,7 +8,7 @@ accepts only once, or gives the same rows when it is repeated.
 No job has a watermark, because no listen is too late to count.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from spintally.files.hadoop import HadoopFiles
 from spintally.schemas import Schema
 from spintally.session import configured
 from spintally.sources.arrivals import arriving_files
-from spintally.workspace import materialize, unique_name
+from spintally.workspace import compact_steps, materialize, unique_name
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -71,6 +71,39 @@ class RunningCounts:
         _process_updates(totals, self.folder, lambda changed, _: self._keep_first(changed, result))
         return self.spark.read.schema(totals.schema).parquet(f"{self.folder}/{result}")
 
+    def keep(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store `rows` for `add_kept`, with their `batch`. Those of a repeated batch stay."""
+        numbered = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        with compact_steps(rows.sparkSession):
+            self._keep_first(numbered, f"rows/{batch}")
+        return self.spark.read.schema(numbered.schema).parquet(f"{self.folder}/rows/{batch}")
+
+    def add_kept(
+        self,
+        kept: DataFrame,
+        batch: int,
+        count: Callable[[DataFrame, Sequence[str]], DataFrame],
+        summarise: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """In place of `add`, where counts outnumber their rows: neither they nor totals are stored.
+
+        `count` makes the counts of the `kept` rows, and passes the named columns on. The result is
+        what `summarise` makes of the changed totals, whose `values` is 1 if they are new, else 0.
+        """
+        schema, result = dict(kept.dtypes), f"summaries/{batch}"
+        stream = arriving_files(self.spark, f"{self.folder}/rows", schema, batch_bytes=2**62)
+        keys = [name for name in self.schema if name != "listens"]
+        groups = count(stream, ["batch"]).groupBy(keys)
+        totals = groups.agg(F.min("batch").alias("since"), F.sum("listens").alias("listens"))
+
+        def keep_summary(changed: DataFrame, _: int) -> None:
+            is_new = F.col("since") == batch
+            self._keep_first(summarise(changed.withColumn("values", is_new.cast("int"))), result)
+
+        with compact_steps(self.spark):
+            _process_updates(totals, self.folder, keep_summary)
+        return self.spark.read.parquet(f"{self.folder}/{result}")
+
     def _keep_first(self, rows: DataFrame, name: str) -> None:
         draft, folder = f"{self.folder}/drafts/{unique_name()}", f"{self.folder}/{name}"
         rows.write.parquet(draft)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spintally.functions.labels import age_group
 from spintally.functions.times import listen_date, listen_hour
-from spintally.operators.joins import lookup
+from spintally.operators.joins import gather, lookup
 from spintally.operators.skew import HotKeys
 from spintally.schemas import LISTENS, Schema
 
@@ -27,7 +27,8 @@ def enriched_listens(listens: DataFrame, songs: DataFrame, users: DataFrame) ->
     """One row per listen, listing of its track and record of its user.
 
     These are the rows that the hourly KPIs count. `session_id` only labels a listen by its user
-    and second; for real sessions see `operators.sessions`.
+    and second; for real sessions see `operators.sessions`. The rows are spread evenly over the
+    tasks, with those of a track together unless it is hot.
     """
     listings = songs.select(
         "track_id",
@@ -41,7 +42,7 @@ def enriched_listens(listens: DataFrame, songs: DataFrame, users: DataFrame) ->
     )
     hot = HotKeys(listens, ["user_id"], ["track_id"])
     known = lookup(listens.select(*LISTENS), records, ["user_id"], match_nulls=True, skew_of=hot)
-    joined = lookup(known, listings, ["track_id"], match_nulls=True, skew_of=hot)
+    joined = gather(known, listings, ["track_id"], hot)
     whole_second = F.substring_index(F.col("listen_time").cast("string"), ".", 1)
     session_id = F.concat(F.col("user_id").cast("string"), F.lit("-"), whole_second)
     labelled = joined.select("*", listen_date(), listen_hour(), session_id.alias("session_id"))

@@ -1,22 +1,45 @@
 """Jobs that publish whole datasets for other teams and tools."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spintally.functions.times import listen_date
 from spintally.kpis.enriched import ENRICHED_LISTENS, enriched_listens
 from spintally.schemas import SONGS
+from spintally.session import configured
 from spintally.sinks.csv_export import export_csv, read_export
 from spintally.sinks.table import StoredTable, by_day
+from spintally.workspace import DENSE_FILES
+
+# Cut into more days than this, a task's rows would make files that are too small to read well.
+_MOST_DAYS_PER_TASK = 64
 
 
 def publish_enriched_listens(
     listens: DataFrame, songs: DataFrame, users: DataFrame, path: str
 ) -> StoredTable:
-    """Replace the table of enriched listens, stored so that one day can be read alone."""
-    table = StoredTable(listens.sparkSession, path, ENRICHED_LISTENS, by_day("listen_date"))
-    return table.overwrite(enriched_listens(listens, songs, users))
+    """Replace the table of enriched listens, stored so that one day can be read alone.
+
+    The joined rows are wide, so only those of a long history are shuffled again, by day.
+    """
+    spark, order = listens.sparkSession, ("track_id", "listen_time", "user_id")
+    is_long = _effective_days(listens) > _MOST_DAYS_PER_TASK
+    days = replace(by_day("listen_date"), order=order, rebalance=is_long)
+    table = StoredTable(spark, path, ENRICHED_LISTENS, days)
+    with configured(spark, DENSE_FILES):
+        return table.overwrite(enriched_listens(listens, songs, users))
 
 
 def publish_catalogue(songs: DataFrame, folder: str) -> DataFrame:
     """Replace the CSV copy of the catalogue, and return it as its readers will find it."""
     export_csv(songs.select(*SONGS), folder)
     return read_export(songs.sparkSession, folder, SONGS)
+
+
+def _effective_days(listens: DataFrame) -> float:
+    """Over how many equally busy days the listens are spread; stray dates hardly count."""
+    count = F.col("count").cast("double")
+    daily = listens.groupBy(listen_date()).count()
+    return daily.agg(F.sum(count) ** 2 / F.sum(count**2)).first()[0] or 0

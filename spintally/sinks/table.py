@@ -37,12 +37,14 @@ _PACKED = "packed-"
 class Partitioning:
     """The date by which rows are stored: a column of the table, or one derived from it.
 
-    A filter on the columns by which the files are in `order` skips most of their pages.
+    A filter on the columns by which the files are in `order` skips most of their pages. Without
+    `rebalance`, rows are written where they are, and each task makes a file for each of its dates.
     """
 
     name: str
     date: Column
     order: Sequence[str] = ()
+    rebalance: bool = True
 
 
 def by_day(column: str) -> Partitioning:
@@ -193,7 +195,9 @@ class StoredTable:
         typed = rows.select(*(F.col(column).cast(kind) for column, kind in self.schema.items()))
         # The union runs the write in the table's session; a stream's own cannot rebalance.
         own = _read(self.spark, self.path, self.schema, ()).union(typed)
-        dated = own.withColumn(name, self.partitioning.date).hint("rebalance", name)
+        dated = own.withColumn(name, self.partitioning.date)
+        if self.partitioning.rebalance:
+            dated = dated.hint("rebalance", name)
         ordered = dated.sortWithinPartitions(name, *self.partitioning.order)
         ordered.write.partitionBy(name).parquet(folder)
         return [entry for entry in self._files.names(folder) if entry.startswith(f"{name}=")]

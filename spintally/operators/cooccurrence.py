@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spintally.operators.filters import not_null
+from spintally.operators.filters import distinct_in_order, not_null
 from spintally.operators.joins import lookup
 from spintally.operators.large_baskets import LEAST_SHARED, closest_pairs, shared_baskets
 from spintally.operators.ranking import top_positions
 from spintally.operators.skew import HotKeys
 from spintally.session import shuffle_tasks
-from spintally.workspace import materialize
+from spintally.workspace import compact_steps, materialize
 
 # This size only divides the work; the result is the same for any.
 LARGE_BASKET = 300
@@ -28,32 +28,51 @@ def closest_partners(contents: DataFrame, basket: Sequence[str], places: int) ->
     `contents` has an `item` and the columns that identify its `basket`. Partners share two baskets
     at least; ties go to the smallest.
     """
-    entries = _entries(contents, basket)
-    items = materialize(_items(entries))
+    with compact_steps(contents.sparkSession):
+        entries = _entries(contents, basket)
+        items = materialize(_items(entries))
+        pairs = _sized_pairs(entries, items, basket, places)
+        either = F.col("both_baskets") - F.col("shared")
+        scored = pairs.select("code", "other", "shared", either.alias("either"))
+        similarity = F.col("shared") / F.col("either")
+        closest = materialize(top_positions(scored, ["code"], [similarity.desc(), "other"], places))
+
+    names = items.select("item", "code")
+    hot = HotKeys(closest, ["code"], ["other"])
+    named = lookup(closest, names, ["code"], skew_of=hot)
+    named = lookup(named, names.toDF("partner", "other"), ["other"], skew_of=hot)
+    return named.select("item", "position", "partner", "shared", similarity.alias("similarity"))
+
+
+def _sized_pairs(
+    entries: DataFrame, items: DataFrame, basket: Sequence[str], places: int
+) -> DataFrame:
+    """Each `code` with the `other`s that can win a place, their `shared` and `both_baskets`."""
     coded = lookup(entries, items, ["item"])
-
     enough = F.col("shared") >= LEAST_SHARED
     unfinished = _is_in_large("code") & _is_in_large("other")
     ordinary = _count_pairs(coded.where(F.col("large_basket").isNull()), basket)
     counts = materialize(ordinary.where(enough | unfinished))
-    pairs = _both_ways(counts.where(~unfinished))
+    pairs = _both_ways(_sized(counts.where(~unfinished), items))
     if not items.where(_is_in_large("code")).isEmpty():
         large = not_null(coded, "large_basket").select("code", "baskets", "large_basket")
         finished = _finish(counts.where(unfinished), materialize(large), places)
-        pairs = pairs.unionByName(materialize(finished.where(enough)))
+        pairs = pairs.unionByName(_sized(materialize(finished.where(enough)), items))
+    return pairs
+
 
-    partners = items.toDF("partner", "partner_baskets", "other")
-    hot = HotKeys(pairs, ["code"], ["other"])
-    named = lookup(lookup(pairs, items, ["code"], skew_of=hot), partners, ["other"], skew_of=hot)
-    either = F.col("baskets") + F.col("partner_baskets") - F.col("shared")
-    scored = named.withColumn("similarity", F.col("shared") / either)
-    closest = top_positions(scored, ["code"], [F.desc("similarity"), "other"], places)
-    return closest.select("item", "position", "partner", "shared", "similarity")
+def _sized(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add `both_baskets`, the sum of the `baskets` of the two items."""
+    hot, sizes = HotKeys(pairs, ["code"], ["other"]), items.select("code", "baskets")
+    own = lookup(pairs, sizes, ["code"], skew_of=hot)
+    both = lookup(own, sizes.toDF("other", "other_baskets"), ["other"], skew_of=hot)
+    total = F.col("baskets") + F.col("other_baskets")
+    return both.select(*pairs.columns, total.alias("both_baskets"))
 
 
 def _entries(contents: DataFrame, basket: Sequence[str]) -> DataFrame:
     """Each basket's distinct items; those of a `large_basket` carry a number for it."""
-    entries = materialize(contents.select(*basket, "item").distinct())
+    entries = materialize(distinct_in_order(contents.select("item", *basket)))
     large = entries.groupBy(*basket).count().where(F.col("count") > LARGE_BASKET)
     numbered = large.select(*basket, F.monotonically_increasing_id().alias("large_basket"))
     return lookup(entries, materialize(numbered), basket, "left")
@@ -86,7 +105,9 @@ def _count_pairs(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
         .groupBy(*basket)
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .select("codes", F.posexplode("codes").alias("place", "code"))
-        .select("code", F.explode(later_codes).alias("other"))
+        .select("code", later_codes.alias("others"))
+        .sortWithinPartitions("code")
+        .select("code", F.explode("others").alias("other"))
         .groupBy("code", "other")
         .agg(F.count("*").alias("shared"))
     )
@@ -94,7 +115,7 @@ def _count_pairs(entries: DataFrame, basket: Sequence[str]) -> DataFrame:
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "code", "other", "other", "code")
-    return pairs.select(ends.alias("code", "other"), "shared")
+    return pairs.select(ends.alias("code", "other"), *pairs.drop("code", "other").columns)
 
 
 def _finish(counts: DataFrame, entries: DataFrame, places: int) -> DataFrame:

@@ -21,7 +21,7 @@ from spintally.session import concurrently
 from spintally.sinks.archive import Archive
 from spintally.sinks.table import StoredTable
 from spintally.sources.csv_folder import PLAIN_CSV, named_like
-from spintally.workspace import materialize
+from spintally.workspace import compact_steps, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -73,11 +73,12 @@ def run_daily_kpis(
         logger.info("run skipped: no files in %s", folders.streams)
         return None
     listens, songs, users = read_sources(listings, _DAILY_INPUT, reading)
-    genres, hours = concurrently(
-        spark,
-        lambda: _load_genres(listens, songs, genre_table),
-        lambda: _load_hours(listens, songs, users, hourly_table),
-    )
+    with compact_steps(spark):
+        genres, hours = concurrently(
+            spark,
+            lambda: _load_genres(listens, songs, genre_table),
+            lambda: _load_hours(listens, songs, users, hourly_table),
+        )
     processed.store(listings["streams"].files)
     return _named(genres, "genre_kpi_store").unionByName(_named(hours, "hourly_kpi_store"))
 

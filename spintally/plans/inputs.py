@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from spintally.files.folder import Listing, list_files
 from spintally.schemas import REQUIRED_COLUMNS, Schema
-from spintally.session import concurrently
+from spintally.session import concurrently, configured
 from spintally.sinks.problem_log import log_problems
 from spintally.sources.csv_folder import read_csv_files
-from spintally.workspace import new_folder
+from spintally.workspace import DENSE_FILES, new_folder
 
 
 class InputFolders(NamedTuple):
@@ -56,4 +56,6 @@ def read_sources(
     """The given columns of each source. All are checked before `InvalidInput` is raised."""
     read = partial(read_csv_files, **reading._asdict())
     steps = (partial(read, listings[name], required[name], used) for name, used in columns.items())
-    return concurrently(listings["streams"].files.sparkSession, *steps)
+    spark = listings["streams"].files.sparkSession
+    with configured(spark, DENSE_FILES):
+        return concurrently(spark, *steps)

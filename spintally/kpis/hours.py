@@ -21,6 +21,7 @@ from spintally.operators.joins import GATHERED, gather, is_gathered_whole, looku
 from spintally.operators.ranking import leader
 from spintally.operators.skew import HotKeys
 from spintally.schemas import HOUR_KEY, HOURLY_KPIS, Schema
+from spintally.workspace import materialize
 
 # `hour` counts from 1970. `subject` is the column that `value` comes from.
 TALLIES: Schema = {"hour": "bigint", "subject": "string", "value": "string", "listens": "bigint"}
@@ -41,26 +42,47 @@ def hourly_kpis(
     listens: DataFrame, songs: DataFrame, users: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each hour's listeners, top artist, listens per user, track diversity and top age group."""
-    sums = hour_sums(hourly_tallies(listens, songs, users, scope), scope)
-    return hourly_kpis_from_sums(sums, scope)
+    names = _artists_codes(songs)
+    coded = lookup(songs.select(*scope, "track_id", "artists"), names, ["artists"], "left")
+    tallies = hourly_tallies(listens, coded.withColumn("artists", F.col("code")), users, scope)
+    sums = hour_sums(tallies, scope).join(names, F.col("top_artist") == F.col("code"))
+    return hourly_kpis_from_sums(sums.withColumn("top_artist", F.col("artists")), scope)
 
 
 def hourly_tallies(
     listens: DataFrame, songs: DataFrame, users: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Each hour's `listens` per user, track, artists text and age group; additive over batches.
+    """Each hour's `listens` per user, track, artists text and age group, from one scan.
 
-    All four come from one scan and one shuffle, and a hot value is summed before that shuffle.
+    The joins bring the listens of a track together, and then those of a user. Ids that need not
+    be told apart afterwards are left there, and share a tally that stands for so many `values`.
     """
-    subjects = [F.col("user_id").cast("string"), "track_id", "artists", "age_group"]
-    repeats = F.when(F.col("subject") == "age_group", F.col("records")).otherwise(1)
-    values = _weighted_listens(listens, songs, users, scope).unpivot(
-        [*scope, "hour", "weight", "records"], subjects, "subject", "value"
+    timed, user, track = _timed(listens, scope), [*scope, "user_id"], [*scope, "track_id"]
+    hot, in_time = HotKeys(timed, user, track), Window.partitionBy(*GATHERED).orderBy("hour")
+    opens, closes = (~F.col("hour").eqNullSafe(at("hour").over(in_time)) for at in (F.lag, F.lead))
+
+    listed = gather(timed, _credits(songs, scope), track, hot)
+    heard_once = is_gathered_whole() & F.col("track_id").isNotNull() & opens & closes
+    listed = listed.withColumn("heard_once", heard_once).drop(*GATHERED)
+    listed = listed.withColumn("track_id", F.when(~F.col("heard_once"), F.col("track_id")))
+
+    known = gather(listed, _ages(users, scope), user, hot)
+    settled = is_gathered_whole() & F.col("user_id").isNotNull()
+    known = known.withColumn("tunes_in", F.when(settled, opens))
+    known = known.withColumn("user_id", F.when(~settled, F.col("user_id")))
+
+    subject = F.col("subject")
+    counts = F.when(subject == "user_id", F.col("tunes_in")).when(
+        (subject == "track_id") & F.col("heard_once"), F.col("is_first_group")
     )
+    values = _by_subject(_weighted(known), [*scope, "tunes_in", "heard_once", "is_first_group"])
     return (
-        not_null(values, "value")
+        values.where(F.col("value").isNotNull() | counts.isNotNull())
         .groupBy(*scope, "hour", "subject", "value")
-        .agg(F.sum(F.col("weight") * repeats).alias("listens"), F.lit(1).alias("values"))
+        .agg(
+            F.sum("listens").alias("listens"),
+            F.coalesce(F.sum(counts.cast("int")), F.lit(1)).alias("values"),
+        )
     )
 
 
@@ -204,3 +226,10 @@ def _by_subject(weighted: DataFrame, kept: Sequence[str]) -> DataFrame:
     repeats = F.when(F.col("subject") == "age_group", F.col("records")).otherwise(1)
     values = weighted.unpivot([*kept, "hour", "weight", "records"], subjects, "subject", "value")
     return values.withColumn("listens", F.col("weight") * repeats)
+
+
+def _artists_codes(songs: DataFrame) -> DataFrame:
+    """A `code` for each `artists` text that sorts like it, and packs into a few bytes."""
+    names = not_null(songs, "artists").select("artists").distinct().orderBy("artists")
+    code = F.lpad(F.hex(F.monotonically_increasing_id()), 16, "0")
+    return materialize(names.withColumn("code", code))
